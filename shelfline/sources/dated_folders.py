@@ -1,0 +1,100 @@
+"""Data kept in one ``load_date=YYYY-MM-DD`` folder per logical date."""
+
+import contextlib
+import datetime as dt
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from shelfline.dates import Dates, parse_date, parse_dates
+from shelfline.sources.objects import child_folders
+
+
+def date_folder(location: str, date: dt.date) -> str:
+    """The folder of one date."""
+    return f"{location}/load_date={date}"
+
+
+def folder_dates(location: str, among: Dates | None = None) -> list[dt.date]:
+    """The real dates that have a folder in ``location``, optionally only those ``among`` some."""
+    found = set()
+    for name in child_folders(location):
+        if name.startswith("load_date="):
+            with contextlib.suppress(ValueError):
+                found.add(parse_date(name.removeprefix("load_date=")))
+    return sorted(found if among is None else found.intersection(parse_dates(among)))
+
+
+def on_dates(rows: DataFrame, dates: Dates) -> DataFrame:
+    """The rows of some load dates. The filter reaches the scan."""
+    return rows.where(F.col("load_date").isin([str(date) for date in parse_dates(dates)]))
+
+
+def load_dates(rows: DataFrame) -> list[dt.date]:
+    """The distinct load dates of ``rows``, in order. The calendar bounds their number."""
+    return sorted(row.load_date for row in rows.select("load_date").distinct().collect())
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty DataFrame that the optimiser knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
+@dataclass(frozen=True)
+class DatedTable:
+    """A stored table whose unit of change is one load date."""
+
+    spark: SparkSession
+    location: str
+    schema: str
+    file_format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    @property
+    def columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
+
+    def dates(self) -> list[dt.date]:
+        """The dates that have been written."""
+        return folder_dates(self.location)
+
+    def read(self, dates: Dates | None = None) -> DataFrame:
+        """The rows of some dates, or of all. Only those dates' folders are listed."""
+        folders = [date_folder(self.location, date) for date in folder_dates(self.location, dates)]
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.format(self.file_format).schema(self.schema)
+        return reader.load(folders, basePath=self.location, **self.options).select(self.columns)
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace the dates that occur in ``rows``, which may be computed from this table.
+
+        Spark stages the files and swaps the folders only when every task has succeeded, so a
+        failed write keeps the old rows. The rebalance spreads a large date over many files and
+        gathers a small one into one.
+        """
+        balanced = rows.to(StructType.fromDDL(self.schema)).hint("rebalance", "load_date")
+        writer = balanced.write.format(self.file_format).partitionBy("load_date").mode("overwrite")
+        writer.save(self.location, partitionOverwriteMode="dynamic", **self.options)
+
+    def clear(self, dates: Dates) -> None:
+        """Leave the given dates without rows."""
+        for date in folder_dates(self.location, dates):
+            nothing = no_rows(self.spark, self.schema).drop("load_date")
+            writer = nothing.write.format(self.file_format).mode("overwrite")
+            writer.save(date_folder(self.location, date), **self.options)
+
+    def replace(self, rows: DataFrame, dates: Dates) -> None:
+        """Make ``rows`` the whole content of ``dates``; a date without rows ends up empty.
+
+        ``rows`` is evaluated twice, so it should be cheap to read again.
+        """
+        dates = parse_dates(dates)
+        rows = on_dates(rows, dates)
+        stored = folder_dates(self.location, dates)
+        emptied = set(stored).difference(load_dates(rows)) if stored else ()
+        self.overwrite(rows)
+        self.clear(emptied)
