@@ -1,9 +1,8 @@
 """The load job: normalise some dates' raw lines and upsert them into the snapshot table."""
 
-import contextlib
 import datetime as dt
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,7 +13,7 @@ from shelfline.operators.records import normalize
 from shelfline.sources.dated_folders import on_dates
 from shelfline.sources.raw_zone import RawZone
 from shelfline.sources.warehouse import Warehouse
-from shelfline.workspace import materialize
+from shelfline.workspace import materialize, persisted
 
 logger = logging.getLogger(__name__)
 
@@ -72,12 +71,16 @@ def load_landed(warehouse: Warehouse, zone: RawZone, dates: Dates) -> LoadReport
 def load(warehouse: Warehouse, source: LineSource, dates: Dates, audit: bool = False) -> LoadReport:
     """Upsert all records of some dates, in one pass however many dates there are.
 
-    Only dates with records are rewritten. A date is always read whole, and only once this job has
-    its turn, so repeating a load or running two at once ends in the same table.
+    The batch is staged once for the count and the merge, and only dates with records are
+    rewritten. A date is always read whole, and only once this job has its turn, so repeating a
+    load or running two at once ends in the same table.
     """
     dates = parse_dates(dates)
     snapshot = warehouse.snapshot
-    with warehouse.writing(dates, snapshot), _staged(source(dates)) as batch:
+    with (
+        warehouse.writing(dates, snapshot),
+        persisted(last_landed(normalize(source(dates)))) as batch,
+    ):
         counted = dict(batch.groupBy("load_date").sum("n_records").collect())
         n_records = {date: counted.get(date, 0) for date in dates}
         for date, count in n_records.items():
@@ -92,13 +95,3 @@ def load(warehouse: Warehouse, source: LineSource, dates: Dates, audit: bool = F
             merged = materialize(merged)
         snapshot.overwrite(merged)
         return LoadReport(n_records, merged if audit else None)
-
-
-@contextlib.contextmanager
-def _staged(lines: DataFrame) -> Iterator[DataFrame]:
-    """The batch in the snapshot's schema, parsed once for the count and the merge."""
-    batch = last_landed(normalize(lines)).persist()
-    try:
-        yield batch
-    finally:
-        batch.unpersist()

@@ -9,10 +9,11 @@ LINE_PLACE = ("object_key", "line_no")
 # One HTTP request. Rows of the request log that agree in these columns are copies.
 REQUEST_KEY = ("run_id", "endpoint", "page_offset", "attempt")
 
-SNAPSHOT = (
+VERSION = (
     "manga_id string, title string, status string, last_chapter string, year int, tags string, "
-    "updated_at timestamp_ntz, load_date date"
+    "updated_at timestamp_ntz"
 )
+SNAPSHOT = f"{VERSION}, load_date date"
 SUMMARY = "load_date date, year int, status string, count_manga bigint"
 DAILY_COUNTS = "load_date date, status string, count_manga bigint"
 AVG_YEAR = "load_date date, status string, avg_year decimal(10,2)"

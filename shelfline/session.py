@@ -9,6 +9,14 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+STREAMING_DEFAULTS = {
+    f"{_STATE_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the required settings to a session that the caller built, and return it."""
@@ -17,6 +25,12 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def configure_streaming(spark: SparkSession) -> None:
+    """Keep streaming state on disk, unless the session has made a choice of its own."""
+    for name, value in STREAMING_DEFAULTS.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+
+
 def build_session(app_name: str) -> SparkSession:
     """Start or join a session. Master, memory and storage come from ``spark-submit``."""
     builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
