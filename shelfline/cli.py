@@ -1,0 +1,222 @@
+"""The command line: one subcommand per job, for a scheduler to call."""
+
+import argparse
+import importlib
+import inspect
+import logging
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shelfline.dates import parse_date
+from shelfline.operators.marts import MARTS
+from shelfline.plans import daily, maintenance
+from shelfline.plans.extract import extract
+from shelfline.plans.load import EmptyBatchError, load_landed
+from shelfline.plans.refresh import reconcile, refresh
+from shelfline.session import build_session
+from shelfline.sources.csv_export import csv_table
+from shelfline.sources.live_api import Fetcher
+from shelfline.sources.paged_api import ExtractError, PagedApi, require_no_failures
+from shelfline.sources.paging import RetryPolicy
+from shelfline.sources.raw_zone import RawZone
+from shelfline.sources.warehouse import Warehouse
+from shelfline.streaming.arrivals import LoadOnArrival
+
+logger = logging.getLogger(__name__)
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+_QUERY_PACKAGES = (
+    "sources",
+    "operators",
+    "plans",
+    "streaming",
+    "catalogue",
+    "quality",
+    "reports",
+    "matching",
+    "learning",
+)
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one job. The exit status is 1 if an extract failed or there was nothing to load."""
+    options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("shelfline").setLevel(logging.INFO)
+    try:
+        options.job(build_session(f"shelfline {options.command}"), options)
+    except (EmptyBatchError, ExtractError) as error:
+        logger.error("%s", error)
+        return 1
+    return 0
+
+
+def named_queries() -> dict[str, Query]:
+    """Every query over a data folder, by name."""
+    modules = [importlib.import_module(f"shelfline.{name}.queries") for name in _QUERY_PACKAGES]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def _init(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Create the namespace, the snapshot table and the marts where they are missing."""
+    _warehouse(spark, options).ensure_tables()
+
+
+def _extract(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Page the API and land the catalogue as JSON Lines."""
+    require_no_failures(extract(RawZone(spark, options.bucket), _api(options), options.dates))
+
+
+def _ready(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show what has landed, and fail unless every date is ready."""
+    readiness = RawZone(spark, options.bucket).readiness(options.dates).collect()
+    for row in readiness:
+        logger.info("%s: %d objects, %d with data", row.load_date, row.n_objects, row.n_data_files)
+    if waiting := [str(row.load_date) for row in readiness if not row.ready]:
+        raise EmptyBatchError(f"nothing has landed for {waiting}")
+
+
+def _load(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Upsert landed dates into the snapshot table."""
+    zone = RawZone(spark, options.bucket)
+    load_landed(_warehouse(spark, options), zone, options.dates).require_records()
+
+
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rebuild dates of the marts from the snapshot table."""
+    refresh(_warehouse(spark, options), options.dates, options.marts)
+
+
+def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Extract, load and refresh in one go."""
+    zone = RawZone(spark, options.bucket)
+    report = daily.run_daily(_warehouse(spark, options), zone, _api(options), options.dates)
+    require_no_failures(report.extracts)
+    report.load.require_records()
+
+
+def _resume(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load and refresh, skipping the steps that an earlier try under the same name finished."""
+    source = RawZone(spark, options.bucket).read_lines
+    daily.load_resumably(_warehouse(spark, options), source, options.dates, options.run_name)
+
+
+def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Reprocess a range of dates from the files that landed at the time."""
+    source = RawZone(spark, options.bucket).read_lines
+    daily.backfill(_warehouse(spark, options), source, options.start, options.end)
+
+
+def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load and refresh every date for which new files have landed."""
+    job = LoadOnArrival(_warehouse(spark, options), RawZone(spark, options.bucket), options.marts)
+    job.watch(options.every).awaitTermination()
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Copy dates of the raw zone into a new bucket without their repeated lines."""
+    lines = RawZone(spark, options.bucket).read_lines(options.dates)
+    maintenance.compact(lines, RawZone(spark, options.output))
+
+
+def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Leave one snapshot row per title and date, and refresh the marts."""
+    warehouse = _warehouse(spark, options)
+    with warehouse.writing(options.dates, warehouse.snapshot):
+        maintenance.repair(warehouse.snapshot.read(options.dates), warehouse.snapshot)
+    refresh(warehouse, options.dates)
+
+
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Export dates of the snapshot table as CSV."""
+    rows = _warehouse(spark, options).snapshot.read(options.dates)
+    csv_table(spark, options.output).replace(rows, options.dates)
+
+
+def _status(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show the latest dates' snapshot rows beside the marts' totals."""
+    reconcile(_warehouse(spark, options)).orderBy("load_date", ascending=False).show()
+
+
+def _query(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a named query on a data folder and write its result as Parquet."""
+    named_queries()[options.name](spark, options.data).write.parquet(options.output)
+
+
+def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
+    return Warehouse(spark, options.warehouse, options.namespace)
+
+
+def _api(options: argparse.Namespace) -> PagedApi:
+    policy = RetryPolicy(options.retries, options.backoff, options.timeout)
+    fetcher = Fetcher(options.connections, options.rate)
+    return PagedApi(options.primary, options.fallback, options.page_size, policy, fetcher)
+
+
+def _option_groups() -> dict[str, dict[str, dict]]:
+    """The options of all subcommands, in groups that belong together."""
+    date = {"type": parse_date, "required": True, "metavar": "YYYY-MM-DD"}
+    return {
+        "dates": {"--dates": {**date, "nargs": "+", "help": "the logical dates"}},
+        "range": {"--start": date, "--end": date},
+        "bucket": {"--bucket": {"required": True, "help": "root of the landing bucket"}},
+        "warehouse": {
+            "--warehouse": {"required": True, "help": "root of the stored tables"},
+            "--namespace": {"help": "catalog namespace, by default the root folder's name"},
+        },
+        "api": {
+            "--primary": {"help": "URL of the primary endpoint"},
+            "--fallback": {"help": "URL of the endpoint to ask when the primary fails"},
+            "--page-size": {"type": int, "default": PagedApi.page_size},
+            "--retries": {"type": int, "default": RetryPolicy.retries},
+            "--backoff": {"type": float, "default": RetryPolicy.backoff_factor},
+            "--timeout": {"type": float, "default": RetryPolicy.timeout_seconds, "help": "seconds"},
+            "--connections": {"type": int, "default": Fetcher.connections},
+            "--rate": {"type": float, "default": Fetcher.requests_per_second, "help": "per second"},
+        },
+        "marts": {"--marts": {"nargs": "+", "choices": MARTS, "default": list(MARTS)}},
+        "run": {"--run-name": {"required": True, "help": "the same for every try of one run"}},
+        "trigger": {"--every": {"help": "such as '5 minutes'; by default catch up and stop"}},
+        "output": {"--output": {"required": True, "help": "folder to write to"}},
+        "query": {
+            "name": {"choices": sorted(named_queries()), "metavar": "NAME"},
+            "--data": {"required": True, "help": "folder with the Parquet dumps"},
+        },
+    }
+
+
+def _parser() -> argparse.ArgumentParser:
+    jobs = {
+        _init: ["warehouse"],
+        _extract: ["dates", "bucket", "api"],
+        _ready: ["dates", "bucket"],
+        _load: ["dates", "bucket", "warehouse"],
+        _refresh: ["dates", "warehouse", "marts"],
+        _daily: ["dates", "bucket", "warehouse", "api"],
+        _resume: ["dates", "bucket", "warehouse", "run"],
+        _backfill: ["range", "bucket", "warehouse"],
+        _watch: ["bucket", "warehouse", "marts", "trigger"],
+        _compact: ["dates", "bucket", "output"],
+        _repair: ["dates", "warehouse"],
+        _export: ["dates", "warehouse", "output"],
+        _status: ["warehouse"],
+        _query: ["query", "output"],
+    }
+    groups = _option_groups()
+    parser = argparse.ArgumentParser(prog="shelfline", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True)
+    for job, group_names in jobs.items():
+        name = job.__name__.lstrip("_")
+        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+        command.set_defaults(job=job)
+        for group_name in group_names:
+            for option, settings in groups[group_name].items():
+                command.add_argument(option, **settings)
+    return parser

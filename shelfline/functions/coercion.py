@@ -23,6 +23,8 @@ def coerce_timestamp(text: Column) -> Column:
 
     Text without an offset is taken as UTC, and fractions are cut to microseconds.
     """
-    accepted = text.rlike(rf"\A{_DATE}(?:[T ]{_TIME}(?:Z|{_OFFSET})?)?\z")
+    clock = F.regexp_extract(text, rf"\A{_DATE}(?:\z|[T ]{_TIME}(?=(?:Z|{_OFFSET})?\z))", 0)
     zone = F.coalesce(F.regexp_substr(text, F.lit(rf"{_OFFSET}\z")), F.lit("Z"))
-    return F.when(accepted, F.convert_timezone(zone, F.lit("Z"), text.try_cast("timestamp_ntz")))
+    utc = F.convert_timezone(zone, F.lit("Z"), clock.try_cast("timestamp_ntz"))
+    # An offset can push the first or last day out of the years that have four digits.
+    return F.when(F.year(utc).between(1, 9999), utc)

@@ -46,3 +46,21 @@ def stacked_marts(warehouse: Warehouse) -> DataFrame:
     marts = [warehouse.mart(name).read().withColumn("mart", F.lit(name)) for name in MARTS]
     stacked = reduce(lambda above, mart: above.unionByName(mart, allowMissingColumns=True), marts)
     return stacked.select("mart", "load_date", "year", "status", "count_manga", "avg_year")
+
+
+def reconcile(warehouse: Warehouse) -> DataFrame:
+    """Per load date, the snapshot's rows beside the marts' totals and sizes.
+
+    Where the marts are up to date, ``summary_total`` and ``daily_total`` equal ``snapshot_rows``.
+    """
+    mart = F.col("mart")
+    stored = stacked_marts(warehouse).unionByName(
+        warehouse.snapshot.read().select("load_date"), allowMissingColumns=True
+    )
+    return stored.groupBy("load_date").agg(
+        F.count_if(mart.isNull()).alias("snapshot_rows"),
+        F.sum(F.when(mart == "summary", F.col("count_manga"))).alias("summary_total"),
+        F.sum(F.when(mart == "daily_counts", F.col("count_manga"))).alias("daily_total"),
+        F.count_if(mart == "summary").alias("summary_rows"),
+        F.count_if(mart == "avg_year").alias("avg_rows"),
+    )

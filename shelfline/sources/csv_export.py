@@ -1,5 +1,7 @@
 """CSV exports of the snapshot that read back without loss."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 from shelfline import schemas
@@ -10,6 +12,7 @@ _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "multiLine": "true",
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
@@ -20,4 +23,7 @@ _DIALECT = {
 
 def csv_table(spark: SparkSession, location: str) -> DatedTable:
     """The snapshot's columns as CSV files with a header, in one folder per load date."""
-    return DatedTable(spark, location, schemas.SNAPSHOT, "csv", _DIALECT)
+    # Spark reads every field that equals ``nullValue`` as null, by default also "". With a value
+    # that no text has, only fields that hold nothing at all are null.
+    reading = {**_DIALECT, "nullValue": uuid.uuid4().hex}
+    return DatedTable(spark, location, schemas.SNAPSHOT, "csv", _DIALECT, reading)

@@ -51,7 +51,8 @@ class DatedTable:
     location: str
     schema: str
     file_format: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=dict)
+    write_options: Mapping[str, str] = field(default_factory=dict)
+    read_options: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def columns(self) -> list[str]:
@@ -67,7 +68,8 @@ class DatedTable:
         if not folders:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.format(self.file_format).schema(self.schema)
-        return reader.load(folders, basePath=self.location, **self.options).select(self.columns)
+        rows = reader.load(folders, basePath=self.location, **self.read_options)
+        return rows.select(self.columns)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the dates that occur in ``rows``, which may be computed from this table.
@@ -78,14 +80,14 @@ class DatedTable:
         """
         balanced = rows.to(StructType.fromDDL(self.schema)).hint("rebalance", "load_date")
         writer = balanced.write.format(self.file_format).partitionBy("load_date").mode("overwrite")
-        writer.save(self.location, partitionOverwriteMode="dynamic", **self.options)
+        writer.save(self.location, partitionOverwriteMode="dynamic", **self.write_options)
 
     def clear(self, dates: Dates) -> None:
         """Leave the given dates without rows."""
         for date in folder_dates(self.location, dates):
             nothing = no_rows(self.spark, self.schema).drop("load_date")
             writer = nothing.write.format(self.file_format).mode("overwrite")
-            writer.save(date_folder(self.location, date), **self.options)
+            writer.save(date_folder(self.location, date), **self.write_options)
 
     def replace(self, rows: DataFrame, dates: Dates) -> None:
         """Make ``rows`` the whole content of ``dates``; a date without rows ends up empty.

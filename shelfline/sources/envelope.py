@@ -45,6 +45,7 @@ def page_records(body: JsonDocument) -> Column:
     as_array = F.when(is_bare_array, body.text).otherwise(F.format_string("[%s]", body.text))
     texts = (
         F.when(is_data_array, F.from_json(body.text, "data array<string>")["data"])
+        .when(F.is_variant_null(body.get("data")), F.array())
         .when(body.get("data").isNotNull(), F.array(F.from_json(body.text, "data string")["data"]))
         .otherwise(F.from_json(as_array, "array<string>"))
     )

@@ -20,8 +20,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfline import schemas
-from shelfline.sources import paging
 from shelfline.sources.dated_folders import no_rows
+from shelfline.sources.paging import ENDPOINTS, TRANSIENT_STATUSES, RetryPolicy, decide_pages
 from shelfline.workspace import materialize, new_folder
 
 
@@ -69,7 +69,7 @@ class Fetcher:
     max_pages: int = 1_000_000
     connect: Callable[[], Transport] = http_transport
 
-    def fetch(self, runs: DataFrame, policy: paging.RetryPolicy) -> DataFrame:
+    def fetch(self, runs: DataFrame, policy: RetryPolicy) -> DataFrame:
         """Fetch every run to its end or its failure, and return the log of requests."""
         spark = runs.sparkSession
         folder = new_folder(spark, "requests")
@@ -80,20 +80,20 @@ class Fetcher:
             end = min(start + width, self.max_pages)
             waves.append(f"{folder}/from_page_{start}")
             self._fetch_wave(runs, start, end, policy).write.parquet(waves[-1])
-            pages = paging.decide_pages(runs, reader.parquet(waves[-1]), policy)
+            pages = decide_pages(runs, reader.parquet(waves[-1]), policy)
             full = pages.where(F.col("n_records") >= F.col("page_size")).groupBy("run_id").count()
             runs = materialize(runs.join(full.where(F.col("count") == end - start), "run_id", "semi"))
             start, width = end, min(2 * width, self.max_wave_pages)
         return reader.parquet(*waves) if waves else no_rows(spark, schemas.REQUEST_LOG)
 
     def _fetch_wave(
-        self, runs: DataFrame, start: int, end: int, policy: paging.RetryPolicy
+        self, runs: DataFrame, start: int, end: int, policy: RetryPolicy
     ) -> DataFrame:
         arrow_schema = to_arrow_schema(StructType.fromDDL(schemas.REQUEST_LOG))
-        interval = self.connections / self.requests_per_second
+        connect, interval = self.connect, self.connections / self.requests_per_second
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            client = PageClient(self.connect(), policy, interval)
+            client = PageClient(connect(), policy, interval)
             for batch in batches:
                 for page in batch.to_pylist():
                     yield pa.RecordBatch.from_pylist(list(client.fetch(page)), arrow_schema)
@@ -113,7 +113,7 @@ class PageClient:
     """One task's connection. It leaves ``interval_seconds`` between the starts of its requests."""
 
     def __init__(
-        self, transport: Transport, policy: paging.RetryPolicy, interval_seconds: float
+        self, transport: Transport, policy: RetryPolicy, interval_seconds: float
     ) -> None:
         self._transport = transport
         self._policy = policy
@@ -122,7 +122,7 @@ class PageClient:
 
     def fetch(self, page: dict) -> Iterator[dict]:
         """Ask the endpoints for a page until one serves it, and yield a log row per request."""
-        for endpoint in paging.ENDPOINTS:
+        for endpoint in ENDPOINTS:
             if not page[f"{endpoint}_url"]:
                 continue
             answer = Answer()
@@ -130,7 +130,7 @@ class PageClient:
                 self._wait(max(self._policy.pause_before(attempt), answer.retry_after_seconds))
                 answer, logged = self._request(page, endpoint, attempt)
                 yield logged
-                if answer.status not in (None, *paging.TRANSIENT_STATUSES):
+                if answer.status not in (None, *TRANSIENT_STATUSES):
                     break
             if _is_served(answer):
                 return

@@ -92,7 +92,10 @@ class RawZone:
         return dated.dropna()
 
     def hidden_data_files(self, dates: Dates) -> DataFrame:
-        """The data files that Spark's file sources pass over: a name starts with ``_`` or ``.``."""
+        """The data files that Spark's file sources cannot read.
+
+        Their name or a folder's starts with ``_`` or ``.``, or holds a colon.
+        """
         listed = self._list([date_folder(self.prefix, date) for date in parse_dates(dates)])
         return listed.where(F.col("is_data") & self._is_hidden(F.col("object_key")))
 
@@ -109,7 +112,8 @@ class RawZone:
             return no_rows(self.spark, _SPLIT_LINES)
         folders = [date_folder(self.location, date) for date in dates]
         path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-        visible = self.spark.read.text(folders, **_DATA_FILES).select(
+        text = self.spark.read.text(folders, **_DATA_FILES)
+        visible = text.where(~self._is_hidden(self._key_of(path))).select(
             self._key_of(path).alias("object_key"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("position"),
@@ -118,7 +122,7 @@ class RawZone:
         hidden = objects.read_object_lines(self.hidden_data_files(dates), self.root).select(
             "object_key", F.lit(0).alias("split_start"), F.col("line_no").alias("position"), "line"
         )
-        return visible.where(~self._is_hidden(F.col("object_key"))).unionByName(hidden)
+        return visible.unionByName(hidden)
 
     def _as_lines(self, lines: DataFrame) -> DataFrame:
         decoded = lines.select(
@@ -141,4 +145,4 @@ class RawZone:
         return coerce_date(F.regexp_extract(self._below_prefix(key), r"\A/load_date=([^/]*)/", 1))
 
     def _is_hidden(self, key: Column) -> Column:
-        return self._below_prefix(key).rlike("/[_.]")
+        return self._below_prefix(key).rlike("/[_.]|:")
