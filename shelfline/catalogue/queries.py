@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfline.catalogue import tags, titles
 from shelfline.operators.versions import current_tag_sets
 from shelfline.sources.datasets import read_archive, read_snapshot
-from shelfline.workspace import new_folder
+from shelfline.workspace import new_folder, save
 
 
 def current_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,9 +20,8 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def title_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history table: each version of a title with its range of validity."""
-    location = new_folder(spark, "title_history")
-    titles.version_history(read_snapshot(spark, data_dir)).write.parquet(location)
-    return spark.read.parquet(location)
+    history = titles.version_history(read_snapshot(spark, data_dir))
+    return save(history, new_folder(spark, "title_history"))
 
 
 def tag_bridge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,7 @@
 WITH starts AS (
     SELECT *
-    FROM daily_rows
-    QUALIFY (title, status, last_chapter, year, tags) IS DISTINCT FROM
-        lag((title, status, last_chapter, year, tags)) OVER (PARTITION BY manga_id ORDER BY load_date)
+    FROM (SELECT *, (title, status, last_chapter, year, tags) AS content FROM daily_rows)
+    QUALIFY content IS DISTINCT FROM lag(content) OVER (PARTITION BY manga_id ORDER BY load_date)
 )
 SELECT manga_id, CAST(row_number() OVER timeline AS INTEGER) AS version,
     title, status, last_chapter, year, tags,

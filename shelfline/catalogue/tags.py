@@ -13,16 +13,15 @@ from shelfline.operators.records import RECORD, identified_records
 from shelfline.operators.skew import join_skewed
 from shelfline.schemas import LINE_PLACE
 from shelfline.sources.dated_folders import no_rows
-from shelfline.workspace import materialize
+from shelfline.workspace import materialize, save
 
 
 def write_tag_tables(lines: DataFrame, location: str) -> DataFrame:
-    """Store ``dim_tag`` and ``bridge_title_tag`` under ``location``, and return them joined.
+    """Store ``dim_tag`` and ``bridge_title_tag`` in a new ``location``, and return them joined.
 
     Tags come from each title's latest raw record, where a name that holds a comma is still whole.
     Keys are drawn anew with each build, so the two tables belong together.
     """
-    spark = lines.sparkSession
     latest_names = F.max_by(fields.tag_names(RECORD), F.struct("load_date", *LINE_PLACE))
     title_tags = materialize(
         identified_records(lines)
@@ -34,12 +33,9 @@ def write_tag_tables(lines: DataFrame, location: str) -> DataFrame:
     )
     tags = title_tags.groupBy("tag_name").agg(F.count("*").alias("n_titles"))
     keyed = tags.withColumn("tag_key", F.monotonically_increasing_id())
-    keyed.write.parquet(f"{location}/dim_tag", mode="overwrite")
-    dimension = spark.read.parquet(f"{location}/dim_tag")
-
-    links = join_skewed(title_tags, dimension, ["tag_name"]).select("manga_id", "tag_key", "position")
-    links.write.parquet(f"{location}/bridge_title_tag", mode="overwrite")
-    bridge = spark.read.parquet(f"{location}/bridge_title_tag")
+    dimension = save(keyed, f"{location}/dim_tag")
+    links = join_skewed(title_tags, dimension, ["tag_name"])
+    bridge = save(links.select("manga_id", "tag_key", "position"), f"{location}/bridge_title_tag")
     joined = join_skewed(bridge, dimension, ["tag_key"])
     return joined.select("manga_id", "tag_name", "tag_key", "position", "n_titles")
 

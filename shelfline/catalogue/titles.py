@@ -44,13 +44,13 @@ def change_feed(snapshot: DataFrame) -> DataFrame:
         F.max(F.when(load_no == F.col("own_no"), row)).alias("after"),
     )
     change = F.when(before.isNull(), "added").when(after.isNull(), "removed").otherwise("changed")
-    differing = names_where({name: ~before[name].eqNullSafe(after[name]) for name in SNAPSHOT_VALUES})
+    differs = {name: ~before[name].eqNullSafe(after[name]) for name in SNAPSHOT_VALUES}
     return compared.where(~before.eqNullSafe(after)).select(
         F.element_at(loads, load_no).alias("load_date"),
         "manga_id",
         F.element_at(loads, load_no - 1).alias("previous_date"),
         change.alias("change"),
-        F.when(change == "changed", differing).alias("changed_columns"),
+        F.when(change == "changed", names_where(differs)).alias("changed_columns"),
     )
 
 

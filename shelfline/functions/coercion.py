@@ -1,4 +1,7 @@
-"""Lenient conversions from source text to typed columns. Bad text gives null, never an error."""
+"""Lenient conversions from source text to typed columns. Bad text gives null, never an error.
+
+A failed cast costs an exception inside the JVM, so text is cast only if it has the right shape.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,14 +11,19 @@ _TIME = r"\d\d:\d\d(?::\d\d(?:\.\d{1,9})?)?"
 _OFFSET = r"[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00)"
 
 
+def cast_matching(text: Column, pattern: str, data_type: str) -> Column:
+    """The text as ``data_type`` if all of it matches ``pattern``, else null."""
+    return F.when(text.rlike(rf"\A(?:{pattern})\z"), text.try_cast(data_type))
+
+
 def coerce_year(text: Column) -> Column:
     """An integer of at most four digits; a sign, leading zeros and padding are allowed."""
-    return F.regexp_extract(text, r"\A\s*+([+-]?0*\d{1,4})\s*+\z", 1).try_cast("int")
+    return cast_matching(text, r"\s*+[+-]?0*\d{1,4}\s*+", "int")
 
 
 def coerce_date(text: Column) -> Column:
     """A real date written exactly as YYYY-MM-DD."""
-    return F.regexp_extract(text, rf"\A{_DATE}\z", 0).try_cast("date")
+    return cast_matching(text, _DATE, "date")
 
 
 def coerce_timestamp(text: Column) -> Column:
@@ -23,8 +31,13 @@ def coerce_timestamp(text: Column) -> Column:
 
     Text without an offset is taken as UTC, and fractions are cut to microseconds.
     """
-    clock = F.regexp_extract(text, rf"\A{_DATE}(?:\z|[T ]{_TIME}(?=(?:Z|{_OFFSET})?\z))", 0)
-    zone = F.coalesce(F.regexp_substr(text, F.lit(rf"{_OFFSET}\z")), F.lit("Z"))
-    utc = F.convert_timezone(zone, F.lit("Z"), clock.try_cast("timestamp_ntz"))
-    # An offset can push the first or last day out of the years that have four digits.
-    return F.when(F.year(utc).between(1, 9999), utc)
+    sign = F.substring(text, -6, 1)
+    has_offset = (F.length(text) > len("YYYY-MM-DD")) & sign.isin("+", "-")
+    hours, minutes = (F.concat(sign, F.substring(text, at, 2)).try_cast("int") for at in (-5, -2))
+    local = F.left(text, F.length(text) - len("+HH:MM")).try_cast("timestamp_ntz")
+    shifted = F.timestamp_add("MINUTE", -(60 * hours + minutes), local)
+    # An offset can push the first or the last day out of the years that have four digits.
+    in_range = F.substring(text, 1, 4).between("0002", "9998") | F.year(shifted).between(1, 9999)
+    utc = F.when(~has_offset, F.rtrim(text, F.lit("Z")).try_cast("timestamp_ntz"))
+    is_iso = text.rlike(rf"\A{_DATE}(?:[T ]{_TIME}(?:Z|{_OFFSET})?)?\z")
+    return F.when(is_iso, utc.when(in_range, shifted))

@@ -16,11 +16,9 @@ from pyspark.sql import functions as F
 from shelfline.functions.canonical_json import canonical_json
 from shelfline.functions.json_values import (
     JsonDocument,
-    as_string,
     as_string_or_integer,
-    is_string,
     member_text,
-    written_values,
+    strings_at,
 )
 from shelfline.functions.text import TAG_SEPARATOR, non_empty
 
@@ -37,8 +35,9 @@ CONTENT_ID_LENGTH = 64
 # The JSON values with which a source says that it has no top-level tags.
 _NO_TAGS = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
 
-_TRANSLATIONS = "map<string,variant>"
-_TAG_LIST = f"array<struct<name:variant,attributes:struct<name:{_TRANSLATIONS}>>>"
+_TRANSLATIONS = "map<string,{text}>"
+_TAG_TRANSLATIONS = ",".join(f"{code}:{{text}}" for code in TAG_LANGUAGES)
+_TAG_LIST = f"array<struct<name:{{text}},attributes:struct<name:struct<{_TAG_TRANSLATIONS}>>>>"
 
 
 def id_candidates(record: JsonDocument) -> list[Column]:
@@ -68,28 +67,30 @@ def id_source(record: JsonDocument) -> Column:
 
 def title_translations(record: JsonDocument) -> list[Column]:
     """The flat and the nested map from language to title; null where there is no such object."""
-    return [record.get(path, _TRANSLATIONS) for path in _both_shapes("title")]
+    return [record.get_text(path, _TRANSLATIONS) for path in _both_shapes("title")]
 
 
 def all_titles(record: JsonDocument) -> Column:
     """Every name that the record gives the work, plain or in any language."""
-    plain = F.array(*(record.get(path) for path in _both_shapes("title")))
-    translated = [F.map_values(translations) for translations in title_translations(record)]
-    values = F.flatten(F.array_compact(F.array(plain, *translated)))
-    return F.array_compact(F.transform(values, as_string))
+    plain = F.array(*map(record.get_text, _both_shapes("title")))
+    translated = map(F.map_values, title_translations(record))
+    return F.array_compact(F.flatten(F.array_compact(F.array(plain, *translated))))
 
 
 @cache
 def title(record: JsonDocument) -> Column:
     """The plain top-level title, else one in a preferred language, else the first one written."""
-    choices = [as_string(record.get("title"))]
-    for path in _both_shapes("title"):
-        translations = record.get(path, _TRANSLATIONS)
-        in_order = written_values(translations, member_text(record.text, path))
-        first_string = F.get(F.array_compact(F.transform(in_order, as_string)), 0)
-        choices.append(_first_text(record.get(f"{path}.{code}") for code in TITLE_LANGUAGES))
-        choices.append(F.when(translations.isNotNull(), first_string))
-    return F.coalesce(*choices)
+
+    def translated(path: str) -> Column:
+        def pick(translations: Column) -> Column:
+            languages = F.json_object_keys(member_text(record.text, path))
+            strings = F.array_compact(F.transform(languages, lambda code: translations[code]))
+            first_written = F.when(F.size(translations) > 0, F.get(strings, 0))
+            return F.coalesce(_preferred(translations, TITLE_LANGUAGES), first_written)
+
+        return _once(record.get_text(path, _TRANSLATIONS), pick)
+
+    return F.coalesce(record.get_text("title"), *map(translated, _both_shapes("title")))
 
 
 @cache
@@ -125,14 +126,12 @@ def year_text(record: JsonDocument) -> Column:
 def tag_names(record: JsonDocument) -> Column:
     """The non-empty names of the record's tag objects, in order and with repeats. Never null."""
     flat, nested = _both_shapes("tags")
-    has_elements = record.get(f"{flat}[0]").isNotNull()
-    use_flat = has_elements | ~F.to_json(record.get(flat)).isin(*_NO_TAGS)
-    tags = F.when(use_flat, record.get(flat, _TAG_LIST)).otherwise(record.get(nested, _TAG_LIST))
-    tags_text = F.when(use_flat, member_text(record.text, flat)).otherwise(
-        member_text(record.text, nested)
-    )
-    names = _once(F.transform(tags, _named_tag), lambda named: _fill_names(named, tags_text))
-    return F.coalesce(F.filter(names, lambda name: name != ""), F.array())
+    is_filled = record.get(f"{flat}[0]").isNotNull() | ~F.to_json(record.get(flat)).isin(*_NO_TAGS)
+    flat_tags, nested_tags = (record.get_text(path, _TAG_LIST) for path in (flat, nested))
+    tags = F.when(is_filled, flat_tags).otherwise(nested_tags)
+    holder = F.when(is_filled, record.text).otherwise(member_text(record.text, "attributes"))
+    names = _once(F.transform(tags, _tag_name), lambda found: _fill_names(found, holder))
+    return F.coalesce(F.array_remove(names, ""), F.array())
 
 
 def joined_tags(names: Column) -> Column:
@@ -145,35 +144,34 @@ def _both_shapes(name: str) -> tuple[str, str]:
 
 
 def _first_string(record: JsonDocument, name: str) -> Column:
-    return F.coalesce(*(as_string(record.get(path)) for path in _both_shapes(name)))
+    return F.coalesce(*map(record.get_text, _both_shapes(name)))
 
 
-def _first_text(values: Iterable[Column]) -> Column:
-    """The first of some variants that is a non-empty string."""
-    texts = [F.when(is_string(value), non_empty(value.cast("string"))) for value in values]
-    return F.coalesce(*texts)
+def _preferred(translations: Column, languages: Iterable[str]) -> Column:
+    """The first non-empty text among some languages."""
+    return F.coalesce(*(non_empty(translations[code]) for code in languages))
 
 
-def _named_tag(tag: Column) -> Column:
+def _tag_name(tag: Column) -> Column:
+    """The plain or preferred name; null if only other translations are left, else empty."""
     translations = tag["attributes"]["name"]
-    translated = _first_text(translations[code] for code in TAG_LANGUAGES)
-    name = F.coalesce(as_string(tag["name"]), translated)
-    return F.struct(name.alias("name"), translations.alias("translations"))
+    preferred = _preferred(translations, TAG_LANGUAGES)
+    return F.coalesce(tag["name"], preferred, F.when(translations.isNull(), ""))
 
 
-def _fill_names(tags: Column, tags_text: Column) -> Column:
-    """Name the tags that have no preferred language by their first written translation.
+def _fill_names(names: Column, holder: Column) -> Column:
+    """Replace each null name by its tag's first written translation, if that is a string.
 
-    That takes a second look at the text, which only records with such a tag pay for.
+    That takes a second look at the text ``holder``, which only records with such a tag pay for.
     """
 
-    def name_of(tag: Column, text: Column) -> Column:
-        in_order = written_values(tag["translations"], member_text(text, "attributes.name"))
-        return F.coalesce(tag["name"], as_string(F.get(in_order, 0)))
+    def fill(name: Column, tag_text: Column) -> Column:
+        text = member_text(tag_text, "attributes.name")
+        translations = strings_at(F.try_parse_json(text), "$", _TRANSLATIONS)
+        return F.coalesce(name, translations[F.get(F.json_object_keys(text), 0)], F.lit(""))
 
-    unnamed = F.exists(tags, lambda tag: tag["name"].isNull() & tag["translations"].isNotNull())
-    filled = F.zip_with(tags, F.from_json(tags_text, "array<string>"), name_of)
-    return F.when(unnamed, filled).otherwise(tags["name"])
+    filled = F.zip_with(names, F.from_json(member_text(holder, "tags"), "array<string>"), fill)
+    return F.when(F.exists(names, lambda name: name.isNull()), filled).otherwise(names)
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:

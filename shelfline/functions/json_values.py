@@ -45,12 +45,29 @@ class JsonDocument:
 
     def is_object(self) -> Column:
         """Whether the text is exactly one JSON object."""
-        return self.is_valid() & self.text.rlike(r"\A\s*+\{")
+        return self.is_valid() & self.opens_with("{")
+
+    def opens_with(self, bracket: str) -> Column:
+        """Whether the text starts with ``bracket``, after any white space."""
+        return self.text.startswith(bracket) | self.text.rlike(rf"\A\s++\{bracket}")
 
     def get(self, path: str = "", as_type: str = "variant") -> Column:
         """The value at a dotted path. Parts that do not fit ``as_type`` become null."""
         return F.try_variant_get(self.parsed_column, f"$[0].{path}" if path else "$[0]", as_type)
 
+    def get_text(self, path: str, shape: str = "{text}") -> Column:
+        """The JSON string at a dotted path, or a container of strings as in ``strings_at``."""
+        return strings_at(F.col(self.parsed_column), f"$[0].{path}", shape)
+
+
+def strings_at(value: Column, path: str, shape: str) -> Column:
+    """Part of a variant as the type ``shape``, in which only a JSON string fits ``{text}``.
+
+    Every JSON value casts to a string, whereas nothing but a string casts to binary.
+    """
+    strings = F.try_variant_get(value, path, shape.format(text="binary"))
+    return strings.cast(shape.format(text="string"))
+
 
 def member_text(json_text: Column, path: str) -> Column:
     """The object or array at a dotted path as JSON text, members in their written order."""
@@ -59,21 +76,6 @@ def member_text(json_text: Column, path: str) -> Column:
     return json_text
 
 
-def written_values(members: Column, object_text: Column) -> Column:
-    """The values of the map ``members``, in the order in which ``object_text`` names them."""
-    return F.transform(F.json_object_keys(object_text), lambda name: members[name])
-
-
-def is_string(value: Column) -> Column:
-    """Whether a variant is a JSON string."""
-    return F.schema_of_variant(value) == "STRING"
-
-
-def as_string(value: Column) -> Column:
-    """A variant's text if it is a JSON string, else null."""
-    return F.when(is_string(value), value.cast("string"))
-
-
 def as_string_or_integer(value: Column) -> Column:
     """A variant's text if it is a JSON string or a 64-bit integer, else null."""
     return F.when(F.schema_of_variant(value).isin("STRING", "BIGINT"), value.cast("string"))
@@ -81,14 +83,17 @@ def as_string_or_integer(value: Column) -> Column:
 
 def json_type(value: Column) -> Column:
     """A variant's JSON type: object, array, string, number, boolean or null."""
-    # Only objects cast to a struct. Asking that first spares them a walk over all their members.
-    is_object = F.try_variant_get(value, "$", "struct<_:int>").isNotNull()
+
+    def fits(data_type: str) -> Column:
+        return F.try_variant_get(value, "$", data_type).isNotNull()
+
+    # Containers are told by a cast, because their schema would take a walk over all they hold.
     schema = F.schema_of_variant(value)
     return (
-        F.when(is_object, "object")
-        .when(schema == "STRING", "string")
-        .when(schema.startswith("ARRAY"), "array")
+        F.when(fits("binary"), "string")
+        .when(fits("struct<>"), "object")
+        .when(fits("array<struct<>>"), "array")
+        .when(value.isNull() | F.is_variant_null(value), "null")
         .when(schema == "BOOLEAN", "boolean")
-        .when(value.isNull() | (schema == "VOID"), "null")
         .otherwise("number")
     )

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfline.functions.coercion import cast_matching
+
 TAG_SEPARATOR = ", "
 # The publication statuses that the sources mean to send.
 KNOWN_STATUSES = ("ongoing", "completed", "hiatus", "cancelled")
@@ -32,8 +34,7 @@ def tag_set(tags: Column) -> Column:
 
 def chapter_number(last_chapter: Column) -> Column:
     """The value of a plain number such as ``007`` or ``10.5``; null for ``Ch. 3`` and the like."""
-    digits = F.regexp_extract(last_chapter, r"\A\d{1,9}(?:\.\d{1,3})?\z", 0)
-    return digits.try_cast("decimal(12,3)")
+    return cast_matching(last_chapter, r"\d{1,9}(?:\.\d{1,3})?", "decimal(12,3)")
 
 
 def names_where(conditions: dict[str, Column]) -> Column:

@@ -98,6 +98,6 @@ def _training_summary(titles: DataFrame) -> tuple:
 
 
 def _fit_and_apply(learner: Predictor, titles: DataFrame) -> DataFrame:
-    vectorizer = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=_VOCABULARY_SIZE)
-    steps = Pipeline(stages=[vectorizer, learner.setLabelCol("target")])
+    encoder = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=_VOCABULARY_SIZE)
+    steps = Pipeline(stages=[encoder, learner.setLabelCol("target")])
     return steps.fit(titles.where(F.col("role") == "train")).transform(titles)

@@ -40,9 +40,11 @@ def suggest(tag_sets: DataFrame, count: int = 5, matrix_tags: int = 2000) -> Dat
 
 
 def _hidden_tag() -> Column:
-    draws = F.transform("tags", lambda tag: F.struct(F.md5(F.concat("manga_id", tag)), tag.alias("tag")))
+    def draw(tag: Column) -> Column:
+        return F.struct(F.md5(F.concat("manga_id", tag)), tag.alias("tag"))
+
     hides = is_held_out(F.col("manga_id")) & (F.size("tags") > 1)
-    return F.when(hides, F.array_min(draws)["tag"])
+    return F.when(hides, F.array_min(F.transform("tags", draw))["tag"])
 
 
 def _weights(titles: DataFrame) -> DataFrame:

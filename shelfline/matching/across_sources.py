@@ -1,57 +1,50 @@
 """A learned matcher between the two sources' entries for the same work.
 
-Some records name their counterpart's id. Those declared links are the labels from which a
-logistic regression learns how titles, years, tags and chapters agree within a work, and it then
-matches the entries that declare nothing. Ids are never a feature.
+Two entries are described by their pattern of agreement: how few edits part their names, which of
+year, tags and chapter are equal, and whether any other entry agrees as well. Some records name
+their counterpart's id, and these declared links teach how often each pattern means the same work.
+Ids are never part of a pattern.
+
+Entries that agree with an entry in the same way score the same, so the smallest id stands for all
+of them. An entry therefore has one candidate per way of agreeing, found by a key lookup, however
+many entries share its name or year.
 """
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions import fields
 from shelfline.functions.coercion import coerce_year
-from shelfline.functions.text import chapter_number, fold
+from shelfline.functions.text import chapter_number, fold, non_empty
 from shelfline.learning.holdout import role
-from shelfline.matching.duplicates import aliases, link_aliases
+from shelfline.matching.duplicates import MIN_TYPO_LENGTH, aliases, link_aliases
+from shelfline.operators.edit_join import near_pairs
 from shelfline.operators.records import RECORD, identified_records
 from shelfline.operators.skew import join_skewed
 from shelfline.schemas import LINE_PLACE
 from shelfline.workspace import materialize
 
+# The fields that are compared for equality. Bit i of ``equal_fields`` stands for the i-th.
+_FIELDS = ("year", "tags", "chapter")
+# The ``name_edits`` of two entries that have no names within a typo of each other.
+_UNRELATED = 3
+_PATTERN = ("name_edits", "equal_fields", "is_unique")
+# How many observed pairs the rule of thumb weighs as.
+_PRIOR_WEIGHT = 2
 
-def match_entries(lines: DataFrame, block_size: int = 8) -> DataFrame:
+
+def match_entries(lines: DataFrame) -> DataFrame:
     """For each entry of the flat source, the likeliest entry of the nested source.
 
     ``is_match`` tells whether ``probability`` is at least one half. ``role`` is ``train`` or
     ``test`` for entries with a declared counterpart, and ``is_declared`` then tells whether
-    ``candidate_id`` is one. An entry that resembles no other keeps its row, with nulls.
+    ``candidate_id`` is one. An entry that agrees with no other keeps its row, with nulls.
     """
     entries = _entries(lines)
     flat, nested = entries.where(~F.col("is_nested")), entries.where("is_nested")
-    has_counterpart = nested.select("work_id", F.lit(True).alias("has_counterpart")).distinct()
-    flat = join_skewed(flat, has_counterpart, ["work_id"], "left").withColumn(
-        "role", role(F.col("has_counterpart"), F.col("work_id"))
-    )
-    others = nested.select(
-        F.col("manga_id").alias("candidate_id"),
-        F.col("work_id").alias("other_work_id"),
-        F.col("profile").alias("other"),
-    )
-    pairs = _candidates(entries, block_size).join(flat, "manga_id")
-    is_declared = F.when(F.col("has_counterpart"), F.col("work_id") == F.col("other_work_id"))
-    compared = materialize(
-        join_skewed(pairs, others, ["candidate_id"]).select(
-            "manga_id",
-            "candidate_id",
-            "role",
-            is_declared.alias("is_declared"),
-            _agreement(F.col("profile"), F.col("other")).alias("agreement"),
-        )
-    )
+    pairs = materialize(_agreements(_with_typos(flat, nested), _with_names(nested)))
     likeliest = F.max(F.struct("probability", "candidate_id", "is_declared")).alias("best")
-    best = _score(compared).groupBy("manga_id").agg(likeliest)
+    best = join_skewed(pairs, _learn(pairs), _PATTERN).groupBy("manga_id").agg(likeliest)
     return flat.join(best, "manga_id", "left").select(
         "manga_id",
         "role",
@@ -63,92 +56,102 @@ def match_entries(lines: DataFrame, block_size: int = 8) -> DataFrame:
 
 
 def _entries(lines: DataFrame) -> DataFrame:
-    """Per id: its latest ``profile``, its usual shape, and the ``work_id`` of declared links."""
+    """Per id: the fields of its latest titled record, its source, and its declared ``work_id``."""
+    flat_title, nested_title = RECORD.get("title"), RECORD.get("attributes.title")
+    is_titled = F.coalesce(flat_title, nested_title).isNotNull()
+    sightings = materialize(
+        identified_records(lines)
+        .where(F.col("manga_id") != "")
+        .groupBy("manga_id", aliases().alias("aliases"))
+        .agg(
+            F.max(F.struct(is_titled, "load_date", *LINE_PLACE, "line")).alias("latest"),
+            F.sum(F.when(nested_title.isNull(), -1).otherwise(1)).alias("votes"),
+        )
+    )
+    latest = sightings.groupBy("manga_id").agg(
+        F.max("latest")["line"].alias("line"), (F.sum("votes") > 0).alias("is_nested")
+    )
+    works = link_aliases(sightings).toDF("manga_id", "work_id", "group_size").drop("group_size")
+    described = RECORD.parse(latest).select("manga_id", "is_nested", *_comparable_fields())
+    entries = materialize(described.join(works, "manga_id"))
+
+    bridged = entries.where("is_nested").select("work_id", F.lit(True).alias("bridged")).distinct()
+    labelled = join_skewed(entries, bridged, ["work_id"], "left")
+    return labelled.withColumn("role", role(F.col("bridged"), F.col("work_id")))
+
+
+def _comparable_fields() -> list[Column]:
+    """A record's names, year, tags and whole chapter, without case and punctuation."""
 
     def cleaned(texts: Column) -> Column:
         words = F.transform(texts, lambda text: F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
         return F.sort_array(F.array_distinct(F.array_compact(F.transform(words, fold))))
 
-    profile = F.struct(
+    return [
         cleaned(fields.all_titles(RECORD)).alias("names"),
         F.nullifzero(coerce_year(fields.year_text(RECORD))).alias("year"),
-        cleaned(fields.tag_names(RECORD)).alias("tags"),
-        chapter_number(fields.last_chapter(RECORD)).cast("double").alias("chapter"),
+        non_empty(F.array_join(cleaned(fields.tag_names(RECORD)), ",")).alias("tags"),
+        F.floor(chapter_number(fields.last_chapter(RECORD))).alias("chapter"),
+    ]
+
+
+def _with_names(entries: DataFrame) -> DataFrame:
+    """Each entry once per ``name``, and once with a null name for agreements that need none."""
+    named = entries.withColumn("name", F.explode(F.array_append("names", F.lit(None))))
+    return named.withColumn("name_edits", F.when(F.isnull("name"), _UNRELATED).otherwise(0))
+
+
+def _with_typos(flat: DataFrame, nested: DataFrame) -> DataFrame:
+    """Like ``_with_names``, with a further row for each name that is a typo away from an own."""
+    names = flat.unionByName(nested).select(F.explode("names").alias("text"))
+    near = near_pairs(names.where(F.length("text") >= MIN_TYPO_LENGTH).distinct(), _UNRELATED - 1)
+    both_ways = near.select(F.stack(F.lit(2), "text_a", "text_b", "text_b", "text_a"), "distance")
+    own = _with_names(flat)
+    misspelt = join_skewed(own, both_ways.toDF("name", "typo", "distance"), ["name"])
+    renamed = misspelt.withColumns({"name": F.col("typo"), "name_edits": F.col("distance")})
+    return own.unionByName(renamed.select(own.columns))
+
+
+def _keyed(named: DataFrame) -> DataFrame:
+    """Each row once per choice of its known fields, with a ``key`` of its name and those fields."""
+    chosen = [F.getbit("equal_fields", F.lit(bit)) == 1 for bit in range(len(_FIELDS))]
+    choices = F.sequence(F.isnull("name").cast("int"), F.lit(2 ** len(_FIELDS) - 1))
+    rows = named.withColumn("equal_fields", F.explode(choices))
+    values = []
+    for is_chosen, field in zip(chosen, _FIELDS, strict=True):
+        rows = rows.where(~is_chosen | F.isnotnull(field))
+        values.append(F.when(is_chosen, F.col(field)).alias(field))
+    return rows.withColumn("key", F.struct("name", *values))
+
+
+def _agreements(flat: DataFrame, nested: DataFrame) -> DataFrame:
+    """Each flat entry's candidates, with their whole pattern and whether they are declared."""
+    groups = _keyed(nested).groupBy("key")
+    delegates = groups.agg(
+        F.min("manga_id").alias("candidate_id"),
+        F.min_by("work_id", "manga_id").alias("candidate_work_id"),
+        (F.count("*") == 1).alias("is_unique"),
     )
-    described = materialize(
-        identified_records(lines)
-        .where(F.col("manga_id") != "")
-        .withColumns({"aliases": aliases(), "profile": profile})
-        .groupBy("manga_id", "aliases")
+    is_declared = F.when(F.col("bridged"), F.col("work_id") == F.col("candidate_work_id"))
+    return (
+        join_skewed(_keyed(flat), delegates, ["key"])
+        .groupBy("manga_id", "candidate_id", "role", is_declared.alias("is_declared"))
         .agg(
-            F.max(F.struct(F.size("profile.names") > 0, "load_date", *LINE_PLACE, "profile")).alias(
-                "latest"
-            ),
-            F.sum(F.when(RECORD.get("attributes.title").isNull(), -1).otherwise(1)).alias("votes"),
+            F.min("name_edits").alias("name_edits"),
+            F.bit_or("equal_fields").alias("equal_fields"),
+            F.bool_or("is_unique").alias("is_unique"),
         )
     )
-    works = link_aliases(described).toDF("manga_id", "work_id", "group_size").drop("group_size")
-    entries = described.groupBy("manga_id").agg(
-        F.max("latest")["profile"].alias("profile"), (F.sum("votes") > 0).alias("is_nested")
-    )
-    return materialize(entries.join(works, "manga_id"))
 
 
-def _candidates(entries: DataFrame, block_size: int) -> DataFrame:
-    """Pairs of a flat and a nested entry that share a telling key.
+def _learn(pairs: DataFrame) -> DataFrame:
+    """Per pattern, the ``probability`` that a pair is one work, from the training pairs alone.
 
-    A word or a whole name is telling if few nested entries have it. A common one is narrowed by
-    the year, then by the tags, and at last by the whole profile, which singles out one entry
-    because entries with equal profiles would score alike and are represented by one of them.
+    A rarely seen pattern leans on a rule of thumb in which the name counts as much as all fields.
     """
-    names = F.col("profile.names")
-    terms = F.array_union(names, F.split(F.array_join(names, " "), " "))
-    narrowing = [[], ["profile.year"], ["profile.year", "profile.tags"], ["profile"]]
-    keys = F.array(*(F.xxhash64(F.lit(depth), "term", *by) for depth, by in enumerate(narrowing)))
-
-    def keyed(side: DataFrame, id_column: str) -> DataFrame:
-        by_term = side.withColumn("term", F.explode(terms))
-        return by_term.select(id_column, F.explode(keys).alias("block"))
-
-    distinct = entries.where("is_nested").groupBy("profile")
-    nested = keyed(distinct.agg(F.min("manga_id").alias("candidate_id")), "candidate_id")
-    telling = nested.groupBy("block").count().where(F.col("count") <= block_size)
-    blocks = join_skewed(nested, telling, ["block"], "semi")
-    flat = keyed(entries.where(~F.col("is_nested")), "manga_id")
-    return join_skewed(flat, blocks, ["block"]).drop("block").distinct()
-
-
-def _agreement(one: Column, other: Column) -> Column:
-    """How well two profiles agree, per field from 0 to 1, with 0.5 where one side is silent."""
-
-    def likeness(name: Column, other_name: Column) -> Column:
-        longer = F.greatest(F.length(name), F.length(other_name))
-        return 1 - F.levenshtein(name, other_name) / longer
-
-    def best_likeness(name: Column) -> Column:
-        return F.array_max(F.transform(other["names"], lambda second: likeness(name, second)))
-
-    def closeness(field: str) -> Column:
-        return 1 / (1 + F.abs(one[field] - other[field]))
-
-    shared_tags = F.size(F.array_intersect(one["tags"], other["tags"]))
-    scores = [
-        F.array_max(F.transform(one["names"], best_likeness)),
-        F.try_divide(shared_tags, F.least(F.size(one["tags"]), F.size(other["tags"]))),
-        closeness("year"),
-        closeness("chapter"),
-    ]
-    return F.array(*(F.coalesce(score, F.lit(0.5)) for score in scores))
-
-
-def _score(compared: DataFrame) -> DataFrame:
-    """Add the learned ``probability``; without examples of both kinds, the mean agreement."""
-    examples = compared.withColumns(
-        {"features": array_to_vector("agreement"), "label": F.col("is_declared").cast("double")}
-    )
-    training = examples.where(F.col("role") == "train")
-    if training.select("label").distinct().count() < 2:
-        total = F.aggregate("agreement", F.lit(0.0), lambda total, score: total + score)
-        return compared.withColumn("probability", total / F.size("agreement"))
-    model = LogisticRegression(maxIter=25, regParam=1e-4, probabilityCol="odds").fit(training)
-    return model.transform(examples).withColumn("probability", vector_to_array("odds")[1])
+    evidence = _UNRELATED - F.col("name_edits") + F.bit_count("equal_fields")
+    prior = evidence / (_UNRELATED + len(_FIELDS)) * F.when(F.col("is_unique"), 1).otherwise(0.5)
+    is_training = F.col("role") == "train"
+    hits, tries = F.count_if(is_training & F.col("is_declared")), F.count_if(is_training)
+    probability = (hits + _PRIOR_WEIGHT * prior) / (tries + _PRIOR_WEIGHT)
+    return pairs.groupBy(*_PATTERN).agg(probability.alias("probability"))

@@ -15,6 +15,9 @@ from shelfline.operators.skew import join_skewed
 from shelfline.operators.versions import current_rows
 from shelfline.workspace import materialize
 
+# Titles with fewer code points would be a typo apart by chance.
+MIN_TYPO_LENGTH = 10
+
 
 @F.pandas_udf(StringType())
 def _composed(texts: pd.Series) -> pd.Series:
@@ -30,7 +33,7 @@ def title_key(title: Column) -> Column:
 
 def equal_titles(snapshot: DataFrame) -> DataFrame:
     """The ids whose current title has the same key as another id's, with their group."""
-    titles = current_rows(snapshot).select("manga_id", "title")
+    titles = current_rows(snapshot, "title").drop("load_date")
     keyed = materialize(titles.withColumn("key", title_key(F.col("title"))))
     groups = keyed.groupBy("key").agg(
         F.min("manga_id").alias("group_id"), F.count("*").alias("group_size")
@@ -38,12 +41,14 @@ def equal_titles(snapshot: DataFrame) -> DataFrame:
     return join_skewed(keyed, groups.where(F.col("group_size") > 1), ["key"]).drop("key")
 
 
-def near_titles(snapshot: DataFrame, max_edits: int = 2, min_length: int = 10) -> DataFrame:
-    """All pairs of titles that are a typo apart. Shorter titles would match by chance."""
+def near_titles(
+    snapshot: DataFrame, max_edits: int = 2, min_length: int = MIN_TYPO_LENGTH
+) -> DataFrame:
+    """All pairs of titles that are a typo apart, with the number of ids that carried each."""
     titles = materialize(
         snapshot.where(F.length("title") >= min_length)
         .groupBy(F.col("title").alias("text"))
-        .agg(F.count_distinct("manga_id"))
+        .agg(F.count_distinct("manga_id").alias("n_ids"))
     )
     pairs = near_pairs(titles, max_edits).toDF("title_a", "title_b", "distance")
     for side in "ab":

@@ -2,20 +2,20 @@
 
 Cut a text into k + 1 segments, and k edits must leave one of them whole and nearly in place (Li
 et al., "Pass-Join", 2011). Texts therefore meet in buckets named by a segment. A crowded bucket,
-such as that of a series with a long common prefix, is not compared pair by pair: the shared
-segment is taken out and the same argument splits the bucket by what remains.
+such as that of a numbered series, is not compared pair by pair: whatever all its texts share is
+taken out, and the same argument splits the bucket by the ``rest`` that remains.
 """
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.operators.skew import join_skewed
 from shelfline.workspace import materialize
 
 
-def near_pairs(texts: DataFrame, max_edits: int = 2, crowd: int = 32) -> DataFrame:
+def near_pairs(texts: DataFrame, max_edits: int = 2, crowd: int = 64) -> DataFrame:
     """All pairs of the distinct values in ``text`` that are 1 to ``max_edits`` edits apart.
 
     Returns ``text_a``, the greater ``text_b`` and their ``distance``. ``crowd`` is the bucket
@@ -31,13 +31,17 @@ def near_pairs(texts: DataFrame, max_edits: int = 2, crowd: int = 32) -> DataFra
             "is_anchor": F.col("surplus") == 0,
         }
     )
-    found = []
+    candidates = []
     while True:
         placed = materialize(_flag_crowds(_split(entries, max_edits), max_edits, crowd))
-        found.append(_compare(placed.where(~F.col("is_crowded")), max_edits))
-        entries = placed.where("is_crowded").drop("is_crowded")
-        if entries.isEmpty():
-            return reduce(DataFrame.union, found).distinct()
+        candidates.append(_candidates(placed.where(~F.col("is_crowded")), max_edits))
+        crowded = placed.where("is_crowded").drop("is_crowded")
+        if crowded.isEmpty():
+            break
+        entries = _trim(crowded.distinct())
+    distance = F.levenshtein("text_a", "text_b", max_edits)
+    measured = reduce(DataFrame.union, candidates).withColumn("distance", distance)
+    return measured.where(F.col("distance") > 0).distinct()
 
 
 def _split(entries: DataFrame, max_edits: int) -> DataFrame:
@@ -80,14 +84,32 @@ def _flag_crowds(entries: DataFrame, max_edits: int, crowd: int) -> DataFrame:
     return join_skewed(entries, buckets.where("can_pair").drop("can_pair"), ["bucket"])
 
 
-def _compare(entries: DataFrame, max_edits: int) -> DataFrame:
-    anchors = entries.where("is_anchor").select("bucket", F.col("text").alias("anchor"))
-    candidates = join_skewed(entries, anchors, ["bucket"])
+def _trim(entries: DataFrame) -> DataFrame:
+    """Cut off the start and the end that all rests of a bucket share. Distances stay the same."""
+    shared = entries.groupBy("bucket").agg(
+        _shared_start(F.col("rest")).alias("head"), _shared_start(F.reverse("rest")).alias("tail")
+    )
+    head, tail = F.col("head"), F.col("tail")
+    middle = F.substr("rest", head + 1, F.greatest(F.length("rest") - head - tail, "surplus"))
+    return join_skewed(entries, shared, ["bucket"]).withColumn("rest", middle).drop("head", "tail")
+
+
+def _shared_start(text: Column) -> Column:
+    """The aggregate of how many leading characters are the same in all texts."""
+    least, greatest = F.split(F.min(text), ""), F.split(F.max(text), "")
+    agree = F.zip_with(least, greatest, lambda one, other: one.eqNullSafe(other))
+    return F.array_position(F.array_append(agree, False), False) - 1
+
+
+def _candidates(entries: DataFrame, max_edits: int) -> DataFrame:
+    """The pairs of an anchor and another entry of its bucket whose rests are near."""
+    anchors = entries.where("is_anchor").select(
+        "bucket", F.col("text").alias("anchor"), F.col("rest").alias("anchor_rest")
+    )
     # Texts of one length find each other in both directions; one is enough.
     once = (F.col("surplus") > 0) | (F.col("anchor") < F.col("text"))
-    measured = candidates.where(once).select(
-        F.least("anchor", "text").alias("text_a"),
-        F.greatest("anchor", "text").alias("text_b"),
-        F.levenshtein("anchor", "text", max_edits).alias("distance"),
+    are_near = once & (F.levenshtein("anchor_rest", "rest", max_edits) >= 0)
+    pairs = join_skewed(entries, anchors, ["bucket"]).where(are_near)
+    return pairs.select(
+        F.least("anchor", "text").alias("text_a"), F.greatest("anchor", "text").alias("text_b")
     )
-    return measured.where(F.col("distance") > 0)

@@ -1,5 +1,7 @@
 """From raw lines to typed snapshot rows. Each line is parsed once, in batches and in streams."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ REJECTED_VERDICTS = ("malformed", "not_object")
 
 def is_blank(line: Column) -> Column:
     """Whether a line holds nothing but spaces and tabs. An undecodable, null line is not blank."""
-    return line.isNotNull() & line.rlike(r"\A[ \t]*+\z")
+    return F.ltrim(line, F.lit(" \t")).eqNullSafe("")
 
 
 def classify(lines: DataFrame) -> DataFrame:
@@ -75,10 +77,17 @@ def normalize(lines: DataFrame) -> DataFrame:
             "title": fields.title(RECORD),
             "status": fields.status(RECORD),
             "last_chapter": fields.last_chapter(RECORD),
-            "year": coerce_year(fields.year_text(RECORD)),
+            "year_text": fields.year_text(RECORD),
             "tags": fields.joined_tags(fields.tag_names(RECORD)),
             "updated_text": fields.updated_text(RECORD),
         }
     )
-    typed = resolved.withColumn("updated_at", coerce_timestamp(F.col("updated_text")))
-    return typed.select(*LINE_PLACE, *SNAPSHOT_COLUMNS)
+    return resolved.withColumns(_typed_columns()).select(*LINE_PLACE, *SNAPSHOT_COLUMNS)
+
+
+@cache
+def _typed_columns() -> dict[str, Column]:
+    return {
+        "year": coerce_year(F.col("year_text")),
+        "updated_at": coerce_timestamp(F.col("updated_text")),
+    }

@@ -51,9 +51,8 @@ def with_previous(
     for keys in levels:
         group = Window.partitionBy(*keys).orderBy(*order)
         whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        linked = waiting.withColumns(
-            {"previous": F.lag("closing").over(group), "closing": F.last("closing").over(whole_group)}
-        )
+        previous, closing = F.lag("closing").over(group), F.last("closing").over(whole_group)
+        linked = waiting.withColumns({"previous": previous, "closing": closing})
         settled.append(linked.where(F.col("previous").isNotNull()))
         waiting = linked.where(F.col("previous").isNull())
     for part in settled[:-1]:

@@ -8,20 +8,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.text import tag_set
-from shelfline.schemas import SNAPSHOT_COLUMNS, SNAPSHOT_KEY
+from shelfline.schemas import SNAPSHOT_KEY, SNAPSHOT_VALUES
 
 # Of rows with one key the greatest by these columns is kept: the newest, then by content.
-_PRECEDENCE = ("updated_at", "title", "status", "last_chapter", "year", "tags")
+_PRECEDENCE = ("load_date", "updated_at", "title", "status", "last_chapter", "year", "tags")
 
 
-def daily_rows(snapshot: DataFrame, **aggregates: Column) -> DataFrame:
-    """Each title's one row per load date, with any further ``aggregates`` over the key's rows."""
-    return _greatest_rows(snapshot, SNAPSHOT_KEY, _PRECEDENCE, aggregates)
+def daily_rows(snapshot: DataFrame, *columns: str, **aggregates: Column) -> DataFrame:
+    """Each title's one row per load date, with any further ``aggregates`` over the key's rows.
 
+    Naming the ``columns`` that are needed beside the key keeps the others out of scan and shuffle.
+    """
+    return _greatest_rows(snapshot, SNAPSHOT_KEY, columns or SNAPSHOT_VALUES, aggregates)
 
-def current_rows(snapshot: DataFrame, **aggregates: Column) -> DataFrame:
-    """Each title's row of its latest load date, with any further ``aggregates`` over its rows."""
-    return _greatest_rows(snapshot, ("manga_id",), ("load_date", *_PRECEDENCE), aggregates)
+
+def current_rows(snapshot: DataFrame, *columns: str, **aggregates: Column) -> DataFrame:
+    """Like ``daily_rows``, but one row per title: that of its latest load date."""
+    return _greatest_rows(snapshot, ("manga_id",), columns or SNAPSHOT_VALUES, aggregates)
 
 
 def current_tag_sets(snapshot: DataFrame) -> DataFrame:
@@ -33,9 +36,13 @@ def current_tag_sets(snapshot: DataFrame) -> DataFrame:
 def _greatest_rows(
     snapshot: DataFrame,
     keys: tuple[str, ...],
-    precedence: tuple[str, ...],
+    columns: tuple[str, ...],
     aggregates: dict[str, Column],
 ) -> DataFrame:
+    # Columns that rank after all the wanted ones cannot change which values are kept.
+    deciding = _PRECEDENCE[: max(map(_PRECEDENCE.index, columns)) + 1]
+    greatest = F.max(F.struct(*(name for name in deciding if name not in keys)))
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    kept = snapshot.groupBy(*keys).agg(F.max(F.struct(*precedence)).alias("kept"), *named)
-    return kept.select(*keys, "kept.*", *aggregates).select(*SNAPSHOT_COLUMNS, *aggregates)
+    kept = snapshot.groupBy(*keys).agg(greatest.alias("kept"), *named)
+    flattened = kept.select(*keys, "kept.*", *aggregates)
+    return flattened.select("manga_id", *columns, "load_date", *aggregates)

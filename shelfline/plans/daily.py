@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 
 from shelfline.dates import DateLike, Dates, date_range, parse_dates
 from shelfline.operators.marts import MARTS
+from shelfline.paths import open_location
 from shelfline.plans.extract import extract
 from shelfline.plans.load import LineSource, LoadReport, load, load_landed
 from shelfline.plans.refresh import refresh
-from shelfline.sources.objects import open_location
 from shelfline.sources.paged_api import Api
 from shelfline.sources.raw_zone import RawZone
 from shelfline.sources.warehouse import Warehouse

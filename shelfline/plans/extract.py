@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.dates import Dates
+from shelfline.functions.clock import stamp
+from shelfline.paths import staging_area
 from shelfline.sources import objects, paging
 from shelfline.sources.envelope import page_records
 from shelfline.sources.paged_api import Api
@@ -20,31 +22,26 @@ def extract(zone: RawZone, api: Api, dates: Dates, records_per_file: int = 250_0
     are written; a run that fails or is stopped leaves nothing to see.
     """
     runs, log = api.fetch(zone.spark, dates)
-    pages = paging.decide_pages(runs, log, api.policy)
+    pages = materialize(paging.decide_pages(runs, log, api.policy))
     name = F.concat_ws("_", F.lit("manga"), "run_stamp", _sortable(F.col("run_id")))
     outcomes = materialize(
         paging.finish_runs(runs, pages)
-        .withColumn("run_stamp", _stamp(F.col("started_at")))
+        .withColumn("run_stamp", stamp(F.col("started_at")))
         .withColumn("folder", zone.key_in(F.col("load_date"), name))
     )
     file_no = F.expr(f"page_offset div {records_per_file:d}")
     lines = F.transform(page_records(paging.BODY)["text"], lambda text: F.concat(text, F.lit("\n")))
-    pieces = paging.kept_pages(outcomes, pages).select(
+    pieces = paging.kept_pages(outcomes, pages, log).select(
         F.format_string(f"%s/part-%010d{DATA_SUFFIX}", "folder", file_no).alias("object_key"),
         "page_offset",
         F.concat_ws("", lines).alias("content"),
     )
-    with objects.staging_area(zone.root) as staging:
+    with staging_area(zone.root) as staging:
         objects.write_objects(pieces, staging, order_by=["page_offset"])
         objects.publish_folders(outcomes.where(F.col("outcome") == "finished"), staging, zone.root)
     return outcomes.replace("finished", "landed", "outcome")
 
 
-def _stamp(started_at: Column) -> Column:
-    """The clock time as yyyyMMdd_HHmmss. ``date_format`` would pass through the session's zone."""
-    return F.translate(F.left(started_at.cast("string"), F.lit(19)), " -:", "_")
-
-
 def _sortable(number: Column) -> Column:
     """A 64-bit integer as text that sorts like the number. Negative ones count up from -2**63."""
     sign = F.when(number < 0, "-").otherwise("")

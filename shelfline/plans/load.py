@@ -13,7 +13,7 @@ from shelfline.operators.records import normalize
 from shelfline.sources.dated_folders import on_dates
 from shelfline.sources.raw_zone import RawZone
 from shelfline.sources.warehouse import Warehouse
-from shelfline.workspace import materialize, persisted
+from shelfline.workspace import materialize, staged
 
 logger = logging.getLogger(__name__)
 
@@ -56,30 +56,22 @@ def archived(lines: DataFrame) -> LineSource:
 
 
 def load_landed(warehouse: Warehouse, zone: RawZone, dates: Dates) -> LoadReport:
-    """Load some dates from the raw zone, after checking which of them have landed at all."""
-
-    def ready_lines(asked: list[dt.date]) -> DataFrame:
-        readiness = zone.readiness(asked).collect()
-        for row in readiness:
-            if not row.ready:
-                logger.warning("%s: no raw object has landed", row.load_date)
-        return zone.read_lines(row.load_date for row in readiness if row.ready)
-
-    return load(warehouse, ready_lines, dates)
+    """Load some dates from the raw zone, which first checks that each has landed at all."""
+    return load(warehouse, zone.read_lines, dates)
 
 
 def load(warehouse: Warehouse, source: LineSource, dates: Dates, audit: bool = False) -> LoadReport:
     """Upsert all records of some dates, in one pass however many dates there are.
 
-    The batch is staged once for the count and the merge, and only dates with records are
-    rewritten. A date is always read whole, and only once this job has its turn, so repeating a
-    load or running two at once ends in the same table.
+    The batch is staged as a table for the count and the merge, and released afterwards. Only dates
+    with records are rewritten. A date is always read whole, and only once this job has its turn,
+    so repeating a load or running two at once ends in the same table.
     """
     dates = parse_dates(dates)
     snapshot = warehouse.snapshot
     with (
         warehouse.writing(dates, snapshot),
-        persisted(last_landed(normalize(source(dates)))) as batch,
+        staged(last_landed(normalize(source(dates)))) as batch,
     ):
         counted = dict(batch.groupBy("load_date").sum("n_records").collect())
         n_records = {date: counted.get(date, 0) for date in dates}

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions import fields
 from shelfline.functions.coercion import coerce_timestamp, coerce_year
-from shelfline.functions.json_values import as_string, json_type
+from shelfline.functions.json_values import json_type
 from shelfline.functions.text import names_where
 from shelfline.operators.records import RECORD, identified_records, records
 from shelfline.operators.skew import join_skewed
@@ -14,8 +14,9 @@ from shelfline.schemas import LINE_PLACE, SNAPSHOT_KEY, SNAPSHOT_VALUES
 
 def schema_drift(lines: DataFrame) -> DataFrame:
     """Per load date: each member and JSON type that records have, and whether it is new."""
+    levels = _members("top", ""), _members("attributes", "attributes")
     # Every record also emits one null, which counts the date's records in the same pass.
-    members = F.concat(F.array(F.lit(None)), _members("top", ""), _members("attributes", "attributes"))
+    members = F.concat(F.array(F.lit(None)), *levels)
     counted = (
         records(lines)
         .select("load_date", F.inline(members))
@@ -37,7 +38,7 @@ def language_coverage(lines: DataFrame) -> DataFrame:
     """Per load date and language: the titles named in it, and those named in no other."""
 
     def languages(translations: Column) -> Column:
-        named = F.map_filter(translations, lambda _, text: as_string(text) != "")
+        named = F.map_filter(translations, lambda _, text: text != "")
         return F.coalesce(F.map_keys(named), F.array())
 
     offered = F.concat(*map(languages, fields.title_translations(RECORD)))

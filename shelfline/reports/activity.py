@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfline.functions.clock import seconds_between
 from shelfline.functions.text import chapter_number, fold
 from shelfline.operators.versions import current_rows
 from shelfline.schemas import SNAPSHOT_KEY
@@ -42,7 +43,7 @@ def dormant_titles(snapshot: DataFrame, min_idle_days: int = 180) -> DataFrame:
 
     The newest update of any of a title's rows counts, so a stale copy cannot make it look idle.
     """
-    current = current_rows(snapshot, last_update=F.max("updated_at"))
+    current = current_rows(snapshot, "title", "status", last_update=F.max("updated_at"))
     idle_days = F.datediff("load_date", F.col("last_update").cast("date"))
     dormant = current.where((fold(F.col("status")) == "ongoing") & (idle_days >= min_idle_days))
     return dormant.select(
@@ -57,8 +58,7 @@ def dormant_titles(snapshot: DataFrame, min_idle_days: int = 180) -> DataFrame:
 def update_age(snapshot: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Per load date and status, estimated quantiles of seconds from update to the day's end."""
     day_end = F.date_add("load_date", 1).cast("timestamp_ntz")
-    micros = F.timestamp_diff("MICROSECOND", F.col("updated_at"), day_end)
-    age = F.floor(micros.cast("decimal(19,0)") / 1_000_000).cast("bigint")
+    age = F.floor(seconds_between(F.col("updated_at"), day_end)).cast("bigint")
     estimates = F.percentile_approx(age, list(AGE_QUANTILES.values()), round(1 / rank_error))
     return (
         snapshot.where(F.col("updated_at").isNotNull())

@@ -22,7 +22,7 @@ def carried_counts(snapshot: DataFrame, carry_days: int = 6) -> DataFrame:
     last_date = F.array_max(date_array(load_dates(snapshot)))
     until = F.least(F.date_add("load_date", carry_days), F.date_sub(next_date, 1), last_date)
     return (
-        daily_rows(snapshot)
+        daily_rows(snapshot, "status")
         .withColumn("until", until)
         .withColumn("as_of_date", F.explode(F.sequence("load_date", "until")))
         .groupBy("as_of_date", "status")
@@ -36,8 +36,8 @@ def carried_counts(snapshot: DataFrame, carry_days: int = 6) -> DataFrame:
 def trend(snapshot: DataFrame) -> DataFrame:
     """Titles per load and folded status, with share, change since the last load and weekly mean."""
     group = F.coalesce(fold(F.col("status")), F.lit("unknown")).alias("status_group")
-    counts = daily_rows(snapshot).groupBy("load_date", group).agg(F.count("*").alias("n_titles"))
-    series = _on_every_load(counts, "status_group", snapshot)
+    per_group = daily_rows(snapshot, "status").groupBy("load_date", group)
+    series = _on_every_load(per_group.agg(F.count("*").alias("n_titles")), "status_group", snapshot)
     n_titles = F.col("n_titles")
     before = F.lag(n_titles).over(Window.partitionBy("status_group").orderBy("load_date"))
     return series.select(
@@ -55,7 +55,7 @@ def transitions(snapshot: DataFrame) -> DataFrame:
     before = F.lag("to_status").over(Window.partitionBy("manga_id").orderBy("load_date"))
     week_start = F.date_sub("load_date", F.weekday("load_date")).alias("week_start")
     return (
-        daily_rows(snapshot)
+        daily_rows(snapshot, "status")
         .withColumn("to_status", fold(F.col("status")))
         .where(F.col("to_status").isNotNull())
         .withColumn("from_status", before)
@@ -74,7 +74,7 @@ def outlook(snapshot: DataFrame, days: int = 30) -> DataFrame:
     seen_next_day = F.lead("load_date").over(timeline) == F.date_add("load_date", 1)
     is_latest = F.col("load_date") == F.array_max(date_array(load_dates(snapshot)))
     counted = (
-        daily_rows(snapshot)
+        daily_rows(snapshot, "status")
         .withColumn("origin", F.coalesce(known_status(F.col("status")), F.lit("other")))
         .withColumn("target", F.when(seen_next_day, F.lead("origin").over(timeline)))
         .groupBy("origin", "target")

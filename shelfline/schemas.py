@@ -17,6 +17,10 @@ SNAPSHOT = f"{VERSION}, load_date date"
 SUMMARY = "load_date date, year int, status string, count_manga bigint"
 DAILY_COUNTS = "load_date date, status string, count_manga bigint"
 AVG_YEAR = "load_date date, status string, avg_year decimal(10,2)"
+RAW_FILES = "object_key string, modified_at timestamp_ntz, content binary"
+RAW_LINES = (
+    "object_key string, line_no bigint, load_date date, landed_at timestamp_ntz, line string"
+)
 QUARANTINE = "object_key string, line_no bigint, load_date date, line string, reason string"
 RUNS = (
     "run_id bigint, load_date date, started_at timestamp_ntz, page_size int, "

@@ -5,7 +5,9 @@ from pyspark.sql import SparkSession
 REQUIRED_SETTINGS = {
     # Sources repeat member names. The last one counts instead of spoiling the record.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # Split a hot join key even where the next aggregate then needs a shuffle of its own.
+    # Split a hot join key, even where the next aggregate then needs a shuffle of its own.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 

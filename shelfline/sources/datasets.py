@@ -2,16 +2,26 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfline import schemas
 from shelfline.session import configure
-from shelfline.sources.objects import write_objects
+from shelfline.sources.objects import write_ordered_objects
 from shelfline.sources.raw_zone import RawZone
 from shelfline.sources.warehouse import Warehouse
 from shelfline.workspace import new_folder
 
+DUMPED_TABLES = {
+    "extract_runs": schemas.RUNS,
+    "api_responses": schemas.REQUEST_LOG,
+    "raw_files": schemas.RAW_FILES,
+    "raw_lines": schemas.RAW_LINES,
+    "ods_manga": schemas.SNAPSHOT,
+    "stale_daily_counts": schemas.DAILY_COUNTS,
+}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` of a data folder."""
-    return configure(spark).read.parquet(f"{data_dir}/{name}.parquet")
+    return configure(spark).read.schema(DUMPED_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +57,7 @@ def new_warehouse(spark: SparkSession) -> Warehouse:
 def restore_raw_zone(spark: SparkSession, data_dir: str) -> RawZone:
     """A working copy of the dumped landing bucket, with every object as a file."""
     zone = new_raw_zone(spark)
-    write_objects(read_table(spark, data_dir, "raw_files"), zone.root)
+    write_ordered_objects(read_table(spark, data_dir, "raw_files"), zone.root)
     return zone
 
 

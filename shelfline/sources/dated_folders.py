@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfline.dates import Dates, parse_date, parse_dates
-from shelfline.sources.objects import child_folders
+from shelfline.paths import child_folders
 
 
 def date_folder(location: str, date: dt.date) -> str:

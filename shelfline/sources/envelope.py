@@ -12,18 +12,6 @@ from pyspark.sql import functions as F
 from shelfline.functions.json_values import JsonDocument, as_string_or_integer, json_type
 
 
-@cache
-def record_values(body: JsonDocument) -> Column:
-    """The records of a valid body, as an array of variants."""
-    data = body.get("data")
-    single = F.array(F.coalesce(data, body.get()))
-    return F.coalesce(
-        body.get("data", "array<variant>"),
-        body.get(as_type="array<variant>"),
-        F.when(F.is_variant_null(data), F.slice(single, 1, 0)).otherwise(single),
-    )
-
-
 @cache
 def record_count(body: JsonDocument) -> Column:
     """The number of records in a valid body, found without copying them."""
@@ -40,23 +28,14 @@ def page_records(body: JsonDocument) -> Column:
 
     The text is on one line, keeps the member order and leaves non-ASCII characters unescaped.
     """
-    is_data_array = body.get("data", "array<struct<>>").isNotNull()
-    is_bare_array = body.text.rlike(r"\A\s*+\[")
-    as_array = F.when(is_bare_array, body.text).otherwise(F.format_string("[%s]", body.text))
-    texts = (
-        F.when(is_data_array, F.from_json(body.text, "data array<string>")["data"])
-        .when(F.is_variant_null(body.get("data")), F.array())
-        .when(body.get("data").isNotNull(), F.array(F.from_json(body.text, "data string")["data"]))
-        .otherwise(F.from_json(as_array, "array<string>"))
-    )
 
     def record(value: Column, text: Column) -> Column:
         # Read as text, a string loses its quotes and a null its spelling.
-        respelled = F.when(json_type(value) == "string", F.to_json(value))
-        spelling = F.coalesce(respelled, text, F.lit("null"))
-        return F.struct(value.alias("value"), spelling.alias("text"))
+        respelled = F.when(json_type(value).isin("string", "null"), F.to_json(value))
+        return F.struct(value.alias("value"), respelled.otherwise(text).alias("text"))
 
-    return F.zip_with(record_values(body), texts, record)
+    records = F.zip_with(_record_values(body), _record_texts(body), record)
+    return F.when(body.text.isNotNull(), records)
 
 
 def unwrap(bodies: DataFrame, body: JsonDocument) -> DataFrame:
@@ -74,3 +53,24 @@ def unwrap(bodies: DataFrame, body: JsonDocument) -> DataFrame:
         as_string_or_integer(F.try_variant_get("item.value", "$.id", "variant")).alias("record_id"),
         F.col("item.text").alias("record"),
     )
+
+
+def _record_values(body: JsonDocument) -> Column:
+    data = body.get("data")
+    single = F.array(F.coalesce(data, body.get()))
+    return F.coalesce(
+        body.get("data", "array<variant>"),
+        body.get(as_type="array<variant>"),
+        F.when(F.is_variant_null(data), F.slice(single, 1, 0)).otherwise(single),
+    )
+
+
+def _record_texts(body: JsonDocument) -> Column:
+    is_data_array = body.get("data", "array<struct<>>").isNotNull()
+    as_array = F.when(body.opens_with("["), body.text).otherwise(F.format_string("[%s]", body.text))
+    return (
+        F.when(is_data_array, F.from_json(body.text, "data array<string>")["data"])
+        .when(F.is_variant_null(body.get("data")), F.array())
+        .when(body.get("data").isNotNull(), F.array(F.from_json(body.text, "data string")["data"]))
+        .otherwise(F.from_json(as_array, "array<string>"))
+    )

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 from pyarrow import fs
 
 from shelfline.dates import Dates, parse_dates
-from shelfline.sources.objects import open_location
+from shelfline.paths import open_location
 
 
 @contextlib.contextmanager

@@ -47,9 +47,9 @@ def http_transport() -> Transport:
             response = session.get(url, params=parameters, timeout=timeout_seconds)
         except requests.RequestException:
             return Answer()
-        retry_after = response.headers.get("Retry-After", "")
+        pause = response.headers.get("Retry-After", "")
         body = response.content.decode("utf-8-sig", errors="replace")
-        return Answer(response.status_code, body, int(retry_after) if retry_after.isdecimal() else 0)
+        return Answer(response.status_code, body, int(pause) if pause.isdecimal() else 0)
 
     return get
 
@@ -82,13 +82,12 @@ class Fetcher:
             self._fetch_wave(runs, start, end, policy).write.parquet(waves[-1])
             pages = decide_pages(runs, reader.parquet(waves[-1]), policy)
             full = pages.where(F.col("n_records") >= F.col("page_size")).groupBy("run_id").count()
-            runs = materialize(runs.join(full.where(F.col("count") == end - start), "run_id", "semi"))
+            going_on = full.where(F.col("count") == end - start)
+            runs = materialize(runs.join(going_on, "run_id", "semi"))
             start, width = end, min(2 * width, self.max_wave_pages)
         return reader.parquet(*waves) if waves else no_rows(spark, schemas.REQUEST_LOG)
 
-    def _fetch_wave(
-        self, runs: DataFrame, start: int, end: int, policy: RetryPolicy
-    ) -> DataFrame:
+    def _fetch_wave(self, runs: DataFrame, start: int, end: int, policy: RetryPolicy) -> DataFrame:
         arrow_schema = to_arrow_schema(StructType.fromDDL(schemas.REQUEST_LOG))
         connect, interval = self.connect, self.connections / self.requests_per_second
 
@@ -112,9 +111,7 @@ class Fetcher:
 class PageClient:
     """One task's connection. It leaves ``interval_seconds`` between the starts of its requests."""
 
-    def __init__(
-        self, transport: Transport, policy: RetryPolicy, interval_seconds: float
-    ) -> None:
+    def __init__(self, transport: Transport, policy: RetryPolicy, interval_seconds: float) -> None:
         self._transport = transport
         self._policy = policy
         self._interval_seconds = interval_seconds

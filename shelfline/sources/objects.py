@@ -1,4 +1,4 @@
-"""Listing and writing files by exact name, from inside Spark tasks.
+"""Listing, reading and writing files by exact name, from inside Spark tasks.
 
 Spark's own file sources choose the names that they write, and do not show empty files or names
 that start with an underscore or a dot. A landing bucket needs all of these.
@@ -8,39 +8,25 @@ import contextlib
 import io
 import itertools
 import operator
-import os
 import posixpath
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Unfinished files wait in this folder below a bucket's root, outside every prefix that is read.
-STAGING_FOLDER = "_staging"
+from shelfline.paths import STAGING_FOLDER, open_location
+
+Batches = Iterator[pa.RecordBatch]
 
 _LISTING = "object_key string, size_bytes bigint, is_folder boolean"
 _BATCH_ROWS = 10_000
 
 
-def open_location(location: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system of a Spark path or URI, and the path within it."""
-    if location.startswith("file:") or "://" not in location:
-        return fs.LocalFileSystem(), os.path.abspath(re.sub(r"\Afile:/*", "/", location))
-    filesystem, path = fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", location))
-    return filesystem, path.rstrip("/")
-
-
-def child_folders(location: str) -> list[str]:
-    """The names of the folders directly inside ``location``; none if it does not exist."""
-    filesystem, path = open_location(location)
-    entries = filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True))
-    return [entry.base_name for entry in entries if entry.type == fs.FileType.Directory]
-
-
 def list_objects(folders: DataFrame, root: str, skip_errors: bool = False) -> DataFrame:
     """The ``object_key`` and ``size_bytes`` of all files below some folders. No content is read.
 
@@ -57,7 +43,7 @@ def list_objects(folders: DataFrame, root: str, skip_errors: bool = False) -> Da
                 yield from _folder_entries(root, entry["object_key"], recursive)
 
     def list_level(entries: DataFrame, recursive: bool) -> DataFrame:
-        def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def expand(batches: Batches) -> Batches:
             for batch in batches:
                 yield from _batches(open_up(batch.to_pylist(), recursive))
 
@@ -82,7 +68,7 @@ def read_object_lines(objects: DataFrame, root: str) -> DataFrame:
                 content = line.removesuffix("\n").encode(errors="surrogateescape")
                 yield {"object_key": key, "line_no": line_no, "line": content}
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Batches) -> Batches:
         for batch in batches:
             for key in batch["object_key"].to_pylist():
                 yield from _batches(lines_of(key))
@@ -106,31 +92,20 @@ def write_ordered_objects(pieces: DataFrame, root: str) -> None:
     A file is moved into place once it is whole, so a lost or repeated task leaves no torn file.
     """
 
-    def write(rows: Iterator[Row]) -> None:
+    def write(batches: Batches) -> None:
         filesystem, base = open_location(root)
         filesystem.create_dir(f"{base}/{STAGING_FOLDER}")
-        for key, parts in itertools.groupby(rows, operator.itemgetter("object_key")):
+        chunks = itertools.chain.from_iterable(map(_content_by_key, batches))
+        for key, parts in itertools.groupby(chunks, operator.itemgetter(0)):
             target = _path_below(base, key)
             draft = f"{base}/{STAGING_FOLDER}/{uuid.uuid4().hex}"
             with filesystem.open_output_stream(draft, compression=None) as stream:
-                for part in parts:
-                    stream.write(part["content"])
+                for _, content in parts:
+                    stream.write(content.as_buffer())
             filesystem.create_dir(posixpath.dirname(target))
             filesystem.move(draft, target)
 
-    pieces.select("object_key", F.col("content").cast("binary")).foreachPartition(write)
-
-
-@contextlib.contextmanager
-def staging_area(root: str) -> Iterator[str]:
-    """A new folder beside the data under ``root``, which is removed again afterwards."""
-    location = f"{root}/{STAGING_FOLDER}/{uuid.uuid4().hex}"
-    filesystem, path = open_location(location)
-    filesystem.create_dir(path)
-    try:
-        yield location
-    finally:
-        filesystem.delete_dir(path)
+    _in_each_task(pieces.select("object_key", F.col("content").cast("binary")), write)
 
 
 def publish_folders(folders: DataFrame, staging: str, root: str) -> None:
@@ -139,14 +114,32 @@ def publish_folders(folders: DataFrame, staging: str, root: str) -> None:
     A folder that is already there stays as it is, so publishing can be repeated.
     """
 
-    def publish(rows: Iterator[Row]) -> None:
-        filesystem, source_base = open_location(staging)
-        _, target_base = open_location(root)
-        for row in rows:
-            source = _path_below(source_base, row["folder"])
-            _move_folder(filesystem, source, _path_below(target_base, row["folder"]))
+    def publish(batches: Batches) -> None:
+        filesystem, source = open_location(staging)
+        _, target = open_location(root)
+        for batch in batches:
+            for folder in batch["folder"].to_pylist():
+                _move_folder(filesystem, _path_below(source, folder), _path_below(target, folder))
+
+    _in_each_task(folders.select("folder"), publish)
+
+
+def _in_each_task(rows: DataFrame, action: Callable[[Batches], None]) -> None:
+    """``foreachPartition`` on Arrow batches, which spares large files the way through ``Row``."""
+
+    def run(batches: Batches) -> Batches:
+        action(batches)
+        return iter(())
+
+    rows.mapInArrow(run, "unused boolean").write.format("noop").mode("append").save()
+
 
-    folders.select("folder").foreachPartition(publish)
+def _content_by_key(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.BinaryScalar]]:
+    """Each stretch of rows with one ``object_key``, with its ``content`` joined."""
+    stretches, content = pc.run_end_encode(batch["object_key"]), batch["content"]
+    grouped = pa.ListArray.from_arrays([0, *stretches.run_ends.to_pylist()], content)
+    joined = pc.binary_join(grouped, pa.scalar(b"", content.type))
+    return zip(stretches.values.to_pylist(), joined, strict=True)
 
 
 def _move_folder(filesystem: fs.FileSystem, source: str, target: str) -> None:
@@ -186,6 +179,6 @@ def _is_checksum_file(filesystem: fs.FileSystem, entry: fs.FileInfo) -> bool:
     return bool(match) and filesystem.get_file_info(match[1] + match[2]).is_file
 
 
-def _batches(rows: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+def _batches(rows: Iterator[dict]) -> Batches:
     while chunk := list(itertools.islice(rows, _BATCH_ROWS)):
         yield pa.RecordBatch.from_pylist(chunk)

@@ -3,6 +3,8 @@
 A run asks for offsets 0, ``page_size``, twice ``page_size`` and so on until a page comes back
 short. Although that reads as a loop, every rule is an aggregate over the log, so all pages of all
 runs are decided side by side, and a long run is spread over the cluster like many short ones.
+Decisions need only each body's number of records; the bodies themselves are shuffled once, at the
+end, and by request rather than by run.
 """
 
 from dataclasses import dataclass
@@ -12,7 +14,9 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.json_values import JsonDocument
 from shelfline.operators.skew import join_skewed
+from shelfline.schemas import REQUEST_KEY
 from shelfline.sources.envelope import record_count, unwrap
+from shelfline.workspace import materialize
 
 # The HTTP statuses after which a request is tried again.
 TRANSIENT_STATUSES = (429, 500, 502, 503, 504)
@@ -38,6 +42,7 @@ class RetryPolicy:
 
     @property
     def attempts(self) -> int:
+        """The first try and all retries."""
         return self.retries + 1
 
     def pause_before(self, attempt: int) -> float:
@@ -50,9 +55,8 @@ DEFAULT_POLICY = RetryPolicy()
 
 def settle_requests(log: DataFrame, policy: RetryPolicy = DEFAULT_POLICY) -> DataFrame:
     """Per run, endpoint and offset: the attempt at which retrying stops, and what came of it."""
-    requests = log.groupBy("run_id", "endpoint", "page_offset")
     stops_at = _stopping_attempt(policy)
-    settled = requests.agg(
+    settled = log.groupBy("run_id", "endpoint", "page_offset").agg(
         F.coalesce(F.min(stops_at), F.lit(policy.attempts)).alias("attempts_used"),
         F.min_by("http_status", stops_at).alias("final_status"),
     )
@@ -66,36 +70,39 @@ def decide_pages(
 ) -> DataFrame:
     """Per run and logged offset: which endpoint serves the page. Failover never carries over.
 
-    ``outcome`` is ``page``, ``end`` or ``failed``. Pages come with their parsed ``BODY``, and
-    failures with the ``error`` of the endpoint that was tried last.
+    ``outcome`` is ``page``, ``end`` or ``failed``. The first two come with the ``endpoint`` and
+    ``attempt`` that answered and with ``n_records``, a failure with the last endpoint's ``error``.
     """
-    answers = join_skewed(_final_answers(log, policy), runs, ["run_id"])
-    primary, fallback = (JsonDocument(f"{endpoint}_body") for endpoint in ENDPOINTS)
-    # The fallback's body is parsed only where the primary's is of no use.
-    answers = primary.parse(_keep_body_if(answers, "primary", F.lit(True)))
-    answers = fallback.parse(_keep_body_if(answers, "fallback", ~primary.is_valid()))
-    ended = _is_configured("fallback") & (F.col("fallback_status") == PAST_THE_END_STATUS)
-    served = F.when(primary.is_valid() | fallback.is_valid(), "page").when(ended, "end")
-
-    def chosen(if_primary: Column, if_fallback: Column) -> Column:
-        return F.when(primary.is_valid(), if_primary).when(served.isNotNull(), if_fallback)
 
+    def taken(outcome: str, endpoint: str) -> Column:
+        return F.struct(
+            F.lit(outcome).alias("outcome"),
+            F.lit(endpoint).alias("endpoint"),
+            F.col(f"{endpoint}_attempt").alias("attempt"),
+            F.zeroifnull(f"{endpoint}_records").alias("n_records"),
+        )
+
+    def serves(endpoint: str) -> Column:
+        return _is_configured(endpoint) & F.isnotnull(f"{endpoint}_records")
+
+    ends = _is_configured("fallback") & (F.col("fallback_status") == PAST_THE_END_STATUS)
+    answer = (
+        F.when(serves("primary"), taken("page", "primary"))
+        .when(serves("fallback"), taken("page", "fallback"))
+        .when(ends, taken("end", "fallback"))
+    )
     last_error = F.when(_is_configured("fallback"), _error("fallback")).otherwise(_error("primary"))
-    pages = answers.select(
+    answers = join_skewed(_final_answers(log, policy), runs, ["run_id"])
+    return answers.withColumn("answer", answer).select(
         "run_id",
         "page_size",
         "page_offset",
-        F.coalesce(served, F.lit("failed")).alias("outcome"),
-        chosen(F.lit("primary"), F.lit("fallback")).alias("served_by"),
-        F.when(served.isNull(), last_error).alias("error"),
-        chosen(primary.text, fallback.text).alias(BODY.text_column),
-        chosen(F.col(primary.parsed_column), F.col(fallback.parsed_column)).alias(
-            BODY.parsed_column
-        ),
+        F.coalesce("answer.outcome", F.lit("failed")).alias("outcome"),
+        "answer.endpoint",
+        "answer.attempt",
+        "answer.n_records",
+        F.when(F.isnull("answer"), last_error).alias("error"),
     )
-    outcome = F.col("outcome")
-    n_records = F.when(outcome == "page", record_count(BODY)).when(outcome == "end", 0)
-    return pages.withColumn("n_records", n_records)
 
 
 def finish_runs(runs: DataFrame, pages: DataFrame) -> DataFrame:
@@ -114,30 +121,30 @@ def finish_runs(runs: DataFrame, pages: DataFrame) -> DataFrame:
     return runs.join(_last_steps(runs, pages), "run_id").withColumns(judged).drop("page")
 
 
-def kept_pages(finished_runs: DataFrame, pages: DataFrame) -> DataFrame:
-    """The pages that finished runs asked for, with the runs' own columns beside them."""
+def answered_bodies(log: DataFrame) -> DataFrame:
+    """Each request that got a status below 400, once, with its ``body``."""
+    answered = log.where(F.col("http_status") < 400)
+    return answered.select(*REQUEST_KEY, "body").dropDuplicates(list(REQUEST_KEY))
+
+
+def kept_pages(finished_runs: DataFrame, pages: DataFrame, log: DataFrame) -> DataFrame:
+    """The pages that finished runs asked for, with their run's columns and parsed ``BODY``.
+
+    The body is null where the fallback ended the run by its status.
+    """
     finished = finished_runs.where(F.col("outcome") == "finished")
     joined = join_skewed(pages, finished.drop("page_size", "outcome", "error"), ["run_id"])
-    return joined.where(_is_page_boundary() & (F.col("page_offset") <= F.col("last_offset")))
+    asked = joined.where(_is_page_boundary() & (F.col("page_offset") <= F.col("last_offset")))
+    return BODY.parse(asked.join(answered_bodies(log), list(REQUEST_KEY), "left"))
 
 
 def scan_records(
     runs: DataFrame, log: DataFrame, policy: RetryPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """One row per record of every run that finished. A run that failed gives no rows at all."""
-    pages = decide_pages(runs, log, policy)
-    kept = kept_pages(finish_runs(runs, pages), pages).where(F.col("outcome") == "page")
-    bodies = kept.select(
-        "run_id", "page_offset", "served_by", BODY.text_column, BODY.parsed_column
-    )
-    return unwrap(bodies, BODY).select(
-        "run_id",
-        "page_offset",
-        "position",
-        F.col("served_by").alias("endpoint"),
-        "record_id",
-        "record",
-    )
+    pages = materialize(decide_pages(runs, log, policy))
+    scanned = unwrap(kept_pages(finish_runs(runs, pages), pages, log), BODY)
+    return scanned.select("run_id", "page_offset", "position", "endpoint", "record_id", "record")
 
 
 def _is_transient(status: Column) -> Column:
@@ -160,13 +167,20 @@ def _stopping_attempt(policy: RetryPolicy) -> Column:
 
 
 def _final_answers(log: DataFrame, policy: RetryPolicy) -> DataFrame:
-    """Per run and offset, each endpoint's last status and body, in one shuffle of the bodies."""
+    """Per run and offset: each endpoint's last attempt, its status and, if good, its records."""
+    is_good = (F.col("http_status") < 400) & BODY.is_valid()
+    sized = BODY.parse(log).withColumns(
+        {"n_records": F.when(is_good, record_count(BODY)), "stops_at": _stopping_attempt(policy)}
+    )
     answers = []
     for endpoint in ENDPOINTS:
-        stops_at = F.when(F.col("endpoint") == endpoint, _stopping_attempt(policy))
-        answers.append(F.min_by("http_status", stops_at).alias(f"{endpoint}_status"))
-        answers.append(F.min_by("body", stops_at).alias(f"{endpoint}_body"))
-    return log.groupBy("run_id", "page_offset").agg(*answers)
+        stops_at = F.when(F.col("endpoint") == endpoint, F.col("stops_at"))
+        answers += [
+            F.min(stops_at).alias(f"{endpoint}_attempt"),
+            F.min_by("http_status", stops_at).alias(f"{endpoint}_status"),
+            F.min_by("n_records", stops_at).alias(f"{endpoint}_records"),
+        ]
+    return sized.groupBy("run_id", "page_offset").agg(*answers)
 
 
 def _last_steps(runs: DataFrame, pages: DataFrame) -> DataFrame:
@@ -194,11 +208,6 @@ def _last_steps(runs: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
-def _keep_body_if(answers: DataFrame, endpoint: str, needed: Column) -> DataFrame:
-    usable = needed & _is_configured(endpoint) & (F.col(f"{endpoint}_status") < 400)
-    return answers.withColumn(f"{endpoint}_body", F.when(usable, F.col(f"{endpoint}_body")))
-
-
 def _error(endpoint: str) -> Column:
     status = F.col(f"{endpoint}_status")
     return (

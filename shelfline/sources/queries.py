@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.dates import span
-from shelfline.schemas import REQUEST_KEY
 from shelfline.sources import paging
 from shelfline.sources.csv_export import csv_table
 from shelfline.sources.datasets import (
@@ -39,13 +38,13 @@ def rest_retry_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def rest_failover_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which endpoint serves each page, and with how many records."""
     pages = paging.decide_pages(read_runs(spark, data_dir), read_request_log(spark, data_dir))
-    return pages.select("run_id", "page_offset", "outcome", "served_by", "n_records")
+    served_by = F.col("endpoint").alias("served_by")
+    return pages.select("run_id", "page_offset", "outcome", served_by, "n_records")
 
 
 def unwrap_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per record of every successful response, whatever its envelope."""
-    answered = read_request_log(spark, data_dir).where(F.col("http_status") < 400)
-    bodies = answered.select(*REQUEST_KEY, "body").dropDuplicates(list(REQUEST_KEY))
+    bodies = paging.answered_bodies(read_request_log(spark, data_dir))
     return unwrap(paging.BODY.parse(bodies).where(paging.BODY.is_valid()), paging.BODY)
 
 

@@ -1,7 +1,7 @@
 """The raw zone: JSON Lines objects under ``raw/manga/load_date=YYYY-MM-DD/``."""
 
 import datetime as dt
-from dataclasses import dataclass
+import logging
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,26 +11,25 @@ from shelfline.dates import Dates, parse_dates
 from shelfline.functions.coercion import coerce_date
 from shelfline.operators.records import is_blank
 from shelfline.operators.skew import number_rows
+from shelfline.paths import open_location, qualified
 from shelfline.sources import objects
 from shelfline.sources.dated_folders import date_folder, folder_dates, no_rows
 
+logger = logging.getLogger(__name__)
+
 DATA_SUFFIX = ".jsonl"
 
 _DATA_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{DATA_SUFFIX}"}
 _SPLIT_LINES = "object_key string, split_start bigint, position bigint, line string"
+_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-@dataclass(frozen=True)
 class RawZone:
-    """The part of the bucket at ``root`` in which extracts land."""
-
-    spark: SparkSession
-    root: str
-    prefix: str = "raw/manga"
+    """The part below ``prefix`` of the bucket at ``root``, in which extracts land."""
 
-    @property
-    def location(self) -> str:
-        return f"{self.root}/{self.prefix}"
+    def __init__(self, spark: SparkSession, root: str, prefix: str = "raw/manga") -> None:
+        self.spark, self.root, self.prefix = spark, qualified(root), prefix
+        self.location = f"{self.root}/{prefix}"
 
     def dates(self) -> list[dt.date]:
         """The dates that have a folder."""
@@ -50,7 +49,7 @@ class RawZone:
         A date whose folder is missing or cannot be listed is not ready.
         """
         dates = parse_dates(dates)
-        listed = self._list([date_folder(self.prefix, date) for date in dates], skip_errors=True)
+        listed = self._list_dates(dates, skip_errors=True)
         asked = self.spark.createDataFrame(pa.table({"load_date": pa.array(dates, pa.date32())}))
         holds_data = F.col("is_data") & (F.col("size_bytes") > 0)
         per_date = listed.unionByName(asked, allowMissingColumns=True).groupBy("load_date")
@@ -64,6 +63,7 @@ class RawZone:
     def read_lines(self, dates: Dates) -> DataFrame:
         """The lines of some dates' data files, read without a shuffle.
 
+        A listing first checks which dates have landed; the others are logged and give no rows.
         ``line_no`` is a pair of ``split_start`` and ``position``. It orders an object's lines,
         which is all that a load needs. ``line`` is null where the bytes are not UTF-8.
         """
@@ -79,11 +79,9 @@ class RawZone:
 
     def arrivals(self, files_per_batch: int | None = None) -> DataFrame:
         """A stream with the ``load_date`` of each data file that lands. No content is read."""
-        filesystem, path = objects.open_location(self.location)
+        filesystem, path = open_location(self.location)
         filesystem.create_dir(path)
-        files = self.spark.readStream.format("binaryFile").schema(
-            "path string, modificationTime timestamp, length bigint, content binary"
-        )
+        files = self.spark.readStream.format("binaryFile").schema(_BINARY_FILES)
         if files_per_batch:
             files = files.option("maxFilesPerTrigger", files_per_batch)
         # A copied file can carry an old modification time and must still be picked up.
@@ -96,9 +94,12 @@ class RawZone:
 
         Their name or a folder's starts with ``_`` or ``.``, or holds a colon.
         """
-        listed = self._list([date_folder(self.prefix, date) for date in parse_dates(dates)])
+        listed = self._list_dates(parse_dates(dates))
         return listed.where(F.col("is_data") & self._is_hidden(F.col("object_key")))
 
+    def _list_dates(self, dates: list[dt.date], skip_errors: bool = False) -> DataFrame:
+        return self._list([date_folder(self.prefix, date) for date in dates], skip_errors)
+
     def _list(self, folders: list[str], skip_errors: bool = False) -> DataFrame:
         start = self.spark.createDataFrame(pa.table({"object_key": pa.array(folders, pa.string())}))
         key = F.col("object_key")
@@ -106,35 +107,51 @@ class RawZone:
         dated = listed.select(key, self._date_of(key).alias("load_date"), "size_bytes")
         return dated.withColumn("is_data", F.isnotnull("load_date") & key.endswith(DATA_SUFFIX))
 
+    def _landed(self, dates: list[dt.date]) -> dict[dt.date, bool]:
+        """The dates that have objects, each with whether it has hidden data files."""
+        is_hidden = F.col("is_data") & self._is_hidden(F.col("object_key"))
+        per_date = self._list_dates(dates).groupBy("load_date").agg(F.bool_or(is_hidden))
+        landed = dict(per_date.collect())
+        for date in dates:
+            if date not in landed:
+                logger.warning("%s: no raw object has landed", date)
+        return landed
+
     def _split_lines(self, dates: Dates) -> DataFrame:
-        dates = folder_dates(self.location, dates)
-        if not dates:
+        landed = self._landed(parse_dates(dates))
+        if not landed:
             return no_rows(self.spark, _SPLIT_LINES)
+        lines = self._visible_lines(sorted(landed))
+        if with_hidden := [date for date, has_hidden in landed.items() if has_hidden]:
+            return lines.unionByName(self._hidden_lines(with_hidden))
+        return lines
+
+    def _visible_lines(self, dates: list[dt.date]) -> DataFrame:
         folders = [date_folder(self.location, date) for date in dates]
-        path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+        key = self._key_of(F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))))
         text = self.spark.read.text(folders, **_DATA_FILES)
-        visible = text.where(~self._is_hidden(self._key_of(path))).select(
-            self._key_of(path).alias("object_key"),
+        return text.where(~self._is_hidden(key)).select(
+            key.alias("object_key"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("position"),
             F.col("value").alias("line"),
         )
-        hidden = objects.read_object_lines(self.hidden_data_files(dates), self.root).select(
-            "object_key", F.lit(0).alias("split_start"), F.col("line_no").alias("position"), "line"
-        )
-        return visible.unionByName(hidden)
+
+    def _hidden_lines(self, dates: list[dt.date]) -> DataFrame:
+        lines = objects.read_object_lines(self.hidden_data_files(dates), self.root)
+        return lines.withColumn("split_start", F.lit(0)).withColumnRenamed("line_no", "position")
 
     def _as_lines(self, lines: DataFrame) -> DataFrame:
-        decoded = lines.select(
+        date_start = len(f"{self.prefix}/load_date=") + 1
+        return lines.where(~is_blank(F.col("line"))).select(
             "object_key",
             "line_no",
-            self._date_of(F.col("object_key")).alias("load_date"),
+            F.substring("object_key", date_start, 10).cast("date").alias("load_date"),
             F.try_validate_utf8("line").alias("line"),
         )
-        return decoded.where(~is_blank(F.col("line")))
 
     def _key_of(self, uri: Column) -> Column:
-        _, root_path = objects.open_location(self.root)
+        _, root_path = open_location(self.root)
         below_root = F.instr(uri, f"{root_path}/{self.prefix}/") + len(root_path) + 1
         return F.substr(uri, below_root)
 

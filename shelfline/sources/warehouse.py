@@ -8,10 +8,10 @@ from pyspark.sql import SparkSession
 
 from shelfline import schemas
 from shelfline.dates import Dates, parse_dates
+from shelfline.paths import qualified
 from shelfline.session import configure
 from shelfline.sources.dated_folders import DatedTable, folder_dates
 from shelfline.sources.lease import lease
-from shelfline.sources.objects import open_location
 
 SNAPSHOT_TABLE = "ods_manga"
 TABLE_SCHEMAS = {
@@ -31,9 +31,8 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, namespace: str | None = None) -> None:
         self.spark = configure(spark)
-        filesystem, path = open_location(root)
-        self.root = path if filesystem.type_name == "local" else root.rstrip("/")
-        self.namespace = re.sub(r"[^0-9A-Za-z]", "_", namespace or path.rpartition("/")[2])
+        self.root = qualified(root)
+        self.namespace = re.sub(r"[^0-9A-Za-z]", "_", namespace or self.root.rpartition("/")[2])
         self.tables = {
             name: DatedTable(spark, f"{self.root}/{name}", schema)
             for name, schema in TABLE_SCHEMAS.items()

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from shelfline.paths import child_folders
 from shelfline.session import configure_streaming
 from shelfline.sources.dated_folders import no_rows
-from shelfline.sources.objects import child_folders
 
 
 class StreamJob(abc.ABC):

@@ -114,7 +114,8 @@ class NewTitles(StreamJob):
     def sightings(self) -> BatchTable:
         return self.table(
             "sightings",
-            "manga_id string, first_landed_at timestamp_ntz, first_load_date date, n_records bigint",
+            "manga_id string, first_landed_at timestamp_ntz, first_load_date date, "
+            "n_records bigint",
         )
 
     def plan(self, stream: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.sources import datasets
-from shelfline.sources.objects import write_objects
+from shelfline.sources.objects import write_ordered_objects
 from shelfline.streaming.arrivals import LoadOnArrival
 from shelfline.streaming.landed_lines import NewTitles, RecordVersions, StatusChanges, StatusCounts
 from shelfline.streaming.replay import in_time_order, replay
@@ -16,7 +16,7 @@ def load_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     zone, warehouse = datasets.new_raw_zone(spark), datasets.restore_warehouse(spark, data_dir)
     marts = ["daily_counts", "avg_year"]
     for landed in in_time_order(datasets.read_table(spark, data_dir, "raw_files"), "modified_at"):
-        write_objects(landed, zone.root)
+        write_ordered_objects(landed, zone.root)
         LoadOnArrival(warehouse, zone, marts).watch().awaitTermination()
     counts, averages = (warehouse.mart(name).read() for name in marts)
     same_group = [counts[key].eqNullSafe(averages[key]) for key in ("load_date", "status")]

@@ -1,10 +1,9 @@
 """Streams over the request log, for watching extracts while they run."""
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.functions.clock import seconds_between
 from shelfline.schemas import REQUEST_KEY
 from shelfline.sources.paging import ENDPOINTS
 from shelfline.streaming.job import BatchTable, StreamJob, first_deliveries
@@ -49,7 +48,7 @@ class FailoverDelay(StreamJob):
     copies, waits for whichever side is missing, and emits the pair in the batch that completes it.
     """
 
-    longest_delay = dt.timedelta(minutes=10)
+    longest_delay_seconds = 600
 
     @property
     def delays(self) -> BatchTable:
@@ -67,15 +66,14 @@ class FailoverDelay(StreamJob):
             for name, column in kept.items()
         ]
         just_completed = F.greatest("primary_seen", "fallback_seen") == F.col("last_seen")
-        delay = F.col("fallback_at") - F.col("primary_at")
-        delay_ms = F.timestamp_diff("MILLISECOND", F.col("primary_at"), F.col("fallback_at"))
+        delay = seconds_between(F.col("primary_at"), F.col("fallback_at"))
         return (
             stream.where(F.col("attempt") == 1)
             .withColumn("batch_time", F.current_timestamp())
             .groupBy("run_id", "page_offset")
             .agg(*sides, F.max("batch_time").alias("last_seen"))
-            .where(just_completed & delay.between(dt.timedelta(0), self.longest_delay))
-            .withColumn("delay_ms", delay_ms)
+            .where(just_completed & delay.between(0, self.longest_delay_seconds))
+            .withColumn("delay_ms", (1000 * delay).cast("bigint"))
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:

@@ -6,27 +6,31 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfline.paths import staging_area
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the cluster names for checkpoints and intermediate tables.
+    """This application's part of the folder that the cluster names for intermediate results.
 
-    Only a local session may go without one; it gets a temporary folder for its lifetime.
+    Only a local session may go without the setting; it gets a temporary folder for its lifetime.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder:
+    named, in_use = spark.conf.get(SHARED_FOLDER_SETTING, None), context.getCheckpointDir()
+    if named and not (in_use and urlparse(named).path.rstrip("/") in in_use):
+        context.setCheckpointDir(named)
+    elif not in_use:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that executors share")
         folder = tempfile.mkdtemp(prefix="shelfline-")
         atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -35,9 +39,24 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and keep them in the shared folder, safe from executor loss."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once and keep them in the shared folder, safe from executor loss.
+
+    Unlike a checkpoint, a table is compressed, can be read by column and has a known size.
+    """
+    return save(rows, new_folder(rows.sparkSession, "step"))
+
+
+@contextlib.contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the table is removed when the block ends."""
+    with staging_area(shared_folder(rows.sparkSession)) as folder:
+        yield save(rows, f"{folder}/rows")
+
+
+def save(rows: DataFrame, location: str) -> DataFrame:
+    """Write ``rows`` as a new Parquet table, and return that table."""
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
 @contextlib.contextmanager

@@ -93,10 +93,10 @@ def rest_paged_scan(tables):
 
 def rest_failover_scan(tables):
     runs = {run["run_id"]: run for run in tables.extract_runs}
-    for (run_id, offset), requests in grouped(tables.api_responses, "run_id", "page_offset").items():
+    for (run_id, offset), rows in grouped(tables.api_responses, "run_id", "page_offset").items():
         if run_id in runs:
             outcome, endpoint, records = _page(tables, runs[run_id], offset)
-            page = pick(requests[0], "run_id", "page_offset", outcome=outcome, served_by=endpoint)
+            page = pick(rows[0], "run_id", "page_offset", outcome=outcome, served_by=endpoint)
             yield page | {"n_records": None if records is None else len(records)}
 
 
@@ -110,8 +110,8 @@ def unwrap_envelope(tables):
 def extract_to_raw(tables):
     for run in tables.extract_runs:
         outcome, _, rows = walk(tables, run)
-        stamp = f"{run['started_at']:%Y%m%d_%H%M%S}"
-        yield pick(run, "run_id", "load_date", run_stamp=stamp, outcome=outcome, n_records=len(rows))
+        stamped = pick(run, "run_id", "load_date", run_stamp=f"{run['started_at']:%Y%m%d_%H%M%S}")
+        yield stamped | {"outcome": outcome, "n_records": len(rows)}
 
 
 def failed_runs(tables):
@@ -125,12 +125,13 @@ def paging_overlap(tables):
     for run in tables.extract_runs:
         if rows := walk(tables, run)[2]:
             placed = {(first(ids(row["value"])), row["page_offset"]) for row in rows}
+            from_fallback = grouped(rows, "endpoint")["fallback"]
             pages_per_id = Counter(manga_id for manga_id, _ in placed if manga_id is not None)
             yield {
                 "run_id": run["run_id"],
                 "n_records": len(rows),
                 "n_pages": n_distinct(rows, "page_offset"),
-                "n_fallback_pages": n_distinct(grouped(rows, "endpoint")["fallback"], "page_offset"),
+                "n_fallback_pages": n_distinct(from_fallback, "page_offset"),
                 "n_ids": len(pages_per_id),
                 "n_overlapping_ids": sum(pages > 1 for pages in pages_per_id.values()),
             }

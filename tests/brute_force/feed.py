@@ -97,7 +97,7 @@ def title_language_coverage(tables):
     for rows in grouped(identified(tables.raw_lines), "load_date", "manga_id").values():
         titles = [inside(title) for row in rows for title in shapes(row["record"], "title")]
         languages = {code for title in titles for code in title if any(strings([title[code]]))}
-        offers += [pick(rows[0], "load_date", language=code, of=len(languages)) for code in languages]
+        offers += [rows[0] | {"language": code, "of": len(languages)} for code in languages]
     for rows in grouped(offers, "load_date", "language").values():
         n_only = sum(row["of"] == 1 for row in rows)
         yield pick(rows[0], "load_date", "language", n_titles=len(rows), n_only=n_only)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import re
+from codecs import BOM_UTF8
 from decimal import ROUND_HALF_UP, Decimal
 
 from tests.brute_force import api
@@ -31,7 +32,7 @@ def scan_raw_partition(tables):
         pick(file, "object_key", line_no=line_no, load_date=date, line=_decoded(line))
         for file in tables.raw_files
         if (date := _folder_date(file["object_key"]))
-        for line_no, line in enumerate(file["content"].removeprefix(b"\xef\xbb\xbf").splitlines(), 1)
+        for line_no, line in enumerate(file["content"].removeprefix(BOM_UTF8).splitlines(), 1)
         if line.strip(b" \t")
     ]
 
@@ -48,8 +49,8 @@ def merged(snapshot, lines):
         winner = winners.get(values(row, *KEY))
         action = "kept" if winner is None else "unchanged" if winner == row else "updated"
         result.append((winner or row) | {"action": action})
-    stored = grouped(snapshot, *KEY)
-    return result + [row | {"action": "inserted"} for key, row in winners.items() if key not in stored]
+    new_keys = winners.keys() - grouped(snapshot, *KEY)
+    return result + [winners[key] | {"action": "inserted"} for key in new_keys]
 
 
 def _mean_year(rows):
@@ -81,7 +82,8 @@ def upsert_snapshot(tables):
 
 
 def load_snapshot(tables):
-    return [pick(row, *KEY, *VALUES) for row in merged(tables.ods_manga, scan_raw_partition(tables))]
+    rows = merged(tables.ods_manga, scan_raw_partition(tables))
+    return [pick(row, *KEY, *VALUES) for row in rows]
 
 
 def load_on_arrival(tables):

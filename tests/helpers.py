@@ -4,9 +4,8 @@ import datetime as dt
 import json
 from collections import Counter
 
-RAW_LINES = (
-    "object_key string, line_no bigint, load_date date, landed_at timestamp_ntz, line string"
-)
+from shelfline import schemas
+
 D1, D2, D3 = (dt.date(2024, 3, day) for day in (1, 2, 3))
 
 
@@ -37,7 +36,7 @@ def raw_lines(spark, lines_by_date, object_key="a.jsonl"):
         for date, lines in lines_by_date.items()
         for line_no, line in enumerate(lines, start=1)
     ]
-    return spark.createDataFrame(rows, RAW_LINES)
+    return spark.createDataFrame(rows, schemas.RAW_LINES)
 
 
 def text(line):

@@ -88,7 +88,7 @@ def write(folder, seed=5):
         "api_responses": [row for run in runs for row in _requests(draw, run)],
         "raw_files": _files(draw),
         "raw_lines": _archive(draw),
-        "ods_manga": [row for _ in range(160) for row in [_snapshot_row(draw)] * draw.randint(1, 2)],
+        "ods_manga": _snapshot(draw),
         "stale_daily_counts": [
             {"load_date": dt.date(2024, 3, day), "status": status, "count_manga": 3}
             for day in (1, 2, 20, 20)
@@ -98,7 +98,9 @@ def write(folder, seed=5):
     narrow = ("page_size", "attempt", "elapsed_ms", "http_status", "year")
     for name, rows in tables.items():
         table = pa.Table.from_pylist(draw.sample(rows, len(rows)))
-        types = [field.with_type(pa.int32()) if field.name in narrow else field for field in table.schema]
+        types = [
+            field.with_type(pa.int32()) if field.name in narrow else field for field in table.schema
+        ]
         pq.write_table(table.cast(pa.schema(types)), folder / f"{name}.parquet")
     return folder
 
@@ -108,7 +110,10 @@ def record(draw):
 
     def members(options):
         names = draw.sample(sorted(options), draw.randint(0, len(options)))
-        return {name: options[name]() if draw.random() < 0.8 else draw.choice(WRONG_TYPES) for name in names}
+        return {
+            name: options[name]() if draw.random() < 0.8 else draw.choice(WRONG_TYPES)
+            for name in names
+        }
 
     def translations(texts):
         return members(dict.fromkeys(("en", "ru", "ja", "ko", "EN"), lambda: draw.choice(texts)))
@@ -194,6 +199,10 @@ def _files(draw):
     ]
 
 
+def _snapshot(draw):
+    return [row for _ in range(160) for row in [_snapshot_row(draw)] * draw.randint(1, 2)]
+
+
 def _snapshot_row(draw):
     age = dt.timedelta(days=draw.choice([-2, 0, 179, 180, 400]), microseconds=draw.randint(0, 1))
     date = draw.choice(DATES)

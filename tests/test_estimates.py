@@ -38,7 +38,8 @@ def test_update_ages_are_within_one_percent_of_their_rank(spark, tables):
         group = groups[values(row, "load_date", "status")]
         ages = [(day_end - title["updated_at"]) // dt.timedelta(seconds=1) for title in group]
         assert row["n_rows"] == len(ages)
-        for estimate, rank in ((row["age_p50"], 0.5), (row["age_p90"], 0.9), (row["age_p99"], 0.99)):
+        for percent in (50, 90, 99):
+            estimate, rank = row[f"age_p{percent}"], percent / 100
             assert estimate in ages
             assert sum(age <= estimate for age in ages) >= (rank - 0.01) * len(ages)
             assert sum(age < estimate for age in ages) <= (rank + 0.01) * len(ages)
@@ -60,7 +61,7 @@ def test_frequent_ids_are_found(spark, tables):
 
 
 def test_frequent_ids_are_found_among_more_ids_than_a_sketch_tracks(spark):
-    counts = Counter({"": 3000, "edge": 510, "rare": 100, **dict.fromkeys(map(str, range(6400)), 1)})
+    counts = Counter({"": 3000, "edge": 510, "rare": 100}) + Counter(map(str, range(6400)))
     lines = raw_lines(spark, {D1: [{"id": key} for key in counts.elements()]}).repartition(6)
     assert_finds_floods(rows_of(flooding_ids(lines, min_share=0.05, buckets=2)), counts, 0.05)
 
@@ -95,7 +96,8 @@ def test_forecast_follows_the_least_squares_line(spark, tables):
     expected = {}
     for status, rows in grouped(tables.ods_manga, "status").items():
         by_date = grouped(rows, "load_date")
-        line = statistics.linear_regression(days, [n_distinct(by_date[d], "manga_id") for d in dates])
+        counts = [n_distinct(by_date[date], "manga_id") for date in dates]
+        line = statistics.linear_regression(days, counts)
         for ahead in range(1, 8):
             expected[status, dates[-1] + ahead * DAY] = max(0, line.intercept + ahead * line.slope)
     rows = rows_of(queries.forecast_status_counts(spark, tables.folder))

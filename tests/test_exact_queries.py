@@ -7,7 +7,7 @@ import pytest
 from shelfline.cli import named_queries
 from tests.brute_force import api, feed, loads
 from tests.brute_force.records import VALUES
-from tests.brute_force.tables import n_distinct, pick
+from tests.brute_force.tables import n_distinct, pick, values
 from tests.helpers import assert_same_rows, rows_of
 
 QUERIES = named_queries()
@@ -109,7 +109,7 @@ def test_records_keep_their_values_and_member_order(name, spark, tables):
 
 def test_landed_files_list_the_records_in_landing_order(spark, tables):
     def in_order(rows):
-        ordered = sorted(rows, key=lambda row: (row["load_date"], row["object_key"], row["line_no"]))
+        ordered = sorted(rows, key=lambda row: values(row, "load_date", "object_key", "line_no"))
         return [(row["load_date"], row["line_no"], respelled(row["line"])) for row in ordered]
 
     assert in_order(run("land_raw_jsonl", spark, tables)) == in_order(api.landed_lines(tables))

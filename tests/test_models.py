@@ -3,7 +3,7 @@
 import hashlib
 import os
 from collections import Counter
-from statistics import fmean
+from statistics import fmean, mode
 
 import pytest
 from pyspark.sql import functions as F
@@ -51,7 +51,7 @@ def test_status_beats_the_commonest_label(spark, catalogue):
     rows = rows_of(queries.predict_status(spark, catalogue.folder))
     tested = held_out_rows(rows, catalogue, "label", label_of)
     assert all(row["predicted"] in STATUSES and 0 <= row["confidence"] <= 1 for row in rows)
-    [(commonest, _)] = Counter(row["label"] for row in rows if row["role"] == "train").most_common(1)
+    commonest = mode(row["label"] for row in rows if row["role"] == "train")
     accuracy = fmean(row["predicted"] == row["label"] for row in tested)
     baseline = fmean(commonest == row["label"] for row in tested)
     print(f"accuracy {accuracy:.3f}, baseline {baseline:.3f}")
@@ -81,7 +81,8 @@ def test_suggestions_beat_the_commonest_tags(spark, catalogue):
     for manga_id, hidden, suggestions in (row.values() for row in rows):
         hides = md5(manga_id)[0] in "0123" and len(sets[manga_id]) > 1
         assert hidden == (min((md5(manga_id + t), t) for t in sets[manga_id])[1] if hides else None)
-        assert len(suggestions) == len((set(suggestions) & set(popularity)) - visible[manga_id]) == 5
+        allowed = set(popularity) - visible[manga_id]
+        assert len(suggestions) == len(set(suggestions) & allowed) == 5
         if hides:
             commonest = [tag for tag, _ in popularity.most_common() if tag not in visible[manga_id]]
             hits.append(hidden in suggestions)
@@ -122,7 +123,10 @@ def test_matcher_finds_held_out_counterparts(spark, catalogue):
 
 @pytest.mark.parametrize(
     ("estimate", "field", "decoy", "output"),
-    [(estimate_statuses, "status", "hiatus", "confidence"), (estimate_years, "year", 1950, "predicted_year")],
+    [
+        (estimate_statuses, "status", "hiatus", "confidence"),
+        (estimate_years, "year", 1950, "predicted_year"),
+    ],
 )
 def test_held_out_values_do_not_reach_the_model(spark, estimate, field, decoy, output):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

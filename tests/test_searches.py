@@ -37,7 +37,8 @@ def assert_best_neighbours(rows, sets, top=5, min_similarity=0.5):
     found = grouped(sorted(rows, key=lambda row: row["neighbour_rank"]), "manga_id")
     assert n_distinct(rows, "manga_id", "neighbour_id") == len(rows)
     for manga_id, own in sets.items():
-        exact = {key: len(own & tags) / len(own | tags) for key, tags in sets.items() if key != manga_id}
+        exact = {key: len(own & tags) / len(own | tags) for key, tags in sets.items()}
+        del exact[manga_id]
         best = sorted((value for value in exact.values() if value >= min_similarity), reverse=True)
         ranked = [values(row, "neighbour_rank", "similarity") for row in found[manga_id]]
         assert ranked == list(enumerate(best[:top], start=1))
@@ -46,11 +47,13 @@ def assert_best_neighbours(rows, sets, top=5, min_similarity=0.5):
 
 def test_same_title_groups(spark, tables):
     def key(title):
-        return re.sub(r"[^\S\x1c-\x1f]+", " ", unicodedata.normalize("NFC", title).lower()).strip(" ")
+        lowered = unicodedata.normalize("NFC", title).lower()
+        return re.sub(r"[^\S\x1c-\x1f]+", " ", lowered).strip(" ")
 
     titles = [row | {"key": key(row["title"] or "")} for row in tables.sql("current_rows")]
     expected = [
-        pick(row, "manga_id", "title", group_id=min(grouped(rows, "manga_id")), group_size=len(rows))
+        pick(row, "manga_id", "title", group_id=min(grouped(rows, "manga_id")))
+        | {"group_size": len(rows)}
         for title_key, rows in grouped(titles, "key").items()
         for row in rows
         if title_key and len(rows) > 1
@@ -76,11 +79,20 @@ def test_edit_join_is_exact_however_often_buckets_split(spark, max_edits, crowd)
     assert sorted(near_pairs(frame, max_edits, crowd).collect()) == all_near_pairs(texts, max_edits)
 
 
+def test_edit_join_splits_a_crowd_of_very_long_titles(spark):
+    stem = "".join(random.Random(3).choices("abcdefgh ", k=900))
+    texts = {f"{stem} {number}" for number in range(0, 2000, 23)} | {f"{stem[1:]} 23"}
+    frame = spark.createDataFrame([(text,) for text in texts], "text string")
+    assert sorted(near_pairs(frame).collect()) == all_near_pairs(texts, 2)
+
+
 def test_similar_titles_are_the_best_five(spark, tables):
     assert_best_neighbours(rows_of(queries.similar_titles(spark, tables.folder)), tables.tag_sets)
 
 
-@pytest.mark.parametrize(("narrow_size", "min_similarity"), [(1, 0.5), (4, 0.5), (5, 0.7), (6, 0.3)])
+@pytest.mark.parametrize(
+    ("narrow_size", "min_similarity"), [(1, 0.5), (4, 0.5), (5, 0.7), (6, 0.3)]
+)
 def test_neighbours_are_exact_for_narrow_and_wide_sets(spark, narrow_size, min_similarity):
     draw = random.Random(narrow_size)
     sets = {str(key): set(draw.sample("abcdefghijklmn", draw.randint(1, 12))) for key in range(90)}
@@ -95,7 +107,8 @@ def test_frequent_tag_sets(spark, tables):
     sets = list(tables.tag_sets.values())
     expected, frequent = [], [frozenset()]
     while frequent:
-        grown = {base | {tag} for base in frequent for tags in sets if base < tags for tag in tags - base}
+        holders = [(base, tags) for base in frequent for tags in sets if base < tags]
+        grown = {base | {tag} for base, tags in holders for tag in tags - base}
         counts = Counter(items for items in grown for tags in sets if items <= tags)
         frequent = [items for items, n in counts.items() if n >= 5 and 100 * n >= len(sets)]
         expected += [
@@ -111,6 +124,7 @@ def test_components_of_a_long_chain_a_star_and_a_loner(spark, settings, nodes_in
     chain = [str(node) for node in random.Random(1).sample(range(1000), 120)]
     star = [("😀", f"～{leaf}") for leaf in range(60)]
     links = [*itertools.pairwise(chain), *star, ("", "")]
-    frame = spark.createDataFrame(links + [link[::-1] for link in links], "node string, other string")
+    both_ways = links + [link[::-1] for link in links]
+    frame = spark.createDataFrame(both_ways, "node string, other string")
     expected = [(node, min(group), len(group)) for node, group in components(links).items()]
     assert sorted(connected_components(frame, nodes_in_memory).collect()) == sorted(expected)
