@@ -29,28 +29,32 @@ def title_dimension(snapshot: DataFrame) -> DataFrame:
 
 def change_feed(snapshot: DataFrame) -> DataFrame:
     """The titles that each load added, removed or changed, compared with the load before it."""
-    dates = load_dates(snapshot)
-    loads, load_no = date_array(dates), F.col("load_no")
-    row, before, after = F.struct(*SNAPSHOT_VALUES), F.col("before"), F.col("after")
-    # A row is the "after" of its own load and the "before" of the next.
-    sides = (
-        daily_rows(snapshot)
-        .withColumn("own_no", F.array_position(loads, F.col("load_date")).cast("int"))
-        .withColumn("load_no", F.explode(F.array("own_no", F.col("own_no") + 1)))
-        .where(load_no.between(2, len(dates)))
-    )
-    compared = sides.groupBy("manga_id", "load_no").agg(
-        F.max(F.when(load_no > F.col("own_no"), row)).alias("before"),
-        F.max(F.when(load_no == F.col("own_no"), row)).alias("after"),
-    )
+    loads = date_array(load_dates(snapshot))
+    timeline = Window.partitionBy("manga_id").orderBy("load_no")
+    load_no, row = F.col("load_no"), F.struct(*SNAPSHOT_VALUES)
+    neighbours = {
+        "earlier": F.when(F.lag(load_no).over(timeline) == load_no - 1, F.lag(row).over(timeline)),
+        "next_no": F.coalesce(F.lead(load_no).over(timeline), F.size(loads) + 1),
+    }
+    # A row is compared with the load before it, and is a removal if the load after it lacks it.
+    removed_at = F.when(F.col("next_no") > load_no + 1, load_no + 1)
+    comparisons = F.stack(F.lit(2), load_no, "earlier", row, removed_at, row, F.lit(None))
+    before, after = F.col("before"), F.col("after")
     change = F.when(before.isNull(), "added").when(after.isNull(), "removed").otherwise("changed")
     differs = {name: ~before[name].eqNullSafe(after[name]) for name in SNAPSHOT_VALUES}
-    return compared.where(~before.eqNullSafe(after)).select(
-        F.element_at(loads, load_no).alias("load_date"),
-        "manga_id",
-        F.element_at(loads, load_no - 1).alias("previous_date"),
-        change.alias("change"),
-        F.when(change == "changed", names_where(differs)).alias("changed_columns"),
+    return (
+        daily_rows(snapshot)
+        .withColumn("load_no", F.array_position(loads, F.col("load_date")).cast("int"))
+        .withColumns(neighbours)
+        .select("manga_id", comparisons.alias("load_no", "before", "after"))
+        .where((load_no > 1) & ~before.eqNullSafe(after))
+        .select(
+            F.element_at(loads, load_no).alias("load_date"),
+            "manga_id",
+            F.element_at(loads, load_no - 1).alias("previous_date"),
+            change.alias("change"),
+            F.when(change == "changed", names_where(differs)).alias("changed_columns"),
+        )
     )
 
 

@@ -219,4 +219,7 @@ def _parser() -> argparse.ArgumentParser:
         for group_name in group_names:
             for option, settings in groups[group_name].items():
                 command.add_argument(option, **settings)
+    query = commands.choices["query"]
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {run.__doc__}" for name, run in named_queries().items())
     return parser

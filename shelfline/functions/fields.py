@@ -7,13 +7,14 @@ as missing, so one odd member never costs a record its other fields.
 The larger rules take hundreds of JVM calls to build, so their expressions are cached.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfline.functions.canonical_json import canonical_json
+from shelfline.functions.evaluation import let
 from shelfline.functions.json_values import (
     JsonDocument,
     as_string_or_integer,
@@ -88,7 +89,7 @@ def title(record: JsonDocument) -> Column:
             first_written = F.when(F.size(translations) > 0, F.get(strings, 0))
             return F.coalesce(_preferred(translations, TITLE_LANGUAGES), first_written)
 
-        return _once(record.get_text(path, _TRANSLATIONS), pick)
+        return let(record.get_text(path, _TRANSLATIONS), pick)
 
     return F.coalesce(record.get_text("title"), *map(translated, _both_shapes("title")))
 
@@ -130,7 +131,7 @@ def tag_names(record: JsonDocument) -> Column:
     flat_tags, nested_tags = (record.get_text(path, _TAG_LIST) for path in (flat, nested))
     tags = F.when(is_filled, flat_tags).otherwise(nested_tags)
     holder = F.when(is_filled, record.text).otherwise(member_text(record.text, "attributes"))
-    names = _once(F.transform(tags, _tag_name), lambda found: _fill_names(found, holder))
+    names = let(F.transform(tags, _tag_name), lambda found: _fill_names(found, holder))
     return F.coalesce(F.array_remove(names, ""), F.array())
 
 
@@ -172,8 +173,3 @@ def _fill_names(names: Column, holder: Column) -> Column:
 
     filled = F.zip_with(names, F.from_json(member_text(holder, "tags"), "array<string>"), fill)
     return F.when(F.exists(names, lambda name: name.isNull()), filled).otherwise(names)
-
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` computed once however often ``use`` refers to it."""
-    return F.transform(F.array(value), use)[0]

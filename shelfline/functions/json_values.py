@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.functions.evaluation import pinned
 from shelfline.session import configure
 
 
@@ -31,12 +32,11 @@ class JsonDocument:
 
         Spark's parser ignores whatever follows the first value. The text is therefore parsed as
         ``[text, hash of text]``: the hash comes out second only after exactly one whole value.
-        The one-element explode keeps the optimiser from copying the parse into later filters.
         """
         configure(rows.sparkSession)
         seal = F.xxhash64(self.text).cast("string")
         sealed = F.concat(F.lit("["), self.text, F.lit(","), seal, F.lit("]"))
-        return rows.withColumn(self.parsed_column, F.explode(F.array(F.try_parse_json(sealed))))
+        return rows.withColumn(self.parsed_column, pinned(F.try_parse_json(sealed)))
 
     def is_valid(self) -> Column:
         """Whether the text is exactly one standard JSON value."""

@@ -12,8 +12,9 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfline.functions.evaluation import pinned
 from shelfline.functions.text import TAG_SEPARATOR
-from shelfline.operators.skew import join_skewed
+from shelfline.operators.skew import join_skewed, spread
 from shelfline.workspace import materialize
 
 
@@ -69,10 +70,11 @@ def _by_subsets(sets: DataFrame, min_similarity: float, wanted: int) -> DataFram
     mask = F.col("mask")
     subset = F.filter("tags", lambda _, index: F.getbit(mask, index) == 1)
     subsets = (
-        sets.withColumn("mask", F.explode(F.sequence(F.lit(1), F.expr("shiftleft(1, size) - 1"))))
+        spread(sets)
+        .withColumn("mask", F.explode(F.sequence(F.lit(1), F.expr("shiftleft(1, size) - 1"))))
         .withColumn("overlap", F.bit_count(mask))
         .where(F.col("overlap") / F.col("size") >= min_similarity)
-        .withColumn("subset", F.array_join(subset, TAG_SEPARATOR))
+        .withColumn("subset", pinned(F.array_join(subset, TAG_SEPARATOR)))
     )
     holders = subsets.select("subset", "size", F.explode("ids").alias("neighbour_id"))
     smallest = _first(holders, ["subset"], ["size", "neighbour_id"], wanted)

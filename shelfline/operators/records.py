@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions import fields
 from shelfline.functions.coercion import coerce_timestamp, coerce_year
+from shelfline.functions.evaluation import pinned
 from shelfline.functions.json_values import JsonDocument
 from shelfline.schemas import LINE_PLACE, SNAPSHOT_COLUMNS
 
@@ -65,7 +66,7 @@ def records(lines: DataFrame) -> DataFrame:
 
 def identified_records(lines: DataFrame) -> DataFrame:
     """The records to which their source gave an id, with that id as ``manga_id``."""
-    with_id = records(lines).withColumn("manga_id", fields.declared_id(RECORD))
+    with_id = records(lines).withColumn("manga_id", pinned(fields.declared_id(RECORD)))
     return with_id.where(F.col("manga_id").isNotNull())
 
 

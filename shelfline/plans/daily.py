@@ -1,8 +1,10 @@
 """The jobs that chain several steps: the daily run, its resumable form and the backfill."""
 
 import contextlib
+import datetime as dt
 import uuid
 from typing import NamedTuple
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 
@@ -57,7 +59,11 @@ def load_resumably(
     stop, the job skips those steps, redoes the one that was cut short and runs the rest. Each step
     may safely be repeated, so a stop between a step and its note does no harm.
     """
-    progress = _Progress(f"{warehouse.root}/_progress/{run_name}")
+    dates = parse_dates(dates)
+    progress = _Progress(f"{warehouse.root}/_progress/run={quote(run_name, safe='')}")
+    if progress.dates_of("start") not in (None, dates):
+        raise ValueError(f"the run {run_name!r} was started for other dates")
+    progress.finish("start", dates)
     ran = []
     if progress.dates_of("snapshot") is None:
         progress.finish("snapshot", load(warehouse, source, dates).loaded)
@@ -77,10 +83,12 @@ class _Progress:
     def __init__(self, location: str) -> None:
         self._filesystem, self._folder = open_location(location)
 
-    def dates_of(self, step: str) -> list[str] | None:
-        with contextlib.suppress(FileNotFoundError):
-            with self._filesystem.open_input_stream(f"{self._folder}/{step}") as note:
-                return note.read().decode().split()
+    def dates_of(self, step: str) -> list[dt.date] | None:
+        with (
+            contextlib.suppress(FileNotFoundError),
+            self._filesystem.open_input_stream(f"{self._folder}/{step}") as note,
+        ):
+            return parse_dates(note.read().decode().split())
         return None
 
     def finish(self, step: str, dates: Dates) -> None:

@@ -16,32 +16,44 @@ from shelfline.workspace import materialize
 def extract(zone: RawZone, api: Api, dates: Dates, records_per_file: int = 250_000) -> DataFrame:
     """Land the runs of some logical dates, and return each run's ``outcome`` and ``error``.
 
-    ``api`` carries the endpoints, the page size and the retry policy. A run lands as numbered
-    files in its own ``folder``, ``load_date=DATE/manga_STAMP_RUN``, so keys sort by start time,
-    run and offset, and nothing is ever replaced. The folder is moved in only when all its files
-    are written; a run that fails or is stopped leaves nothing to see.
+    ``api`` carries the endpoints, the page size and the retry policy. A run lands at its
+    ``run_key``: the file ``load_date=DATE/manga_STAMP_RUN.jsonl``, or for a long run a folder of
+    that stem with numbered parts. Keys thus sort by start time, run and offset, and nothing is
+    ever replaced. A run is moved in only when all of it is written, so one that fails or is
+    stopped leaves nothing to see.
     """
     runs, log = api.fetch(zone.spark, dates)
     pages = materialize(paging.decide_pages(runs, log, api.policy))
-    name = F.concat_ws("_", F.lit("manga"), "run_stamp", _sortable(F.col("run_id")))
+    in_parts = F.col("last_offset") >= records_per_file
+    stem = F.concat_ws("_", F.lit("manga"), "run_stamp", _sortable(F.col("run_id")))
+    name = F.when(in_parts, stem).otherwise(F.concat(stem, F.lit(DATA_SUFFIX)))
     outcomes = materialize(
         paging.finish_runs(runs, pages)
         .withColumn("run_stamp", stamp(F.col("started_at")))
-        .withColumn("folder", zone.key_in(F.col("load_date"), name))
+        .withColumn("run_key", zone.key_in(F.col("load_date"), name))
     )
-    file_no = F.expr(f"page_offset div {records_per_file:d}")
+    part_no = F.expr(f"page_offset div {records_per_file:d}")
+    part_key = F.format_string(f"%s/part-%010d{DATA_SUFFIX}", "run_key", part_no)
     lines = F.transform(page_records(paging.BODY)["text"], lambda text: F.concat(text, F.lit("\n")))
     pieces = paging.kept_pages(outcomes, pages, log).select(
-        F.format_string(f"%s/part-%010d{DATA_SUFFIX}", "folder", file_no).alias("object_key"),
+        F.when(in_parts, part_key).otherwise(F.col("run_key")).alias("object_key"),
         "page_offset",
         F.concat_ws("", lines).alias("content"),
     )
+    finished = outcomes.where(F.col("outcome") == "finished")
     with staging_area(zone.root) as staging:
         objects.write_objects(pieces, staging, order_by=["page_offset"])
-        objects.publish_folders(outcomes.where(F.col("outcome") == "finished"), staging, zone.root)
+        objects.publish(finished.select(F.col("run_key").alias("object_key")), staging, zone.root)
     return outcomes.replace("finished", "landed", "outcome")
 
 
+def count_landed(zone: RawZone, outcomes: DataFrame, dates: Dates) -> DataFrame:
+    """The ``outcomes`` of an extract, with the ``n_records`` read back from each run's files."""
+    run_key = F.regexp_replace("object_key", r"/part-[^/]*\z", "").alias("run_key")
+    landed = zone.read_lines(dates).groupBy(run_key).agg(F.count("*").alias("n_records"))
+    return outcomes.join(landed, "run_key", "left").fillna(0, "n_records")
+
+
 def _sortable(number: Column) -> Column:
     """A 64-bit integer as text that sorts like the number. Negative ones count up from -2**63."""
     sign = F.when(number < 0, "-").otherwise("")

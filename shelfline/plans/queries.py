@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfline.dates import DateLike, span
 from shelfline.plans import maintenance
 from shelfline.plans.daily import backfill, run_daily
-from shelfline.plans.extract import extract
+from shelfline.plans.extract import count_landed, extract
 from shelfline.plans.late_files import is_late, reload_late
 from shelfline.plans.load import archived, load, load_landed
 from shelfline.plans.refresh import refresh, stacked_marts
@@ -21,10 +21,8 @@ from shelfline.sources.paged_api import RecordedApi
 def extract_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every recorded run, and report its outcome and the records found in its files."""
     api, zone = _recorded_api(spark, data_dir), datasets.new_raw_zone(spark)
-    outcomes = extract(zone, api, load_dates(api.runs))
-    folder = F.regexp_replace("object_key", "/[^/]*$", "").alias("folder")
-    landed = zone.read_lines(zone.dates()).groupBy(folder).agg(F.count("*").alias("n_records"))
-    counted = outcomes.join(landed, "folder", "left").fillna(0, "n_records")
+    dates = load_dates(api.runs)
+    counted = count_landed(zone, extract(zone, api, dates), dates)
     return counted.select("run_id", "load_date", "run_stamp", "outcome", "n_records")
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.operators.calendar import date_array, days_back
+from shelfline.operators.marts import daily_counts, summarize
 from shelfline.schemas import SNAPSHOT_KEY, SNAPSHOT_VALUES
 from shelfline.sources.dated_folders import load_dates
 
@@ -62,6 +63,21 @@ def gaps(snapshot: DataFrame) -> DataFrame:
     ).where(F.col("n_missed") > 0)
 
 
+def outdated_counts(stored_counts: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """The dates and statuses for which the count mart disagrees with the snapshot.
+
+    A count is null where its side has no such group. These are the dates that need a rebuild.
+    """
+    stored = stored_counts.withColumnRenamed("count_manga", "stored")
+    actual = daily_counts(summarize(snapshot)).withColumnRenamed("count_manga", "actual")
+    return (
+        stored.unionByName(actual, allowMissingColumns=True)
+        .groupBy("load_date", "status")
+        .agg(F.sum("stored").alias("stored_count"), F.sum("actual").alias("actual_count"))
+        .where(~F.col("stored_count").eqNullSafe(F.col("actual_count")))
+    )
+
+
 def _middle(ordered: Column) -> Column:
     """The median of a sorted array; null if it is empty."""
     centre = (F.size(ordered) - 1) / 2

@@ -3,8 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.operators.records import normalize
-from shelfline.quality import extracts, loads, raw_feed
-from shelfline.sources.datasets import read_archive, read_request_log, read_runs, read_snapshot
+from shelfline.quality import extracts, landings, loads, raw_feed
+from shelfline.sources.datasets import (
+    read_archive,
+    read_request_log,
+    read_runs,
+    read_snapshot,
+    read_table,
+)
 from shelfline.sources.paging import scan_records
 
 
@@ -19,6 +25,16 @@ def paging_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracts.page_overlap(scanned)
 
 
+def landing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each date's raw objects took to land, and how many missed the daily load."""
+    return landings.delays(read_table(spark, data_dir, "raw_lines"))
+
+
+def copied_raw_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The objects of the landing bucket that repeat an earlier one byte for byte."""
+    return landings.copies(read_table(spark, data_dir, "raw_files"))
+
+
 def record_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members and JSON types that the sources send each day, with new ones flagged."""
     return raw_feed.schema_drift(read_archive(spark, data_dir))
@@ -60,6 +76,12 @@ def load_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.volume_anomalies(read_snapshot(spark, data_dir))
 
 
+def outdated_mart_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the stored count mart no longer agrees with the snapshot."""
+    stored = read_table(spark, data_dir, "stale_daily_counts")
+    return loads.outdated_counts(stored, read_snapshot(spark, data_dir))
+
+
 def snapshot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which a title dropped out of the loads and then came back."""
     return loads.gaps(read_snapshot(spark, data_dir))

@@ -5,31 +5,34 @@ from pyspark.sql import functions as F
 
 from shelfline.functions import fields
 from shelfline.functions.coercion import coerce_timestamp, coerce_year
+from shelfline.functions.evaluation import pinned
 from shelfline.functions.json_values import json_type
 from shelfline.functions.text import names_where
 from shelfline.operators.records import RECORD, identified_records, records
 from shelfline.operators.skew import join_skewed
 from shelfline.schemas import LINE_PLACE, SNAPSHOT_KEY, SNAPSHOT_VALUES
+from shelfline.workspace import materialize
 
 
 def schema_drift(lines: DataFrame) -> DataFrame:
     """Per load date: each member and JSON type that records have, and whether it is new."""
-    levels = _members("top", ""), _members("attributes", "attributes")
-    # Every record also emits one null, which counts the date's records in the same pass.
-    members = F.concat(F.array(F.lit(None)), *levels)
-    counted = (
+    top, nested = (RECORD.get(path, "map<string,variant>") for path in ("", "attributes"))
+    levels = F.stack(F.lit(2), F.lit("top"), top, F.lit("attributes"), nested)
+    # Each record has one first top-level row, even if it is empty, which counts it for its date.
+    opens_record = (F.col("level") == "top") & (F.zeroifnull("index") == 0)
+    counted = materialize(
         records(lines)
-        .select("load_date", F.inline(members))
-        .groupBy("load_date", "level", "member", "json_type")
-        .agg(F.count("*").alias("n_records"))
+        .select("load_date", levels.alias("level", "members"))
+        .select("*", F.posexplode_outer("members").alias("index", "member", "value"))
+        .groupBy("load_date", "level", "member", json_type(F.col("value")).alias("json_type"))
+        .agg(F.count("*").alias("n_records"), F.count_if(opens_record).alias("n_opened"))
     )
-    totals = counted.groupBy("load_date").agg(F.max("n_records").alias("total"))
+    totals = counted.groupBy("load_date").agg(F.sum("n_opened").alias("total"))
     first_date = F.min("load_date").over(Window.partitionBy("level", "member", "json_type"))
-    flagged = counted.withColumn("is_new", F.col("load_date") == first_date)
     return (
-        join_skewed(flagged, totals, ["load_date"])
-        .where(F.col("level").isNotNull())
+        join_skewed(counted.where(F.col("member").isNotNull()), totals, ["load_date"])
         .withColumn("share", F.col("n_records") / F.col("total"))
+        .withColumn("is_new", F.col("load_date") == first_date)
         .select("load_date", "level", "member", "json_type", "n_records", "share", "is_new")
     )
 
@@ -98,7 +101,8 @@ def stale_updates(normalized: DataFrame, snapshot: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.struct("load_date", "updated_at")).alias("timeline"))
     )
     so_far = F.filter("timeline", lambda entry: entry["load_date"] <= F.col("load_date"))
-    incoming = normalized.select(*LINE_PLACE, *SNAPSHOT_KEY, "updated_at")
+    record = pinned(F.struct(*LINE_PLACE, *SNAPSHOT_KEY, "updated_at")).alias("record")
+    incoming = normalized.select(record).select("record.*")
     return (
         join_skewed(incoming, timelines, ["manga_id"])
         .withColumn("known_updated_at", F.array_max(so_far["updated_at"]))
@@ -134,15 +138,3 @@ def flooding_ids(lines: DataFrame, min_share: float = 0.001, buckets: int = 256)
         .toDF("manga_id", "est_records", "n_total")
         .where(F.col("est_records") >= 0.75 * min_share * F.col("n_total"))
     )
-
-
-def _members(level: str, path: str) -> Column:
-    def describe(entry: Column) -> Column:
-        return F.struct(
-            F.lit(level).alias("level"),
-            entry["key"].alias("member"),
-            json_type(entry["value"]).alias("json_type"),
-        )
-
-    entries = F.map_entries(RECORD.get(path, "map<string,variant>"))
-    return F.coalesce(F.transform(entries, describe), F.array())

@@ -11,6 +11,9 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+_ESTIMATED_BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+_MEASURED_BROADCAST_LIMIT = "spark.sql.adaptive.autoBroadcastJoinThreshold"
+
 _STATE_STORE = "spark.sql.streaming.stateStore"
 STREAMING_DEFAULTS = {
     f"{_STATE_STORE}.providerClass": (
@@ -21,19 +24,31 @@ STREAMING_DEFAULTS = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the required settings to a session that the caller built, and return it."""
+    """Apply the required settings to a session that the caller built, and return it.
+
+    Spark's size estimate for parsed JSON is far too low, enough to broadcast a whole raw feed.
+    The session's broadcast limit is therefore applied only to sizes that Spark has measured.
+    """
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
+    _set_default(spark, _MEASURED_BROADCAST_LIMIT, spark.conf.get(_ESTIMATED_BROADCAST_LIMIT))
+    spark.conf.set(_ESTIMATED_BROADCAST_LIMIT, "-1")
     return spark
 
 
 def configure_streaming(spark: SparkSession) -> None:
     """Keep streaming state on disk, unless the session has made a choice of its own."""
+    configure(spark)
     for name, value in STREAMING_DEFAULTS.items():
-        spark.conf.set(name, spark.conf.get(name, value))
+        _set_default(spark, name, value)
 
 
 def build_session(app_name: str) -> SparkSession:
     """Start or join a session. Master, memory and storage come from ``spark-submit``."""
     builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
     return configure(builder.getOrCreate())
+
+
+def _set_default(spark: SparkSession, name: str, value: str) -> None:
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, value)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline import schemas
+from shelfline.operators.skew import spread
 from shelfline.session import configure
 from shelfline.sources.objects import write_ordered_objects
 from shelfline.sources.raw_zone import RawZone
@@ -66,9 +67,3 @@ def restore_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = new_warehouse(spark)
     warehouse.snapshot.overwrite(read_snapshot(spark, data_dir))
     return warehouse
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits. Large scans are left alone."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows

@@ -108,20 +108,20 @@ def write_ordered_objects(pieces: DataFrame, root: str) -> None:
     _in_each_task(pieces.select("object_key", F.col("content").cast("binary")), write)
 
 
-def publish_folders(folders: DataFrame, staging: str, root: str) -> None:
-    """Move the folders named in ``folder`` from ``staging`` to the same place under ``root``.
+def publish(keys: DataFrame, staging: str, root: str) -> None:
+    """Move the files or folders named in ``object_key`` from ``staging`` to ``root``.
 
-    A folder that is already there stays as it is, so publishing can be repeated.
+    What is already there stays as it is, so publishing can be repeated.
     """
 
-    def publish(batches: Batches) -> None:
+    def move(batches: Batches) -> None:
         filesystem, source = open_location(staging)
         _, target = open_location(root)
         for batch in batches:
-            for folder in batch["folder"].to_pylist():
-                _move_folder(filesystem, _path_below(source, folder), _path_below(target, folder))
+            for key in batch["object_key"].to_pylist():
+                _move_new(filesystem, _path_below(source, key), _path_below(target, key))
 
-    _in_each_task(folders.select("folder"), publish)
+    _in_each_task(keys.select("object_key"), move)
 
 
 def _in_each_task(rows: DataFrame, action: Callable[[Batches], None]) -> None:
@@ -142,13 +142,13 @@ def _content_by_key(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.BinaryScala
     return zip(stretches.values.to_pylist(), joined, strict=True)
 
 
-def _move_folder(filesystem: fs.FileSystem, source: str, target: str) -> None:
-    if filesystem.type_name in ("s3", "gcs"):
+def _move_new(filesystem: fs.FileSystem, source: str, target: str) -> None:
+    moves = [(source, target)]
+    is_folder = filesystem.get_file_info(source).type == fs.FileType.Directory
+    if is_folder and filesystem.type_name in ("s3", "gcs"):
         # Object stores cannot rename a folder; there its files appear one by one.
-        entries = filesystem.get_file_info(fs.FileSelector(source, allow_not_found=True))
+        entries = filesystem.get_file_info(fs.FileSelector(source))
         moves = [(entry.path, f"{target}/{entry.base_name}") for entry in entries]
-    else:
-        moves = [(source, target)]
     filesystem.create_dir(posixpath.dirname(target))
     for old, new in moves:
         if filesystem.get_file_info(new).type == fs.FileType.NotFound:

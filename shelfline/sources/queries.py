@@ -10,6 +10,7 @@ from shelfline.sources.datasets import (
     read_request_log,
     read_runs,
     read_snapshot,
+    read_table,
     restore_raw_zone,
     restore_warehouse,
 )
@@ -65,6 +66,13 @@ def raw_ready(spark: SparkSession, data_dir: str) -> DataFrame:
     return zone.readiness(span(zone.dates(), days_after=1))
 
 
+def ensure_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows per table and date that SQL users see once tables are created over stored data."""
+    warehouse = restore_warehouse(spark, data_dir)
+    warehouse.mart("daily_counts").overwrite(read_table(spark, data_dir, "stale_daily_counts"))
+    return warehouse.inventory()
+
+
 def snapshot_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest day's snapshot, read from the stored table without touching other dates."""
     snapshot = restore_warehouse(spark, data_dir).snapshot

@@ -4,7 +4,7 @@ import contextlib
 import re
 from collections.abc import Iterator
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfline import schemas
 from shelfline.dates import Dates, parse_dates
@@ -60,6 +60,16 @@ class Warehouse:
             self._register_dates(name)
         self._ensured = True
 
+    def inventory(self) -> DataFrame:
+        """The rows per table and load date, counted through the catalog as a SQL user would."""
+        self.ensure_tables()
+        counts = (
+            f"SELECT '{name}' AS table_name, load_date, count(*) AS n_rows "
+            f"FROM `{self.namespace}`.{name} GROUP BY load_date"
+            for name in self.tables
+        )
+        return self.spark.sql(" UNION ALL ".join(counts))
+
     @contextlib.contextmanager
     def writing(self, dates: Dates, *tables: DatedTable) -> Iterator[None]:
         """Wait until no other job writes ``dates``, and show the catalog what was written."""

@@ -1,10 +1,14 @@
 """The session and the data folders that the tests share."""
 
 import os
+import uuid
 
 import pytest
 from pyspark.sql import SparkSession
 
+from shelfline.session import configure
+from shelfline.sources.raw_zone import RawZone
+from shelfline.sources.warehouse import Warehouse
 from tests import odd_catalogue
 from tests.brute_force.tables import Tables
 
@@ -48,7 +52,7 @@ def spark(tmp_path_factory):
         patch.chdir(folder)
         session = builder.getOrCreate()
     session.sparkContext.setLogLevel("OFF")
-    yield session
+    yield configure(session)
     session.stop()
 
 
@@ -60,6 +64,21 @@ def tables(data_set, tmp_path_factory):
     return Tables(os.path.join(os.environ["TEST_DATA_DIR"], data_set))
 
 
+@pytest.fixture
+def bucket(tmp_path):
+    return tmp_path / "landing bucket"
+
+
+@pytest.fixture
+def zone(spark, bucket):
+    return RawZone(spark, str(bucket))
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    return Warehouse(spark, str(tmp_path / "stored tables"), f"test_{uuid.uuid4().hex}")
+
+
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings for one test."""

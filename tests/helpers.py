@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 from collections import Counter
+from pathlib import Path
 
 from shelfline import schemas
 
@@ -39,6 +40,18 @@ def raw_lines(spark, lines_by_date, object_key="a.jsonl"):
     return spark.createDataFrame(rows, schemas.RAW_LINES)
 
 
+def snapshot_rows(spark, rows):
+    """A snapshot of rows given as id, load date and status."""
+    filled = [(key, None, status, None, None, None, None, date) for key, date, status in rows]
+    return spark.createDataFrame(filled, schemas.SNAPSHOT)
+
+
+def statuses(snapshot):
+    """The id, load date and status of a snapshot's rows, in order."""
+    rows = snapshot.select("manga_id", "load_date", "status").collect()
+    return sorted(rows, key=lambda row: (row.manga_id, row.load_date, row.status or ""))
+
+
 def text(line):
     return line if isinstance(line, str) else json.dumps(line, ensure_ascii=False)
 
@@ -53,7 +66,8 @@ def land(root, date, name, *lines):
 
 def files_under(folder):
     """Every file below a folder, with its content."""
-    return {path: path.read_bytes() for path in folder.rglob("*") if path.is_file()}
+    paths = Path(str(folder).removeprefix("file:")).rglob("*")
+    return {path: path.read_bytes() for path in paths if path.is_file()}
 
 
 def final_plan(frame, capsys):

@@ -18,16 +18,20 @@ STATED_IN_SQL = [
     "carried_forward_counts",
     "chapter_progress",
     "compact_raw_files",
+    "copied_raw_objects",
     "current_catalogue",
     "dormant_ongoing_titles",
     "endpoint_health",
+    "ensure_tables",
     "export_csv",
     "field_completeness",
+    "landing_delays",
     "list_raw_files",
     "load_volume_anomalies",
     "mart_avg_year",
     "mart_daily_counts",
     "mart_summary",
+    "outdated_mart_rows",
     "raw_ready",
     "refresh_marts",
     "repair_repeated_keys",
