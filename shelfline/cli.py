@@ -8,14 +8,17 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfline import schemas
 from shelfline.dates import parse_date
 from shelfline.operators.marts import MARTS
+from shelfline.paths import qualified
 from shelfline.plans import daily, maintenance
 from shelfline.plans.extract import extract
 from shelfline.plans.load import EmptyBatchError, load_landed
 from shelfline.plans.refresh import reconcile, refresh
 from shelfline.session import build_session
 from shelfline.sources.csv_export import csv_table
+from shelfline.sources.dated_folders import DatedTable
 from shelfline.sources.live_api import Fetcher
 from shelfline.sources.paged_api import ExtractError, PagedApi, require_no_failures
 from shelfline.sources.paging import RetryPolicy
@@ -120,6 +123,12 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     job.watch(options.every).awaitTermination()
 
 
+def _quarantine(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the raw lines that a load skips to a table, with their place and the reason."""
+    lines = RawZone(spark, options.bucket).read_numbered_lines(options.dates)
+    maintenance.quarantine(lines, DatedTable(spark, options.output, schemas.QUARANTINE))
+
+
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Copy dates of the raw zone into a new bucket without their repeated lines."""
     lines = RawZone(spark, options.bucket).read_lines(options.dates)
@@ -184,7 +193,7 @@ def _option_groups() -> dict[str, dict[str, dict]]:
         "marts": {"--marts": {"nargs": "+", "choices": MARTS, "default": list(MARTS)}},
         "run": {"--run-name": {"required": True, "help": "the same for every try of one run"}},
         "trigger": {"--every": {"help": "such as '5 minutes'; by default catch up and stop"}},
-        "output": {"--output": {"required": True, "help": "folder to write to"}},
+        "output": {"--output": {"type": qualified, "required": True, "help": "folder to write to"}},
         "query": {
             "name": {"choices": sorted(named_queries()), "metavar": "NAME"},
             "--data": {"required": True, "help": "folder with the Parquet dumps"},
@@ -203,6 +212,7 @@ def _parser() -> argparse.ArgumentParser:
         _resume: ["dates", "bucket", "warehouse", "run"],
         _backfill: ["range", "bucket", "warehouse"],
         _watch: ["bucket", "warehouse", "marts", "trigger"],
+        _quarantine: ["dates", "bucket", "output"],
         _compact: ["dates", "bucket", "output"],
         _repair: ["dates", "warehouse"],
         _export: ["dates", "warehouse", "output"],

@@ -3,26 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline import schemas
 from shelfline.functions import fields
 from shelfline.functions.coercion import coerce_timestamp, coerce_year
 from shelfline.operators import marts
 from shelfline.operators.merge import last_landed
-from shelfline.operators.records import RECORD, classify, count_lines, normalize, records, rejects
+from shelfline.operators.records import RECORD, count_lines, normalize, records
 from shelfline.schemas import LINE_PLACE
 from shelfline.sources.datasets import read_archive, read_snapshot
-from shelfline.sources.dated_folders import DatedTable
-from shelfline.workspace import materialize, new_folder
-
-
-def parse_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each raw line's verdict. Malformed and non-object lines are written to a quarantine."""
-    classified = classify(read_archive(spark, data_dir))
-    bad_text = F.when(F.col("verdict") != "record", F.col("line"))
-    verdicts = materialize(classified.withColumn("line", bad_text))
-    quarantine = DatedTable(spark, new_folder(spark, "quarantine"), schemas.QUARANTINE)
-    quarantine.overwrite(rejects(verdicts))
-    return verdicts.select(*LINE_PLACE, "load_date", "verdict", "n_members")
 
 
 def resolve_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +36,8 @@ def resolve_last_chapter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's publication year."""
-    return _resolve(spark, data_dir, year=coerce_year(fields.year_text(RECORD)))
+    texts = _resolve(spark, data_dir, year=fields.year_text(RECORD))
+    return texts.withColumn("year", coerce_year(F.col("year")))
 
 
 def flatten_tags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,9 @@
-"""Housekeeping: compacting the raw archive and repairing repeated snapshot keys."""
+"""Housekeeping: quarantining bad lines, compacting raw files and repairing repeated keys."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.operators.records import is_blank
+from shelfline.operators.records import classify, is_blank, rejects
 from shelfline.operators.skew import number_rows
 from shelfline.operators.versions import daily_rows
 from shelfline.schemas import LINE_PLACE, SNAPSHOT_COLUMNS
@@ -13,6 +13,14 @@ from shelfline.sources.raw_zone import DATA_SUFFIX, RawZone
 from shelfline.workspace import materialize
 
 
+def quarantine(lines: DataFrame, target: DatedTable) -> DataFrame:
+    """Write the lines that a load skips to ``target``, and return every line's verdict."""
+    bad_text = F.when(F.col("verdict") != "record", F.col("line"))
+    verdicts = materialize(classify(lines).withColumn("line", bad_text))
+    target.overwrite(rejects(verdicts))
+    return verdicts.select(*LINE_PLACE, "load_date", "verdict", "n_members")
+
+
 def compact(lines: DataFrame, target: RawZone) -> None:
     """Copy raw lines into an empty zone, keeping only the last of a date's equal lines.
 

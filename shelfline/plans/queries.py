@@ -6,6 +6,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfline import schemas
 from shelfline.dates import DateLike, span
 from shelfline.plans import maintenance
 from shelfline.plans.daily import backfill, run_daily
@@ -14,8 +15,9 @@ from shelfline.plans.late_files import is_late, reload_late
 from shelfline.plans.load import archived, load, load_landed
 from shelfline.plans.refresh import refresh, stacked_marts
 from shelfline.sources import datasets
-from shelfline.sources.dated_folders import load_dates
+from shelfline.sources.dated_folders import DatedTable, load_dates
 from shelfline.sources.paged_api import RecordedApi
+from shelfline.workspace import new_folder
 
 
 def extract_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,6 +123,12 @@ def reload_late_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return reload_late(warehouse, lines)
 
 
+def parse_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw line's verdict. Malformed and non-object lines are written to a quarantine."""
+    target = DatedTable(spark, new_folder(spark, "quarantine"), schemas.QUARANTINE)
+    return maintenance.quarantine(datasets.read_archive(spark, data_dir), target)
+
+
 def compact_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's lines after compaction, in their order within each date."""
     compacted = datasets.new_raw_zone(spark)

@@ -19,6 +19,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.operators.skew import spread
 from shelfline.paths import STAGING_FOLDER, open_location
 
 Batches = Iterator[pa.RecordBatch]
@@ -121,7 +122,7 @@ def publish(keys: DataFrame, staging: str, root: str) -> None:
             for key in batch["object_key"].to_pylist():
                 _move_new(filesystem, _path_below(source, key), _path_below(target, key))
 
-    _in_each_task(keys.select("object_key"), move)
+    _in_each_task(spread(keys.select("object_key")), move)
 
 
 def _in_each_task(rows: DataFrame, action: Callable[[Batches], None]) -> None:

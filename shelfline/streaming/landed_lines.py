@@ -10,7 +10,7 @@ from shelfline.operators.records import RECORD, classify, identified_records, no
 from shelfline.operators.skew import with_previous
 from shelfline.schemas import LINE_PLACE, SNAPSHOT_VALUES
 from shelfline.streaming.job import BatchTable, StreamJob, first_deliveries
-from shelfline.workspace import persisted
+from shelfline.workspace import materialize, persisted
 
 
 class RecordVersions(StreamJob):
@@ -35,7 +35,11 @@ class RecordVersions(StreamJob):
 
 
 class StatusCounts(StreamJob):
-    """Keeps the number of titles by their latest status. A late line of an older date loses."""
+    """Keeps the number of titles by their latest status. A late line of an older date loses.
+
+    The state holds one small row per title and is counted where it lies. An extract brings most
+    titles anyway, so counting them all costs about as much as counting those that moved.
+    """
 
     output_mode = "complete"
 
@@ -102,13 +106,13 @@ class StatusChanges(StreamJob):
 
 
 class NewTitles(StreamJob):
-    """Watches for ids that the snapshot has never held."""
+    """Watches for ids that the snapshot has never held. The snapshot is read once, at the start."""
 
     output_mode = "append"
 
     def __init__(self, snapshot: DataFrame, location: str) -> None:
         super().__init__(snapshot.sparkSession, location)
-        self.known_ids = snapshot.select("manga_id").distinct()
+        self.known_ids = materialize(snapshot.select("manga_id").distinct())
 
     @property
     def sightings(self) -> BatchTable:

@@ -15,7 +15,8 @@ def load_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count and average marts after the bucket's objects have landed in a watched folder."""
     zone, warehouse = datasets.new_raw_zone(spark), datasets.restore_warehouse(spark, data_dir)
     marts = ["daily_counts", "avg_year"]
-    for landed in in_time_order(datasets.read_table(spark, data_dir, "raw_files"), "modified_at"):
+    files = datasets.read_table(spark, data_dir, "raw_files")
+    for landed in in_time_order(files, "modified_at", deliveries=3):
         write_ordered_objects(landed, zone.root)
         LoadOnArrival(warehouse, zone, marts).watch().awaitTermination()
     counts, averages = (warehouse.mart(name).read() for name in marts)

@@ -53,6 +53,13 @@ def test_repair_and_export(run, spark, warehouse, tmp_path):
     assert warehouse.mart("daily_counts").read().collect() == [(D1, "y", 1)]
 
 
+def test_quarantine_keeps_place_text_and_reason(run, spark, bucket, tmp_path):
+    land(bucket, D1, "a.jsonl", {"id": 1}, "", "[]")
+    assert run(f"quarantine --dates {D1} BUCKET OUTPUT") == 0
+    stored = spark.read.parquet(str(tmp_path / "output")).collect()
+    assert stored == [(f"raw/manga/load_date={D1}/a.jsonl", 3, "[]", "not_object", D1)]
+
+
 def test_a_named_query_is_written_as_parquet(run, spark, tmp_path):
     assert run(f"query mart_daily_counts --data {odd_catalogue.write(tmp_path)} OUTPUT") == 0
     assert not spark.read.parquet(str(tmp_path / "output")).isEmpty()

@@ -1,6 +1,7 @@
 """Every query with an exact answer, against its SQL statement or a brute-force version."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -86,6 +87,22 @@ BRUTE_FORCE = {
 }
 
 
+@pytest.fixture(scope="module")
+def running(request, spark, tables):
+    """The selected tests' queries, run a few at a time because each leaves most cores idle."""
+    tests = [test for test in request.session.items if test.module is request.module]
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name, spark, tables) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def rows(name, running):
+    """The result of the query ``name``."""
+    return running[name].result()
+
+
 def run(name, spark, tables):
     return rows_of(QUERIES[name](spark, tables.folder))
 
@@ -95,38 +112,39 @@ def respelled(json_text):
     return json.dumps(json.loads(json_text))
 
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_query_equals_its_sql(name, spark, tables):
-    assert_same_rows(run(name, spark, tables), tables.sql(name))
+@pytest.mark.parametrize("name", BRUTE_FORCE)
+def test_query_equals_brute_force(name, rows, tables):
+    assert_same_rows(rows, BRUTE_FORCE[name](tables))
 
 
-@pytest.mark.parametrize("name", BRUTE_FORCE)
-def test_query_equals_brute_force(name, spark, tables):
-    assert_same_rows(run(name, spark, tables), BRUTE_FORCE[name](tables))
+@pytest.mark.parametrize("name", STATED_IN_SQL)
+def test_query_equals_its_sql(name, rows, tables):
+    assert_same_rows(rows, tables.sql(name))
 
 
 @pytest.mark.parametrize("name", ["rest_paged_scan", "unwrap_envelope"])
-def test_records_keep_their_values_and_member_order(name, spark, tables):
-    rows = [row | {"record": respelled(row["record"])} for row in run(name, spark, tables)]
-    assert_same_rows(rows, getattr(api, name)(tables))
+def test_records_keep_their_values_and_member_order(name, rows, tables):
+    found = [row | {"record": respelled(row["record"])} for row in rows]
+    assert_same_rows(found, getattr(api, name)(tables))
 
 
-def test_landed_files_list_the_records_in_landing_order(spark, tables):
-    def in_order(rows):
-        ordered = sorted(rows, key=lambda row: values(row, "load_date", "object_key", "line_no"))
-        return [(row["load_date"], row["line_no"], respelled(row["line"])) for row in ordered]
+@pytest.mark.parametrize("name", ["land_raw_jsonl"])
+def test_landed_files_list_the_records_in_landing_order(rows, tables):
+    def in_order(lines):
+        lines = sorted(lines, key=lambda row: values(row, "load_date", "object_key", "line_no"))
+        return [(row["load_date"], row["line_no"], respelled(row["line"])) for row in lines]
 
-    assert in_order(run("land_raw_jsonl", spark, tables)) == in_order(api.landed_lines(tables))
+    assert in_order(rows) == in_order(api.landed_lines(tables))
 
 
-def test_failed_runs_are_reported_with_an_error(spark, tables):
-    rows = run("failed_runs", spark, tables)
+@pytest.mark.parametrize("name", ["failed_runs"])
+def test_failed_runs_are_reported_with_an_error(rows, tables):
     assert all(row.pop("error") for row in rows)
     assert_same_rows(rows, api.failed_runs(tables))
 
 
-def test_tag_bridge_has_one_key_per_name(spark, tables):
-    rows = run("tag_bridge", spark, tables)
+@pytest.mark.parametrize("name", ["tag_bridge"])
+def test_tag_bridge_has_one_key_per_name(rows, tables):
     n_pairs = n_distinct(rows, "tag_name", "tag_key")
     assert n_pairs == n_distinct(rows, "tag_name") == n_distinct(rows, "tag_key")
     links = [pick(row, "manga_id", "tag_name", "position", "n_titles") for row in rows]
