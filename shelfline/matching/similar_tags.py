@@ -3,8 +3,8 @@
 Titles with equal sets are searched for once. Of the sets that overlap a set in exactly some
 subset, the smallest are the most similar to it. So every subset keeps the few smallest sets that
 contain it, and a set finds its best neighbours by looking up its own subsets: linear work, however
-many titles share a tag. Only the rare sets with too many subsets are compared with others, and
-then only with those that pass a prefix filter.
+many titles share a tag. The rare wide sets, which have too many subsets, go through a prefix
+filter instead.
 """
 
 import math
@@ -23,7 +23,7 @@ def nearest_titles(
 ) -> DataFrame:
     """The ``top`` most similar other titles of each title, if they reach ``min_similarity``.
 
-    ``narrow_size`` is the largest set whose subsets are listed; it does not change the result.
+    ``narrow_size`` is the largest set whose subsets are listed. It changes no similarity.
     """
     titles = materialize(tag_sets.withColumn("size", F.size("tags")))
     # One more than asked for, because a title may find itself.
@@ -33,36 +33,45 @@ def nearest_titles(
         .withColumns({"set_id": F.col("first")[0]["manga_id"], "ids": F.col("first.manga_id")})
         .drop("first")
     )
-    narrow = _by_subsets(sets.where(F.col("size") <= narrow_size), min_similarity, wanted)
-    candidates = (
-        narrow.unionByName(_by_prefixes(sets, min_similarity, narrow_size))
-        .where(F.col("similarity") >= min_similarity)
-        .groupBy("set_id", "neighbour_id")
-        .agg((-F.max("similarity")).alias("negated"))
-    )
-    best = _first(candidates, ["set_id"], ["negated", "neighbour_id"], wanted)
+    is_narrow = F.col("size") <= narrow_size
+    candidates = _by_subsets(sets.where(is_narrow), min_similarity, wanted)
+    if not sets.where(~is_narrow).isEmpty():
+        candidates = candidates.union(_by_prefixes(sets, min_similarity, narrow_size, wanted))
+    best = _best(candidates.where(F.col("similarity") >= min_similarity), wanted)
     others = F.filter("first", lambda found: found["neighbour_id"] != F.col("manga_id"))
     return (
         join_skewed(titles, sets.join(best, "set_id").select("tags", "first"), ["tags"])
-        .select("manga_id", F.posexplode(F.slice(others, 1, top)))
+        .select("manga_id", F.posexplode(F.slice(others, 1, top)).alias("index", "found"))
         .select(
             "manga_id",
-            (F.col("pos") + 1).alias("neighbour_rank"),
-            "col.neighbour_id",
-            (-F.col("col.negated")).alias("similarity"),
+            (F.col("index") + 1).alias("neighbour_rank"),
+            "found.neighbour_id",
+            (-F.col("found.negated")).alias("similarity"),
         )
     )
 
 
-def _first(rows: DataFrame, group: list[str], order: list[str], count: int) -> DataFrame:
-    """Per group, its ``first`` few rows by ``order``. Spark trims groups before it shuffles."""
+def _leading(rows: DataFrame, group: list[str], order: list[str], count: int) -> DataFrame:
+    """Each group's first few rows by ``order``. Spark trims the groups before it shuffles."""
     place = F.row_number().over(Window.partitionBy(group).orderBy(order))
-    leading = rows.withColumn("place", place).where(F.col("place") <= count)
-    return leading.groupBy(group).agg(F.sort_array(F.collect_list(F.struct(order))).alias("first"))
+    return rows.withColumn("place", place).where(F.col("place") <= count).drop("place")
+
+
+def _first(rows: DataFrame, group: list[str], order: list[str], count: int) -> DataFrame:
+    """Like ``_leading``, as one sorted array ``first`` per group."""
+    first = F.sort_array(F.collect_list(F.struct(order))).alias("first")
+    return _leading(rows, group, order, count).groupBy(group).agg(first)
+
 
+def _best(candidates: DataFrame, wanted: int) -> DataFrame:
+    """Per ``set_id``, its ``first`` few distinct neighbours by ``negated`` similarity."""
+    pairs = candidates.groupBy("set_id", "neighbour_id")
+    distinct = pairs.agg((-F.max("similarity")).alias("negated"))
+    return _first(distinct, ["set_id"], ["negated", "neighbour_id"], wanted)
 
-def _jaccard(overlap: Column, other_size: Column) -> Column:
-    return overlap / (F.col("size") + other_size - overlap)
+
+def _jaccard(overlap: Column, other_size: str) -> Column:
+    return overlap / (F.col("size") + F.col(other_size) - overlap)
 
 
 def _by_subsets(sets: DataFrame, min_similarity: float, wanted: int) -> DataFrame:
@@ -81,44 +90,72 @@ def _by_subsets(sets: DataFrame, min_similarity: float, wanted: int) -> DataFram
     return (
         join_skewed(subsets, smallest.where(F.size("first") > 1), ["subset"])
         .withColumn("other", F.explode("first"))
-        .withColumn("similarity", _jaccard(F.col("overlap"), F.col("other.size")))
+        .withColumn("similarity", _jaccard(F.col("overlap"), "other.size"))
         .select("set_id", "other.neighbour_id", "similarity")
     )
 
 
-def _by_prefixes(sets: DataFrame, min_similarity: float, narrow_size: int) -> DataFrame:
-    """Candidates among the pairs in which the larger set is not narrow, in both directions."""
+def _by_prefixes(
+    sets: DataFrame, min_similarity: float, narrow_size: int, wanted: int
+) -> DataFrame:
+    """Candidates among the pairs with a wide set.
+
+    A set is first compared with a few sets of each bucket in which a neighbour could lie. It then
+    searches the rest of a bucket only if the bucket's ``bound`` beats what it has found, so a
+    crowd of near copies is not compared pair by pair.
+    """
     least_overlap = math.floor(min_similarity * narrow_size) + 1
-    signed = _signatures(sets.where(F.col("size") >= least_overlap), min_similarity, least_overlap)
-    wide = signed.where(F.col("set.size") > narrow_size).withColumnRenamed("set", "wide")
-    overlap = F.size(F.array_intersect("set.tags", "wide.tags"))
-    pairs = (
-        join_skewed(signed, wide, ["signature"])
-        .where((F.col("set.size") / F.col("wide.size")).between(min_similarity, 1))
-        .withColumn("size", F.col("set.size"))
-        .withColumn("similarity", _jaccard(overlap, F.col("wide.size")))
+    large_enough = sets.where(F.col("size") >= least_overlap)
+    members = materialize(_buckets(large_enough, min_similarity, least_overlap))
+    buckets = members.groupBy("signature", "bucket").count()
+    probes = materialize(
+        join_skewed(members.drop("bucket"), buckets, ["signature"])
+        .withColumn("bound", _jaccard(F.least("reach", "bucket.reach"), "bucket.size"))
+        .where(F.col("bound") >= min_similarity)
+        .where(F.greatest("size", "bucket.size") > narrow_size)
     )
-    directions = F.array(F.struct("set.set_id", "wide.ids"), F.struct("wide.set_id", "set.ids"))
-    return pairs.select(F.inline(directions), "similarity").select(
-        "set_id", F.explode("ids").alias("neighbour_id"), "similarity"
+    found = materialize(_compare(probes, _leading(members, ["bucket"], ["set_id"], wanted), sets))
+    last_found = -F.get("first", wanted - 1)["negated"]
+    promising = (
+        probes.where(F.col("count") > wanted)
+        .join(_best(found, wanted), "set_id", "left")
+        .where(F.col("bound") > F.zeroifnull(last_found))
     )
+    return found.union(_compare(promising, members, sets))
 
 
-def _signatures(sets: DataFrame, min_similarity: float, least_overlap: int) -> DataFrame:
-    """Each ``set`` with every ``signature`` that could be the rarest tags it shares with a match.
+def _buckets(sets: DataFrame, min_similarity: float, least_overlap: int) -> DataFrame:
+    """Each set once per ``signature`` that could be the rarest tags it shares with a neighbour.
 
-    A signature is two tags, or one where a single shared tag can already make a match.
+    A signature is two tags, or one where a single shared tag can make a neighbour. ``reach`` is
+    the most tags that the set can then share. Signature, size and reach name its ``bucket``.
     """
-    members = sets.select(F.struct(*sets.columns).alias("set"), F.explode("tags").alias("tag"))
+    tagged = sets.select("set_id", "size", F.explode("tags").alias("tag"))
     by_rarity = (
-        join_skewed(members, members.groupBy("tag").count(), ["tag"])
-        .groupBy("set")
+        join_skewed(tagged, tagged.groupBy("tag").count(), ["tag"])
+        .groupBy("set_id", "size")
         .agg(F.sort_array(F.collect_list(F.struct("count", "tag")))["tag"].alias("ordered"))
     )
-    unshared = F.col("set.size") - F.floor(F.col("set.size") * min_similarity).cast("int")
-    firsts = by_rarity.select("*", F.posexplode(F.slice("ordered", 1, unshared + 1)))
-    if least_overlap == 1:
-        return firsts.select("set", F.col("col").alias("signature"))
-    seconds = F.slice("ordered", F.col("pos") + 2, unshared - F.col("pos") + 1)
-    signatures = F.transform(seconds, lambda second: F.xxhash64("col", second))
-    return firsts.select("set", F.explode(signatures).alias("signature"))
+    size, skipped = F.col("size"), F.col("skipped")
+    may_skip = size - F.floor(size * min_similarity).cast("int")
+    firsts = F.posexplode(F.slice("ordered", 1, may_skip + 1))
+    signed = by_rarity.select("*", firsts.alias("skipped", "signature"))
+    if least_overlap > 1:
+        seconds = F.posexplode(F.slice("ordered", skipped + 2, may_skip - skipped + 1))
+        signed = signed.select("*", seconds.alias("gap", "second")).withColumns(
+            {"signature": F.xxhash64("signature", "second"), "skipped": skipped + F.col("gap")}
+        )
+    placed = signed.select("set_id", "size", "signature", (size - skipped).alias("reach"))
+    return placed.withColumn("bucket", F.struct("signature", "size", "reach"))
+
+
+def _compare(probes: DataFrame, members: DataFrame, sets: DataFrame) -> DataFrame:
+    """The exact similarity of each probing set to the ``members`` of the buckets that it probes."""
+    others = members.select("bucket", F.col("set_id").alias("other_id"))
+    pairs = join_skewed(probes, others, ["bucket"]).select("set_id", "other_id").distinct()
+    other_sets = sets.select(F.col("set_id").alias("other_id"), F.struct("*").alias("other"))
+    paired = join_skewed(join_skewed(pairs, sets, ["set_id"]), other_sets, ["other_id"])
+    similarity = _jaccard(F.size(F.array_intersect("tags", "other.tags")), "other.size")
+    return paired.withColumn("similarity", similarity).select(
+        "set_id", F.explode("other.ids").alias("neighbour_id"), "similarity"
+    )

@@ -1,8 +1,10 @@
 """Connected components of a graph of any size and diameter.
 
 Each pass takes a large-star and a small-star step (Kiveris et al., "Connected Components in
-MapReduce and Beyond", 2014), so even a long chain needs few passes and the number of edges never
-grows. Between passes every task contracts the edges that it happens to hold, which saves passes.
+MapReduce and Beyond", 2014), so even a long chain needs few passes. Before a pass every task
+contracts the edges that it happens to hold, and nodes that hang on a single edge are set aside to
+follow their parent later. The graph thus shrinks with every pass, and finished components cost
+nothing more.
 """
 
 from collections.abc import Iterator
@@ -25,27 +27,55 @@ def connected_components(links: DataFrame, nodes_in_memory: int = 1_000_000) ->
     edges = links.where(F.col("node") != F.col("other")).select(
         F.greatest("node", "other").alias("child"), F.least("node", "other").alias("parent")
     )
-    edges = materialize(_contract(edges, nodes_in_memory))
-    while not _are_stars(edges):
-        edges = materialize(_contract(_small_star(_large_star(edges)), nodes_in_memory))
+    roots = _roots(edges, nodes_in_memory).toDF("node", "root")
     members = (
         links.select("node")
         .distinct()
-        .join(edges.toDF("node", "parent"), "node", "left")
-        .select("node", F.coalesce("parent", "node").alias("component"))
+        .join(roots, "node", "left")
+        .select("node", F.coalesce("root", "node").alias("component"))
     )
     sizes = members.groupBy("component").agg(F.count("*").alias("size"))
     return join_skewed(members, sizes, ["component"]).select("node", "component", "size")
 
 
+def _roots(edges: DataFrame, nodes_in_memory: int) -> DataFrame:
+    """Edges that hang every node, other than the smallest of its component, on that smallest."""
+    leaf_layers = []
+    while True:
+        contracted = materialize(_contract(edges, nodes_in_memory))
+        inner_nodes = _inner_nodes(contracted)
+        if inner_nodes.isEmpty():
+            break
+        leaf_layers.append(join_skewed(contracted, inner_nodes, ["child"], "anti"))
+        core = materialize(join_skewed(contracted, inner_nodes, ["child"], "semi"))
+        edges = _small_star(_large_star(core))
+    roots = contracted
+    for leaves in reversed(leaf_layers):
+        roots = materialize(roots.union(_skip_parents(leaves, roots)))
+    return roots
+
+
+def _inner_nodes(edges: DataFrame) -> DataFrame:
+    """Each ``child`` that has a second edge, to another parent or to a child of its own."""
+    ends = edges.unpivot([], ["child", "parent"], "end", "node")
+    is_inner = F.bool_or(F.col("end") == "child") & (F.count("*") > 1)
+    nodes = ends.groupBy(F.col("node").alias("child")).agg(is_inner.alias("is_inner"))
+    return nodes.where("is_inner").select("child")
+
+
 def _least_parents(edges: DataFrame) -> DataFrame:
     return edges.groupBy("child").agg(F.min("parent").alias("least"))
 
 
+def _skip_parents(edges: DataFrame, upward: DataFrame) -> DataFrame:
+    """Hang each child on the node to which ``upward`` leads from its parent, if there is one."""
+    joined = join_skewed(edges, upward.toDF("parent", "above"), ["parent"], "left")
+    return joined.select("child", F.coalesce("above", "parent").alias("parent"))
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang every node's children on the node's own least parent."""
-    joined = join_skewed(edges, _least_parents(edges).toDF("parent", "least"), ["parent"], "left")
-    return joined.select("child", F.coalesce("least", "parent").alias("parent")).distinct()
+    return _skip_parents(edges, _least_parents(edges)).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

@@ -128,13 +128,14 @@ def flooding_ids(lines: DataFrame, min_share: float = 0.001, buckets: int = 256)
             F.count("*").alias("n_records"),
         )
     )
-    merged = sketches.agg(
+    # Spark cannot combine no sketches, which an ungrouped aggregate asks of an empty task.
+    merged = sketches.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("n_records").alias("n_total"),
     )
     leaders = F.expr(f"approx_top_k_estimate(sketch, {round(2 / min_share)})")
     return (
-        merged.select(F.inline(F.when(F.col("n_total") > 0, leaders)), "n_total")
+        merged.select(F.inline(leaders), "n_total")
         .toDF("manga_id", "est_records", "n_total")
         .where(F.col("est_records") >= 0.75 * min_share * F.col("n_total"))
     )

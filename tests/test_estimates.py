@@ -66,6 +66,10 @@ def test_frequent_ids_are_found_among_more_ids_than_a_sketch_tracks(spark):
     assert_finds_floods(rows_of(flooding_ids(lines, min_share=0.05, buckets=2)), counts, 0.05)
 
 
+def test_a_feed_without_ids_has_no_frequent_ids(spark):
+    assert flooding_ids(raw_lines(spark, {D1: ["{}", ""]})).collect() == []
+
+
 def test_outlook_spreads_titles_by_the_observed_rates(spark, tables):
     group_of = {
         values(row, "manga_id", "load_date"): row["status"] if row["status"] in GROUPS else "other"

@@ -103,6 +103,14 @@ def test_neighbours_are_exact_for_narrow_and_wide_sets(spark, narrow_size, min_s
     assert_best_neighbours(rows_of(found), sets, 3, min_similarity)
 
 
+def test_neighbours_are_exact_in_a_crowd_of_wide_near_copies(spark):
+    draw = random.Random(7)
+    sets = {str(key): {*"abcdefghijkl", *map(str, draw.sample(range(40), 2))} for key in range(200)}
+    rows = [(manga_id, sorted(tags)) for manga_id, tags in sets.items()]
+    frame = spark.createDataFrame(rows, "manga_id string, tags array<string>")
+    assert_best_neighbours(rows_of(nearest_titles(frame)), sets)
+
+
 def test_frequent_tag_sets(spark, tables):
     sets = list(tables.tag_sets.values())
     expected, frequent = [], [frozenset()]
