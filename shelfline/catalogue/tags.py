@@ -12,8 +12,7 @@ from shelfline.functions.text import TAG_SEPARATOR, tag_set
 from shelfline.operators.records import RECORD, identified_records
 from shelfline.operators.skew import join_skewed
 from shelfline.schemas import LINE_PLACE
-from shelfline.sources.dated_folders import no_rows
-from shelfline.workspace import materialize, save
+from shelfline.workspace import materialize, no_rows, save
 
 
 def write_tag_tables(lines: DataFrame, location: str) -> DataFrame:

@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.functions.text import names_where
-from shelfline.operators.calendar import date_array
+from shelfline.operators.calendar import load_calendar
 from shelfline.operators.versions import current_rows, daily_rows
 from shelfline.schemas import SNAPSHOT_VALUES
-from shelfline.sources.dated_folders import load_dates
 
 # A change in these columns starts a new version. A new update time alone does not.
 VERSIONED_COLUMNS = ("title", "status", "last_chapter", "year", "tags")
@@ -29,7 +28,7 @@ def title_dimension(snapshot: DataFrame) -> DataFrame:
 
 def change_feed(snapshot: DataFrame) -> DataFrame:
     """The titles that each load added, removed or changed, compared with the load before it."""
-    loads = date_array(load_dates(snapshot))
+    loads = load_calendar(snapshot)
     timeline = Window.partitionBy("manga_id").orderBy("load_no")
     load_no, row = F.col("load_no"), F.struct(*SNAPSHOT_VALUES)
     neighbours = {

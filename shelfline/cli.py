@@ -18,13 +18,16 @@ from shelfline.plans.load import EmptyBatchError, load_landed
 from shelfline.plans.refresh import reconcile, refresh
 from shelfline.session import build_session
 from shelfline.sources.csv_export import csv_table
-from shelfline.sources.dated_folders import DatedTable
+from shelfline.sources.datasets import archive_table, record_extracts
+from shelfline.sources.dated_table import DatedTable
 from shelfline.sources.live_api import Fetcher
-from shelfline.sources.paged_api import ExtractError, PagedApi, require_no_failures
+from shelfline.sources.paged_api import ExtractError, PagedApi, RecordedApi, require_no_failures
 from shelfline.sources.paging import RetryPolicy
 from shelfline.sources.raw_zone import RawZone
 from shelfline.sources.warehouse import Warehouse
 from shelfline.streaming.arrivals import LoadOnArrival
+from shelfline.streaming.landed_lines import NewTitles, RecordVersions, StatusChanges, StatusCounts
+from shelfline.streaming.request_log import EndpointErrors, FailoverDelay
 
 logger = logging.getLogger(__name__)
 
@@ -42,6 +45,16 @@ _QUERY_PACKAGES = (
     "learning",
 )
 
+# Each streaming job with the columns of its input.
+_STREAMS = {
+    "record_versions": (RecordVersions, schemas.RAW_LINES),
+    "status_counts": (StatusCounts, schemas.RAW_LINES),
+    "status_changes": (StatusChanges, schemas.RAW_LINES),
+    "new_titles": (NewTitles, schemas.RAW_LINES),
+    "endpoint_errors": (EndpointErrors, schemas.REQUEST_LOG),
+    "failover_delay": (FailoverDelay, schemas.REQUEST_LOG),
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job. The exit status is 1 if an extract failed or there was nothing to load."""
@@ -74,7 +87,8 @@ def _init(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _extract(spark: SparkSession, options: argparse.Namespace) -> None:
     """Page the API and land the catalogue as JSON Lines."""
-    require_no_failures(extract(RawZone(spark, options.bucket), _api(options), options.dates))
+    zone = RawZone(spark, options.bucket)
+    require_no_failures(extract(zone, _fetched(spark, options), options.dates))
 
 
 def _ready(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -99,8 +113,8 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
     """Extract, load and refresh in one go."""
-    zone = RawZone(spark, options.bucket)
-    report = daily.run_daily(_warehouse(spark, options), zone, _api(options), options.dates)
+    warehouse, zone = _warehouse(spark, options), RawZone(spark, options.bucket)
+    report = daily.run_daily(warehouse, zone, _fetched(spark, options), options.dates)
     require_no_failures(report.extracts)
     report.load.require_records()
 
@@ -123,6 +137,22 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     job.watch(options.every).awaitTermination()
 
 
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a streaming job on a folder to which raw lines or logged requests are added."""
+    job_type, schema = _STREAMS[options.name]
+    warehouse = _warehouse(spark, options)
+    location = f"{warehouse.root}/{options.name}"
+    job = job_type(warehouse.snapshot.read() if job_type is NewTitles else spark, location)
+    rows = spark.readStream.schema(schema).parquet(options.input)
+    job.start(rows, options.every).awaitTermination()
+
+
+def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Copy dates of the raw zone into the warehouse as the table of lines that the audits read."""
+    target = archive_table(spark, _warehouse(spark, options).root)
+    maintenance.archive(RawZone(spark, options.bucket), options.dates, target)
+
+
 def _quarantine(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the raw lines that a load skips to a table, with their place and the reason."""
     lines = RawZone(spark, options.bucket).read_numbered_lines(options.dates)
@@ -163,21 +193,26 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, options.warehouse, options.namespace)
 
 
-def _api(options: argparse.Namespace) -> PagedApi:
+def _fetched(spark: SparkSession, options: argparse.Namespace) -> RecordedApi:
     policy = RetryPolicy(options.retries, options.backoff, options.timeout)
     fetcher = Fetcher(options.connections, options.rate)
-    return PagedApi(options.primary, options.fallback, options.page_size, policy, fetcher)
+    api = PagedApi(options.primary, options.fallback, options.page_size, policy, fetcher)
+    runs, log = api.fetch(spark, options.dates)
+    if options.log_to:
+        record_extracts(runs, log, options.log_to)
+    return RecordedApi(runs, log, policy)
 
 
 def _option_groups() -> dict[str, dict[str, dict]]:
     """The options of all subcommands, in groups that belong together."""
     date = {"type": parse_date, "required": True, "metavar": "YYYY-MM-DD"}
+    folder = {"type": qualified, "required": True, "metavar": "FOLDER"}
     return {
         "dates": {"--dates": {**date, "nargs": "+", "help": "the logical dates"}},
         "range": {"--start": date, "--end": date},
-        "bucket": {"--bucket": {"required": True, "help": "root of the landing bucket"}},
+        "bucket": {"--bucket": {**folder, "help": "root of the landing bucket"}},
         "warehouse": {
-            "--warehouse": {"required": True, "help": "root of the stored tables"},
+            "--warehouse": {**folder, "help": "root of the stored tables"},
             "--namespace": {"help": "catalog namespace, by default the root folder's name"},
         },
         "api": {
@@ -189,14 +224,19 @@ def _option_groups() -> dict[str, dict[str, dict]]:
             "--timeout": {"type": float, "default": RetryPolicy.timeout_seconds, "help": "seconds"},
             "--connections": {"type": int, "default": Fetcher.connections},
             "--rate": {"type": float, "default": Fetcher.requests_per_second, "help": "per second"},
+            "--log-to": {"type": qualified, "help": "data folder that keeps the request log"},
         },
         "marts": {"--marts": {"nargs": "+", "choices": MARTS, "default": list(MARTS)}},
         "run": {"--run-name": {"required": True, "help": "the same for every try of one run"}},
         "trigger": {"--every": {"help": "such as '5 minutes'; by default catch up and stop"}},
-        "output": {"--output": {"type": qualified, "required": True, "help": "folder to write to"}},
+        "output": {"--output": {**folder, "help": "folder to write to"}},
+        "stream": {
+            "name": {"choices": list(_STREAMS)},
+            "--input": {**folder, "help": "folder of Parquet files"},
+        },
         "query": {
             "name": {"choices": sorted(named_queries()), "metavar": "NAME"},
-            "--data": {"required": True, "help": "folder with the Parquet dumps"},
+            "--data": {**folder, "help": "a warehouse, or a folder of Parquet dumps"},
         },
     }
 
@@ -212,6 +252,8 @@ def _parser() -> argparse.ArgumentParser:
         _resume: ["dates", "bucket", "warehouse", "run"],
         _backfill: ["range", "bucket", "warehouse"],
         _watch: ["bucket", "warehouse", "marts", "trigger"],
+        _stream: ["stream", "warehouse", "trigger"],
+        _archive: ["dates", "bucket", "warehouse"],
         _quarantine: ["dates", "bucket", "output"],
         _compact: ["dates", "bucket", "output"],
         _repair: ["dates", "warehouse"],

@@ -76,6 +76,19 @@ def member_text(json_text: Column, path: str) -> Column:
     return json_text
 
 
+def unescape_astral(json_text: Column) -> Column:
+    """JSON text that Spark wrote, with emoji and the like in place of their escape pairs."""
+    pair = r"\\uD[89AB]..\\uD[C-F].."
+
+    def restore(piece: Column) -> Column:
+        character = F.decode(F.unhex(F.replace(piece, F.lit("\\u"))), "UTF-16BE")
+        return F.when(piece.rlike(pair), character).otherwise(piece)
+
+    pieces = F.regexp_extract_all(json_text, F.lit(rf"{pair}|\\.|[^\\]++"), 0)
+    restored = F.array_join(F.transform(pieces, restore), "")
+    return F.when(json_text.contains("\\uD"), restored).otherwise(json_text)
+
+
 def as_string_or_integer(value: Column) -> Column:
     """A variant's text if it is a JSON string or a 64-bit integer, else null."""
     return F.when(F.schema_of_variant(value).isin("STRING", "BIGINT"), value.cast("string"))

@@ -2,14 +2,26 @@
 
 import datetime as dt
 
-from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shelfline.dates import Dates, parse_dates
 
-def date_array(dates: list[dt.date]) -> Column:
-    """Some dates as one constant array."""
-    texts = F.array_remove(F.split(F.lit(",".join(map(str, dates))), ","), "")
-    return texts.cast("array<date>")
+
+def on_dates(rows: DataFrame, dates: Dates) -> DataFrame:
+    """The rows of some load dates. The filter reaches the scan."""
+    return rows.where(F.col("load_date").isin([str(date) for date in parse_dates(dates)]))
+
+
+def load_dates(rows: DataFrame) -> list[dt.date]:
+    """The distinct load dates of ``rows``, in order."""
+    return sorted(row.load_date for row in rows.select("load_date").distinct().collect())
+
+
+def load_calendar(rows: DataFrame) -> Column:
+    """``load_dates`` as one constant array."""
+    listed = F.lit(",".join(map(str, load_dates(rows))))
+    return F.array_remove(F.split(listed, ","), "").cast("array<date>")
 
 
 def days_back(most: int, least: int = 0, by: tuple[str, ...] = ()) -> WindowSpec:

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.operators.calendar import load_dates
 from shelfline.plans.load import archived, load
 from shelfline.plans.refresh import refresh
-from shelfline.sources.dated_folders import load_dates
 from shelfline.sources.warehouse import Warehouse
 
 # A date is loaded during the following day, so by this many hours after its start.

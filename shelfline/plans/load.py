@@ -8,9 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from shelfline.dates import Dates, parse_dates
+from shelfline.operators.calendar import on_dates
 from shelfline.operators.merge import last_landed, merge
 from shelfline.operators.records import normalize
-from shelfline.sources.dated_folders import on_dates
 from shelfline.sources.raw_zone import RawZone
 from shelfline.sources.warehouse import Warehouse
 from shelfline.workspace import materialize, staged

@@ -1,18 +1,27 @@
-"""Housekeeping: quarantining bad lines, compacting raw files and repairing repeated keys."""
+"""Housekeeping: archiving, quarantining and compacting raw lines, and repairing repeated keys."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.dates import Dates, parse_dates
 from shelfline.operators.records import classify, is_blank, rejects
-from shelfline.operators.skew import number_rows
+from shelfline.operators.skew import join_skewed, number_rows
 from shelfline.operators.versions import daily_rows
 from shelfline.schemas import LINE_PLACE, SNAPSHOT_COLUMNS
-from shelfline.sources.dated_folders import DatedTable
+from shelfline.sources.dated_table import DatedTable
 from shelfline.sources.objects import write_ordered_objects
 from shelfline.sources.raw_zone import DATA_SUFFIX, RawZone
 from shelfline.workspace import materialize
 
 
+def archive(zone: RawZone, dates: Dates, target: DatedTable) -> None:
+    """Copy some dates' raw lines to the table that the audits read, with place and landing time."""
+    dates = parse_dates(dates)
+    landed_at = F.col("modified_at").alias("landed_at")
+    landings = zone.list_objects(dates).select("object_key", landed_at)
+    target.overwrite(join_skewed(zone.read_numbered_lines(dates), landings, ["object_key"]))
+
+
 def quarantine(lines: DataFrame, target: DatedTable) -> DataFrame:
     """Write the lines that a load skips to ``target``, and return every line's verdict."""
     bad_text = F.when(F.col("verdict") != "record", F.col("line"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfline import schemas
 from shelfline.dates import DateLike, span
+from shelfline.operators.calendar import load_dates
 from shelfline.plans import maintenance
 from shelfline.plans.daily import backfill, run_daily
 from shelfline.plans.extract import count_landed, extract
@@ -15,7 +16,7 @@ from shelfline.plans.late_files import is_late, reload_late
 from shelfline.plans.load import archived, load, load_landed
 from shelfline.plans.refresh import refresh, stacked_marts
 from shelfline.sources import datasets
-from shelfline.sources.dated_folders import DatedTable, load_dates
+from shelfline.sources.dated_table import DatedTable
 from shelfline.sources.paged_api import RecordedApi
 from shelfline.workspace import new_folder
 

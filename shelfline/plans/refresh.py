@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.dates import Dates, parse_dates
+from shelfline.operators.calendar import on_dates
 from shelfline.operators.marts import MARTS, summarize
-from shelfline.sources.dated_folders import on_dates
 from shelfline.sources.warehouse import Warehouse
 from shelfline.workspace import materialize
 

@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfline.operators.calendar import date_array, days_back
+from shelfline.operators.calendar import days_back, load_calendar
 from shelfline.operators.marts import daily_counts, summarize
 from shelfline.schemas import SNAPSHOT_KEY, SNAPSHOT_VALUES
-from shelfline.sources.dated_folders import load_dates
 
 
 def completeness(snapshot: DataFrame) -> DataFrame:
@@ -52,7 +51,7 @@ def volume_anomalies(
 
 def gaps(snapshot: DataFrame) -> DataFrame:
     """The stretches of loads from which a title was absent before it came back."""
-    load_no = F.array_position(date_array(load_dates(snapshot)), F.col("load_date")).cast("int")
+    load_no = F.array_position(load_calendar(snapshot), F.col("load_date")).cast("int")
     timeline = Window.partitionBy("manga_id").orderBy("load_date")
     steps = snapshot.select(*SNAPSHOT_KEY).distinct().withColumn("load_no", load_no)
     return steps.select(

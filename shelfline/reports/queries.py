@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.reports import activity, rollups, statuses
 from shelfline.sources.datasets import read_snapshot
-from shelfline.sources.dated_folders import DatedTable
+from shelfline.sources.dated_table import DatedTable
 from shelfline.workspace import new_folder
 
 

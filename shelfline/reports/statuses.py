@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.functions.text import KNOWN_STATUSES, fold, known_status
-from shelfline.operators.calendar import date_array, days_back
+from shelfline.operators.calendar import days_back, load_calendar
 from shelfline.operators.versions import daily_rows
-from shelfline.sources.dated_folders import load_dates
 
 OUTLOOK_GROUPS = (*KNOWN_STATUSES, "other")
 
@@ -19,7 +18,7 @@ def carried_counts(snapshot: DataFrame, carry_days: int = 6) -> DataFrame:
     A title's row stands until its next one, but for ``carry_days`` more days at most.
     """
     next_date = F.lead("load_date").over(Window.partitionBy("manga_id").orderBy("load_date"))
-    last_date = F.array_max(date_array(load_dates(snapshot)))
+    last_date = F.array_max(load_calendar(snapshot))
     until = F.least(F.date_add("load_date", carry_days), F.date_sub(next_date, 1), last_date)
     return (
         daily_rows(snapshot, "status")
@@ -72,7 +71,7 @@ def outlook(snapshot: DataFrame, days: int = 30) -> DataFrame:
     """
     timeline = Window.partitionBy("manga_id").orderBy("load_date")
     seen_next_day = F.lead("load_date").over(timeline) == F.date_add("load_date", 1)
-    is_latest = F.col("load_date") == F.array_max(date_array(load_dates(snapshot)))
+    is_latest = F.col("load_date") == F.array_max(load_calendar(snapshot))
     counted = (
         daily_rows(snapshot, "status")
         .withColumn("origin", F.coalesce(known_status(F.col("status")), F.lit("other")))
@@ -132,7 +131,7 @@ def _on_every_load(counts: DataFrame, group: str, snapshot: DataFrame) -> DataFr
     return (
         counts.groupBy(group)
         .agg(by_date.alias("by_date"))
-        .withColumn("load_date", F.explode(date_array(load_dates(snapshot))))
+        .withColumn("load_date", F.explode(load_calendar(snapshot)))
         .withColumn("n_titles", F.coalesce(F.col("by_date")[F.col("load_date")], F.lit(0)))
         .drop("by_date")
     )

@@ -5,7 +5,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 from shelfline import schemas
-from shelfline.sources.dated_folders import DatedTable
+from shelfline.sources.dated_table import DatedTable
 
 # RFC 4180 quoting. A null is written as nothing and the empty string as "".
 _DIALECT = {

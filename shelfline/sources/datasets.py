@@ -1,16 +1,22 @@
-"""A data folder: Parquet dumps of the request log, the raw zone and the stored tables."""
+"""A data folder: the request log, the raw zone and the stored tables, as Parquet tables.
+
+A table is either a dump ``NAME.parquet`` or a folder ``NAME`` that the jobs keep, so the root of a
+warehouse is a data folder too.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline import schemas
 from shelfline.operators.skew import spread
+from shelfline.paths import child_folders
 from shelfline.session import configure
+from shelfline.sources.dated_table import DatedTable
 from shelfline.sources.objects import write_ordered_objects
 from shelfline.sources.raw_zone import RawZone
 from shelfline.sources.warehouse import Warehouse
 from shelfline.workspace import new_folder
 
-DUMPED_TABLES = {
+DATA_TABLES = {
     "extract_runs": schemas.RUNS,
     "api_responses": schemas.REQUEST_LOG,
     "raw_files": schemas.RAW_FILES,
@@ -22,7 +28,8 @@ DUMPED_TABLES = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` of a data folder."""
-    return configure(spark).read.schema(DUMPED_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    entry = name if name in child_folders(data_dir) else f"{name}.parquet"
+    return configure(spark).read.schema(DATA_TABLES[name]).parquet(f"{data_dir}/{entry}")
 
 
 def read_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +52,17 @@ def read_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "api_responses")
 
 
+def record_extracts(runs: DataFrame, log: DataFrame, data_dir: str) -> None:
+    """Add some runs and their request log to a data folder, for audits and replays."""
+    log.write.parquet(f"{data_dir}/api_responses", mode="append")
+    runs.write.parquet(f"{data_dir}/extract_runs", mode="append")
+
+
+def archive_table(spark: SparkSession, data_dir: str) -> DatedTable:
+    """The raw archive that the jobs keep in a data folder."""
+    return DatedTable(spark, f"{data_dir}/raw_lines", schemas.RAW_LINES)
+
+
 def new_raw_zone(spark: SparkSession) -> RawZone:
     """An empty raw zone in the shared working folder."""
     return RawZone(spark, new_folder(spark, "bucket"))

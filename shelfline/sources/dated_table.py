@@ -6,11 +6,12 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfline.dates import Dates, parse_date, parse_dates
+from shelfline.operators.calendar import load_dates, on_dates
 from shelfline.paths import child_folders
+from shelfline.workspace import no_rows
 
 
 def date_folder(location: str, date: dt.date) -> str:
@@ -28,21 +29,6 @@ def folder_dates(location: str, among: Dates | None = None) -> list[dt.date]:
     return sorted(found if among is None else found.intersection(parse_dates(among)))
 
 
-def on_dates(rows: DataFrame, dates: Dates) -> DataFrame:
-    """The rows of some load dates. The filter reaches the scan."""
-    return rows.where(F.col("load_date").isin([str(date) for date in parse_dates(dates)]))
-
-
-def load_dates(rows: DataFrame) -> list[dt.date]:
-    """The distinct load dates of ``rows``, in order. The calendar bounds their number."""
-    return sorted(row.load_date for row in rows.select("load_date").distinct().collect())
-
-
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
-    """An empty DataFrame that the optimiser knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
-
-
 @dataclass(frozen=True)
 class DatedTable:
     """A stored table whose unit of change is one load date."""
@@ -56,6 +42,7 @@ class DatedTable:
 
     @property
     def columns(self) -> list[str]:
+        """The column names, in the declared order."""
         return StructType.fromDDL(self.schema).names
 
     def dates(self) -> list[dt.date]:

@@ -9,7 +9,12 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.functions.json_values import JsonDocument, as_string_or_integer, json_type
+from shelfline.functions.json_values import (
+    JsonDocument,
+    as_string_or_integer,
+    json_type,
+    unescape_astral,
+)
 
 
 @cache
@@ -32,7 +37,8 @@ def page_records(body: JsonDocument) -> Column:
     def record(value: Column, text: Column) -> Column:
         # Read as text, a string loses its quotes and a null its spelling.
         respelled = F.when(json_type(value).isin("string", "null"), F.to_json(value))
-        return F.struct(value.alias("value"), respelled.otherwise(text).alias("text"))
+        spelling = respelled.otherwise(unescape_astral(text))
+        return F.struct(value.alias("value"), spelling.alias("text"))
 
     records = F.zip_with(_record_values(body), _record_texts(body), record)
     return F.when(body.text.isNotNull(), records)

@@ -8,8 +8,9 @@ exactly like a recorded one.
 
 import datetime as dt
 import json
+import logging
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Generator, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -20,9 +21,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfline import schemas
-from shelfline.sources.dated_folders import no_rows
 from shelfline.sources.paging import ENDPOINTS, TRANSIENT_STATUSES, RetryPolicy, decide_pages
-from shelfline.workspace import materialize, new_folder
+from shelfline.workspace import materialize, new_folder, no_rows
+
+logger = logging.getLogger(__name__)
 
 
 class Answer(NamedTuple):
@@ -76,7 +78,10 @@ class Fetcher:
         reader = spark.read.schema(schemas.REQUEST_LOG)
         waves: list[str] = []
         start, width = 0, self.first_wave_pages
-        while start < self.max_pages and not runs.isEmpty():
+        while not runs.isEmpty():
+            if start >= self.max_pages:
+                logger.warning("giving up on the runs that are not over after %d pages", start)
+                break
             end = min(start + width, self.max_pages)
             waves.append(f"{folder}/from_page_{start}")
             self._fetch_wave(runs, start, end, policy).write.parquet(waves[-1])
@@ -97,15 +102,16 @@ class Fetcher:
                 for page in batch.to_pylist():
                     yield pa.RecordBatch.from_pylist(list(client.fetch(page)), arrow_schema)
 
-        offsets = F.explode(F.sequence(F.lit(start).cast("bigint"), F.lit(end - 1)))
-        wanted = runs.withColumn("page", offsets).select(
+        page_numbers = F.explode(F.sequence(F.lit(start).cast("bigint"), F.lit(end - 1)))
+        wanted = runs.withColumn("page", page_numbers).select(
             "run_id",
             "page_size",
             "primary_url",
             "fallback_url",
             (F.col("page") * F.col("page_size")).alias("page_offset"),
         )
-        return wanted.repartition(self.connections).mapInArrow(fetch, schemas.REQUEST_LOG)
+        dealt = wanted.repartition(self.connections).sortWithinPartitions("run_id", "page_offset")
+        return dealt.mapInArrow(fetch, schemas.REQUEST_LOG)
 
 
 class PageClient:
@@ -116,21 +122,33 @@ class PageClient:
         self._policy = policy
         self._interval_seconds = interval_seconds
         self._free_at = time.monotonic()
+        self._ended_run: int | None = None
 
     def fetch(self, page: dict) -> Iterator[dict]:
-        """Ask the endpoints for a page until one serves it, and yield a log row per request."""
+        """Ask the endpoints for a page until one serves it, and yield a log row per request.
+
+        Pages must come in order of run and offset. Those after a short or failed one are skipped,
+        so an outage or the end of the catalogue costs each task one page and not a whole wave.
+        """
+        if page["run_id"] == self._ended_run:
+            return
+        n_records = None
         for endpoint in ENDPOINTS:
-            if not page[f"{endpoint}_url"]:
-                continue
-            answer = Answer()
-            for attempt in range(1, self._policy.attempts + 1):
-                self._wait(max(self._policy.pause_before(attempt), answer.retry_after_seconds))
-                answer, logged = self._request(page, endpoint, attempt)
-                yield logged
-                if answer.status not in (None, *TRANSIENT_STATUSES):
-                    break
-            if _is_served(answer):
-                return
+            if n_records is None and page[f"{endpoint}_url"]:
+                answer = yield from self._ask(page, endpoint)
+                n_records = _most_records(answer)
+        if n_records is None or n_records < page["page_size"]:
+            self._ended_run = page["run_id"]
+
+    def _ask(self, page: dict, endpoint: str) -> Generator[dict, None, Answer]:
+        answer = Answer()
+        for attempt in range(1, self._policy.attempts + 1):
+            self._wait(max(self._policy.pause_before(attempt), answer.retry_after_seconds))
+            answer, logged = self._request(page, endpoint, attempt)
+            yield logged
+            if answer.status not in (None, *TRANSIENT_STATUSES):
+                break
+        return answer
 
     def _wait(self, pause_seconds: float) -> None:
         time.sleep(max(pause_seconds, self._free_at - time.monotonic(), 0))
@@ -152,12 +170,14 @@ class PageClient:
         }
 
 
-def _is_served(answer: Answer) -> bool:
+def _most_records(answer: Answer) -> int | None:
+    """The most records that an answer can hold, or ``None`` if it does not serve the page."""
     if answer.status is None or answer.status >= 400 or answer.body is None:
-        return False
+        return None
     try:
         # NaN and Infinity are not JSON; handing them to int() makes them errors.
-        json.loads(answer.body, parse_constant=int)
+        body = json.loads(answer.body, parse_constant=int)
     except (ValueError, RecursionError):
-        return False
-    return True
+        return None
+    payload = body.get("data") if isinstance(body, dict) else body
+    return len(payload) if isinstance(payload, list) else 1

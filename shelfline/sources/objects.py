@@ -7,6 +7,7 @@ that start with an underscore or a dot. A landing bucket needs all of these.
 import contextlib
 import io
 import itertools
+import math
 import operator
 import posixpath
 import re
@@ -18,22 +19,26 @@ import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from shelfline.operators.skew import spread
 from shelfline.paths import STAGING_FOLDER, open_location
 
 Batches = Iterator[pa.RecordBatch]
 
-_LISTING = "object_key string, size_bytes bigint, is_folder boolean"
+_LISTING = "object_key string, size_bytes bigint, modified_at timestamp_ntz, is_folder boolean"
 _BATCH_ROWS = 10_000
 
 
 def list_objects(folders: DataFrame, root: str, skip_errors: bool = False) -> DataFrame:
-    """The ``object_key`` and ``size_bytes`` of all files below some folders. No content is read.
+    """The ``object_key``, ``size_bytes`` and ``modified_at`` of all files below some folders.
 
     ``folders`` names them in ``object_key``, relative to ``root``. Their subfolders are dealt out
-    over the tasks. With ``skip_errors`` a folder that cannot be listed counts as empty.
+    over the tasks, and no content is read. With ``skip_errors`` a folder that cannot be listed
+    counts as empty.
     """
+    schema = to_arrow_schema(StructType.fromDDL(_LISTING))
 
     def open_up(entries: list[dict], recursive: bool) -> Iterator[dict]:
         for entry in entries:
@@ -46,13 +51,11 @@ def list_objects(folders: DataFrame, root: str, skip_errors: bool = False) -> Da
     def list_level(entries: DataFrame, recursive: bool) -> DataFrame:
         def expand(batches: Batches) -> Batches:
             for batch in batches:
-                yield from _batches(open_up(batch.to_pylist(), recursive))
+                yield from _batches(open_up(batch.to_pylist(), recursive), schema)
 
         return entries.mapInArrow(expand, _LISTING)
 
-    start = folders.select(
-        "object_key", F.lit(0).cast("bigint").alias("size_bytes"), F.lit(True).alias("is_folder")
-    )
+    start = folders.select("object_key", F.lit(True).alias("is_folder"))
     cores = folders.sparkSession.sparkContext.defaultParallelism
     children = list_level(start, recursive=False).repartition(cores, "object_key")
     return list_level(children, recursive=True).where(~F.col("is_folder")).drop("is_folder")
@@ -169,17 +172,20 @@ def _folder_entries(root: str, folder: str, recursive: bool) -> Iterator[dict]:
         if not _is_checksum_file(filesystem, entry):
             yield {
                 "object_key": entry.path.removeprefix(f"{base}/"),
-                "size_bytes": entry.size or 0,
+                "size_bytes": entry.size,
+                "modified_at": entry.mtime,
                 "is_folder": not entry.is_file,
             }
 
 
 def _is_checksum_file(filesystem: fs.FileSystem, entry: fs.FileInfo) -> bool:
-    """Hadoop keeps ``.NAME.crc`` beside each local file NAME that it writes."""
-    match = re.fullmatch(r"(.*/)\.([^/]+)\.crc", entry.path)
-    return bool(match) and filesystem.get_file_info(match[1] + match[2]).is_file
+    """Hadoop keeps ``.NAME.crc`` beside a local file NAME: a header and 4 bytes per 512."""
+    if not (match := re.fullmatch(r"(.*/)\.([^/]+)\.crc", entry.path)):
+        return False
+    checked = filesystem.get_file_info(match[1] + match[2])
+    return checked.is_file and entry.size == 8 + 4 * math.ceil(checked.size / 512)
 
 
-def _batches(rows: Iterator[dict]) -> Batches:
+def _batches(rows: Iterator[dict], schema: pa.Schema | None = None) -> Batches:
     while chunk := list(itertools.islice(rows, _BATCH_ROWS)):
-        yield pa.RecordBatch.from_pylist(chunk)
+        yield pa.RecordBatch.from_pylist(chunk, schema)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from shelfline import schemas
 from shelfline.dates import Dates, parse_dates
+from shelfline.operators.calendar import on_dates
 from shelfline.sources import paging
-from shelfline.sources.dated_folders import on_dates
 from shelfline.sources.live_api import Fetcher
 
 

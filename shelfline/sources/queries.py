@@ -51,7 +51,8 @@ def unwrap_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def list_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every object of the raw zone, with its date and size."""
-    return restore_raw_zone(spark, data_dir).list_objects()
+    listed = restore_raw_zone(spark, data_dir).list_objects()
+    return listed.select("object_key", "load_date", "size_bytes", "is_data")
 
 
 def scan_raw_partition(spark: SparkSession, data_dir: str) -> DataFrame:

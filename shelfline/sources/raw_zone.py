@@ -13,7 +13,8 @@ from shelfline.operators.records import is_blank
 from shelfline.operators.skew import number_rows
 from shelfline.paths import open_location, qualified
 from shelfline.sources import objects
-from shelfline.sources.dated_folders import date_folder, folder_dates, no_rows
+from shelfline.sources.dated_table import date_folder, folder_dates
+from shelfline.workspace import no_rows
 
 logger = logging.getLogger(__name__)
 
@@ -39,9 +40,9 @@ class RawZone:
         """The object key of ``name`` inside a date's folder."""
         return F.concat(F.lit(f"{self.prefix}/load_date="), load_date, F.lit("/"), name)
 
-    def list_objects(self) -> DataFrame:
-        """Every object at any depth, with its date, its size and whether it is a data file."""
-        return self._list([self.prefix])
+    def list_objects(self, dates: Dates | None = None) -> DataFrame:
+        """The objects of some dates, or all, with date, size, time and whether they are data."""
+        return self._list([self.prefix]) if dates is None else self._list_dates(parse_dates(dates))
 
     def readiness(self, dates: Dates) -> DataFrame:
         """Per asked date, whether anything has landed, and how much of it is data.
@@ -94,8 +95,8 @@ class RawZone:
 
         Their name or a folder's starts with ``_`` or ``.``, or holds a colon.
         """
-        listed = self._list_dates(parse_dates(dates))
-        return listed.where(F.col("is_data") & self._is_hidden(F.col("object_key")))
+        data_files = self.list_objects(dates).where("is_data")
+        return data_files.where(self._is_hidden(F.col("object_key")))
 
     def _list_dates(self, dates: list[dt.date], skip_errors: bool = False) -> DataFrame:
         return self._list([date_folder(self.prefix, date) for date in dates], skip_errors)
@@ -104,7 +105,7 @@ class RawZone:
         start = self.spark.createDataFrame(pa.table({"object_key": pa.array(folders, pa.string())}))
         key = F.col("object_key")
         listed = objects.list_objects(start, self.root, skip_errors)
-        dated = listed.select(key, self._date_of(key).alias("load_date"), "size_bytes")
+        dated = listed.withColumn("load_date", self._date_of(key))
         return dated.withColumn("is_data", F.isnotnull("load_date") & key.endswith(DATA_SUFFIX))
 
     def _landed(self, dates: list[dt.date]) -> dict[dt.date, bool]:

@@ -10,7 +10,7 @@ from shelfline import schemas
 from shelfline.dates import Dates, parse_dates
 from shelfline.paths import qualified
 from shelfline.session import configure
-from shelfline.sources.dated_folders import DatedTable, folder_dates
+from shelfline.sources.dated_table import DatedTable, folder_dates
 from shelfline.sources.lease import lease
 
 SNAPSHOT_TABLE = "ods_manga"

@@ -5,10 +5,10 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfline.operators.calendar import load_dates
 from shelfline.operators.marts import MARTS
 from shelfline.plans.load import load
 from shelfline.plans.refresh import refresh
-from shelfline.sources.dated_folders import load_dates
 from shelfline.sources.raw_zone import RawZone
 from shelfline.sources.warehouse import Warehouse
 from shelfline.streaming.job import StreamJob

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from shelfline.paths import child_folders
 from shelfline.session import configure_streaming
-from shelfline.sources.dated_folders import no_rows
+from shelfline.workspace import no_rows
 
 
 class StreamJob(abc.ABC):

@@ -18,10 +18,12 @@ class RecordVersions(StreamJob):
 
     @property
     def versions(self) -> BatchTable:
+        """Every version so far."""
         return self.table("versions", schemas.VERSION)
 
     @property
     def quarantine(self) -> BatchTable:
+        """The malformed and non-object lines, with their place and reason."""
         return self.table("quarantine", schemas.QUARANTINE)
 
     def plan(self, stream: DataFrame) -> DataFrame:
@@ -45,6 +47,7 @@ class StatusCounts(StreamJob):
 
     @property
     def counts(self) -> BatchTable:
+        """The counts after the latest batch."""
         return self.table("counts", "status string, n_titles bigint")
 
     def plan(self, stream: DataFrame) -> DataFrame:
@@ -68,6 +71,7 @@ class StatusChanges(StreamJob):
 
     @property
     def alerts(self) -> BatchTable:
+        """One row per line that changed a status."""
         return self.table(
             "alerts",
             "object_key string, line_no bigint, manga_id string, landed_at timestamp_ntz, "
@@ -116,6 +120,7 @@ class NewTitles(StreamJob):
 
     @property
     def sightings(self) -> BatchTable:
+        """Per batch, the unknown ids that it brought."""
         return self.table(
             "sightings",
             "manga_id string, first_landed_at timestamp_ntz, first_load_date date, "

@@ -16,6 +16,7 @@ class EndpointErrors(StreamJob):
 
     @property
     def increments(self) -> BatchTable:
+        """Per batch, the requests that it added to each window."""
         return self.table(
             "increments",
             "window_start timestamp_ntz, endpoint string, n_requests bigint, n_failed bigint",
@@ -52,6 +53,7 @@ class FailoverDelay(StreamJob):
 
     @property
     def delays(self) -> BatchTable:
+        """One row per failover."""
         return self.table(
             "delays",
             "run_id bigint, page_offset bigint, primary_status int, fallback_status int, "

@@ -1,13 +1,14 @@
 """A day's work from the command line."""
 
+import datetime as dt
 import functools
+import os
 
 import pytest
 
 from shelfline import cli
 from shelfline.sources.csv_export import csv_table
 from shelfline.sources.live_api import Answer, Fetcher
-from tests import odd_catalogue
 from tests.helpers import D1, D2, land, snapshot_rows, statuses
 
 
@@ -17,6 +18,9 @@ def run(spark, warehouse, bucket, tmp_path):
     folders = {
         "BUCKET": ["--bucket", str(bucket)],
         "WAREHOUSE": ["--warehouse", warehouse.root, "--namespace", warehouse.namespace],
+        "DATA": ["--data", warehouse.root],
+        "LOG": ["--log-to", warehouse.root],
+        "REQUESTS": ["--input", f"{warehouse.root}/api_responses"],
         "OUTPUT": ["--output", str(tmp_path / "output")],
     }
 
@@ -26,17 +30,24 @@ def run(spark, warehouse, bucket, tmp_path):
     return run_line
 
 
-def test_daily_job_from_the_api_to_the_marts(run, warehouse, monkeypatch):
+def test_daily_job_from_the_api_to_the_marts(run, spark, warehouse, tmp_path, monkeypatch):
     def connect():
         return lambda url, *_: Answer(200, '[{"id": 1, "year": 1999}]') if url == "up" else Answer()
 
     offline = functools.partialmethod(Fetcher.__init__, connect=connect)
     monkeypatch.setattr(Fetcher, "__init__", offline)
-    options = "BUCKET --retries 0 --rate 1000 --primary down"
+    options = "BUCKET LOG --retries 0 --rate 1000 --primary down"
     assert run(f"extract --dates {D2} {options}") == 1
     assert run(f"daily --dates {D1} WAREHOUSE {options} --fallback up") == 0
     assert warehouse.mart("avg_year").read().collect() == [(D1, None, 1999)]
 
+    assert run("query failed_runs DATA OUTPUT") == 0
+    failures = spark.read.parquet(str(tmp_path / "output")).select("load_date", "error")
+    assert failures.collect() == [(D2, "primary: no answer")]
+    assert run("stream failover_delay REQUESTS WAREHOUSE") == 0
+    delays = spark.read.parquet(f"{warehouse.root}/failover_delay/delays").where("page_offset = 0")
+    assert delays.select("primary_status", "fallback_status").collect() == [(None, 200)]
+
 
 def test_exit_status_tells_a_scheduler_whether_there_is_data(run, bucket):
     land(bucket, D1, "empty.jsonl")
@@ -60,9 +71,13 @@ def test_quarantine_keeps_place_text_and_reason(run, spark, bucket, tmp_path):
     assert stored == [(f"raw/manga/load_date={D1}/a.jsonl", 3, "[]", "not_object", D1)]
 
 
-def test_a_named_query_is_written_as_parquet(run, spark, tmp_path):
-    assert run(f"query mart_daily_counts --data {odd_catalogue.write(tmp_path)} OUTPUT") == 0
-    assert not spark.read.parquet(str(tmp_path / "output")).isEmpty()
+def test_an_audit_runs_on_archived_raw_files(run, spark, bucket, tmp_path):
+    three_days_later = dt.datetime(2024, 3, 4, tzinfo=dt.timezone.utc).timestamp()
+    os.utime(land(bucket, D1, "a.jsonl", {"id": 1}), (three_days_later, three_days_later))
+    assert run(f"archive --dates {D1} {D2} BUCKET WAREHOUSE") == 0
+    assert run("query landing_delays DATA OUTPUT") == 0
+    delays = spark.read.parquet(str(tmp_path / "output")).collect()
+    assert delays == [(D1, 1, 1, dt.datetime(2024, 3, 4), 48.0)]
 
 
 def test_a_malformed_date_is_a_usage_error(run):

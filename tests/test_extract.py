@@ -17,7 +17,7 @@ PAGE = {"run_id": 1, "page_offset": 4, "page_size": 2, "primary_url": "p", "fall
 
 
 def page(*ids):
-    return Answer(200, json.dumps({"data": [{"z": "é", "id": key} for key in ids]}, indent=1))
+    return Answer(200, json.dumps({"data": [{"z": "é😀", "id": key} for key in ids]}, indent=1))
 
 
 def scripted_api(answers, default=Answer(500), **limits):
@@ -68,6 +68,14 @@ def test_a_useless_answer_fails_over_without_retries_but_within_the_rate(clock,
     assert request_times(clock, [answer, page()], interval=0.25) == [("p", 0), ("f", 0.25)]
 
 
+@pytest.mark.parametrize(("answer", "goes_on"), [(page(1, 2), 1), (page(1), 0), (Answer(), 0)])
+def test_a_client_leaves_a_run_after_a_short_or_failed_page(clock, answer, goes_on):
+    client = PageClient(lambda *request: answer, RetryPolicy(), 0)
+    assert list(client.fetch(PAGE))
+    assert len(list(client.fetch(PAGE | {"page_offset": 8}))) == goes_on
+    assert list(client.fetch(PAGE | {"run_id": 2}))
+
+
 def test_http_transport_reports_answers_and_silence(monkeypatch):
     def get(session, url, params, timeout):
         if url == "silent":
@@ -111,7 +119,7 @@ def test_a_run_lands_beside_older_files_in_order_and_unescaped(zone, bucket):
     assert run.run_key.startswith(f"raw/manga/load_date={D1}/manga_{run.started_at:%Y%m%d_%H%M%S}")
     assert files_under(bucket) == {
         older: b'{"id": 0}',
-        bucket / run.run_key: '{"z":"é","id":2}\n{"z":"é","id":1}\n'.encode(),
+        bucket / run.run_key: '{"z":"é😀","id":2}\n{"z":"é😀","id":1}\n'.encode(),
     }
 
 

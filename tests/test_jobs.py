@@ -12,7 +12,7 @@ from shelfline.plans.daily import backfill, load_resumably
 from shelfline.plans.load import EmptyBatchError, archived, load, load_landed
 from shelfline.plans.refresh import reconcile, refresh
 from shelfline.sources.csv_export import csv_table
-from shelfline.sources.dated_folders import DatedTable
+from shelfline.sources.dated_table import DatedTable
 from shelfline.sources.warehouse import TABLE_SCHEMAS, Warehouse
 from shelfline.workspace import shared_folder
 from tests.helpers import D1, D2, D3, files_under, land, raw_lines, snapshot_rows, statuses

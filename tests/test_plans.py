@@ -5,13 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from shelfline.operators.calendar import on_dates
 from shelfline.operators.merge import merge
 from shelfline.operators.records import normalize
 from shelfline.operators.skew import join_skewed
 from shelfline.operators.versions import daily_rows
 from shelfline.quality.raw_feed import stale_updates
 from shelfline.sources import datasets, paging
-from shelfline.sources.dated_folders import on_dates
 from tests import odd_catalogue
 from tests.helpers import D1, D2, final_plan, snapshot_rows
 
