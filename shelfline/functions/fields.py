@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from shelfline.functions.canonical_json import canonical_json
 from shelfline.functions.evaluation import let
 from shelfline.functions.json_values import (
+    TEXT,
     JsonDocument,
     as_string_or_integer,
     member_text,
-    strings_at,
+    value_at,
 )
 from shelfline.functions.text import TAG_SEPARATOR, non_empty
 
@@ -36,20 +37,13 @@ CONTENT_ID_LENGTH = 64
 # The JSON values with which a source says that it has no top-level tags.
 _NO_TAGS = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
 
-_TRANSLATIONS = "map<string,{text}>"
-_TAG_TRANSLATIONS = ",".join(f"{code}:{{text}}" for code in TAG_LANGUAGES)
-_TAG_LIST = f"array<struct<name:{{text}},attributes:struct<name:struct<{_TAG_TRANSLATIONS}>>>>"
-
-
-def id_candidates(record: JsonDocument) -> list[Column]:
-    """The text of each of ``ID_MEMBERS``, null unless it is a string or an integer."""
-    return [as_string_or_integer(record.get(name)) for name in ID_MEMBERS]
+_TRANSLATIONS = f"map<string,{TEXT}>"
 
 
 @cache
 def declared_id(record: JsonDocument) -> Column:
-    """The id that the source gave the record, or null."""
-    return F.coalesce(*id_candidates(record))
+    """The id that the source gave the record: the first string or integer of ``ID_MEMBERS``."""
+    return F.coalesce(*(as_string_or_integer(record.get(name)) for name in ID_MEMBERS))
 
 
 @cache
@@ -61,56 +55,68 @@ def manga_id(record: JsonDocument) -> Column:
 
 def id_source(record: JsonDocument) -> Column:
     """The member that ``manga_id`` comes from, or ``content``."""
-    candidates = zip(ID_MEMBERS, id_candidates(record), strict=True)
-    sources = [F.when(value.isNotNull(), name) for name, value in candidates]
-    return F.coalesce(*sources, F.lit("content"))
+    usable = {name: as_string_or_integer(record.get(name)).isNotNull() for name in ID_MEMBERS}
+    return F.coalesce(*(F.when(usable[name], name) for name in ID_MEMBERS), F.lit("content"))
 
 
-def title_translations(record: JsonDocument) -> list[Column]:
-    """The flat and the nested map from language to title; null where there is no such object."""
-    return [record.get_text(path, _TRANSLATIONS) for path in _both_shapes("title")]
+def aliases(record: JsonDocument) -> Column:
+    """All the non-empty ids that the record carries side by side."""
 
+    def texts(members: Column) -> Column:
+        return F.array(*(as_string_or_integer(members[name]) for name in ID_MEMBERS))
 
-def all_titles(record: JsonDocument) -> Column:
-    """Every name that the record gives the work, plain or in any language."""
-    plain = F.array(*map(record.get_text, _both_shapes("title")))
-    translated = map(F.map_values, title_translations(record))
-    return F.array_compact(F.flatten(F.array_compact(F.array(plain, *translated))))
+    members = record.get(as_type=f"struct<{_declare(ID_MEMBERS, 'variant')}>")
+    return F.filter(let(members, texts), lambda alias: alias != "")
 
 
 @cache
 def title(record: JsonDocument) -> Column:
     """The plain top-level title, else one in a preferred language, else the first one written."""
 
-    def translated(path: str) -> Column:
-        def pick(translations: Column) -> Column:
-            languages = F.json_object_keys(member_text(record.text, path))
-            strings = F.array_compact(F.transform(languages, lambda code: translations[code]))
-            first_written = F.when(F.size(translations) > 0, F.get(strings, 0))
-            return F.coalesce(_preferred(translations, TITLE_LANGUAGES), first_written)
+    def pick(translations: Column, path: str) -> Column:
+        languages = F.json_object_keys(member_text(record.text, path))
+        strings = F.array_compact(F.transform(languages, lambda code: translations[code]))
+        first_written = F.when(F.size(translations) > 0, F.get(strings, 0))
+        return F.coalesce(_preferred(translations, TITLE_LANGUAGES), first_written)
+
+    def translated(members: Column) -> Column:
+        flat, nested = _both_shapes(members, "title")
+        return F.coalesce(pick(flat, "title"), pick(nested, "attributes.title"))
+
+    plain = record.get(as_type=f"struct<title:{TEXT}>")["title"]
+    return F.coalesce(plain, let(_members(record, ["title"], _TRANSLATIONS), translated))
+
+
+def title_translations(record: JsonDocument) -> list[Column]:
+    """The flat and the nested map from language to title; null where there is no such object."""
+    return _both_shapes(_members(record, ["title"], _TRANSLATIONS), "title")
 
-        return let(record.get_text(path, _TRANSLATIONS), pick)
 
-    return F.coalesce(record.get_text("title"), *map(translated, _both_shapes("title")))
+def all_titles(record: JsonDocument) -> Column:
+    """Every name that the record gives the work, plain or in any language."""
+    plain = F.array(*_strings(record, "title"))
+    translated = map(F.map_values, title_translations(record))
+    return F.array_compact(F.flatten(F.array_compact(F.array(plain, *translated))))
 
 
 @cache
 def status(record: JsonDocument) -> Column:
     """The publication status, with its case and white space."""
-    return _first_string(record, "status")
+    return F.coalesce(*_strings(record, "status"))
 
 
 @cache
 def updated_text(record: JsonDocument) -> Column:
     """The update time as the source wrote it."""
-    return _first_string(record, "updatedAt")
+    return F.coalesce(*_strings(record, "updatedAt"))
 
 
 @cache
 def last_chapter(record: JsonDocument) -> Column:
     """The latest chapter as text. The member's spelling outranks its nesting."""
-    paths = [path for name in CHAPTER_MEMBERS for path in _both_shapes(name)]
-    return F.coalesce(*(as_string_or_integer(record.get(path)) for path in paths))
+    members = _members(record, CHAPTER_MEMBERS, "variant")
+    values = [value for name in CHAPTER_MEMBERS for value in _both_shapes(members, name)]
+    return F.coalesce(*map(as_string_or_integer, values))
 
 
 @cache
@@ -119,20 +125,26 @@ def year_text(record: JsonDocument) -> Column:
 
     A top-level member hides its nested namesake by being there, even as a JSON null.
     """
-    members = [F.coalesce(*map(record.get, _both_shapes(name))) for name in YEAR_MEMBERS]
-    return F.coalesce(*map(as_string_or_integer, members))
+    members = _members(record, YEAR_MEMBERS, "variant")
+    values = [F.coalesce(*_both_shapes(members, name)) for name in YEAR_MEMBERS]
+    return F.coalesce(*map(as_string_or_integer, values))
 
 
 @cache
 def tag_names(record: JsonDocument) -> Column:
     """The non-empty names of the record's tag objects, in order and with repeats. Never null."""
-    flat, nested = _both_shapes("tags")
-    is_filled = record.get(f"{flat}[0]").isNotNull() | ~F.to_json(record.get(flat)).isin(*_NO_TAGS)
-    flat_tags, nested_tags = (record.get_text(path, _TAG_LIST) for path in (flat, nested))
-    tags = F.when(is_filled, flat_tags).otherwise(nested_tags)
-    holder = F.when(is_filled, record.text).otherwise(member_text(record.text, "attributes"))
-    names = let(F.transform(tags, _tag_name), lambda found: _fill_names(found, holder))
-    return F.coalesce(F.array_remove(names, ""), F.array())
+
+    def names(members: Column) -> Column:
+        flat, nested = _both_shapes(members, "tags")
+        flat_json = F.to_json(record.get(as_type="struct<tags:variant>")["tags"])
+        use_flat = (F.size(flat) > 0) | ~flat_json.isin(*_NO_TAGS)
+        holder = F.when(use_flat, record.text).otherwise(member_text(record.text, "attributes"))
+        named = F.transform(F.when(use_flat, flat).otherwise(nested), _tag_name)
+        return let(named, lambda found: _fill_names(found, member_text(holder, "tags")))
+
+    tag = f"struct<name:{TEXT},attributes:struct<name:struct<{_declare(TAG_LANGUAGES, TEXT)}>>>"
+    found = let(_members(record, ["tags"], f"array<{tag}>"), names)
+    return F.coalesce(F.array_remove(found, ""), F.array())
 
 
 def joined_tags(names: Column) -> Column:
@@ -140,12 +152,25 @@ def joined_tags(names: Column) -> Column:
     return non_empty(F.array_join(names, TAG_SEPARATOR))
 
 
-def _both_shapes(name: str) -> tuple[str, str]:
-    return name, f"attributes.{name}"
+def _declare(names: Iterable[str], data_type: str) -> str:
+    return ",".join(f"{name}:{data_type}" for name in names)
+
+
+def _members(record: JsonDocument, names: Iterable[str], data_type: str) -> Column:
+    """The record as a struct that has only ``names``, at the top and under ``attributes``.
+
+    This is cheaper than a lookup per path, which costs a JVM exception where the path is missing.
+    """
+    declared = _declare(names, data_type)
+    return record.get(as_type=f"struct<{declared},attributes:struct<{declared}>>")
+
+
+def _both_shapes(members: Column, name: str) -> list[Column]:
+    return [members[name], members["attributes"][name]]
 
 
-def _first_string(record: JsonDocument, name: str) -> Column:
-    return F.coalesce(*map(record.get_text, _both_shapes(name)))
+def _strings(record: JsonDocument, name: str) -> list[Column]:
+    return _both_shapes(_members(record, [name], TEXT), name)
 
 
 def _preferred(translations: Column, languages: Iterable[str]) -> Column:
@@ -160,16 +185,16 @@ def _tag_name(tag: Column) -> Column:
     return F.coalesce(tag["name"], preferred, F.when(translations.isNull(), ""))
 
 
-def _fill_names(names: Column, holder: Column) -> Column:
+def _fill_names(names: Column, tags_text: Column) -> Column:
     """Replace each null name by its tag's first written translation, if that is a string.
 
-    That takes a second look at the text ``holder``, which only records with such a tag pay for.
+    That takes a second look at the text, which only records with such a tag pay for.
     """
 
     def fill(name: Column, tag_text: Column) -> Column:
         text = member_text(tag_text, "attributes.name")
-        translations = strings_at(F.try_parse_json(text), "$", _TRANSLATIONS)
+        translations = value_at(F.try_parse_json(text), "$", _TRANSLATIONS)
         return F.coalesce(name, translations[F.get(F.json_object_keys(text), 0)], F.lit(""))
 
-    filled = F.zip_with(names, F.from_json(member_text(holder, "tags"), "array<string>"), fill)
+    filled = F.zip_with(names, F.from_json(tags_text, "array<string>"), fill)
     return F.when(F.exists(names, lambda name: name.isNull()), filled).otherwise(names)

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from shelfline.functions.evaluation import pinned
 from shelfline.session import configure
 
+# A type for ``value_at`` that only a JSON string fits.
+TEXT = "json_string"
+
 
 @dataclass(frozen=True)
 class JsonDocument:
@@ -21,10 +24,12 @@ class JsonDocument:
 
     @property
     def parsed_column(self) -> str:
+        """The name of the variant column."""
         return f"{self.text_column}_parsed"
 
     @property
     def text(self) -> Column:
+        """The JSON text."""
         return F.col(self.text_column)
 
     def parse(self, rows: DataFrame) -> DataFrame:
@@ -52,21 +57,15 @@ class JsonDocument:
         return self.text.startswith(bracket) | self.text.rlike(rf"\A\s++\{bracket}")
 
     def get(self, path: str = "", as_type: str = "variant") -> Column:
-        """The value at a dotted path. Parts that do not fit ``as_type`` become null."""
-        return F.try_variant_get(self.parsed_column, f"$[0].{path}" if path else "$[0]", as_type)
-
-    def get_text(self, path: str, shape: str = "{text}") -> Column:
-        """The JSON string at a dotted path, or a container of strings as in ``strings_at``."""
-        return strings_at(F.col(self.parsed_column), f"$[0].{path}", shape)
+        """The value at a dotted path, or the whole value, as in ``value_at``."""
+        return value_at(F.col(self.parsed_column), f"$[0].{path}" if path else "$[0]", as_type)
 
 
-def strings_at(value: Column, path: str, shape: str) -> Column:
-    """Part of a variant as the type ``shape``, in which only a JSON string fits ``{text}``.
-
-    Every JSON value casts to a string, whereas nothing but a string casts to binary.
-    """
-    strings = F.try_variant_get(value, path, shape.format(text="binary"))
-    return strings.cast(shape.format(text="string"))
+def value_at(value: Column, path: str, as_type: str) -> Column:
+    """Part of a variant as a Spark type, which may use ``TEXT``. What does not fit becomes null."""
+    # Every JSON value casts to a string, whereas nothing but a string casts to binary.
+    found = F.try_variant_get(value, path, as_type.replace(TEXT, "binary"))
+    return found.cast(as_type.replace(TEXT, "string")) if TEXT in as_type else found
 
 
 def member_text(json_text: Column, path: str) -> Column:

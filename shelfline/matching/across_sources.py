@@ -17,7 +17,7 @@ from shelfline.functions import fields
 from shelfline.functions.coercion import coerce_year
 from shelfline.functions.text import chapter_number, fold, non_empty
 from shelfline.learning.holdout import role
-from shelfline.matching.duplicates import MIN_TYPO_LENGTH, aliases, link_aliases
+from shelfline.matching.duplicates import MIN_TYPO_LENGTH, link_aliases
 from shelfline.operators.edit_join import near_pairs
 from shelfline.operators.records import RECORD, identified_records
 from shelfline.operators.skew import join_skewed
@@ -62,7 +62,7 @@ def _entries(lines: DataFrame) -> DataFrame:
     sightings = materialize(
         identified_records(lines)
         .where(F.col("manga_id") != "")
-        .groupBy("manga_id", aliases().alias("aliases"))
+        .groupBy("manga_id", fields.aliases(RECORD).alias("aliases"))
         .agg(
             F.max(F.struct(is_titled, "load_date", *LINE_PLACE, "line")).alias("latest"),
             F.sum(F.when(nested_title.isNull(), -1).otherwise(1)).alias("votes"),

@@ -56,11 +56,6 @@ def near_titles(
     return pairs.select("title_a", "title_b", "distance", "n_ids_a", "n_ids_b")
 
 
-def aliases() -> Column:
-    """The non-empty ids that a parsed record carries side by side."""
-    return F.filter(F.array(*fields.id_candidates(RECORD)), lambda alias: alias != "")
-
-
 def link_aliases(alias_lists: DataFrame) -> DataFrame:
     """Group the ids that rows list together in ``aliases``, through chains of any length."""
     links = alias_lists.select(
@@ -71,7 +66,7 @@ def link_aliases(alias_lists: DataFrame) -> DataFrame:
 
 def alias_groups(lines: DataFrame) -> DataFrame:
     """One canonical id for all the ids that raw records connect."""
-    return link_aliases(records(lines).select(aliases().alias("aliases")))
+    return link_aliases(records(lines).select(fields.aliases(RECORD).alias("aliases")))
 
 
 def works(lines: DataFrame) -> DataFrame:

@@ -1,8 +1,5 @@
 """Each job, run on a working copy of a data folder, with its stored result read back."""
 
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +12,7 @@ from shelfline.plans.extract import count_landed, extract
 from shelfline.plans.late_files import is_late, reload_late
 from shelfline.plans.load import archived, load, load_landed
 from shelfline.plans.refresh import refresh, stacked_marts
+from shelfline.session import run_side_by_side
 from shelfline.sources import datasets
 from shelfline.sources.dated_table import DatedTable
 from shelfline.sources.paged_api import RecordedApi
@@ -53,9 +51,7 @@ def concurrent_daily_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     def daily_load() -> None:
         refresh(warehouse, load_landed(warehouse, zone, zone.dates()).loaded)
 
-    with ThreadPoolExecutor() as pool:
-        for job in [pool.submit(inheritable_thread_target(spark)(daily_load)) for _ in range(2)]:
-            job.result()
+    run_side_by_side(spark, [daily_load, daily_load])
     return warehouse.snapshot.read()
 
 

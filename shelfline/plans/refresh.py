@@ -1,18 +1,17 @@
 """The mart jobs: rebuild some dates of the stored aggregates from the snapshot."""
 
 from collections.abc import Collection
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.dates import Dates, parse_dates
 from shelfline.operators.calendar import on_dates
 from shelfline.operators.marts import MARTS, summarize
+from shelfline.session import run_side_by_side
 from shelfline.sources.warehouse import Warehouse
-from shelfline.workspace import materialize
+from shelfline.workspace import staged
 
 
 def refresh(
@@ -31,14 +30,11 @@ def refresh(
         if not dates:
             return
         rows = warehouse.snapshot.read(dates) if snapshot is None else on_dates(snapshot, dates)
-        summary = materialize(summarize(rows))
-
-        @inheritable_thread_target(warehouse.spark)
-        def rebuild(name: str) -> None:
-            warehouse.mart(name).replace(MARTS[name](summary), dates)
-
-        with ThreadPoolExecutor() as pool:
-            list(pool.map(rebuild, marts))
+        with staged(summarize(rows)) as summary:
+            writes = [
+                partial(warehouse.mart(name).replace, MARTS[name](summary), dates) for name in marts
+            ]
+            run_side_by_side(warehouse.spark, writes)
 
 
 def stacked_marts(warehouse: Warehouse) -> DataFrame:

@@ -1,5 +1,9 @@
-"""The Spark settings that the jobs depend on."""
+"""The Spark session: the settings that the jobs depend on, and sharing it between threads."""
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 REQUIRED_SETTINGS = {
@@ -49,6 +53,14 @@ def build_session(app_name: str) -> SparkSession:
     return configure(builder.getOrCreate())
 
 
+def run_side_by_side(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:
+    """Run Spark actions at the same time, wait for all of them, and raise the first error."""
+    with ThreadPoolExecutor() as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    for action in started:
+        action.result()
+
+
 def _set_default(spark: SparkSession, name: str, value: str) -> None:
     if spark.conf.get(name, None) is None:
         spark.conf.set(name, value)

@@ -4,11 +4,11 @@ A table is either a dump ``NAME.parquet`` or a folder ``NAME`` that the jobs kee
 warehouse is a data folder too.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline import schemas
 from shelfline.operators.skew import spread
-from shelfline.paths import child_folders
 from shelfline.session import configure
 from shelfline.sources.dated_table import DatedTable
 from shelfline.sources.objects import write_ordered_objects
@@ -28,8 +28,13 @@ DATA_TABLES = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` of a data folder."""
-    entry = name if name in child_folders(data_dir) else f"{name}.parquet"
-    return configure(spark).read.schema(DATA_TABLES[name]).parquet(f"{data_dir}/{entry}")
+    reader = configure(spark).read.schema(DATA_TABLES[name])
+    try:
+        return reader.parquet(f"{data_dir}/{name}.parquet")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    return reader.parquet(f"{data_dir}/{name}")
 
 
 def read_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

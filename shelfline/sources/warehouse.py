@@ -1,8 +1,10 @@
 """The stored snapshot table and its three marts."""
 
 import contextlib
+import json
 import re
 from collections.abc import Iterator
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,6 +43,7 @@ class Warehouse:
 
     @property
     def snapshot(self) -> DatedTable:
+        """The daily snapshot table."""
         return self.tables[SNAPSHOT_TABLE]
 
     def mart(self, name: str) -> DatedTable:
@@ -51,6 +54,7 @@ class Warehouse:
         """Create the namespace and the tables where they are missing. Stored rows stay."""
         if self._ensured:
             return
+        self._require_own_namespace()
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.namespace}` {_location(self.root)}")
         for name, table in self.tables.items():
             self.spark.sql(
@@ -81,6 +85,14 @@ class Warehouse:
                 if table in tables:
                     self._register_dates(name, dates)
 
+    def _require_own_namespace(self) -> None:
+        table = f"`{self.namespace}`.{SNAPSHOT_TABLE}"
+        if self.spark.catalog.tableExists(table):
+            [[description]] = self.spark.sql(f"DESCRIBE EXTENDED {table} AS JSON").collect()
+            location = unquote(json.loads(description)["location"])
+            if urlparse(location).path != urlparse(unquote(self.snapshot.location)).path:
+                raise ValueError(f"{table} lies at {location}; choose another namespace")
+
     def _register_dates(self, name: str, dates: Dates | None = None) -> None:
         stored = folder_dates(self.tables[name].location, dates)
         if stored:

@@ -131,6 +131,8 @@ def test_tables_are_created_over_stored_rows(spark, warehouse):
         Warehouse(spark, warehouse.root, warehouse.namespace).ensure_tables()
     counts = [spark.table(f"{warehouse.namespace}.{name}").count() for name in TABLE_SCHEMAS]
     assert counts == [1, 0, 0, 0]
+    with pytest.raises(ValueError, match="another namespace"):
+        Warehouse(spark, f"{warehouse.root}/other", warehouse.namespace).ensure_tables()
 
 
 def test_exporting_a_date_again_replaces_its_files(spark, tmp_path):
