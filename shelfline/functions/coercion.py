@@ -38,6 +38,6 @@ def coerce_timestamp(text: Column) -> Column:
     shifted = F.timestamp_add("MINUTE", -(60 * hours + minutes), local)
     # An offset can push the first or the last day out of the years that have four digits.
     in_range = F.substring(text, 1, 4).between("0002", "9998") | F.year(shifted).between(1, 9999)
-    utc = F.when(~has_offset, F.rtrim(text, F.lit("Z")).try_cast("timestamp_ntz"))
+    unshifted = F.btrim(text, F.lit("Z")).try_cast("timestamp_ntz")
     is_iso = text.rlike(rf"\A{_DATE}(?:[T ]{_TIME}(?:Z|{_OFFSET})?)?\z")
-    return F.when(is_iso, utc.when(in_range, shifted))
+    return F.when(is_iso, F.when(~has_offset, unshifted).when(in_range, shifted))

@@ -27,6 +27,12 @@ def qualified(location: str) -> str:
     return location.rstrip("/")
 
 
+def make_folder(location: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    filesystem, path = open_location(location)
+    filesystem.create_dir(path)
+
+
 def child_folders(location: str) -> list[str]:
     """The names of the folders directly inside ``location``; none if it does not exist."""
     filesystem, path = open_location(location)

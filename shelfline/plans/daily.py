@@ -57,7 +57,8 @@ def load_resumably(
 
     Every finished step leaves a note under ``run_name``. Called again with the same name after a
     stop, the job skips those steps, redoes the one that was cut short and runs the rest. Each step
-    may safely be repeated, so a stop between a step and its note does no harm.
+    may safely be repeated, so a stop between a step and its note does no harm. If no date has
+    records the load counts as failed, so that a later try looks again.
     """
     dates = parse_dates(dates)
     progress = _Progress(f"{warehouse.root}/_progress/run={quote(run_name, safe='')}")
@@ -66,7 +67,7 @@ def load_resumably(
     progress.finish("start", dates)
     ran = []
     if progress.dates_of("snapshot") is None:
-        progress.finish("snapshot", load(warehouse, source, dates).loaded)
+        progress.finish("snapshot", load(warehouse, source, dates).require_records().loaded)
         ran.append("snapshot")
     loaded = progress.dates_of("snapshot")
     for mart in MARTS:

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from shelfline.functions import fields
 from shelfline.functions.coercion import coerce_timestamp, coerce_year
-from shelfline.functions.evaluation import pinned
 from shelfline.functions.json_values import json_type
 from shelfline.functions.text import names_where
 from shelfline.operators.records import RECORD, identified_records, records
@@ -91,9 +90,12 @@ def conflicts(normalized: DataFrame) -> DataFrame:
 def stale_updates(normalized: DataFrame, snapshot: DataFrame) -> DataFrame:
     """The records that are older than what the snapshot knew of their title by their load date.
 
-    This as-of join folds each title's snapshot rows into one timeline, with an entry per date at
-    most, so a title that is frequent on both sides does not multiply.
+    This as-of join first reduces both sides: the snapshot to one timeline per title, with an entry
+    per date at most, and the records to their distinct update times. A title that floods either
+    side therefore neither multiplies nor swamps a task.
     """
+    claim = [*SNAPSHOT_KEY, "updated_at"]
+    incoming = materialize(normalized.select(*LINE_PLACE, *claim))
     timelines = (
         snapshot.groupBy(*SNAPSHOT_KEY)
         .agg(F.max("updated_at").alias("updated_at"))
@@ -101,14 +103,12 @@ def stale_updates(normalized: DataFrame, snapshot: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.struct("load_date", "updated_at")).alias("timeline"))
     )
     so_far = F.filter("timeline", lambda entry: entry["load_date"] <= F.col("load_date"))
-    record = pinned(F.struct(*LINE_PLACE, *SNAPSHOT_KEY, "updated_at")).alias("record")
-    incoming = normalized.select(record).select("record.*")
-    return (
-        join_skewed(incoming, timelines, ["manga_id"])
-        .withColumn("known_updated_at", F.array_max(so_far["updated_at"]))
+    stale = (
+        join_skewed(incoming.select(claim).distinct(), timelines, ["manga_id"])
+        .select(*claim, F.array_max(so_far["updated_at"]).alias("known_updated_at"))
         .where(F.col("updated_at") < F.col("known_updated_at"))
-        .select(*incoming.columns, "known_updated_at")
     )
+    return join_skewed(incoming, stale, claim).select(*incoming.columns, "known_updated_at")
 
 
 def flooding_ids(lines: DataFrame, min_share: float = 0.001, buckets: int = 256) -> DataFrame:

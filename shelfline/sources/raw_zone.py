@@ -11,7 +11,7 @@ from shelfline.dates import Dates, parse_dates
 from shelfline.functions.coercion import coerce_date
 from shelfline.operators.records import is_blank
 from shelfline.operators.skew import number_rows
-from shelfline.paths import open_location, qualified
+from shelfline.paths import make_folder, open_location, qualified
 from shelfline.sources import objects
 from shelfline.sources.dated_table import date_folder, folder_dates
 from shelfline.workspace import no_rows
@@ -80,8 +80,7 @@ class RawZone:
 
     def arrivals(self, files_per_batch: int | None = None) -> DataFrame:
         """A stream with the ``load_date`` of each data file that lands. No content is read."""
-        filesystem, path = open_location(self.location)
-        filesystem.create_dir(path)
+        make_folder(self.location)
         files = self.spark.readStream.format("binaryFile").schema(_BINARY_FILES)
         if files_per_batch:
             files = files.option("maxFilesPerTrigger", files_per_batch)

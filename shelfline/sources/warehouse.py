@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfline import schemas
 from shelfline.dates import Dates, parse_dates
-from shelfline.paths import qualified
+from shelfline.paths import make_folder, qualified
 from shelfline.session import configure
 from shelfline.sources.dated_table import DatedTable, folder_dates
 from shelfline.sources.lease import lease
@@ -57,6 +57,7 @@ class Warehouse:
         self._require_own_namespace()
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.namespace}` {_location(self.root)}")
         for name, table in self.tables.items():
+            make_folder(table.location)
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS `{self.namespace}`.{name} ({table.schema}) "
                 f"USING parquet PARTITIONED BY (load_date) {_location(table.location)}"

@@ -1,6 +1,6 @@
 """Streams over raw lines as they land."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline import schemas
@@ -114,8 +114,8 @@ class NewTitles(StreamJob):
 
     output_mode = "append"
 
-    def __init__(self, snapshot: DataFrame, location: str) -> None:
-        super().__init__(snapshot.sparkSession, location)
+    def __init__(self, spark: SparkSession, location: str, snapshot: DataFrame) -> None:
+        super().__init__(spark, location)
         self.known_ids = materialize(snapshot.select("manga_id").distinct())
 
     @property

@@ -47,7 +47,7 @@ def stream_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_new_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed ids that the snapshot table has never held."""
-    job = NewTitles(datasets.read_snapshot(spark, data_dir), new_folder(spark, "new_titles"))
+    job = NewTitles(spark, new_folder(spark, "new_titles"), datasets.read_snapshot(spark, data_dir))
     replay(job, datasets.read_archive(spark, data_dir), "landed_at")
     return job.titles()
 

@@ -56,6 +56,14 @@ def test_exit_status_tells_a_scheduler_whether_there_is_data(run, bucket):
     assert run(f"load --dates {D1} BUCKET WAREHOUSE") == 1
 
 
+def test_a_run_that_came_too_early_can_be_tried_again(run, warehouse, bucket):
+    line = f"resume --dates {D1} --run-name nightly BUCKET WAREHOUSE"
+    assert run(line) == 1
+    land(bucket, D1, "a.jsonl", {"id": 1})
+    assert run(line) == 0
+    assert warehouse.mart("daily_counts").read().collect() == [(D1, None, 1)]
+
+
 def test_repair_and_export(run, spark, warehouse, tmp_path):
     warehouse.snapshot.overwrite(snapshot_rows(spark, [("a", D1, "x"), ("a", D1, "y")]))
     assert run(f"repair --dates {D1} WAREHOUSE") == 0

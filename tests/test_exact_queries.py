@@ -5,14 +5,12 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from shelfline.cli import named_queries
+from shelfline.named_queries import QUERIES
 from tests.brute_force import api, feed, loads
 from tests.brute_force.records import VALUES
 from tests.brute_force.tables import n_distinct, pick, values
 from tests.helpers import assert_same_rows, rows_of
 
-QUERIES = named_queries()
-
 STATED_IN_SQL = [
     "build_avg_year",
     "build_daily_counts",

@@ -13,11 +13,12 @@ from shelfline.learning import queries
 from shelfline.learning.holdout import is_held_out
 from shelfline.learning.missing_fields import estimate_statuses, estimate_years
 from shelfline.learning.tag_suggestions import suggest
+from shelfline.matching.across_sources import match_entries
 from shelfline.matching.queries import match_across_sources
 from shelfline.operators.versions import current_tag_sets
 from shelfline.sources.datasets import read_snapshot
 from tests.brute_force.tables import Tables, grouped, n_distinct
-from tests.helpers import D1, rows_of
+from tests.helpers import D1, raw_lines, rows_of
 
 STATUSES = ("ongoing", "completed", "hiatus", "cancelled")
 
@@ -54,7 +55,6 @@ def test_status_beats_the_commonest_label(spark, catalogue):
     commonest = mode(row["label"] for row in rows if row["role"] == "train")
     accuracy = fmean(row["predicted"] == row["label"] for row in tested)
     baseline = fmean(commonest == row["label"] for row in tested)
-    print(f"accuracy {accuracy:.3f}, baseline {baseline:.3f}")
     assert accuracy >= baseline + 0.08
 
 
@@ -67,7 +67,6 @@ def test_year_beats_the_mean(spark, catalogue):
     mean = fmean(row["known_year"] for row in rows if row["role"] == "train")
     error = fmean(abs(row["predicted_year"] - row["known_year"]) for row in tested)
     baseline = fmean(abs(mean - row["known_year"]) for row in tested)
-    print(f"error {error:.2f}, baseline {baseline:.2f}")
     assert error <= 0.75 * baseline
 
 
@@ -87,7 +86,6 @@ def test_suggestions_beat_the_commonest_tags(spark, catalogue):
             commonest = [tag for tag, _ in popularity.most_common() if tag not in visible[manga_id]]
             hits.append(hidden in suggestions)
             baseline_hits.append(hidden in commonest[:5])
-    print(f"found {fmean(hits):.3f}, baseline {fmean(baseline_hits):.3f}")
     assert fmean(hits) >= fmean(baseline_hits) + 0.15
 
 
@@ -106,9 +104,7 @@ def test_clusters_are_tighter_than_one_cluster(spark, catalogue):
     assert all(row["n_tags"] == len(row["tags"]) and 0 <= row["cluster_id"] < 8 for row in rows)
     for members in grouped(rows, "cluster_id").values():
         assert [row["distance"] for row in members] == pytest.approx(distances(members), abs=1e-9)
-    ratio = sum(row["distance"] for row in rows) / sum(distances(rows))
-    print(f"spread left {ratio:.3f}")
-    assert ratio <= 0.9
+    assert sum(row["distance"] for row in rows) <= 0.9 * sum(distances(rows))
 
 
 def test_matcher_finds_held_out_counterparts(spark, catalogue):
@@ -116,11 +112,28 @@ def test_matcher_finds_held_out_counterparts(spark, catalogue):
     assert n_distinct(rows, "manga_id") == len(rows)
     tested = grouped(rows, "role")["test"]
     correct = [row["is_declared"] for row in tested if row["is_match"]]
-    print(f"precision {fmean(correct):.3f}, recall {sum(correct) / len(tested):.3f}")
     assert fmean(correct) >= 0.8
     assert sum(correct) >= 0.7 * len(tested)
 
 
+def test_matcher_tells_a_crowd_of_namesakes_apart_by_their_other_fields(spark):
+    def flat(manga_id, title, year, **more):
+        return {"id": manga_id, "title": title, "year": year, **more}
+
+    def nested(manga_id, title, year):
+        return {"id": manga_id, "attributes": {"title": {"en": title}, "year": year}}
+
+    years = range(1800, 2000)
+    lines = [nested(f"n{year}", "Untitled", year) for year in years]
+    lines += [flat(f"f{year}", "UNTITLED!", year) for year in years]
+    lines += [flat(f"f{year}", "Untitled", year, uuid=f"n{year}") for year in years[:40]]
+    lines += [nested("moon", "Paper Moon Diary", 7), flat("typo", "Paper Mon Diary", 7)]
+    lines += [flat("alone", None, None), "{}", ""]
+    matches = match_entries(raw_lines(spark, {D1: lines})).collect()
+    found = {row.manga_id: row.is_match and row.candidate_id for row in matches}
+    assert found == {f"f{year}": f"n{year}" for year in years} | {"typo": "moon", "alone": False}
+
+
 @pytest.mark.parametrize(
     ("estimate", "field", "decoy", "output"),
     [

@@ -22,6 +22,15 @@ def test_a_date_that_cannot_be_listed_is_not_ready(zone, bucket):
     assert sorted(zone.readiness([D1, D2]).collect()) == [(D1, 1, True, 0, 0), (D2, 0, False, 0, 0)]
 
 
+def test_the_file_systems_checksums_are_not_objects(spark, zone, bucket):
+    spark.range(1, numPartitions=1).selectExpr("'x'").write.text(f"{zone.location}/spark")
+    land(bucket, D1, "a.jsonl", "x")
+    land(bucket, D1, ".a.jsonl.crc", "a checksum that the source sent")
+    names = sorted(row.object_key.rpartition("/")[2] for row in zone.list_objects().collect())
+    assert names[:-1] == [".a.jsonl.crc", "_SUCCESS", "a.jsonl"]
+    assert names[-1].startswith("part-")
+
+
 def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(zone, bucket, settings):
     settings({"spark.sql.files.maxPartitionBytes": "100"})
     lines = ["" if number % 7 == 0 else f"line {number}" for number in range(1, 150)]

@@ -75,7 +75,7 @@ def test_alerts_follow_a_title_across_pieces_and_batches(spark, tmp_path):
 
 
 def test_new_titles_are_counted_once_and_dated_by_their_earliest_line(spark, tmp_path):
-    job = NewTitles(snapshot_rows(spark, [("7", D3, None)] * 2), str(tmp_path))
+    job = NewTitles(spark, str(tmp_path), snapshot_rows(spark, [("7", D3, None)] * 2))
     first = raw_lines(spark, {D2: [{"id": 7}, {"id": 8}]})
     run_with_crash(job, first, raw_lines(spark, {D1: [{"uuid": "8"}, {}]}))
     assert job.titles().collect() == [("8", dt.datetime(2024, 3, 1, 23), D1, 2)]
