@@ -46,7 +46,6 @@ def concurrent_daily_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot table after two jobs have loaded and refreshed the same dates at once."""
     zone = datasets.restore_raw_zone(spark, data_dir)
     warehouse = datasets.restore_warehouse(spark, data_dir)
-    warehouse.ensure_tables()
 
     def daily_load() -> None:
         refresh(warehouse, load_landed(warehouse, zone, zone.dates()).loaded)

@@ -6,6 +6,7 @@ import re
 from collections.abc import Iterator
 from urllib.parse import unquote, urlparse
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline import schemas
@@ -55,10 +56,10 @@ class Warehouse:
         if self._ensured:
             return
         self._require_own_namespace()
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.namespace}` {_location(self.root)}")
+        self._create(f"CREATE DATABASE IF NOT EXISTS `{self.namespace}` {_location(self.root)}")
         for name, table in self.tables.items():
             make_folder(table.location)
-            self.spark.sql(
+            self._create(
                 f"CREATE TABLE IF NOT EXISTS `{self.namespace}`.{name} ({table.schema}) "
                 f"USING parquet PARTITIONED BY (load_date) {_location(table.location)}"
             )
@@ -86,6 +87,14 @@ class Warehouse:
                 if table in tables:
                     self._register_dates(name, dates)
 
+    def _create(self, statement: str) -> None:
+        try:
+            self.spark.sql(statement)
+        except AnalysisException as error:
+            # IF NOT EXISTS does not cover a job that creates the same thing at the same moment.
+            if "ALREADY_EXISTS" not in (error.getCondition() or ""):
+                raise
+
     def _require_own_namespace(self) -> None:
         table = f"`{self.namespace}`.{SNAPSHOT_TABLE}"
         if self.spark.catalog.tableExists(table):

@@ -11,6 +11,7 @@ from shelfline.operators import marts
 from shelfline.plans.daily import backfill, load_resumably
 from shelfline.plans.load import EmptyBatchError, archived, load, load_landed
 from shelfline.plans.refresh import reconcile, refresh
+from shelfline.session import run_side_by_side
 from shelfline.sources.csv_export import csv_table
 from shelfline.sources.dated_table import DatedTable
 from shelfline.sources.warehouse import TABLE_SCHEMAS, Warehouse
@@ -49,6 +50,16 @@ def test_load_upserts_one_date_and_can_be_repeated(spark, warehouse, zone, bucke
     assert files_under(f"{warehouse.snapshot.location}/load_date={D1}") == other_date
 
 
+def test_two_loads_of_one_date_at_once_lose_and_double_nothing(spark, warehouse):
+    def job(own_id):
+        lines = raw_lines(spark, {D1: [{"id": own_id}, {"id": "shared"}]})
+        own_view = Warehouse(spark, warehouse.root, warehouse.namespace)
+        return lambda: load(own_view, archived(lines), D1)
+
+    run_side_by_side(spark, [job("a"), job("b")])
+    assert statuses(warehouse.snapshot.read()) == [(key, D1, None) for key in ("a", "b", "shared")]
+
+
 def test_an_empty_batch_is_refused_before_any_write(spark, warehouse):
     warehouse.snapshot.overwrite(snapshot_rows(spark, [("a", D1, "old")]))
     before = files_under(warehouse.root)
@@ -125,10 +136,11 @@ def test_backfill_checks_its_range_and_goes_on_past_empty_dates(spark, warehouse
     assert all(table.dates() == [D2] for table in warehouse.tables.values())
 
 
-def test_tables_are_created_over_stored_rows(spark, warehouse):
+def test_tables_are_created_over_stored_rows_by_any_number_of_jobs(spark, warehouse):
     warehouse.snapshot.overwrite(snapshot_rows(spark, [("a", D1, "x")]))
-    for _ in range(2):
-        Warehouse(spark, warehouse.root, warehouse.namespace).ensure_tables()
+    jobs = [Warehouse(spark, warehouse.root, warehouse.namespace) for _ in range(8)]
+    run_side_by_side(spark, [job.ensure_tables for job in jobs])
+    warehouse.ensure_tables()
     counts = [spark.table(f"{warehouse.namespace}.{name}").count() for name in TABLE_SCHEMAS]
     assert counts == [1, 0, 0, 0]
     with pytest.raises(ValueError, match="another namespace"):
