@@ -85,13 +85,6 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return joined.select(moved.alias("child"), F.col("least").alias("parent")).distinct()
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every child has one edge only, so that its parent is its component."""
-    ends = edges.unpivot([], ["child", "parent"], "end", "node")
-    has_more = (F.count_if(F.col("end") == "child") > 0) & (F.count("*") > 1)
-    return ends.groupBy("node").agg(has_more.alias("has_more")).where("has_more").isEmpty()
-
-
 def _contract(edges: DataFrame, nodes_in_memory: int) -> DataFrame:
     """Replace each task's edges by stars that connect the same nodes."""
 

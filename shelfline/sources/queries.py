@@ -19,7 +19,7 @@ from shelfline.workspace import new_folder
 
 
 def rest_paged_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of every recorded run that reached the end of the catalogue."""
+    """The records of every run that reached the catalogue's end; ``failed_runs`` has the rest."""
     return paging.scan_records(read_runs(spark, data_dir), read_request_log(spark, data_dir))
 
 
