@@ -7,42 +7,50 @@ follow their parent later. The graph thus shrinks with every pass, and finished
 nothing more.
 """
 
+import math
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.operators.skew import join_skewed
 from shelfline.workspace import materialize
 
+EDGES_PER_TASK = 500_000
 
-def connected_components(links: DataFrame, nodes_in_memory: int = 1_000_000) -> DataFrame:
+
+def connected_components(links: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Per ``node``: the smallest node of its ``component``, and that component's ``size``.
 
-    ``links`` has the text columns ``node`` and ``other``, and names every node in ``node`` at
-    least once, if need be linked to itself. A task holds ``nodes_in_memory`` nodes at a time.
+    ``links`` has the columns ``node`` and ``other``, and names every node in ``node`` at least
+    once, if need be linked to itself.
     """
     links = materialize(links.distinct())
-    edges = links.where(F.col("node") != F.col("other")).select(
-        F.greatest("node", "other").alias("child"), F.least("node", "other").alias("parent")
-    )
-    roots = _roots(edges, nodes_in_memory).toDF("node", "root")
     members = (
         links.select("node")
         .distinct()
-        .join(roots, "node", "left")
+        .join(component_roots(links, edges_per_task), "node", "left")
         .select("node", F.coalesce("root", "node").alias("component"))
     )
     sizes = members.groupBy("component").agg(F.count("*").alias("size"))
     return join_skewed(members, sizes, ["component"]).select("node", "component", "size")
 
 
-def _roots(edges: DataFrame, nodes_in_memory: int) -> DataFrame:
-    """Edges that hang every node, other than the smallest of its component, on that smallest."""
+def component_roots(links: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """Each linked ``node`` but the smallest of its component, with that smallest as its ``root``.
+
+    ``links`` has the columns ``node`` and ``other``: numbers, texts or bytes, but no nulls. A task
+    holds about ``edges_per_task`` edges at a time.
+    """
+    edges = links.where(F.col("node") != F.col("other")).select(
+        F.greatest("node", "other").alias("child"), F.least("node", "other").alias("parent")
+    )
     leaf_layers = []
     while True:
-        contracted = materialize(_contract(edges, nodes_in_memory))
+        contracted = materialize(_contract(materialize(edges), edges_per_task))
         inner_nodes = _inner_nodes(contracted)
         if inner_nodes.isEmpty():
             break
@@ -52,7 +60,22 @@ def _roots(edges: DataFrame, nodes_in_memory: int) -> DataFrame:
     roots = contracted
     for leaves in reversed(leaf_layers):
         roots = materialize(roots.union(_skip_parents(leaves, roots)))
-    return roots
+    return roots.toDF("node", "root")
+
+
+def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """``labels``, the smallest position that each position reaches, after some more links.
+
+    All links are applied at once: each label hooks onto its least neighbour, and paths are then
+    halved until they are single steps.
+    """
+    labels = labels.copy()
+    while (apart := labels[left] != labels[right]).any():
+        left, right = labels[left[apart]], labels[right[apart]]
+        np.minimum.at(labels, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(halved := labels[labels], labels):
+            labels = halved
+    return labels
 
 
 def _inner_nodes(edges: DataFrame) -> DataFrame:
@@ -85,32 +108,26 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return joined.select(moved.alias("child"), F.col("least").alias("parent")).distinct()
 
 
-def _contract(edges: DataFrame, nodes_in_memory: int) -> DataFrame:
-    """Replace each task's edges by stars that connect the same nodes."""
+def _contract(edges: DataFrame, edges_per_task: int) -> DataFrame:
+    """Replace each task's share of a table of edges by stars that connect the same nodes."""
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents: dict[str, str] = {}
+        held = []
         for batch in batches:
-            for ends in zip(*batch.to_pydict().values(), strict=True):
-                low, high = sorted(_root(parents, node) for node in ends)
-                if low != high:
-                    parents[high] = low
-                if len(parents) >= nodes_in_memory:
-                    yield _stars(parents)
-                    parents = {}
-        if parents:
-            yield _stars(parents)
-
-    return edges.mapInArrow(contract, "child string, parent string")
-
-
-def _root(parents: dict[str, str], node: str) -> str:
-    while node in parents:
-        parents[node] = parents.get(parents[node], parents[node])
-        node = parents[node]
-    return node
-
-
-def _stars(parents: dict[str, str]) -> pa.RecordBatch:
-    roots = [_root(parents, child) for child in parents]
-    return pa.record_batch({"child": list(parents), "parent": roots})
+            held.append(batch)
+            if sum(map(len, held)) >= edges_per_task:
+                yield _stars(pa.Table.from_batches(held))
+                held = []
+        if held:
+            yield _stars(pa.Table.from_batches(held))
+
+    tasks = max(1, math.ceil(edges.count() / edges_per_task))
+    return edges.coalesce(tasks).mapInArrow(contract, edges.schema)
+
+
+def _stars(edges: pa.Table) -> pa.RecordBatch:
+    nodes = pa.chunked_array(edges["child"].chunks + edges["parent"].chunks).unique().sort()
+    places = np.arange(len(nodes))
+    roots = merge_labels(places, *(pc.index_in(end, nodes).to_numpy() for end in edges.columns))
+    children = np.flatnonzero(roots != places)
+    return pa.record_batch({"child": nodes.take(children), "parent": nodes.take(roots[children])})

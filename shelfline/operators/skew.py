@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+BROADCAST_BYTES = 8 << 20
+_FIELD_BYTES = 16
+
 
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits. Large scans are left alone."""
@@ -26,6 +29,17 @@ def join_skewed(
     return hashed_rows.join(hashed_lookup, ["key_hash", *keys], how).drop("key_hash")
 
 
+def broadcast_if_small(table: DataFrame, limit_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Measure a table that is cheap to read, and mark it for broadcast if it is small enough.
+
+    Adaptive execution would find that out too, but only after it has shuffled the other side.
+    """
+    texts = [F.col(name).cast("string") for name in table.columns]
+    row_bytes = F.octet_length(F.concat_ws("", *texts)) + _FIELD_BYTES * len(texts)
+    size = table.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(table) if size <= limit_bytes else table
+
+
 def number_rows(
     rows: DataFrame, group: Sequence[str], chunk: Sequence[str], order: Sequence[str], name: str
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """The Spark session: the settings that the jobs depend on, and sharing it between threads."""
 
-from collections.abc import Callable, Iterable
+import contextlib
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -53,6 +54,22 @@ def build_session(app_name: str) -> SparkSession:
     return configure(builder.getOrCreate())
 
 
+@contextlib.contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the actions in a block, and put them back afterwards."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def run_side_by_side(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:
     """Run Spark actions at the same time, wait for all of them, and raise the first error."""
     with ThreadPoolExecutor() as pool:

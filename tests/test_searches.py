@@ -126,8 +126,8 @@ def test_frequent_tag_sets(spark, tables):
     assert sorted(frequent_tag_sets(spark, tables.folder).collect()) == sorted(expected)
 
 
-@pytest.mark.parametrize("nodes_in_memory", [1, 1000])
-def test_components_of_a_long_chain_a_star_and_a_loner(spark, settings, nodes_in_memory):
+@pytest.mark.parametrize("edges_per_task", [1, 1000])
+def test_components_of_a_long_chain_a_star_and_a_loner(spark, settings, edges_per_task):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     chain = [str(node) for node in random.Random(1).sample(range(1000), 120)]
     star = [("😀", f"～{leaf}") for leaf in range(60)]
@@ -135,4 +135,4 @@ def test_components_of_a_long_chain_a_star_and_a_loner(spark, settings, nodes_in
     both_ways = links + [link[::-1] for link in links]
     frame = spark.createDataFrame(both_ways, "node string, other string")
     expected = [(node, min(group), len(group)) for node, group in components(links).items()]
-    assert sorted(connected_components(frame, nodes_in_memory).collect()) == sorted(expected)
+    assert sorted(connected_components(frame, edges_per_task).collect()) == sorted(expected)
