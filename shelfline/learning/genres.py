@@ -2,13 +2,16 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.operators.skew import join_skewed
 from shelfline.workspace import materialize
 
+# Every tag is hashed to one of this many dimensions, so all count and a centre's size is fixed.
+_DIMENSIONS = 1 << 15
+
 
 def cluster(tag_sets: DataFrame, clusters: int = 8, seed: int = 1) -> DataFrame:
     """Per title: its k-means cluster, and its squared distance from that cluster's mean.
@@ -26,7 +29,7 @@ def cluster(tag_sets: DataFrame, clusters: int = 8, seed: int = 1) -> DataFrame:
 def _assign(sets: DataFrame, clusters: int, seed: int) -> DataFrame:
     if sets.isEmpty():
         return sets.withColumn("cluster_id", F.lit(0))
-    vectorizer = CountVectorizer(inputCol="tags", outputCol="features")
+    vectorizer = HashingTF(inputCol="tags", outputCol="features", numFeatures=_DIMENSIONS)
     k_means = KMeans(k=clusters, seed=seed, weightCol="weight", predictionCol="cluster_id")
     return Pipeline(stages=[vectorizer, k_means]).fit(sets).transform(sets)
 

@@ -6,7 +6,7 @@ missing token and a linear model can follow a bent curve. Only training titles s
 
 from pyspark.ml import Pipeline, Predictor
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -18,8 +18,8 @@ from shelfline.operators.versions import current_rows
 from shelfline.workspace import materialize
 
 FIRST_PLAUSIBLE_YEAR = 1900
-# The most tokens that a model weighs, which bounds its size whatever the catalogue's.
-_VOCABULARY_SIZE = 2000
+# Every token is hashed to one of this many weights, so all count and the model's size is fixed.
+_WEIGHTS = 1 << 15
 
 
 def estimate_statuses(snapshot: DataFrame) -> DataFrame:
@@ -50,7 +50,9 @@ def estimate_years(snapshot: DataFrame) -> DataFrame:
     if n_labels < 2:
         titles = titles.withColumn("prediction", F.lit(any_label).cast("double"))
     else:
-        learner = LinearRegression(regParam=20 / n_train, standardization=False, solver="normal")
+        learner = LinearRegression(
+            regParam=20 / n_train, standardization=False, solver="l-bfgs", maxIter=30
+        )
         titles = _fit_and_apply(learner, titles)
     plausible = F.greatest(F.least("prediction", F.year("load_date")), F.lit(FIRST_PLAUSIBLE_YEAR))
     return titles.select(
@@ -98,6 +100,6 @@ def _training_summary(titles: DataFrame) -> tuple:
 
 
 def _fit_and_apply(learner: Predictor, titles: DataFrame) -> DataFrame:
-    encoder = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=_VOCABULARY_SIZE)
+    encoder = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_WEIGHTS)
     steps = Pipeline(stages=[encoder, learner.setLabelCol("target")])
     return steps.fit(titles.where(F.col("role") == "train")).transform(titles)

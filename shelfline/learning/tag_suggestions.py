@@ -4,38 +4,29 @@ A tag's score is the sum, over the title's tags, of how often it accompanies the
 more common tag, so common tags fill the list where the title's own tags say too little.
 """
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.catalogue.tags import tag_cooccurrence
 from shelfline.learning.holdout import is_held_out
-from shelfline.operators.skew import join_skewed
+from shelfline.operators.skew import join_skewed, spread
 from shelfline.workspace import materialize
 
 # Imagined extra titles per tag, so that a rare tag's few companions do not look certain.
 _SMOOTHING = 5
 
 
-def suggest(tag_sets: DataFrame, count: int = 5, matrix_tags: int = 2000) -> DataFrame:
+def suggest(tag_sets: DataFrame, count: int = 5) -> DataFrame:
     """Per title, ``count`` ``suggestions``, best first.
 
     Each held-out title hides one of its tags from everything here, and reports it as
-    ``hidden_tag`` so that the suggestions can be scored. With at most ``matrix_tags`` distinct
-    tags the weights are broadcast as a matrix (16 MB at the default), and beyond that they are
-    joined. Both ways give the same result.
+    ``hidden_tag`` so that the suggestions can be scored. Equal tag sets are scored once.
     """
     hidden = _hidden_tag()
     visible = F.array_except("tags", F.array("hidden_tag"))
     titles = materialize(tag_sets.withColumn("hidden_tag", hidden).withColumn("tags", visible))
     popularity = titles.select(F.explode("tags").alias("tag")).groupBy("tag").count()
-    commonest = popularity.orderBy(F.desc("count"), "tag")
-    vocabulary = [row.tag for row in commonest.take(matrix_tags + 1)]
-    if len(vocabulary) <= matrix_tags:
-        suggested = _rank_by_matrix(titles, _weights(titles), vocabulary, count)
-    else:
-        suggested = _rank_by_join(titles, _weights(titles), popularity, count)
+    suggested = _rank(titles, _weights(titles), popularity, count)
     return suggested.select("manga_id", "hidden_tag", "suggestions")
 
 
@@ -62,37 +53,11 @@ def _weights(titles: DataFrame) -> DataFrame:
     return tag_cooccurrence(titles).select(F.inline(both_ways))
 
 
-def _rank_by_matrix(
-    titles: DataFrame, weights: DataFrame, vocabulary: list[str], count: int
-) -> DataFrame:
-    place = {tag: index for index, tag in enumerate(vocabulary)}
-    cells = weights.toArrow().to_pydict()
-    matrix = np.zeros((len(place), len(place)), dtype=np.int32)
-    rows, columns = ([place[tag] for tag in cells[side]] for side in ("given", "tag"))
-    matrix[rows, columns] = cells["weight"]
-    shared = titles.sparkSession.sparkContext.broadcast(matrix)
-
-    def best_for(tags: np.ndarray) -> list[str]:
-        own = [place[tag] for tag in tags]
-        scores = shared.value[own].sum(axis=0)
-        scores[own] = -1
-        best = np.argsort(-scores, kind="stable")[:count]
-        return [vocabulary[index] for index in best if scores[index] >= 0]
-
-    @F.pandas_udf("array<string>")
-    def suggestions(tag_sets: pd.Series) -> pd.Series:
-        return tag_sets.map(best_for)
-
-    return titles.withColumn("suggestions", suggestions("tags"))
-
-
-def _rank_by_join(
-    titles: DataFrame, weights: DataFrame, popularity: DataFrame, count: int
-) -> DataFrame:
-    sets = titles.select("tags").distinct()
+def _rank(titles: DataFrame, weights: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
+    sets = spread(materialize(titles.select("tags").distinct()))
     by_popularity = (F.desc("count"), "tag")
     # A set can use no filler beyond the commonest ``count`` tags that are not its own.
-    longest = sets.agg(F.max(F.size("tags"))).first()[0]
+    longest = sets.agg(F.max(F.size("tags"))).first()[0] or 0
     fillers = (
         popularity.orderBy(*by_popularity)
         .limit(longest + count)
