@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from shelfline.cli.commands import COMMANDS
 from shelfline.plans.load import EmptyBatchError
 from shelfline.session import build_session
-from shelfline.sources.paged_api import ExtractError
+from shelfline.sources.paging import ExtractError
+from shelfline.workspace import job_scope
 
 logger = logging.getLogger(__name__)
 
@@ -18,7 +19,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shelfline").setLevel(logging.INFO)
     try:
-        COMMANDS[given.command].run(build_session(f"shelfline {given.command}"), given)
+        with job_scope():
+            COMMANDS[given.command].run(build_session(f"shelfline {given.command}"), given)
     except (EmptyBatchError, ExtractError) as error:
         logger.error("%s", error)
         return 1

@@ -14,6 +14,7 @@ from shelfline.plans import maintenance
 from shelfline.plans.daily import backfill, load_resumably, run_daily
 from shelfline.plans.extract import extract
 from shelfline.plans.load import EmptyBatchError, load_landed
+from shelfline.plans.purge import purge
 from shelfline.plans.refresh import reconcile, refresh
 from shelfline.sources.csv_export import csv_table
 from shelfline.sources.datasets import archive_table, record_extracts
@@ -165,11 +166,18 @@ def _compact(spark: SparkSession, given: Namespace) -> None:
 def _repair(spark: SparkSession, given: Namespace) -> None:
     """Leave one snapshot row per title and date, and refresh the marts."""
     warehouse = _warehouse(spark, given)
-    with warehouse.writing(given.dates, warehouse.snapshot):
-        maintenance.repair(warehouse.snapshot.read(given.dates), warehouse.snapshot)
+    with warehouse.writing(given.dates, warehouse.snapshot) as turn:
+        maintenance.repair(warehouse.snapshot.read(given.dates), warehouse.snapshot, turn)
     refresh(warehouse, given.dates)
 
 
+@_command({"--titles": options.folder("Parquet files with a manga_id column")} | options.WAREHOUSE)
+def _purge(spark: SparkSession, given: Namespace) -> None:
+    """Erase the listed titles from the archive, the snapshot table and the marts."""
+    archive = archive_table(spark, given.warehouse)
+    purge(_warehouse(spark, given), archive, spark.read.parquet(given.titles))
+
+
 @_command(options.DATES | options.WAREHOUSE | options.OUTPUT)
 def _export(spark: SparkSession, given: Namespace) -> None:
     """Export dates of the snapshot table as CSV."""
@@ -197,12 +205,12 @@ def _query(spark: SparkSession, given: Namespace) -> None:
 
 
 def _warehouse(spark: SparkSession, given: Namespace) -> Warehouse:
-    return Warehouse(spark, given.warehouse, given.namespace)
+    return Warehouse(spark, given.warehouse, given.namespace, given.wait)
 
 
 def _fetched(spark: SparkSession, given: Namespace) -> RecordedApi:
     policy = RetryPolicy(given.retries, given.backoff, given.timeout)
-    fetcher = Fetcher(given.connections, given.rate)
+    fetcher = Fetcher(given.connections, given.rate, max_pages=given.max_pages)
     api = PagedApi(given.primary, given.fallback, given.page_size, policy, fetcher)
     runs, log = api.fetch(spark, given.dates)
     if given.log_to:

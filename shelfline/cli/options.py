@@ -28,6 +28,7 @@ OUTPUT = {"--output": folder("where to write")}
 WAREHOUSE = {
     "--warehouse": folder("root of the stored tables"),
     "--namespace": {"help": "catalog namespace, by default the root folder's name"},
+    "--wait": {"type": float, "help": "most seconds to wait for another job; by default no limit"},
 }
 API = {
     "--primary": {"metavar": "URL", "help": "the endpoint to ask first"},
@@ -38,6 +39,7 @@ API = {
     "--timeout": _number(RetryPolicy.timeout_seconds, "seconds to wait for an answer"),
     "--connections": _number(Fetcher.connections, "requests under way at a time"),
     "--rate": _number(Fetcher.requests_per_second, "requests per second, in all"),
+    "--max-pages": {"type": int, "help": "fail if a run is longer; by default there is no limit"},
     "--log-to": folder("data folder that keeps the runs and their requests", required=False),
 }
 MARTS = {"--marts": {"nargs": "+", "choices": list(marts.MARTS), "default": list(marts.MARTS)}}

@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.functions.evaluation import pinned
 from shelfline.session import configure
 
 # A type for ``value_at`` that only a JSON string fits.
@@ -41,7 +40,10 @@ class JsonDocument:
         configure(rows.sparkSession)
         seal = F.xxhash64(self.text).cast("string")
         sealed = F.concat(F.lit("["), self.text, F.lit(","), seal, F.lit("]"))
-        return rows.withColumn(self.parsed_column, pinned(F.try_parse_json(sealed)))
+        # The explode keeps later filters from parsing again. The variant is projected before it, as
+        # Spark would otherwise take the rows for far smaller than their text, and broadcast them.
+        wrapped = rows.withColumn(self.parsed_column, F.array(F.try_parse_json(sealed)))
+        return wrapped.withColumn(self.parsed_column, F.explode_outer(self.parsed_column))
 
     def is_valid(self) -> Column:
         """Whether the text is exactly one standard JSON value."""

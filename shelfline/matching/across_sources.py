@@ -3,14 +3,15 @@
 Two entries are described by their pattern of agreement: how few edits part their names, which of
 year, tags and chapter are equal, and whether any other entry agrees as well. Some records name
 their counterpart's id, and these declared links teach how often each pattern means the same work.
-Ids are never part of a pattern.
+Many entries have no counterpart at all, so each declared one is also tried with its counterparts
+hidden, which shows what a chance agreement looks like. Ids are never part of a pattern.
 
 Entries that agree with an entry in the same way score the same, so the smallest id stands for all
 of them. An entry therefore has one candidate per way of agreeing, found by a key lookup, however
 many entries share its name or year.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.functions import fields
@@ -38,20 +39,31 @@ def match_entries(lines: DataFrame) -> DataFrame:
 
     ``is_match`` tells whether ``probability`` is at least one half. ``role`` is ``train`` or
     ``test`` for entries with a declared counterpart, and ``is_declared`` then tells whether
-    ``candidate_id`` is one. An entry that agrees with no other keeps its row, with nulls.
+    ``candidate_id`` is one; ``matches_when_hidden`` whether the entry would be matched, wrongly, if
+    it had none. An entry that agrees with no other keeps its row, with nulls.
     """
     entries = _entries(lines)
     flat, nested = entries.where(~F.col("is_nested")), entries.where("is_nested")
     pairs = materialize(_agreements(_with_typos(flat, nested), _with_names(nested)))
-    likeliest = F.max(F.struct("probability", "candidate_id", "is_declared")).alias("best")
-    best = join_skewed(pairs, _learn(pairs), _PATTERN).groupBy("manga_id").agg(likeliest)
+    candidate = F.struct("probability", "candidate_id", "is_declared")
+    is_hidden = F.col("is_hidden")
+    scored = join_skewed(pairs, _learn(pairs), _PATTERN).groupBy("manga_id")
+    best = scored.agg(
+        F.max(F.when(~is_hidden, candidate)).alias("best"),
+        F.max(F.when(is_hidden, candidate)).alias("stranger"),
+    )
+
+    def is_likely(found: str) -> Column:
+        return F.coalesce(F.col(f"{found}.probability") >= 0.5, F.lit(False))
+
     return flat.join(best, "manga_id", "left").select(
         "manga_id",
         "role",
         "best.candidate_id",
         "best.probability",
-        F.coalesce(F.col("best.probability") >= 0.5, F.lit(False)).alias("is_match"),
+        is_likely("best").alias("is_match"),
         "best.is_declared",
+        F.when(F.col("bridged"), is_likely("stranger")).alias("matches_when_hidden"),
     )
 
 
@@ -125,17 +137,32 @@ def _keyed(named: DataFrame) -> DataFrame:
 
 
 def _agreements(flat: DataFrame, nested: DataFrame) -> DataFrame:
-    """Each flat entry's candidates, with their whole pattern and whether they are declared."""
-    groups = _keyed(nested).groupBy("key")
-    delegates = groups.agg(
-        F.min("manga_id").alias("candidate_id"),
-        F.min_by("work_id", "manga_id").alias("candidate_work_id"),
-        (F.count("*") == 1).alias("is_unique"),
-    )
-    is_declared = F.when(F.col("bridged"), F.col("work_id") == F.col("candidate_work_id"))
+    """Each flat entry's candidates, with their whole pattern and whether they are declared.
+
+    With ``is_hidden`` they are those that remain without the entry's own work. Three works per key
+    are enough to tell the first of the others and whether it is alone.
+    """
+    works = _keyed(nested).groupBy("key", "work_id")
+    works = works.agg(F.min("manga_id").alias("first_id"), F.count("*").alias("n_entries"))
+    place = F.row_number().over(Window.partitionBy("key").orderBy("first_id"))
+    leading = works.withColumn("place", place).where(F.col("place") <= 3).groupBy("key")
+    listed = F.sort_array(F.collect_list(F.struct("first_id", "work_id", "n_entries")))
+
+    trials = F.when(F.col("bridged"), F.lit([False, True])).otherwise(F.lit([False]))
+    own_work, delegate = F.col("work_id"), F.get("works", 0)
+    visible = F.filter("works", lambda work: ~F.col("is_hidden") | (work["work_id"] != own_work))
+    candidate = {
+        "candidate_id": delegate["first_id"],
+        "is_declared": F.when(F.col("bridged"), delegate["work_id"] == own_work),
+        "is_unique": (F.size("works") == 1) & (delegate["n_entries"] == 1),
+    }
     return (
-        join_skewed(_keyed(flat), delegates, ["key"])
-        .groupBy("manga_id", "candidate_id", "role", is_declared.alias("is_declared"))
+        join_skewed(_keyed(flat), leading.agg(listed.alias("works")), ["key"])
+        .withColumn("is_hidden", F.explode(trials))
+        .withColumn("works", visible)
+        .where(F.size("works") > 0)
+        .withColumns(candidate)
+        .groupBy("manga_id", "is_hidden", "candidate_id", "role", "is_declared")
         .agg(
             F.min("name_edits").alias("name_edits"),
             F.bit_or("equal_fields").alias("equal_fields"),

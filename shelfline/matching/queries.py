@@ -5,8 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfline.matching import duplicates
 from shelfline.matching.across_sources import match_entries
 from shelfline.matching.similar_tags import nearest_titles
+from shelfline.matching.works import consolidate
 from shelfline.operators.versions import current_tag_sets
 from shelfline.sources.datasets import read_archive, read_snapshot
+from shelfline.workspace import new_folder
 
 
 def same_title_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +31,11 @@ def link_works_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.works(read_archive(spark, data_dir))
 
 
+def consolidate_works(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per work, with each field from the latest of its entries that has a value."""
+    return consolidate(read_archive(spark, data_dir), new_folder(spark, "works"))
+
+
 def similar_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to five titles with similar tags for each title of the current catalogue."""
     return nearest_titles(current_tag_sets(read_snapshot(spark, data_dir)))

@@ -1,43 +1,47 @@
-"""Each title's nearest neighbours by the Jaccard similarity of their tag sets, found exactly.
-
-Titles with equal sets are searched for once. Of the sets that overlap a set in exactly some
-subset, the smallest are the most similar to it. So every subset keeps the few smallest sets that
-contain it, and a set finds its best neighbours by looking up its own subsets: linear work, however
-many titles share a tag. The rare wide sets, which have too many subsets, go through a prefix
-filter instead.
+"""Each title's nearest neighbours by the Jaccard similarity of their tag sets.
+
+Titles with equal sets are searched for once. In each of several bands, a set's signature is the
+hashes of its tags in rising order: first its MinHash, then the MinHash of the rest, and so on.
+Sorting by signature thus splits every bucket by further hashes as far as it is crowded, and puts a
+set next to those that share most of them (Bawa et al., "LSH Forest", 2005). Each set is compared
+with the few that follow it, so the work is linear for sets of any width. Similarities are exact,
+but a neighbour can be missed.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfline.functions.evaluation import pinned
-from shelfline.functions.text import TAG_SEPARATOR
+from shelfline.functions.evaluation import let
 from shelfline.operators.skew import join_skewed, spread
 from shelfline.workspace import materialize
 
 
 def nearest_titles(
-    tag_sets: DataFrame, top: int = 5, min_similarity: float = 0.5, narrow_size: int = 10
+    tag_sets: DataFrame,
+    top: int = 5,
+    min_similarity: float = 0.5,
+    bands: int = 40,
+    reach: int = 8,
 ) -> DataFrame:
     """The ``top`` most similar other titles of each title, if they reach ``min_similarity``.
 
-    ``narrow_size`` is the largest set whose subsets are listed. It changes no similarity.
+    More ``bands``, or a longer ``reach`` within each, miss fewer neighbours.
     """
-    titles = materialize(tag_sets.withColumn("size", F.size("tags")))
+    titles = materialize(tag_sets)
     # One more than asked for, because a title may find itself.
     wanted = top + 1
-    sets = materialize(
-        _first(titles, ["tags", "size"], ["manga_id"], wanted)
-        .withColumns({"set_id": F.col("first")[0]["manga_id"], "ids": F.col("first.manga_id")})
-        .drop("first")
-    )
-    is_narrow = F.col("size") <= narrow_size
-    candidates = _by_subsets(sets.where(is_narrow), min_similarity, wanted)
-    if not sets.where(~is_narrow).isEmpty():
-        candidates = candidates.union(_by_prefixes(sets, min_similarity, narrow_size, wanted))
-    best = _best(candidates.where(F.col("similarity") >= min_similarity), wanted)
+    ids = F.col("first.manga_id")
+    sets = _first(titles, "tags", ["manga_id"], wanted)
+    sets = materialize(sets.select("tags", ids[0].alias("set_id"), ids.alias("ids")))
+
+    close = compared_sets(sets, bands, reach).where(F.col("similarity") >= min_similarity)
+    both_ways = F.stack(F.lit(2), "set_id", "other_id", "other_id", "set_id")
+    pairs = close.select(both_ways.alias("set_id", "other_id"), "similarity").distinct()
+    pairs = pairs.union(sets.select("set_id", "set_id", F.lit(1.0)))
+    members = sets.select(F.col("set_id").alias("other_id"), F.explode("ids").alias("neighbour_id"))
+    found = join_skewed(pairs, members, ["other_id"]).withColumn("negated", -F.col("similarity"))
+    best = _first(found, "set_id", ["negated", "neighbour_id"], wanted)
+
     others = F.filter("first", lambda found: found["neighbour_id"] != F.col("manga_id"))
     return (
         join_skewed(titles, sets.join(best, "set_id").select("tags", "first"), ["tags"])
@@ -51,111 +55,32 @@ def nearest_titles(
     )
 
 
-def _leading(rows: DataFrame, group: list[str], order: list[str], count: int) -> DataFrame:
-    """Each group's first few rows by ``order``. Spark trims the groups before it shuffles."""
-    place = F.row_number().over(Window.partitionBy(group).orderBy(order))
-    return rows.withColumn("place", place).where(F.col("place") <= count).drop("place")
-
-
-def _first(rows: DataFrame, group: list[str], order: list[str], count: int) -> DataFrame:
-    """Like ``_leading``, as one sorted array ``first`` per group."""
-    first = F.sort_array(F.collect_list(F.struct(order))).alias("first")
-    return _leading(rows, group, order, count).groupBy(group).agg(first)
-
-
-def _best(candidates: DataFrame, wanted: int) -> DataFrame:
-    """Per ``set_id``, its ``first`` few distinct neighbours by ``negated`` similarity."""
-    pairs = candidates.groupBy("set_id", "neighbour_id")
-    distinct = pairs.agg((-F.max("similarity")).alias("negated"))
-    return _first(distinct, ["set_id"], ["negated", "neighbour_id"], wanted)
-
-
-def _jaccard(overlap: Column, other_size: str) -> Column:
-    return overlap / (F.col("size") + F.col(other_size) - overlap)
-
-
-def _by_subsets(sets: DataFrame, min_similarity: float, wanted: int) -> DataFrame:
-    """Candidates among narrow sets. Of a pair's rows, that of its whole overlap is exact."""
-    mask = F.col("mask")
-    subset = F.filter("tags", lambda _, index: F.getbit(mask, index) == 1)
-    subsets = (
+def compared_sets(sets: DataFrame, bands: int, reach: int) -> DataFrame:
+    """Per ``set_id`` and band, up to ``reach`` rows with an ``other_id`` and ``similarity``."""
+    signature = F.sort_array(F.transform("tags", lambda tag: F.xxhash64("band", tag)))
+    order = ["band", "signature"]
+    signed = (
         spread(sets)
-        .withColumn("mask", F.explode(F.sequence(F.lit(1), F.expr("shiftleft(1, size) - 1"))))
-        .withColumn("overlap", F.bit_count(mask))
-        .where(F.col("overlap") / F.col("size") >= min_similarity)
-        .withColumn("subset", pinned(F.array_join(subset, TAG_SEPARATOR)))
-    )
-    holders = subsets.select("subset", "size", F.explode("ids").alias("neighbour_id"))
-    smallest = _first(holders, ["subset"], ["size", "neighbour_id"], wanted)
-    return (
-        join_skewed(subsets, smallest.where(F.size("first") > 1), ["subset"])
-        .withColumn("other", F.explode("first"))
-        .withColumn("similarity", _jaccard(F.col("overlap"), "other.size"))
-        .select("set_id", "other.neighbour_id", "similarity")
-    )
-
-
-def _by_prefixes(
-    sets: DataFrame, min_similarity: float, narrow_size: int, wanted: int
-) -> DataFrame:
-    """Candidates among the pairs with a wide set.
-
-    A set is first compared with a few sets of each bucket in which a neighbour could lie. It then
-    searches the rest of a bucket only if the bucket's ``bound`` beats what it has found, so a
-    crowd of near copies is not compared pair by pair.
-    """
-    least_overlap = math.floor(min_similarity * narrow_size) + 1
-    large_enough = sets.where(F.col("size") >= least_overlap)
-    members = materialize(_buckets(large_enough, min_similarity, least_overlap))
-    buckets = members.groupBy("signature", "bucket").count()
-    probes = materialize(
-        join_skewed(members.drop("bucket"), buckets, ["signature"])
-        .withColumn("bound", _jaccard(F.least("reach", "bucket.reach"), "bucket.size"))
-        .where(F.col("bound") >= min_similarity)
-        .where(F.greatest("size", "bucket.size") > narrow_size)
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        .select("set_id", "band", signature.alias("signature"))
+        .repartitionByRange(*order)
+        .withColumn("stretch", F.spark_partition_id())
     )
-    found = materialize(_compare(probes, _leading(members, ["bucket"], ["set_id"], wanted), sets))
-    last_found = -F.get("first", wanted - 1)["negated"]
-    promising = (
-        probes.where(F.col("count") > wanted)
-        .join(_best(found, wanted), "set_id", "left")
-        .where(F.col("bound") > F.zeroifnull(last_found))
-    )
-    return found.union(_compare(promising, members, sets))
+    ahead = Window.partitionBy("stretch", "band").orderBy("signature").rowsBetween(1, reach)
+    following = F.collect_list(F.struct("set_id", "signature")).over(ahead)
 
+    def compare(other: Column) -> Column:
+        sizes = F.size("signature") + F.size(other["signature"])
+        overlap = F.size(F.array_intersect("signature", other["signature"]))
+        similarity = let(overlap, lambda shared: shared / (sizes - shared))
+        return F.struct(other["set_id"].alias("other_id"), similarity.alias("similarity"))
 
-def _buckets(sets: DataFrame, min_similarity: float, least_overlap: int) -> DataFrame:
-    """Each set once per ``signature`` that could be the rarest tags it shares with a neighbour.
+    compared = F.inline(F.transform("following", compare))
+    return signed.withColumn("following", following).select("set_id", compared)
 
-    A signature is two tags, or one where a single shared tag can make a neighbour. ``reach`` is
-    the most tags that the set can then share. Signature, size and reach name its ``bucket``.
-    """
-    tagged = sets.select("set_id", "size", F.explode("tags").alias("tag"))
-    by_rarity = (
-        join_skewed(tagged, tagged.groupBy("tag").count(), ["tag"])
-        .groupBy("set_id", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "tag")))["tag"].alias("ordered"))
-    )
-    size, skipped = F.col("size"), F.col("skipped")
-    may_skip = size - F.floor(size * min_similarity).cast("int")
-    firsts = F.posexplode(F.slice("ordered", 1, may_skip + 1))
-    signed = by_rarity.select("*", firsts.alias("skipped", "signature"))
-    if least_overlap > 1:
-        seconds = F.posexplode(F.slice("ordered", skipped + 2, may_skip - skipped + 1))
-        signed = signed.select("*", seconds.alias("gap", "second")).withColumns(
-            {"signature": F.xxhash64("signature", "second"), "skipped": skipped + F.col("gap")}
-        )
-    placed = signed.select("set_id", "size", "signature", (size - skipped).alias("reach"))
-    return placed.withColumn("bucket", F.struct("signature", "size", "reach"))
 
-
-def _compare(probes: DataFrame, members: DataFrame, sets: DataFrame) -> DataFrame:
-    """The exact similarity of each probing set to the ``members`` of the buckets that it probes."""
-    others = members.select("bucket", F.col("set_id").alias("other_id"))
-    pairs = join_skewed(probes, others, ["bucket"]).select("set_id", "other_id").distinct()
-    other_sets = sets.select(F.col("set_id").alias("other_id"), F.struct("*").alias("other"))
-    paired = join_skewed(join_skewed(pairs, sets, ["set_id"]), other_sets, ["other_id"])
-    similarity = _jaccard(F.size(F.array_intersect("tags", "other.tags")), "other.size")
-    return paired.withColumn("similarity", similarity).select(
-        "set_id", F.explode("other.ids").alias("neighbour_id"), "similarity"
-    )
+def _first(rows: DataFrame, group: str, order: list[str], count: int) -> DataFrame:
+    """Each group's ``first`` few rows by ``order``. Spark trims the groups before it shuffles."""
+    place = F.row_number().over(Window.partitionBy(group).orderBy(order))
+    leading = rows.withColumn("place", place).where(F.col("place") <= count)
+    return leading.groupBy(group).agg(F.sort_array(F.collect_list(F.struct(order))).alias("first"))

@@ -7,10 +7,13 @@ from shelfline.operators.skew import join_skewed
 from shelfline.schemas import LINE_PLACE, SNAPSHOT_COLUMNS, SNAPSHOT_KEY, SNAPSHOT_VALUES
 
 
-def last_landed(normalized: DataFrame) -> DataFrame:
-    """Per key, the row that landed last, and the number ``n_records`` of rows it stands for."""
+def last_landed(normalized: DataFrame, *also: str) -> DataFrame:
+    """Per key, the row that landed last, and the number ``n_records`` of rows it stands for.
+
+    The row has the snapshot's columns and those named in ``also``.
+    """
     winners = normalized.groupBy(*SNAPSHOT_KEY).agg(
-        F.max_by(F.struct(*SNAPSHOT_VALUES), F.struct(*LINE_PLACE)).alias("winner"),
+        F.max_by(F.struct(*SNAPSHOT_VALUES, *also), F.struct(*LINE_PLACE)).alias("winner"),
         F.count("*").alias("n_records"),
     )
     return winners.select("manga_id", "winner.*", "load_date", "n_records")

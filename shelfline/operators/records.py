@@ -70,8 +70,8 @@ def identified_records(lines: DataFrame) -> DataFrame:
     return with_id.where(F.col("manga_id").isNotNull())
 
 
-def normalize(lines: DataFrame) -> DataFrame:
-    """One snapshot row per record, with the line's place and load date. Repeats stay."""
+def normalize(lines: DataFrame, **more: Column) -> DataFrame:
+    """One snapshot row per record, with the line's place and any ``more`` fields. Repeats stay."""
     resolved = records(lines).withColumns(
         {
             "manga_id": fields.manga_id(RECORD),
@@ -81,9 +81,10 @@ def normalize(lines: DataFrame) -> DataFrame:
             "year_text": fields.year_text(RECORD),
             "tags": fields.joined_tags(fields.tag_names(RECORD)),
             "updated_text": fields.updated_text(RECORD),
+            **more,
         }
     )
-    return resolved.withColumns(_typed_columns()).select(*LINE_PLACE, *SNAPSHOT_COLUMNS)
+    return resolved.withColumns(_typed_columns()).select(*LINE_PLACE, *SNAPSHOT_COLUMNS, *more)
 
 
 @cache

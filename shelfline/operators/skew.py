@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 8 << 20
@@ -34,12 +34,21 @@ def broadcast_if_small(table: DataFrame, limit_bytes: int = BROADCAST_BYTES) ->
 
     Adaptive execution would find that out too, but only after it has shuffled the other side.
     """
-    texts = [F.col(name).cast("string") for name in table.columns]
-    row_bytes = F.octet_length(F.concat_ws("", *texts)) + _FIELD_BYTES * len(texts)
-    size = table.agg(F.sum(row_bytes)).first()[0] or 0
+    size = table.agg(_total_bytes(table.columns)).first()[0]
     return F.broadcast(table) if size <= limit_bytes else table
 
 
+def matching_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs in ``wanted``, a table that is cheap to read.
+
+    The range of the keys reaches the scan, and ``rows`` is shuffled only if the keys are many.
+    """
+    keys = wanted.select(key)
+    first, last, size = keys.agg(F.min(key), F.max(key), _total_bytes([key])).first()
+    in_range = rows.where(F.col(key).between(F.lit(first), F.lit(last)))
+    return in_range.join(F.broadcast(keys) if size <= BROADCAST_BYTES else keys, key, "semi")
+
+
 def number_rows(
     rows: DataFrame, group: Sequence[str], chunk: Sequence[str], order: Sequence[str], name: str
 ) -> DataFrame:
@@ -78,3 +87,8 @@ def with_previous(
     for part in settled[:-1]:
         linked = linked.unionByName(part)
     return linked.drop("closing")
+
+
+def _total_bytes(columns: Sequence[str]) -> Column:
+    texts = [F.col(name).cast("string") for name in columns]
+    return F.zeroifnull(F.sum(F.octet_length(F.concat_ws("", *texts)) + _FIELD_BYTES * len(texts)))

@@ -1,30 +1,55 @@
-"""Direct access to the folders behind Spark paths, for what Spark's readers and writers lack."""
+"""Direct access to the folders behind Spark paths, for what Spark's readers and writers lack.
+
+Locations are opened where the job is submitted, with the session's Hadoop settings, so Spark and
+Arrow reach the same store. An opened file system can travel to the tasks.
+"""
 
 import contextlib
 import os
+import posixpath
 import re
 import uuid
 from collections.abc import Iterator
 
 from pyarrow import fs
+from pyspark.errors import PySparkRuntimeError
+from pyspark.sql import SparkSession
 
 # Unfinished files wait in this folder below a root. Spark's readers skip it for its underscore.
 STAGING_FOLDER = "_staging"
 
-
-def open_location(location: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system of a Spark path or URI, and the path within it."""
-    if location.startswith("file:") or "://" not in location:
-        return fs.LocalFileSystem(), os.path.abspath(re.sub(r"\Afile:/*", "/", location))
-    filesystem, path = fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", location))
-    return filesystem, path.rstrip("/")
+_S3_LOCATION = re.compile(r"s3[an]?://(([^/]+).*)", re.DOTALL)
+# Arrow's S3 options, with the names that Hadoop has for them after "fs.s3a.".
+_S3_SETTINGS = {
+    "endpoint_override": "endpoint",
+    "region": "endpoint.region",
+    "access_key": "access.key",
+    "secret_key": "secret.key",
+    "session_token": "session.token",
+}
 
 
 def qualified(location: str) -> str:
-    """``location`` with a scheme, so that Spark, Arrow and every executor mean the same folder."""
-    if location.startswith("file:") or "://" not in location:
-        return f"file:{open_location(location)[1]}"
-    return location.rstrip("/")
+    """``location`` with a scheme. A path without one lies on the session's ``fs.defaultFS``."""
+    if location.startswith("file:"):
+        return "file:" + os.path.abspath(re.sub(r"\Afile:/*", "/", location))
+    if "://" in location:
+        return location.rstrip("/")
+    default = _hadoop_setting("fs.defaultFS") or "file:"
+    if default.startswith("file:"):
+        return f"file:{os.path.abspath(location)}"
+    home = f"/user/{SparkSession.active().sparkContext.sparkUser()}"
+    return default.rstrip("/") + posixpath.normpath(posixpath.join(home, location))
+
+
+def open_location(location: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system of a Spark path or URI, and the path within it."""
+    location = qualified(location)
+    if location.startswith("file:"):
+        return fs.LocalFileSystem(), location.removeprefix("file:")
+    if in_bucket := _S3_LOCATION.fullmatch(location):
+        return fs.S3FileSystem(**_s3_options(in_bucket[2])), in_bucket[1]
+    return fs.FileSystem.from_uri(location)
 
 
 def make_folder(location: str) -> None:
@@ -35,9 +60,30 @@ def make_folder(location: str) -> None:
 
 def child_folders(location: str) -> list[str]:
     """The names of the folders directly inside ``location``; none if it does not exist."""
+    return _children(location, fs.FileType.Directory)
+
+
+def child_files(location: str) -> list[str]:
+    """The names of the files directly inside ``location``; none if it does not exist."""
+    return _children(location, fs.FileType.File)
+
+
+def read_note(location: str) -> str | None:
+    """The text of a small file, or ``None`` if there is no such file."""
     filesystem, path = open_location(location)
-    entries = filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True))
-    return [entry.base_name for entry in entries if entry.type == fs.FileType.Directory]
+    with contextlib.suppress(FileNotFoundError), filesystem.open_input_stream(path) as note:
+        return note.read().decode()
+    return None
+
+
+def write_note(location: str, text: str) -> None:
+    """Write a small file that appears whole or not at all. Its draft's name starts with a dot."""
+    filesystem, path = open_location(location)
+    filesystem.create_dir(posixpath.dirname(path))
+    draft = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}"
+    with filesystem.open_output_stream(draft) as note:
+        note.write(text.encode())
+    filesystem.move(draft, path)
 
 
 @contextlib.contextmanager
@@ -50,3 +96,29 @@ def staging_area(root: str) -> Iterator[str]:
         yield location
     finally:
         filesystem.delete_dir(path)
+
+
+def _children(location: str, kind: fs.FileType) -> list[str]:
+    filesystem, path = open_location(location)
+    entries = filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True))
+    return sorted(entry.base_name for entry in entries if entry.type == kind)
+
+
+def _hadoop_setting(name: str) -> str | None:
+    try:
+        spark = SparkSession.active()
+    except PySparkRuntimeError:
+        return None
+    return spark.conf.get(name, None) or spark.sparkContext._jsc.hadoopConfiguration().get(name)
+
+
+def _s3_options(bucket: str) -> dict:
+    def setting(name: str) -> str | None:
+        own = _hadoop_setting(f"fs.s3a.bucket.{bucket}.{name}")
+        return own or _hadoop_setting(f"fs.s3a.{name}")
+
+    options = {option: value for option, name in _S3_SETTINGS.items() if (value := setting(name))}
+    return options | {
+        "scheme": "http" if setting("connection.ssl.enabled") == "false" else "https",
+        "force_virtual_addressing": setting("path.style.access") != "true",
+    }

@@ -1,8 +1,6 @@
 """The jobs that chain several steps: the daily run, its resumable form and the backfill."""
 
-import contextlib
 import datetime as dt
-import uuid
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -10,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from shelfline.dates import DateLike, Dates, date_range, parse_dates
 from shelfline.operators.marts import MARTS
-from shelfline.paths import open_location
+from shelfline.paths import read_note, write_note
 from shelfline.plans.extract import extract
 from shelfline.plans.load import LineSource, LoadReport, load, load_landed
 from shelfline.plans.refresh import refresh
@@ -82,19 +80,11 @@ class _Progress:
     """One small file per finished step, listing the dates that the step wrote."""
 
     def __init__(self, location: str) -> None:
-        self._filesystem, self._folder = open_location(location)
+        self._location = location
 
     def dates_of(self, step: str) -> list[dt.date] | None:
-        with (
-            contextlib.suppress(FileNotFoundError),
-            self._filesystem.open_input_stream(f"{self._folder}/{step}") as note,
-        ):
-            return parse_dates(note.read().decode().split())
-        return None
+        note = read_note(f"{self._location}/{step}")
+        return None if note is None else parse_dates(note.split())
 
     def finish(self, step: str, dates: Dates) -> None:
-        self._filesystem.create_dir(self._folder)
-        draft = f"{self._folder}/.{uuid.uuid4().hex}"
-        with self._filesystem.open_output_stream(draft) as note:
-            note.write("\n".join(map(str, dates)).encode())
-        self._filesystem.move(draft, f"{self._folder}/{step}")
+        write_note(f"{self._location}/{step}", "\n".join(map(str, dates)))

@@ -17,16 +17,13 @@ def extract(zone: RawZone, api: Api, dates: Dates, records_per_file: int = 250_0
     """Land the runs of some logical dates, and return each run's ``outcome`` and ``error``.
 
     ``api`` carries the endpoints, the page size and the retry policy. A run lands at its
-    ``run_key``: the file ``load_date=DATE/manga_STAMP_RUN.jsonl``, or for a long run a folder of
-    that stem with numbered parts. Keys thus sort by start time, run and offset, and nothing is
-    ever replaced. A run is moved in only when all of it is written, so one that fails or is
-    stopped leaves nothing to see.
+    ``run_key``, the folder ``load_date=DATE/manga_STAMP_RUN``, as one or more numbered parts. Keys
+    thus sort by start time, run and offset, and nothing is ever replaced. A run counts as data only
+    when all its parts are in place, so one that fails or is stopped leaves nothing to load.
     """
     runs, log = api.fetch(zone.spark, dates)
     pages = materialize(paging.decide_pages(runs, log, api.policy))
-    in_parts = F.col("last_offset") >= records_per_file
-    stem = F.concat_ws("_", F.lit("manga"), "run_stamp", _sortable(F.col("run_id")))
-    name = F.when(in_parts, stem).otherwise(F.concat(stem, F.lit(DATA_SUFFIX)))
+    name = F.concat_ws("_", F.lit("manga"), "run_stamp", _sortable(F.col("run_id")))
     outcomes = materialize(
         paging.finish_runs(runs, pages)
         .withColumn("run_stamp", stamp(F.col("started_at")))
@@ -36,7 +33,7 @@ def extract(zone: RawZone, api: Api, dates: Dates, records_per_file: int = 250_0
     part_key = F.format_string(f"%s/part-%010d{DATA_SUFFIX}", "run_key", part_no)
     lines = F.transform(page_records(paging.BODY)["text"], lambda text: F.concat(text, F.lit("\n")))
     pieces = paging.kept_pages(outcomes, pages, log).select(
-        F.when(in_parts, part_key).otherwise(F.col("run_key")).alias("object_key"),
+        part_key.alias("object_key"),
         "page_offset",
         F.concat_ws("", lines).alias("content"),
     )

@@ -63,16 +63,24 @@ def load_landed(warehouse: Warehouse, zone: RawZone, dates: Dates) -> LoadReport
 def load(warehouse: Warehouse, source: LineSource, dates: Dates, audit: bool = False) -> LoadReport:
     """Upsert all records of some dates, in one pass however many dates there are.
 
-    The batch is staged as a table for the count and the merge, and released afterwards. Only dates
-    with records are rewritten. A date is always read whole, and only once this job has its turn,
-    so repeating a load or running two at once ends in the same table.
+    A date is always read whole, and only once this job has its turn, so repeating a load or
+    running two at once ends in the same table.
+    """
+    dates = parse_dates(dates)
+    return upsert(warehouse, lambda: last_landed(normalize(source(dates))), dates, audit)
+
+
+def upsert(
+    warehouse: Warehouse, winners: Callable[[], DataFrame], dates: Dates, audit: bool = False
+) -> LoadReport:
+    """Wait for the turn at ``dates``, and merge the rows that ``winners`` then gives, one per key.
+
+    They are staged as a table for the count and the merge, and released afterwards. Only dates
+    with records are rewritten.
     """
     dates = parse_dates(dates)
     snapshot = warehouse.snapshot
-    with (
-        warehouse.writing(dates, snapshot),
-        staged(last_landed(normalize(source(dates)))) as batch,
-    ):
+    with warehouse.writing(dates, snapshot) as turn, staged(winners()) as batch:
         counted = dict(batch.groupBy("load_date").sum("n_records").collect())
         n_records = {date: counted.get(date, 0) for date in dates}
         for date, count in n_records.items():
@@ -85,5 +93,5 @@ def load(warehouse: Warehouse, source: LineSource, dates: Dates, audit: bool = F
         merged = merge(snapshot.read(counted), batch)
         if audit:
             merged = materialize(merged)
-        snapshot.overwrite(merged)
+        snapshot.overwrite(merged, turn)
         return LoadReport(n_records, merged if audit else None)

@@ -8,7 +8,7 @@ from shelfline.operators.records import classify, is_blank, rejects
 from shelfline.operators.skew import join_skewed, number_rows
 from shelfline.operators.versions import daily_rows
 from shelfline.schemas import LINE_PLACE, SNAPSHOT_COLUMNS
-from shelfline.sources.dated_table import DatedTable
+from shelfline.sources.dated_table import DatedTable, Turn
 from shelfline.sources.objects import write_ordered_objects
 from shelfline.sources.raw_zone import DATA_SUFFIX, RawZone
 from shelfline.workspace import materialize
@@ -65,12 +65,12 @@ def lines_in_order(zone: RawZone) -> DataFrame:
     return numbered.select("load_date", "position", "line")
 
 
-def repair(snapshot: DataFrame, target: DatedTable) -> DataFrame:
+def repair(snapshot: DataFrame, target: DatedTable, turn: Turn | None = None) -> DataFrame:
     """Write one row per title and date to ``target``, which may be the snapshot's own table.
 
     Returns the kept rows with the number of rows and of distinct versions that each key had.
     """
     versions = snapshot.groupBy(*SNAPSHOT_COLUMNS).count()
     repaired = materialize(daily_rows(versions, n_rows=F.sum("count"), n_versions=F.count("*")))
-    target.overwrite(repaired)
+    target.overwrite(repaired, turn)
     return repaired

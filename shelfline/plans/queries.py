@@ -1,5 +1,7 @@
 """Each job, run on a working copy of a data folder, with its stored result read back."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,12 +13,13 @@ from shelfline.plans.daily import backfill, run_daily
 from shelfline.plans.extract import count_landed, extract
 from shelfline.plans.late_files import is_late, reload_late
 from shelfline.plans.load import archived, load, load_landed
+from shelfline.plans.purge import purge
 from shelfline.plans.refresh import refresh, stacked_marts
 from shelfline.session import run_side_by_side
 from shelfline.sources import datasets
 from shelfline.sources.dated_table import DatedTable
 from shelfline.sources.paged_api import RecordedApi
-from shelfline.workspace import new_folder
+from shelfline.workspace import materialize, new_folder
 
 
 def extract_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,6 +141,35 @@ def repair_repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.repair(snapshot, datasets.new_warehouse(spark).snapshot)
 
 
+def purge_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each date loses and keeps when every title that was ever cancelled is erased."""
+    warehouse = datasets.restore_warehouse(spark, data_dir)
+    snapshot, archive = warehouse.snapshot, datasets.archive_table(spark, warehouse.root)
+    archive.overwrite(datasets.read_table(spark, data_dir, "raw_lines"))
+    refresh(warehouse, snapshot.dates())
+    before = materialize(_sizes(lines=archive.read(), rows=snapshot.read()))
+    purge(warehouse, archive, snapshot.read().where(F.col("status") == "cancelled"))
+
+    after = _sizes(lines_left=archive.read(), rows_left=snapshot.read())
+    counts = warehouse.mart("daily_counts").read().groupBy("load_date")
+    totals = counts.agg(F.sum("count_manga").alias("mart_total"))
+    sizes = before.join(after, "load_date", "left").join(totals, "load_date", "left").fillna(0)
+    return sizes.select(
+        "load_date",
+        (F.col("lines") - F.col("lines_left")).alias("lines_removed"),
+        "lines_left",
+        (F.col("rows") - F.col("rows_left")).alias("rows_removed"),
+        "rows_left",
+        "mart_total",
+    )
+
+
+def _sizes(**tables: DataFrame) -> DataFrame:
+    """Per load date, the number of rows of each table under its name."""
+    tagged = (rows.select("load_date", F.lit(name).alias("table")) for name, rows in tables.items())
+    return reduce(DataFrame.union, tagged).groupBy("load_date").pivot("table", [*tables]).count()
+
+
 def _recorded_api(spark: SparkSession, data_dir: str) -> RecordedApi:
     runs = datasets.read_runs(spark, data_dir)
     return RecordedApi(runs, datasets.read_request_log(spark, data_dir))

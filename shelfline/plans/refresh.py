@@ -1,5 +1,6 @@
 """The mart jobs: rebuild some dates of the stored aggregates from the snapshot."""
 
+import datetime as dt
 from collections.abc import Collection
 from functools import partial, reduce
 
@@ -10,6 +11,7 @@ from shelfline.dates import Dates, parse_dates
 from shelfline.operators.calendar import on_dates
 from shelfline.operators.marts import MARTS, summarize
 from shelfline.session import run_side_by_side
+from shelfline.sources.dated_table import Turn
 from shelfline.sources.warehouse import Warehouse
 from shelfline.workspace import staged
 
@@ -26,15 +28,23 @@ def refresh(
     are then written side by side.
     """
     dates = parse_dates(dates)
-    with warehouse.writing(dates, *map(warehouse.mart, marts)):
+    with warehouse.writing(dates, *map(warehouse.mart, marts)) as turn:
         if not dates:
             return
         rows = warehouse.snapshot.read(dates) if snapshot is None else on_dates(snapshot, dates)
-        with staged(summarize(rows)) as summary:
-            writes = [
-                partial(warehouse.mart(name).replace, MARTS[name](summary), dates) for name in marts
-            ]
-            run_side_by_side(warehouse.spark, writes)
+        rebuild_marts(warehouse, rows, dates, marts, turn)
+
+
+def rebuild_marts(
+    warehouse: Warehouse, rows: DataFrame, dates: list[dt.date], marts: Collection[str], turn: Turn
+) -> None:
+    """The work of ``refresh``, for a job that already has its turn and the dates' snapshot rows."""
+    with staged(summarize(rows)) as summary:
+        writes = [
+            partial(warehouse.mart(name).replace, MARTS[name](summary), dates, turn)
+            for name in marts
+        ]
+        run_side_by_side(warehouse.spark, writes)
 
 
 def stacked_marts(warehouse: Warehouse) -> DataFrame:

@@ -1,12 +1,15 @@
 """Audits of the extracts: how the endpoints behave, and how cleanly their pages fit together."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.functions import fields
+from shelfline.functions.clock import seconds_between
 from shelfline.functions.json_values import JsonDocument
 from shelfline.operators import quantiles
 from shelfline.schemas import REQUEST_KEY
+from shelfline.sources import paging
+from shelfline.sources.http_rules import asked_wait_seconds
 
 
 def endpoint_statistics(log: DataFrame) -> DataFrame:
@@ -60,3 +63,34 @@ def page_overlap(scanned: DataFrame) -> DataFrame:
         F.count("manga_id").alias("n_ids"),
         F.count_if(F.col("overlaps") & F.isnotnull("manga_id")).alias("n_overlapping_ids"),
     )
+
+
+def retry_waits(log: DataFrame, policy: paging.RetryPolicy = paging.DEFAULT_POLICY) -> DataFrame:
+    """Per attempt that called for a retry: the wait that was due, and whether the retry kept it.
+
+    ``log`` also has each answer's ``retry_after`` header. If that asks for no wait, the policy's
+    backoff is due. ``waited_ms`` and ``too_early`` are null where no retry is logged.
+    """
+    attempt, status = F.col("attempt"), F.col("http_status")
+    page = Window.partitionBy("run_id", "endpoint", "page_offset").orderBy("attempt")
+    is_retried = F.lead(attempt).over(page) == attempt + 1
+    retried_at = F.when(is_retried, F.lead("requested_at").over(page))
+    failed = (
+        log.where(attempt.between(1, policy.attempts))
+        .dropDuplicates(list(REQUEST_KEY))
+        .withColumn("retried_at", retried_at)
+        .withColumn("goes_on", F.bool_and(paging.is_transient(status)).over(page))
+        .where(F.col("goes_on") & (attempt < policy.attempts))
+    )
+    ended_at = F.col("requested_at") + F.zeroifnull("elapsed_ms") * F.expr("INTERVAL 1 MILLISECOND")
+    asked = asked_wait_seconds(F.col("retry_after"), ended_at)
+    backoffs = [int(1000 * policy.pause_before(done + 1)) for done in range(policy.attempts)]
+    due_ms = F.when(asked > 0, F.floor(1000 * asked)).otherwise(F.lit(backoffs)[attempt])
+    waited_ms = F.floor(1000 * seconds_between(ended_at, F.col("retried_at")))
+    return failed.select(
+        *REQUEST_KEY,
+        "retry_after",
+        F.when(asked > 0, "retry_after").otherwise("backoff").alias("reason"),
+        due_ms.cast("bigint").alias("due_ms"),
+        waited_ms.cast("bigint").alias("waited_ms"),
+    ).withColumn("too_early", F.col("waited_ms") < F.col("due_ms"))

@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfline.operators.calendar import days_back, load_calendar
+from shelfline.dates import span
+from shelfline.operators.calendar import days_back, load_calendar, load_dates, on_dates
 from shelfline.operators.marts import daily_counts, summarize
 from shelfline.schemas import SNAPSHOT_KEY, SNAPSHOT_VALUES
+from shelfline.workspace import materialize
 
 
 def completeness(snapshot: DataFrame) -> DataFrame:
@@ -63,18 +65,29 @@ def gaps(snapshot: DataFrame) -> DataFrame:
 
 
 def outdated_counts(stored_counts: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """The dates and statuses for which the count mart disagrees with the snapshot.
+    """The dates and statuses for which the count mart needs a rebuild, each with the ``reason``.
 
-    A count is null where its side has no such group. These are the dates that need a rebuild.
+    The stored row is ``missing``, ``obsolete`` as the snapshot has no such group, ``repeated``, or
+    has a ``wrong_count``. Dates outside the snapshot's span are history that a rebuild would erase,
+    and are not judged.
     """
-    stored = stored_counts.withColumnRenamed("count_manga", "stored")
-    actual = daily_counts(summarize(snapshot)).withColumnRenamed("count_manga", "actual")
-    return (
-        stored.unionByName(actual, allowMissingColumns=True)
-        .groupBy("load_date", "status")
-        .agg(F.sum("stored").alias("stored_count"), F.sum("actual").alias("actual_count"))
-        .where(~F.col("stored_count").eqNullSafe(F.col("actual_count")))
+    counts = materialize(daily_counts(summarize(snapshot)))
+    stored = on_dates(stored_counts, span(load_dates(counts)))
+    both = stored.withColumnRenamed("count_manga", "stored").unionByName(
+        counts.withColumnRenamed("count_manga", "actual"), allowMissingColumns=True
     )
+    groups = both.groupBy("load_date", "status").agg(
+        F.count("stored").alias("n_stored_rows"),
+        F.sum("stored").alias("stored_count"),
+        F.sum("actual").alias("actual_count"),
+    )
+    reason = (
+        F.when(F.col("n_stored_rows") == 0, "missing")
+        .when(F.col("actual_count").isNull(), "obsolete")
+        .when(F.col("n_stored_rows") > 1, "repeated")
+        .when(F.col("stored_count") != F.col("actual_count"), "wrong_count")
+    )
+    return groups.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
 def _middle(ordered: Column) -> Column:

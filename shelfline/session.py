@@ -1,6 +1,7 @@
 """The Spark session: the settings that the jobs depend on, and sharing it between threads."""
 
 import contextlib
+import contextvars
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -16,8 +17,12 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-_ESTIMATED_BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
-_MEASURED_BROADCAST_LIMIT = "spark.sql.adaptive.autoBroadcastJoinThreshold"
+# For sessions that the library starts. The jobs build large expressions, and many alike.
+OWN_SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 STREAMING_DEFAULTS = {
@@ -29,15 +34,9 @@ STREAMING_DEFAULTS = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the required settings to a session that the caller built, and return it.
-
-    Spark's size estimate for parsed JSON is far too low, enough to broadcast a whole raw feed.
-    The session's broadcast limit is therefore applied only to sizes that Spark has measured.
-    """
+    """Apply the required settings to a session that the caller built, and return it."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
-    _set_default(spark, _MEASURED_BROADCAST_LIMIT, spark.conf.get(_ESTIMATED_BROADCAST_LIMIT))
-    spark.conf.set(_ESTIMATED_BROADCAST_LIMIT, "-1")
     return spark
 
 
@@ -50,7 +49,7 @@ def configure_streaming(spark: SparkSession) -> None:
 
 def build_session(app_name: str) -> SparkSession:
     """Start or join a session. Master, memory and storage come from ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName(app_name).config(map=OWN_SESSION_SETTINGS)
     return configure(builder.getOrCreate())
 
 
@@ -73,7 +72,10 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
 def run_side_by_side(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:
     """Run Spark actions at the same time, wait for all of them, and raise the first error."""
     with ThreadPoolExecutor() as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        started = [
+            pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     for action in started:
         action.result()
 

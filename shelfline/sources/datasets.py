@@ -7,6 +7,7 @@ warehouse is a data folder too.
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline import schemas
+from shelfline.operators.calendar import load_dates, on_dates
 from shelfline.operators.skew import spread
 from shelfline.paths import child_folders
 from shelfline.session import configure
@@ -28,8 +29,10 @@ DATA_TABLES = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` of a data folder."""
+    if kept := _dated_table(configure(spark), data_dir, name):
+        return kept.read()
     entry = name if name in child_folders(data_dir) else f"{name}.parquet"
-    return configure(spark).read.schema(DATA_TABLES[name]).parquet(f"{data_dir}/{entry}")
+    return spark.read.schema(DATA_TABLES[name]).parquet(f"{data_dir}/{entry}")
 
 
 def read_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +40,14 @@ def read_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ods_manga")
 
 
+def read_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshot's latest date: one folder of a warehouse, or a filtered scan of a dump."""
+    if kept := _dated_table(spark, data_dir, "ods_manga"):
+        return kept.read(kept.dates()[-1:])
+    dump = read_snapshot(spark, data_dir)
+    return on_dates(dump, load_dates(dump)[-1:])
+
+
 def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw archive, one row per line, ready to be parsed on every core."""
     return spread(read_table(spark, data_dir, "raw_lines"))
@@ -85,3 +96,8 @@ def restore_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = new_warehouse(spark)
     warehouse.snapshot.overwrite(read_snapshot(spark, data_dir))
     return warehouse
+
+
+def _dated_table(spark: SparkSession, data_dir: str, name: str) -> DatedTable | None:
+    table = DatedTable(spark, f"{data_dir}/{name}", DATA_TABLES[name])
+    return table if table.dates() else None

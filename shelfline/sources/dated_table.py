@@ -2,31 +2,32 @@
 
 import contextlib
 import datetime as dt
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfline.dates import Dates, parse_date, parse_dates
-from shelfline.operators.calendar import load_dates, on_dates
+from shelfline.operators.calendar import on_dates
 from shelfline.paths import child_folders
+from shelfline.sources.swap import pending_swaps, swap_in
 from shelfline.workspace import no_rows
 
+# Raises an error if the job may no longer write, as when it has lost its lease.
+Turn = Callable[[], None]
+
 
 def date_folder(location: str, date: dt.date) -> str:
     """The folder of one date."""
-    return f"{location}/load_date={date}"
+    return f"{location}/{_folder_name(date)}"
 
 
 def folder_dates(location: str, among: Dates | None = None) -> list[dt.date]:
     """The real dates that have a folder in ``location``, optionally only those ``among`` some."""
-    found = set()
-    for name in child_folders(location):
-        if name.startswith("load_date="):
-            with contextlib.suppress(ValueError):
-                found.add(parse_date(name.removeprefix("load_date=")))
-    return sorted(found if among is None else found.intersection(parse_dates(among)))
+    return _dates_named(child_folders(location), among)
 
 
 @dataclass(frozen=True)
@@ -47,43 +48,60 @@ class DatedTable:
 
     def dates(self) -> list[dt.date]:
         """The dates that have been written."""
-        return folder_dates(self.location)
+        coming = [name for swap in pending_swaps(self.location) for name in swap.new]
+        return _dates_named([*coming, *child_folders(self.location)])
 
     def read(self, dates: Dates | None = None) -> DataFrame:
-        """The rows of some dates, or of all. Only those dates' folders are listed."""
-        folders = [date_folder(self.location, date) for date in folder_dates(self.location, dates)]
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        reader = self.spark.read.format(self.file_format).schema(self.schema)
-        rows = reader.load(folders, basePath=self.location, **self.read_options)
-        return rows.select(self.columns)
+        """The rows of some dates, or of all. Only those dates' folders are listed.
 
-    def overwrite(self, rows: DataFrame) -> None:
+        A write that was stopped shows in all its dates or in none.
+        """
+        swaps = {name: swap for swap in pending_swaps(self.location) for name in swap.new}
+        paths_by_root = defaultdict(list)
+        for date in _dates_named([*swaps, *child_folders(self.location)], dates):
+            name, whole = _folder_name(date), [(self.location, date_folder(self.location, date))]
+            for root, path in swaps[name].data_files(name) if name in swaps else whole:
+                paths_by_root[root].append(path)
+        parts = [self._scan(root, paths) for root, paths in paths_by_root.items()]
+        return reduce(DataFrame.union, parts) if parts else no_rows(self.spark, self.schema)
+
+    def overwrite(self, rows: DataFrame, turn: Turn | None = None, emptied: Dates = ()) -> None:
         """Replace the dates that occur in ``rows``, which may be computed from this table.
 
-        Spark stages the files and swaps the folders only when every task has succeeded, so a
-        failed write keeps the old rows. The rebalance spreads a large date over many files and
-        gathers a small one into one.
+        Any other dates in ``emptied`` lose their rows. A failed or stopped write keeps the old rows
+        of all dates, or else counts as done; ``turn`` is checked at the last moment before that.
         """
+        stored = map(_folder_name, set(self.dates()).intersection(parse_dates(emptied)))
+        swap_in(self.location, self._writer(rows).save, stored, turn)
+
+    def replace(self, rows: DataFrame, dates: Dates, turn: Turn | None = None) -> None:
+        """Make ``rows`` the whole content of ``dates``; a date without rows ends up empty."""
+        dates = parse_dates(dates)
+        self.overwrite(on_dates(rows, dates), turn, dates)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows to their dates. A stop may leave only some of them."""
+        self._writer(rows).save(self.location)
+
+    def _scan(self, root: str, paths: list[str]) -> DataFrame:
+        reader = self.spark.read.format(self.file_format).schema(self.schema)
+        return reader.load(paths, basePath=root, **self.read_options).select(self.columns)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        """The rebalance spreads a large date over many files and gathers a small one into one."""
         balanced = rows.to(StructType.fromDDL(self.schema)).hint("rebalance", "load_date")
-        writer = balanced.write.format(self.file_format).partitionBy("load_date").mode("overwrite")
-        writer.save(self.location, partitionOverwriteMode="dynamic", **self.write_options)
+        writer = balanced.write.format(self.file_format).options(**self.write_options)
+        return writer.partitionBy("load_date").mode("append")
 
-    def clear(self, dates: Dates) -> None:
-        """Leave the given dates without rows."""
-        for date in folder_dates(self.location, dates):
-            nothing = no_rows(self.spark, self.schema).drop("load_date")
-            writer = nothing.write.format(self.file_format).mode("overwrite")
-            writer.save(date_folder(self.location, date), **self.write_options)
 
-    def replace(self, rows: DataFrame, dates: Dates) -> None:
-        """Make ``rows`` the whole content of ``dates``; a date without rows ends up empty.
+def _folder_name(date: dt.date) -> str:
+    return f"load_date={date}"
 
-        ``rows`` is evaluated twice, so it should be cheap to read again.
-        """
-        dates = parse_dates(dates)
-        rows = on_dates(rows, dates)
-        stored = folder_dates(self.location, dates)
-        emptied = set(stored).difference(load_dates(rows)) if stored else ()
-        self.overwrite(rows)
-        self.clear(emptied)
+
+def _dates_named(folders: list[str], among: Dates | None = None) -> list[dt.date]:
+    found = set()
+    for name in folders:
+        if name.startswith("load_date="):
+            with contextlib.suppress(ValueError):
+                found.add(parse_date(name.removeprefix("load_date=")))
+    return sorted(found if among is None else found.intersection(parse_dates(among)))

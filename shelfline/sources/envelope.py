@@ -4,6 +4,7 @@ The payload is the body's ``data`` member if it has one, else the body itself. A
 record per element, a null under ``data`` holds none, and any other payload is one record.
 """
 
+import uuid
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,13 @@ from shelfline.functions.json_values import (
     unescape_astral,
 )
 
+# Spark passes every number but a plain integer through a double when it copies JSON. Such numbers
+# therefore make the trip as strings, behind a mark that no body can know.
+_NUMBER_MARK = f"n{uuid.uuid4().hex}"
+_UP_TO_FRAGILE_NUMBER = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!-0)-?\d++(?![.eE]))*+)(-?\d[\d.eE+-]*+)'
+)
+
 
 @cache
 def record_count(body: JsonDocument) -> Column:
@@ -31,13 +39,14 @@ def record_count(body: JsonDocument) -> Column:
 def page_records(body: JsonDocument) -> Column:
     """The records of a valid body, each with its variant ``value`` and its JSON ``text``.
 
-    The text is on one line, keeps the member order and leaves non-ASCII characters unescaped.
+    The text is on one line, keeps the member order and the spelling of numbers, and leaves
+    non-ASCII characters unescaped.
     """
 
     def record(value: Column, text: Column) -> Column:
         # Read as text, a string loses its quotes and a null its spelling.
         respelled = F.when(json_type(value).isin("string", "null"), F.to_json(value))
-        spelling = respelled.otherwise(unescape_astral(text))
+        spelling = respelled.otherwise(unescape_astral(_unmarked(text)))
         return F.struct(value.alias("value"), spelling.alias("text"))
 
     records = F.zip_with(_record_values(body), _record_texts(body), record)
@@ -72,11 +81,17 @@ def _record_values(body: JsonDocument) -> Column:
 
 
 def _record_texts(body: JsonDocument) -> Column:
+    text = F.regexp_replace(body.text, _UP_TO_FRAGILE_NUMBER, f'$1"{_NUMBER_MARK}$2"')
     is_data_array = body.get("data", "array<struct<>>").isNotNull()
-    as_array = F.when(body.opens_with("["), body.text).otherwise(F.format_string("[%s]", body.text))
+    as_array = F.when(body.opens_with("["), text).otherwise(F.format_string("[%s]", text))
     return (
-        F.when(is_data_array, F.from_json(body.text, "data array<string>")["data"])
+        F.when(is_data_array, F.from_json(text, "data array<string>")["data"])
         .when(F.is_variant_null(body.get("data")), F.array())
-        .when(body.get("data").isNotNull(), F.array(F.from_json(body.text, "data string")["data"]))
+        .when(body.get("data").isNotNull(), F.array(F.from_json(text, "data string")["data"]))
         .otherwise(F.from_json(as_array, "array<string>"))
     )
+
+
+def _unmarked(text: Column) -> Column:
+    restored = F.regexp_replace(text, f'"?{_NUMBER_MARK}([^"]*)"?', "$1")
+    return F.when(text.contains(_NUMBER_MARK), restored).otherwise(text)

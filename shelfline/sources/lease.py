@@ -10,38 +10,47 @@ import random
 import threading
 import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyarrow import fs
 
 from shelfline.dates import Dates, parse_dates
 from shelfline.paths import open_location
 
+# A job stops trusting its ticket this far into the time after which others ignore it.
+_TRUSTED_SHARE = 0.8
+
+
+class LeaseLostError(RuntimeError):
+    """A job could not renew its ticket in time, so another one may be writing its dates."""
+
 
 @contextlib.contextmanager
 def lease(
-    location: str, dates: Dates, wait_seconds: float = 3600, expiry_seconds: float = 300
-) -> Iterator[None]:
+    location: str, dates: Dates, wait_seconds: float | None = None, expiry_seconds: float = 300
+) -> Iterator[Callable[[], None]]:
     """Hold the range from the first to the last of ``dates`` against other users of ``location``.
 
     The ticket is renewed while the job runs. That of a job that died is ignored after
-    ``expiry_seconds``. Raises ``TimeoutError`` if the range stays taken for ``wait_seconds``.
+    ``expiry_seconds``. Yields a check to make before each commit, which raises ``LeaseLostError``
+    once renewals have failed for too long. With ``wait_seconds``, raises ``TimeoutError`` if the
+    range stays taken for that long.
     """
     dates = parse_dates(dates)
     if not dates:
-        yield
+        yield lambda: None
         return
     ticket = _Ticket(location, str(dates[0]), str(dates[-1]), expiry_seconds)
-    deadline = time.monotonic() + wait_seconds
+    started = time.monotonic()
     while not ticket.try_to_take():
-        if time.monotonic() > deadline:
+        if wait_seconds is not None and time.monotonic() - started > wait_seconds:
             raise TimeoutError(f"another job still writes between {dates[0]} and {dates[-1]}")
         time.sleep(random.uniform(0.05, 0.5))
     released = threading.Event()
     renewal = threading.Thread(target=ticket.renew_until, args=(released,), daemon=True)
     renewal.start()
     try:
-        yield
+        yield ticket.require_held
     finally:
         released.set()
         renewal.join()
@@ -56,6 +65,7 @@ class _Ticket:
         self.first, self.last, self.expiry_seconds = first, last, expiry_seconds
         self.name = f"{first}_{last}_{uuid.uuid4().hex}"
         self.filesystem.create_dir(self.folder)
+        self.renewed_at = time.monotonic()
 
     def post(self) -> None:
         self.filesystem.open_output_stream(f"{self.folder}/{self.name}").close()
@@ -64,6 +74,7 @@ class _Ticket:
         self.filesystem.delete_file(f"{self.folder}/{self.name}")
 
     def try_to_take(self) -> bool:
+        self.renewed_at = time.monotonic()
         self.post()
         entries = self.filesystem.get_file_info(fs.FileSelector(self.folder))
         renewed_at = {entry.base_name: entry.mtime for entry in entries if entry.is_file}
@@ -79,8 +90,17 @@ class _Ticket:
 
     def renew_until(self, released: threading.Event) -> None:
         while not released.wait(self.expiry_seconds / 5):
-            with contextlib.suppress(OSError):
+            # A ticket that ran out before or during a renewal stays lost.
+            with contextlib.suppress(OSError, LeaseLostError):
+                started = time.monotonic()
+                self.require_held()
                 self.post()
+                self.require_held()
+                self.renewed_at = started
+
+    def require_held(self) -> None:
+        if time.monotonic() - self.renewed_at > _TRUSTED_SHARE * self.expiry_seconds:
+            raise LeaseLostError(f"the lease from {self.first} to {self.last} has run out")
 
     def _overlaps(self, name: str) -> bool:
         first, _, rest = name.partition("_")

@@ -8,7 +8,6 @@ exactly like a recorded one.
 
 import datetime as dt
 import json
-import logging
 import time
 from collections.abc import Callable, Generator, Iterator
 from dataclasses import dataclass
@@ -21,11 +20,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfline import schemas
-from shelfline.sources.paging import ENDPOINTS, TRANSIENT_STATUSES, RetryPolicy, decide_pages
+from shelfline.sources.http_rules import asked_wait, decode_body
+from shelfline.sources.paging import (
+    ENDPOINTS,
+    TRANSIENT_STATUSES,
+    ExtractError,
+    RetryPolicy,
+    decide_pages,
+)
 from shelfline.workspace import materialize, new_folder, no_rows
 
-logger = logging.getLogger(__name__)
-
 
 class Answer(NamedTuple):
     """What an endpoint said. Status and body are ``None`` if it said nothing in time."""
@@ -49,9 +53,10 @@ def http_transport() -> Transport:
             response = session.get(url, params=parameters, timeout=timeout_seconds)
         except requests.RequestException:
             return Answer()
-        pause = response.headers.get("Retry-After", "")
-        body = response.content.decode("utf-8-sig", errors="replace")
-        return Answer(response.status_code, body, int(pause) if pause.isdecimal() else 0)
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        pause = asked_wait(response.headers.get("Retry-After"), now)
+        _, body = decode_body(response.content, response.headers.get("Content-Type"))
+        return Answer(response.status_code, body.removeprefix("\ufeff"), pause.total_seconds())
 
     return get
 
@@ -60,15 +65,15 @@ def http_transport() -> Transport:
 class Fetcher:
     """Asks the endpoints of some runs for their pages.
 
-    ``requests_per_second`` holds for all ``connections`` together. A run that is still not at its
-    end after ``max_pages`` fails, since a server that ignores the offset would never end it.
+    ``requests_per_second`` holds for all ``connections`` together. Runs may be of any length. Set
+    ``max_pages`` to fail on a server that ignores the offset and would never end one.
     """
 
     connections: int = 8
     requests_per_second: float = 5.0
     first_wave_pages: int = 8
     max_wave_pages: int = 1024
-    max_pages: int = 1_000_000
+    max_pages: int | None = None
     connect: Callable[[], Transport] = http_transport
 
     def fetch(self, runs: DataFrame, policy: RetryPolicy) -> DataFrame:
@@ -79,10 +84,9 @@ class Fetcher:
         waves: list[str] = []
         start, width = 0, self.first_wave_pages
         while not runs.isEmpty():
-            if start >= self.max_pages:
-                logger.warning("giving up on the runs that are not over after %d pages", start)
-                break
-            end = min(start + width, self.max_pages)
+            end = start + width if self.max_pages is None else min(start + width, self.max_pages)
+            if end <= start:
+                raise ExtractError(f"a run is not over after max_pages = {self.max_pages} pages")
             waves.append(f"{folder}/from_page_{start}")
             self._fetch_wave(runs, start, end, policy).write.parquet(waves[-1])
             pages = decide_pages(runs, reader.parquet(waves[-1]), policy)
@@ -143,7 +147,7 @@ class PageClient:
     def _ask(self, page: dict, endpoint: str) -> Generator[dict, None, Answer]:
         answer = Answer()
         for attempt in range(1, self._policy.attempts + 1):
-            self._wait(max(self._policy.pause_before(attempt), answer.retry_after_seconds))
+            self._wait(answer.retry_after_seconds or self._policy.pause_before(attempt))
             answer, logged = self._request(page, endpoint, attempt)
             yield logged
             if answer.status not in (None, *TRANSIENT_STATUSES):

@@ -4,16 +4,18 @@ Spark's own file sources choose the names that they write, and do not show empty
 that start with an underscore or a dot. A landing bucket needs all of these.
 """
 
+import codecs
 import contextlib
-import io
 import itertools
 import math
 import operator
+import os
 import posixpath
 import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
@@ -27,57 +29,67 @@ from shelfline.paths import STAGING_FOLDER, open_location
 
 Batches = Iterator[pa.RecordBatch]
 
-_LISTING = "object_key string, size_bytes bigint, modified_at timestamp_ntz, is_folder boolean"
+# While a folder holds this file, the files beside it may be only some of those that belong there.
+INCOMPLETE_MARKER = "_INCOMPLETE"
+
+_LISTING = "object_key string, size_bytes bigint, modified_at timestamp_ntz"
+_LINES = "object_key string, split_start bigint, position bigint, line binary"
 _BATCH_ROWS = 10_000
+_SPLIT_BYTES = 1 << 25
+_PROBE_BYTES = 1 << 16
 
 
 def list_objects(folders: DataFrame, root: str, skip_errors: bool = False) -> DataFrame:
     """The ``object_key``, ``size_bytes`` and ``modified_at`` of all files below some folders.
 
-    ``folders`` names them in ``object_key``, relative to ``root``. Their subfolders are dealt out
-    over the tasks, and no content is read. With ``skip_errors`` a folder that cannot be listed
-    counts as empty.
+    ``folders`` names them in ``object_key``, relative to ``root``. One task passes on the names in
+    a folder, and all tasks then look into them. No content is read. With ``skip_errors`` a folder
+    that cannot be listed counts as empty.
     """
     schema = to_arrow_schema(StructType.fromDDL(_LISTING))
+    filesystem, base = open_location(root)
 
-    def open_up(entries: list[dict], recursive: bool) -> Iterator[dict]:
+    def open_up(entries: list[dict], look_into: Callable) -> Iterator[dict]:
         for entry in entries:
-            if not entry["is_folder"]:
+            if entry.get("size_bytes") is not None:
                 yield entry
                 continue
             with contextlib.suppress(OSError) if skip_errors else contextlib.nullcontext():
-                yield from _folder_entries(root, entry["object_key"], recursive)
+                yield from look_into(filesystem, base, entry["object_key"])
 
-    def list_level(entries: DataFrame, recursive: bool) -> DataFrame:
+    def list_level(entries: DataFrame, look_into: Callable) -> DataFrame:
         def expand(batches: Batches) -> Batches:
             for batch in batches:
-                yield from _batches(open_up(batch.to_pylist(), recursive), schema)
+                yield from _batches(open_up(batch.to_pylist(), look_into), schema)
 
         return entries.mapInArrow(expand, _LISTING)
 
-    start = folders.select("object_key", F.lit(True).alias("is_folder"))
     cores = folders.sparkSession.sparkContext.defaultParallelism
-    children = list_level(start, recursive=False).repartition(cores, "object_key")
-    return list_level(children, recursive=True).where(~F.col("is_folder")).drop("is_folder")
+    children = list_level(folders.select("object_key"), _children).repartition(cores, "object_key")
+    return list_level(children, _files_at)
 
 
-def read_object_lines(objects: DataFrame, root: str) -> DataFrame:
-    """Stream the files named in ``object_key`` into rows with ``line_no`` and ``line``."""
+def read_object_lines(objects: DataFrame, root: str, split_bytes: int = _SPLIT_BYTES) -> DataFrame:
+    """The ``line``s of listed files, each with its ``split_start`` and its ``position`` there.
 
-    def lines_of(key: str) -> Iterator[dict]:
-        filesystem, base = open_location(root)
-        with filesystem.open_input_stream(f"{base}/{key}", compression=None) as stream:
-            text = io.TextIOWrapper(stream, encoding="utf-8-sig", errors="surrogateescape")
-            for line_no, line in enumerate(text, start=1):
-                content = line.removesuffix("\n").encode(errors="surrogateescape")
-                yield {"object_key": key, "line_no": line_no, "line": content}
+    Files are cut into splits of ``split_bytes`` that are dealt out over the tasks. A line belongs
+    to the split in which it starts, and ends with LF, CR or both.
+    """
+    schema = to_arrow_schema(StructType.fromDDL(_LINES))
+    filesystem, base = open_location(root)
 
     def read(batches: Batches) -> Batches:
         for batch in batches:
-            for key in batch["object_key"].to_pylist():
-                yield from _batches(lines_of(key))
-
-    lines = objects.mapInArrow(read, "object_key string, line_no bigint, line binary")
+            for key, start in zip(*batch.to_pydict().values(), strict=True):
+                with filesystem.open_input_file(f"{base}/{key}") as file:
+                    lines = _lines_starting(file, start, start + split_bytes)
+                place = [pa.repeat(value, len(lines)) for value in (key, start)]
+                yield pa.record_batch([*place, np.arange(len(lines)), lines], schema)
+
+    starts = F.sequence(F.lit(0), F.col("size_bytes"), F.lit(split_bytes))
+    splits = objects.select("object_key", F.explode(starts))
+    cores = objects.sparkSession.sparkContext.defaultParallelism
+    lines = splits.repartition(cores).mapInArrow(read, _LINES)
     return lines.withColumn("line", F.col("line").cast("string"))
 
 
@@ -95,9 +107,9 @@ def write_ordered_objects(pieces: DataFrame, root: str) -> None:
 
     A file is moved into place once it is whole, so a lost or repeated task leaves no torn file.
     """
+    filesystem, base = open_location(root)
 
     def write(batches: Batches) -> None:
-        filesystem, base = open_location(root)
         filesystem.create_dir(f"{base}/{STAGING_FOLDER}")
         chunks = itertools.chain.from_iterable(map(_content_by_key, batches))
         for key, parts in itertools.groupby(chunks, operator.itemgetter(0)):
@@ -113,17 +125,17 @@ def write_ordered_objects(pieces: DataFrame, root: str) -> None:
 
 
 def publish(keys: DataFrame, staging: str, root: str) -> None:
-    """Move the files or folders named in ``object_key`` from ``staging`` to ``root``.
+    """Move the folders named in ``object_key`` from ``staging`` to ``root``.
 
-    What is already there stays as it is, so publishing can be repeated.
+    Object stores move files one by one, so a folder is marked as incomplete until its last file is
+    in. A whole folder that is already there stays as it is, so publishing can be repeated.
     """
+    (filesystem, source), (_, target) = open_location(staging), open_location(root)
 
     def move(batches: Batches) -> None:
-        filesystem, source = open_location(staging)
-        _, target = open_location(root)
         for batch in batches:
             for key in batch["object_key"].to_pylist():
-                _move_new(filesystem, _path_below(source, key), _path_below(target, key))
+                _move_folder(filesystem, _path_below(source, key), _path_below(target, key))
 
     _in_each_task(spread(keys.select("object_key")), move)
 
@@ -146,17 +158,35 @@ def _content_by_key(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.BinaryScala
     return zip(stretches.values.to_pylist(), joined, strict=True)
 
 
-def _move_new(filesystem: fs.FileSystem, source: str, target: str) -> None:
-    moves = [(source, target)]
-    is_folder = filesystem.get_file_info(source).type == fs.FileType.Directory
-    if is_folder and filesystem.type_name in ("s3", "gcs"):
-        # Object stores cannot rename a folder; there its files appear one by one.
-        entries = filesystem.get_file_info(fs.FileSelector(source))
-        moves = [(entry.path, f"{target}/{entry.base_name}") for entry in entries]
-    filesystem.create_dir(posixpath.dirname(target))
-    for old, new in moves:
-        if filesystem.get_file_info(new).type == fs.FileType.NotFound:
-            filesystem.move(old, new)
+def _move_folder(filesystem: fs.FileSystem, source: str, target: str) -> None:
+    present = [entry.base_name for entry in _entries(filesystem, target)]
+    if present and INCOMPLETE_MARKER not in present:
+        return
+    marker = f"{target}/{INCOMPLETE_MARKER}"
+    filesystem.create_dir(target)
+    filesystem.open_output_stream(marker).close()
+    for entry in _entries(filesystem, source):
+        filesystem.move(entry.path, f"{target}/{entry.base_name}")
+    filesystem.delete_file(marker)
+
+
+def _lines_starting(file: pa.NativeFile, start: int, end: int) -> pa.Array:
+    first, beyond = (_next_line_start(file, at) for at in (start, end))
+    block = file.read_at(beyond - first, first).removeprefix(b"" if start else codecs.BOM_UTF8)
+    block = block.replace(b"\r\n", b"\n").replace(b"\r", b"\n")
+    lines = pc.split_pattern(pa.array([block]), b"\n").flatten()
+    return lines if lines[-1].as_py() else lines[:-1]
+
+
+def _next_line_start(file: pa.NativeFile, at: int) -> int:
+    """The first place from ``at`` on where a line starts, or the end of the file."""
+    if at == 0:
+        return 0
+    for probe in range(at - 1, file.size(), _PROBE_BYTES):
+        line_end = re.search(rb"\r\n?|\n", file.read_at(_PROBE_BYTES + 1, probe))
+        if line_end and line_end.start() < _PROBE_BYTES:
+            return probe + line_end.end()
+    return file.size()
 
 
 def _path_below(base: str, key: str) -> str:
@@ -165,17 +195,32 @@ def _path_below(base: str, key: str) -> str:
     return f"{base}/{key}"
 
 
-def _folder_entries(root: str, folder: str, recursive: bool) -> Iterator[dict]:
-    filesystem, base = open_location(root)
-    selector = fs.FileSelector(f"{base}/{folder}", allow_not_found=True, recursive=recursive)
-    for entry in filesystem.get_file_info(selector):
-        if not _is_checksum_file(filesystem, entry):
-            yield {
-                "object_key": entry.path.removeprefix(f"{base}/"),
-                "size_bytes": entry.size,
-                "modified_at": entry.mtime,
-                "is_folder": not entry.is_file,
-            }
+def _entries(filesystem: fs.FileSystem, path: str, recursive: bool = False) -> list[fs.FileInfo]:
+    return filesystem.get_file_info(fs.FileSelector(path, True, recursive))
+
+
+def _children(filesystem: fs.FileSystem, base: str, folder: str) -> Iterator[dict]:
+    """What lies directly in a folder. Entries without a size have yet to be looked into.
+
+    A mounted folder is streamed by name. A remote store lists the sizes along with the names.
+    """
+    if filesystem.type_name == "local":
+        with contextlib.suppress(FileNotFoundError), os.scandir(f"{base}/{folder}") as names:
+            yield from ({"object_key": posixpath.join(folder, entry.name)} for entry in names)
+    else:
+        yield from (_listed(entry, base) for entry in _entries(filesystem, f"{base}/{folder}"))
+
+
+def _files_at(filesystem: fs.FileSystem, base: str, key: str) -> Iterator[dict]:
+    found = filesystem.get_file_info(f"{base}/{key}")
+    for entry in [found] if found.is_file else _entries(filesystem, found.path, recursive=True):
+        if entry.is_file and not _is_checksum_file(filesystem, entry):
+            yield _listed(entry, base)
+
+
+def _listed(entry: fs.FileInfo, base: str) -> dict:
+    key = entry.path.removeprefix(f"{base}/")
+    return {"object_key": key, "size_bytes": entry.size, "modified_at": entry.mtime}
 
 
 def _is_checksum_file(filesystem: fs.FileSystem, entry: fs.FileInfo) -> bool:
@@ -186,6 +231,6 @@ def _is_checksum_file(filesystem: fs.FileSystem, entry: fs.FileInfo) -> bool:
     return checked.is_file and entry.size == 8 + 4 * math.ceil(checked.size / 512)
 
 
-def _batches(rows: Iterator[dict], schema: pa.Schema | None = None) -> Batches:
+def _batches(rows: Iterator[dict], schema: pa.Schema) -> Batches:
     while chunk := list(itertools.islice(rows, _BATCH_ROWS)):
         yield pa.RecordBatch.from_pylist(chunk, schema)

@@ -10,12 +10,10 @@ from pyspark.sql import functions as F
 from shelfline import schemas
 from shelfline.dates import Dates, parse_dates
 from shelfline.operators.calendar import on_dates
+from shelfline.operators.skew import matching_keys
 from shelfline.sources import paging
 from shelfline.sources.live_api import Fetcher
-
-
-class ExtractError(RuntimeError):
-    """A run did not reach the end of the catalogue."""
+from shelfline.sources.paging import ExtractError
 
 
 def require_no_failures(outcomes: DataFrame) -> None:
@@ -64,8 +62,9 @@ class RecordedApi:
     policy: paging.RetryPolicy = paging.DEFAULT_POLICY
 
     def fetch(self, spark: SparkSession, dates: Dates) -> tuple[DataFrame, DataFrame]:
-        """The recorded runs of some logical dates, and the request log."""
-        return on_dates(self.runs, dates), self.log
+        """The recorded runs of some logical dates, and their part of the request log."""
+        runs = on_dates(self.runs, dates)
+        return runs, matching_keys(self.log, runs, "run_id")
 
 
 Api = PagedApi | RecordedApi

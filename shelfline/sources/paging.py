@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.json_values import JsonDocument
-from shelfline.operators.skew import join_skewed
+from shelfline.operators.skew import broadcast_if_small, join_skewed
 from shelfline.schemas import REQUEST_KEY
 from shelfline.sources.envelope import record_count, unwrap
 from shelfline.workspace import materialize
@@ -28,6 +28,10 @@ ENDPOINTS = ("primary", "fallback")
 BODY = JsonDocument("body")
 
 
+class ExtractError(RuntimeError):
+    """A run did not reach the end of the catalogue."""
+
+
 @dataclass(frozen=True)
 class RetryPolicy:
     """How patiently one page is asked of one endpoint."""
@@ -61,7 +65,7 @@ def settle_requests(log: DataFrame, policy: RetryPolicy = DEFAULT_POLICY) -> Dat
         F.min_by("http_status", stops_at).alias("final_status"),
     )
     status = F.col("final_status")
-    outcome = F.when(_is_transient(status), "exhausted").when(status < 400, "answered")
+    outcome = F.when(is_transient(status), "exhausted").when(status < 400, "answered")
     return settled.withColumn("outcome", outcome.otherwise("refused"))
 
 
@@ -130,12 +134,13 @@ def answered_bodies(log: DataFrame) -> DataFrame:
 def kept_pages(finished_runs: DataFrame, pages: DataFrame, log: DataFrame) -> DataFrame:
     """The pages that finished runs asked for, with their run's columns and parsed ``BODY``.
 
-    The body is null where the fallback ended the run by its status.
+    The body is null where the fallback ended the run by its status. ``pages`` is a stored table.
     """
     finished = finished_runs.where(F.col("outcome") == "finished")
     joined = join_skewed(pages, finished.drop("page_size", "outcome", "error"), ["run_id"])
     asked = joined.where(_is_page_boundary() & (F.col("page_offset") <= F.col("last_offset")))
-    return BODY.parse(asked.join(answered_bodies(log), list(REQUEST_KEY), "left"))
+    winning = log.join(broadcast_if_small(pages.select(*REQUEST_KEY)), list(REQUEST_KEY), "semi")
+    return BODY.parse(asked.join(answered_bodies(winning), list(REQUEST_KEY), "left"))
 
 
 def scan_records(
@@ -147,7 +152,8 @@ def scan_records(
     return scanned.select("run_id", "page_offset", "position", "endpoint", "record_id", "record")
 
 
-def _is_transient(status: Column) -> Column:
+def is_transient(status: Column) -> Column:
+    """Whether a request with this status, or without an answer, is worth another try."""
     return status.isNull() | status.isin(*TRANSIENT_STATUSES)
 
 
@@ -162,7 +168,7 @@ def _is_page_boundary() -> Column:
 def _stopping_attempt(policy: RetryPolicy) -> Column:
     """A logged attempt's number if the policy would not go on after it, else null."""
     attempt = F.col("attempt")
-    is_last = ~_is_transient(F.col("http_status")) | (attempt == policy.attempts)
+    is_last = ~is_transient(F.col("http_status")) | (attempt == policy.attempts)
     return F.when(attempt.between(1, policy.attempts) & is_last, attempt)
 
 

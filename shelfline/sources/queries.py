@@ -7,6 +7,7 @@ from shelfline.dates import span
 from shelfline.sources import paging
 from shelfline.sources.csv_export import csv_table
 from shelfline.sources.datasets import (
+    read_latest_snapshot,
     read_request_log,
     read_runs,
     read_snapshot,
@@ -76,8 +77,7 @@ def ensure_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest day's snapshot, read from the stored table without touching other dates."""
-    snapshot = restore_warehouse(spark, data_dir).snapshot
-    return snapshot.read(snapshot.dates()[-1:])
+    return read_latest_snapshot(spark, data_dir)
 
 
 def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,17 +4,17 @@ import datetime as dt
 import logging
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfline.dates import Dates, parse_dates
 from shelfline.functions.coercion import coerce_date
 from shelfline.operators.records import is_blank
-from shelfline.operators.skew import number_rows
-from shelfline.paths import make_folder, open_location, qualified
+from shelfline.operators.skew import broadcast_if_small
+from shelfline.paths import open_location, qualified
 from shelfline.sources import objects
 from shelfline.sources.dated_table import date_folder, folder_dates
-from shelfline.workspace import no_rows
+from shelfline.workspace import materialize, no_rows
 
 logger = logging.getLogger(__name__)
 
@@ -22,7 +22,8 @@ DATA_SUFFIX = ".jsonl"
 
 _DATA_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{DATA_SUFFIX}"}
 _SPLIT_LINES = "object_key string, split_start bigint, position bigint, line string"
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+# Spark's file sources pass over these names, of files and of folders, or fail on them.
+_HIDDEN_NAME = r"/[_.]|:|\._COPYING_/"
 
 
 class RawZone:
@@ -41,8 +42,13 @@ class RawZone:
         return F.concat(F.lit(f"{self.prefix}/load_date="), load_date, F.lit("/"), name)
 
     def list_objects(self, dates: Dates | None = None) -> DataFrame:
-        """The objects of some dates, or all, with date, size, time and whether they are data."""
-        return self._list([self.prefix]) if dates is None else self._list_dates(parse_dates(dates))
+        """The objects of some dates, or all, with date, size, time and whether they are data.
+
+        A run that is still marked as incomplete is left out.
+        """
+        return _without_incomplete_runs(
+            self._list([self.prefix]) if dates is None else self._list_dates(parse_dates(dates))
+        )
 
     def readiness(self, dates: Dates) -> DataFrame:
         """Per asked date, whether anything has landed, and how much of it is data.
@@ -50,7 +56,7 @@ class RawZone:
         A date whose folder is missing or cannot be listed is not ready.
         """
         dates = parse_dates(dates)
-        listed = self._list_dates(dates, skip_errors=True)
+        listed = _without_incomplete_runs(self._list_dates(dates, skip_errors=True))
         asked = self.spark.createDataFrame(pa.table({"load_date": pa.array(dates, pa.date32())}))
         holds_data = F.col("is_data") & (F.col("size_bytes") > 0)
         per_date = listed.unionByName(asked, allowMissingColumns=True).groupBy("load_date")
@@ -68,34 +74,23 @@ class RawZone:
         ``line_no`` is a pair of ``split_start`` and ``position``. It orders an object's lines,
         which is all that a load needs. ``line`` is null where the bytes are not UTF-8.
         """
-        line_order = F.struct("split_start", "position")
-        return self._as_lines(self._split_lines(dates).withColumn("line_no", line_order))
+        return self._as_lines(self._split_lines(dates), F.struct("split_start", "position"))
+
+    def read_files(self, files: DataFrame) -> DataFrame:
+        """Like ``read_lines``, for just some rows of ``list_objects``."""
+        lines = objects.read_object_lines(files, self.root)
+        return self._as_lines(lines, F.struct("split_start", "position"))
 
     def read_numbered_lines(self, dates: Dates) -> DataFrame:
-        """Like ``read_lines``, but ``line_no`` counts each object's lines from 1, blanks too."""
-        lines = self._split_lines(dates)
-        return self._as_lines(
-            number_rows(lines, ["object_key"], ["split_start"], ["position"], "line_no")
-        )
+        """Like ``read_lines``, but ``line_no`` counts each object's lines from 1, blanks too.
 
-    def arrivals(self, files_per_batch: int | None = None) -> DataFrame:
-        """A stream with the ``load_date`` of each data file that lands. No content is read."""
-        make_folder(self.location)
-        files = self.spark.readStream.format("binaryFile").schema(_BINARY_FILES)
-        if files_per_batch:
-            files = files.option("maxFilesPerTrigger", files_per_batch)
-        # A copied file can carry an old modification time and must still be picked up.
-        paths = files.load(self.location, maxFileAge="36500d", **_DATA_FILES)
-        dated = paths.select(self._date_of(self._key_of(F.col("path"))).alias("load_date"))
-        return dated.dropna()
-
-    def hidden_data_files(self, dates: Dates) -> DataFrame:
-        """The data files that Spark's file sources cannot read.
-
-        Their name or a folder's starts with ``_`` or ``.``, or holds a colon.
+        Positions are consecutive within a split, so one shift per split turns them into numbers.
         """
-        data_files = self.list_objects(dates).where("is_data")
-        return data_files.where(self._is_hidden(F.col("object_key")))
+        lines, split = self._split_lines(dates), ["object_key", "split_start"]
+        so_far = F.sum(F.count("*")).over(Window.partitionBy("object_key").orderBy("split_start"))
+        shifts = lines.groupBy(split).agg((so_far - F.max("position")).alias("shift"))
+        shifted = lines.join(broadcast_if_small(materialize(shifts)), split)
+        return self._as_lines(shifted, F.col("position") + F.col("shift"))
 
     def _list_dates(self, dates: list[dt.date], skip_errors: bool = False) -> DataFrame:
         return self._list([date_folder(self.prefix, date) for date in dates], skip_errors)
@@ -107,23 +102,23 @@ class RawZone:
         dated = listed.withColumn("load_date", self._date_of(key))
         return dated.withColumn("is_data", F.isnotnull("load_date") & key.endswith(DATA_SUFFIX))
 
-    def _landed(self, dates: list[dt.date]) -> dict[dt.date, bool]:
-        """The dates that have objects, each with whether it has hidden data files."""
-        is_hidden = F.col("is_data") & self._is_hidden(F.col("object_key"))
-        per_date = self._list_dates(dates).groupBy("load_date").agg(F.bool_or(is_hidden))
-        landed = dict(per_date.collect())
-        for date in dates:
-            if date not in landed:
-                logger.warning("%s: no raw object has landed", date)
-        return landed
-
     def _split_lines(self, dates: Dates) -> DataFrame:
-        landed = self._landed(parse_dates(dates))
+        dates, key = parse_dates(dates), F.col("object_key")
+        per_date = self._list_dates(dates).groupBy("load_date")
+        landed = per_date.agg(
+            F.bool_or(F.col("is_data") & self._is_hidden(key)).alias("has_hidden"),
+            F.collect_set(F.when(_is_marker(key), _folder_of(key))).alias("incomplete"),
+        ).collect()
+        for date in sorted(set(dates).difference(row.load_date for row in landed)):
+            logger.warning("%s: no raw object has landed", date)
         if not landed:
             return no_rows(self.spark, _SPLIT_LINES)
-        lines = self._visible_lines(sorted(landed))
-        if with_hidden := [date for date, has_hidden in landed.items() if has_hidden]:
-            return lines.unionByName(self._hidden_lines(with_hidden))
+        lines = self._visible_lines(sorted(row.load_date for row in landed))
+        if with_hidden := [row.load_date for row in landed if row.has_hidden]:
+            hidden = self._list_dates(with_hidden).where(F.col("is_data") & self._is_hidden(key))
+            lines = lines.unionByName(objects.read_object_lines(hidden, self.root))
+        if incomplete := [folder for row in landed for folder in row.incomplete]:
+            lines = lines.where(~_folder_of(key).isin(incomplete))
         return lines
 
     def _visible_lines(self, dates: list[dt.date]) -> DataFrame:
@@ -137,15 +132,11 @@ class RawZone:
             F.col("value").alias("line"),
         )
 
-    def _hidden_lines(self, dates: list[dt.date]) -> DataFrame:
-        lines = objects.read_object_lines(self.hidden_data_files(dates), self.root)
-        return lines.withColumn("split_start", F.lit(0)).withColumnRenamed("line_no", "position")
-
-    def _as_lines(self, lines: DataFrame) -> DataFrame:
+    def _as_lines(self, lines: DataFrame, line_no: Column) -> DataFrame:
         date_start = len(f"{self.prefix}/load_date=") + 1
         return lines.where(~is_blank(F.col("line"))).select(
             "object_key",
-            "line_no",
+            line_no.alias("line_no"),
             F.substring("object_key", date_start, 10).cast("date").alias("load_date"),
             F.try_validate_utf8("line").alias("line"),
         )
@@ -162,4 +153,20 @@ class RawZone:
         return coerce_date(F.regexp_extract(self._below_prefix(key), r"\A/load_date=([^/]*)/", 1))
 
     def _is_hidden(self, key: Column) -> Column:
-        return self._below_prefix(key).rlike("/[_.]|:")
+        return self._below_prefix(key).rlike(_HIDDEN_NAME)
+
+
+def _is_marker(key: Column) -> Column:
+    return key.endswith(f"/{objects.INCOMPLETE_MARKER}")
+
+
+def _folder_of(key: Column) -> Column:
+    return F.regexp_replace(key, r"/[^/]*\z", "")
+
+
+def _without_incomplete_runs(listed: DataFrame) -> DataFrame:
+    """Markers and files must come from one listing, so that is stored first."""
+    key = F.col("object_key")
+    listed = materialize(listed).withColumn("folder", _folder_of(key))
+    incomplete = listed.where(_is_marker(key)).select("folder")
+    return listed.join(incomplete, "folder", "anti").drop("folder")

@@ -13,8 +13,9 @@ from shelfline import schemas
 from shelfline.dates import Dates, parse_dates
 from shelfline.paths import make_folder, qualified
 from shelfline.session import configure
-from shelfline.sources.dated_table import DatedTable, folder_dates
+from shelfline.sources.dated_table import DatedTable, Turn, folder_dates
 from shelfline.sources.lease import lease
+from shelfline.sources.swap import finish_swaps
 
 SNAPSHOT_TABLE = "ods_manga"
 TABLE_SCHEMAS = {
@@ -29,11 +30,18 @@ class Warehouse:
     """Parquet tables under ``root``, partitioned by load date.
 
     The files are the truth, so jobs need no shared metastore. For SQL users the tables are also
-    registered in the session's catalog under ``namespace``, by default the root folder's name.
+    registered in the session's catalog under ``namespace``, by default the root folder's name. A
+    writer waits for as long as another live job writes its dates, or at most ``wait_seconds``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, namespace: str | None = None) -> None:
-        self.spark = configure(spark)
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        namespace: str | None = None,
+        wait_seconds: float | None = None,
+    ) -> None:
+        self.spark, self.wait_seconds = configure(spark), wait_seconds
         self.root = qualified(root)
         self.namespace = re.sub(r"[^0-9A-Za-z]", "_", namespace or self.root.rpartition("/")[2])
         self.tables = {
@@ -77,12 +85,17 @@ class Warehouse:
         return self.spark.sql(" UNION ALL ".join(counts))
 
     @contextlib.contextmanager
-    def writing(self, dates: Dates, *tables: DatedTable) -> Iterator[None]:
-        """Wait until no other job writes ``dates``, and show the catalog what was written."""
+    def writing(self, dates: Dates, *tables: DatedTable) -> Iterator[Turn]:
+        """Wait until no other job writes ``dates``, and show the catalog what was written.
+
+        Writes that stopped jobs left half done are finished first. Pass the turn to every write.
+        """
         dates = parse_dates(dates)
         self.ensure_tables()
-        with lease(f"{self.root}/_leases", dates):
-            yield
+        with lease(f"{self.root}/_leases", dates, self.wait_seconds) as turn:
+            for table in self.tables.values():
+                finish_swaps(table.location)
+            yield turn
             for name, table in self.tables.items():
                 if table in tables:
                     self._register_dates(name, dates)
@@ -108,6 +121,7 @@ class Warehouse:
         if stored:
             partitions = " ".join(f"PARTITION (load_date = '{date}')" for date in stored)
             self.spark.sql(f"ALTER TABLE `{self.namespace}`.{name} ADD IF NOT EXISTS {partitions}")
+            self.spark.catalog.refreshTable(f"`{self.namespace}`.{name}")
 
 
 def _location(path: str) -> str:

@@ -3,22 +3,33 @@
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfline.operators.calendar import load_dates
 from shelfline.operators.marts import MARTS
-from shelfline.plans.load import load
+from shelfline.operators.merge import last_landed
+from shelfline.operators.records import normalize
+from shelfline.plans.load import upsert
 from shelfline.plans.refresh import refresh
+from shelfline.schemas import SNAPSHOT_KEY
+from shelfline.sources.dated_table import DatedTable
 from shelfline.sources.raw_zone import RawZone
 from shelfline.sources.warehouse import Warehouse
 from shelfline.streaming.job import StreamJob
+from shelfline.workspace import materialize
+
+_FILES = "object_key string, size_bytes bigint, modified_at timestamp_ntz, load_date date"
+_SOURCES = "manga_id string, object_key string, load_date date"
 
 
 class LoadOnArrival(StreamJob):
-    """Loads a date whenever a data file lands in its folder, then refreshes its marts.
+    """Loads each data file once it has landed, and then refreshes the marts of its date.
 
-    A batch only tells which dates have changed. Each is then loaded from all its files, so neither
-    the order of arrival nor a repeated batch can change the result.
+    Spark's file source would miss some names and keep every path in memory. Instead, on each
+    trigger the tasks list the zone and compare it with a table of the handled ``files``. Only new
+    files are parsed. ``sources`` tells which files have supplied each title, so a record that comes
+    earlier by key never displaces a later one, whatever the order of arrival.
     """
 
     output_mode = "append"
@@ -26,22 +37,27 @@ class LoadOnArrival(StreamJob):
     def __init__(
         self, warehouse: Warehouse, zone: RawZone, marts: Collection[str] = tuple(MARTS)
     ) -> None:
-        super().__init__(warehouse.spark, f"{warehouse.root}/_arrivals")
+        super().__init__(warehouse.spark, f"{warehouse.root}/_watch")
         self.warehouse, self.zone, self.marts = warehouse, zone, marts
+        self.files = DatedTable(self.spark, f"{self.location}/files", _FILES)
+        self.sources = DatedTable(self.spark, f"{self.location}/sources", _SOURCES)
 
-    def watch(self, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
-        """Start watching the raw zone, ``every`` so often or until it is caught up.
-
-        A file stream cannot see names that start with ``_`` or ``.``, so the dates that hold such
-        a data file are loaded at each start.
-        """
-        self._load(self.zone.hidden_data_files(self.zone.dates()))
-        return self.start(self.zone.arrivals(files_per_batch), every)
+    def watch(self, every: str | None = None) -> StreamingQuery:
+        """Start watching the raw zone, ``every`` so often or until it is caught up."""
+        ticks = self.spark.readStream.format("rate-micro-batch")
+        return self.start(ticks.load(rowsPerBatch=1, numPartitions=1), every)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._load(batch)
-
-    def _load(self, files: DataFrame) -> None:
-        if dates := load_dates(files):
-            report = load(self.warehouse, self.zone.read_lines, dates)
-            refresh(self.warehouse, report.loaded, self.marts)
+        """Files count as handled only at the end, and every step before may be repeated."""
+        landed = self.zone.list_objects().where("is_data")
+        new_files = materialize(landed.join(self.files.read(), self.files.columns, "anti"))
+        if not (dates := load_dates(new_files)):
+            return
+        arrived = materialize(last_landed(normalize(self.zone.read_files(new_files)), "object_key"))
+        so_far = self.sources.read(dates).groupBy(*SNAPSHOT_KEY)
+        so_far = so_far.agg(F.max("object_key").alias("last_key"))
+        wins = F.col("last_key").isNull() | (F.col("object_key") >= F.col("last_key"))
+        winners = arrived.join(so_far, list(SNAPSHOT_KEY), "left").where(wins)
+        refresh(self.warehouse, upsert(self.warehouse, lambda: winners, dates).loaded, self.marts)
+        self.sources.append(arrived)
+        self.files.append(new_files)

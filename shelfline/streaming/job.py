@@ -8,14 +8,14 @@ import abc
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from shelfline.paths import child_folders
 from shelfline.session import configure_streaming
-from shelfline.workspace import no_rows
+from shelfline.workspace import job_scope, no_rows
 
 
 class StreamJob(abc.ABC):
@@ -39,7 +39,12 @@ class StreamJob(abc.ABC):
         configure_streaming(self.spark)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.plan(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
-        return writer.foreachBatch(self.store).start(checkpointLocation=f"{self.location}/progress")
+
+        def store(batch: DataFrame, batch_id: int) -> None:
+            with job_scope():
+                self.store(batch, batch_id)
+
+        return writer.foreachBatch(store).start(checkpointLocation=f"{self.location}/progress")
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process what has arrived since the last run, then stop."""
@@ -66,10 +71,17 @@ class BatchTable:
 
     def read(self, batch_id: int | None = None) -> DataFrame:
         """The rows of one batch, or of all."""
+        return self._batches(F.lit(True) if batch_id is None else F.col("batch") == batch_id)
+
+    def before(self, batch_id: int) -> DataFrame:
+        """The rows of the earlier batches, which are the same if a batch is repeated."""
+        return self._batches(F.col("batch") < batch_id)
+
+    def _batches(self, wanted: Column) -> DataFrame:
         if not child_folders(self.location):
             return no_rows(self.spark, self.schema)
         rows = self.spark.read.schema(f"{self.schema}, batch bigint").parquet(self.location)
-        return (rows if batch_id is None else rows.where(F.col("batch") == batch_id)).drop("batch")
+        return rows.where(wanted).drop("batch")
 
 
 def first_deliveries(stream: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from shelfline import schemas
 from shelfline.functions import fields
 from shelfline.functions.text import fold
 from shelfline.operators.records import RECORD, classify, identified_records, normalize, rejects
-from shelfline.operators.skew import with_previous
+from shelfline.operators.skew import matching_keys, with_previous
 from shelfline.schemas import LINE_PLACE, SNAPSHOT_VALUES
 from shelfline.streaming.job import BatchTable, StreamJob, first_deliveries
 from shelfline.workspace import materialize, persisted
@@ -36,14 +36,34 @@ class RecordVersions(StreamJob):
             self.quarantine.put(batch.where(F.col("reason").isNotNull()), batch_id)
 
 
-class StatusCounts(StreamJob):
-    """Keeps the number of titles by their latest status. A late line of an older date loses.
+class _StatusTracker(StreamJob):
+    """A job that needs the status that its titles had before a batch.
 
-    The state holds one small row per title and is counted where it lies. An extract brings most
-    titles anyway, so counting them all costs about as much as counting those that moved.
+    A batch looks up only its own titles, and logs only those whose status it has changed.
     """
 
-    output_mode = "complete"
+    @property
+    def status_log(self) -> BatchTable:
+        """Per batch, the titles that were new or changed."""
+        return self.table("status_log", "manga_id string, status string, batch_id bigint")
+
+    def statuses_before(self, titles: DataFrame, batch_id: int) -> DataFrame:
+        """The ``status`` of those ``titles`` that earlier batches have seen."""
+        logged = matching_keys(self.status_log.before(batch_id), titles, "manga_id")
+        latest = F.max_by("status", "batch_id").alias("status")
+        return materialize(logged.groupBy("manga_id").agg(latest))
+
+    def log_changes(self, before: DataFrame, after: DataFrame, batch_id: int) -> None:
+        changed = after.exceptAll(before).withColumn("batch_id", F.lit(batch_id))
+        self.status_log.put(changed, batch_id)
+
+
+class StatusCounts(_StatusTracker):
+    """Keeps the number of titles by their latest status. A late line of an older date loses.
+
+    Spark's state holds each title's latest place, and hands over the titles of a batch. Each of
+    them leaves the count of its old status and joins that of its new one.
+    """
 
     @property
     def counts(self) -> BatchTable:
@@ -55,15 +75,23 @@ class StatusCounts(StreamJob):
         return identified_records(stream).groupBy("manga_id").agg(latest.alias("status"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        # Every batch holds all titles, so its counts take the place of the previous ones.
-        self.counts.put(batch.groupBy("status").agg(F.count("*").alias("n_titles")), batch_id=0)
-
-
-class StatusChanges(StreamJob):
+        # Batches take turns between two slots, so a repeated batch finds its input untouched.
+        carried = self.table("carried_counts", self.counts.schema)
+        after = materialize(batch)
+        before = self.statuses_before(after, batch_id)
+        moves = after.select("status", F.lit(1)).union(before.select("status", F.lit(-1)))
+        counts = carried.read(batch_id % 2).union(moves).groupBy("status")
+        counts = counts.agg(F.sum("n_titles").alias("n_titles")).where(F.col("n_titles") > 0)
+        carried.put(counts, (batch_id + 1) % 2)
+        self.log_changes(before, after, batch_id)
+        self.counts.put(carried.read((batch_id + 1) % 2), batch_id=0)
+
+
+class StatusChanges(_StatusTracker):
     """Appends an alert whenever a line changes a title's status. Lines must come in landing order.
 
     A per-key state function would pull all lines of a flooding title through one task. Here the
-    lines of a batch are compared piecewise, and each title's last status is carried in a table.
+    lines of a batch are compared piecewise.
     """
 
     output_mode = "append"
@@ -84,15 +112,14 @@ class StatusChanges(StreamJob):
         return statuses.where(F.col("new_status").isNotNull())
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        # Batches take turns between two slots, so a repeated batch finds its input untouched.
-        carried = self.table("last_statuses", "manga_id string, new_status string")
-        order = ["landed_at", *LINE_PLACE]
-        with persisted(batch):
-            # Carried rows have no landing time, which sorts them before the batch's own.
-            rows = batch.unionByName(carried.read(batch_id % 2), allowMissingColumns=True)
-            self.alerts.put(self._changes(rows, order), batch_id)
-            last = F.max_by("new_status", F.struct(*order)).alias("new_status")
-            carried.put(rows.groupBy("manga_id").agg(last), (batch_id + 1) % 2)
+        lines, order = materialize(batch), ["landed_at", *LINE_PLACE]
+        last = F.max_by("new_status", F.struct(*order)).alias("status")
+        after = materialize(lines.groupBy("manga_id").agg(last))
+        before = self.statuses_before(after, batch_id)
+        # Earlier statuses have no landing time, which sorts them before the batch's own.
+        rows = lines.unionByName(before.toDF("manga_id", "new_status"), allowMissingColumns=True)
+        self.alerts.put(self._changes(rows, order), batch_id)
+        self.log_changes(before, after, batch_id)
 
     def _changes(self, rows: DataFrame, order: list[str]) -> DataFrame:
         pieces = {
@@ -116,7 +143,8 @@ class NewTitles(StreamJob):
 
     def __init__(self, spark: SparkSession, location: str, snapshot: DataFrame) -> None:
         super().__init__(spark, location)
-        self.known_ids = materialize(snapshot.select("manga_id").distinct())
+        self.known_ids = self.table("known_ids", "manga_id string")
+        self.known_ids.put(snapshot.select("manga_id").distinct(), batch_id=0)
 
     @property
     def sightings(self) -> BatchTable:
@@ -136,7 +164,8 @@ class NewTitles(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.sightings.put(_per_title(batch).join(self.known_ids, "manga_id", "anti"), batch_id)
+        unknown = _per_title(batch).join(self.known_ids.read(), "manga_id", "anti")
+        self.sightings.put(unknown, batch_id)
 
     def titles(self) -> DataFrame:
         """The unknown ids so far, with when they were first seen and in how many records."""

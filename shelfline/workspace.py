@@ -6,14 +6,17 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
+from contextvars import ContextVar
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.paths import staging_area
+from shelfline.paths import open_location, staging_area
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_FOLDERS_TO_RELEASE: ContextVar[list[str]] = ContextVar("folders_to_release")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's part of the folder that the cluster names for intermediate results.
@@ -35,7 +38,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/{purpose}_{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/{purpose}_{uuid.uuid4().hex}"
+    _FOLDERS_TO_RELEASE.get([]).append(folder)
+    return folder
+
+
+@contextlib.contextmanager
+def job_scope() -> Iterator[None]:
+    """At the end of a block, remove the working folders and tables that were made within it.
+
+    DataFrames that read them stop working, so store every result before the block ends.
+    """
+    folders: list[str] = []
+    outer = _FOLDERS_TO_RELEASE.set(folders)
+    try:
+        yield
+    finally:
+        _FOLDERS_TO_RELEASE.reset(outer)
+        for filesystem, path in map(open_location, folders):
+            with contextlib.suppress(FileNotFoundError):
+                filesystem.delete_dir(path)
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

@@ -12,6 +12,23 @@ from tests.brute_force.tables import grouped, n_distinct, pick, values
 KEY = ("run_id", "endpoint", "page_offset", "attempt")
 
 
+class _WrittenNumber(str):
+    """A number with a fraction or an exponent, kept as it was written."""
+
+
+def respelled(json_text):
+    """JSON text with Python's spacing and escapes, but its own numbers and member order."""
+    return _spelled(json.loads(json_text, parse_float=_WrittenNumber))
+
+
+def _spelled(value):
+    if isinstance(value, dict):
+        return "{" + ", ".join(f"{_spelled(k)}: {_spelled(v)}" for k, v in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + ", ".join(map(_spelled, value)) + "]"
+    return str(value) if isinstance(value, _WrittenNumber) else json.dumps(value)
+
+
 @cache
 def _requests(tables):
     return {values(row, *KEY): row for row in tables.api_responses}
@@ -21,7 +38,7 @@ def _records(request):
     """The records of a good answer, or None."""
     if request["http_status"] is None or request["http_status"] >= 400:
         return None
-    match parse(request["body"]):
+    match parse(request["body"], parse_float=_WrittenNumber):
         case {"data": None}:
             return []
         case {"data": list(found)} | list(found):
@@ -77,7 +94,7 @@ def landed_lines(tables):
             "object_key": (run["started_at"].replace(microsecond=0), run["run_id"]),
             "line_no": line_no,
             "load_date": run["load_date"],
-            "line": json.dumps(row["value"]),
+            "line": _spelled(row["value"]),
         }
         for run in tables.extract_runs
         for line_no, row in enumerate(walk(tables, run)[2], start=1)
@@ -88,7 +105,7 @@ def rest_paged_scan(tables):
     columns = ("run_id", "page_offset", "position", "endpoint", "record_id")
     for run in tables.extract_runs:
         for row in walk(tables, run)[2]:
-            yield pick(row, *columns, record=json.dumps(row["value"]))
+            yield pick(row, *columns, record=_spelled(row["value"]))
 
 
 def rest_failover_scan(tables):
@@ -103,7 +120,7 @@ def rest_failover_scan(tables):
 def unwrap_envelope(tables):
     for request in _requests(tables).values():
         for row in _record_rows(_records(request) or []):
-            record = {"json_type": json_type(row["value"]), "record": json.dumps(row["value"])}
+            record = {"json_type": json_type(row["value"]), "record": _spelled(row["value"])}
             yield pick(request | row, *KEY, "position", "record_id") | record
 
 

@@ -187,3 +187,38 @@ def stream_new_titles(tables):
                 "first_load_date": min(row["load_date"] for row in rows),
                 "n_records": len(rows),
             }
+
+
+def consolidate_works(tables):
+    work_of = {row["alias"]: row["canonical_id"] for row in link_id_aliases(tables)}
+    ordered = sorted(
+        records(tables.raw_lines), key=lambda row: values(row, "load_date", "object_key", "line_no")
+    )
+    works = {}
+    for row in ordered:
+        for work_id in {work_of[alias] for alias in ids(row["record"]) if alias}:
+            works.setdefault(work_id, []).append(row)
+    for work_id, rows in works.items():
+        filled = ("title", "status", "last_chapter", "year", "tags")
+        yield {name: next((r[name] for r in rows[::-1] if r[name]), None) for name in filled} | {
+            "work_id": work_id,
+            "updated_at": max(filter(None, (row["updated_at"] for row in rows)), default=None),
+            "first_seen": rows[0]["load_date"],
+            "last_seen": rows[-1]["load_date"],
+            "n_ids": len({row["manga_id"] for row in rows} - {""}),
+            "n_records": len(rows),
+        }
+
+
+def purge_titles(tables):
+    listed = {row["manga_id"] for row in tables.ods_manga if row["status"] == "cancelled"}
+    lines, rows = (grouped(table, "load_date") for table in (tables.raw_lines, tables.ods_manga))
+    for date in {*lines, *rows}:
+        lost_lines = sum(row["manga_id"] in listed for row in records(lines[date]))
+        lost_rows = sum(row["manga_id"] in listed for row in rows[date])
+        yield {
+            "load_date": date,
+            "lines_removed": lost_lines,
+            "lines_left": len(lines[date]) - lost_lines,
+            "rows_removed": lost_rows,
+        } | dict.fromkeys(["rows_left", "mart_total"], len(rows[date]) - lost_rows)

@@ -1,6 +1,5 @@
 """Every query with an exact answer, against its SQL statement or a brute-force version."""
 
-import json
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -52,6 +51,7 @@ BRUTE_FORCE = {
     "coercion_audit": feed.coercion_audit,
     "concurrent_daily_loads": loads.load_snapshot,
     "conflicting_records": feed.conflicting_records,
+    "consolidate_works": feed.consolidate_works,
     "daily_run": loads.daily_run,
     "extract_to_raw": api.extract_to_raw,
     "flatten_tags": feed.per_record("tags", "n_tags"),
@@ -62,6 +62,7 @@ BRUTE_FORCE = {
     "normalize_records": feed.per_record("manga_id", *VALUES, "load_date"),
     "paging_overlap": api.paging_overlap,
     "parse_json_lines": feed.parse_json_lines,
+    "purge_titles": feed.purge_titles,
     "record_schema_drift": feed.record_schema_drift,
     "reload_late_dates": loads.reload_late_dates,
     "resolve_id": feed.per_record("manga_id", "id_source"),
@@ -105,11 +106,6 @@ def run(name, spark, tables):
     return rows_of(QUERIES[name](spark, tables.folder))
 
 
-def respelled(json_text):
-    """JSON text with Python's spacing and escapes, but its own values and member order."""
-    return json.dumps(json.loads(json_text))
-
-
 @pytest.mark.parametrize("name", BRUTE_FORCE)
 def test_query_equals_brute_force(name, rows, tables):
     assert_same_rows(rows, BRUTE_FORCE[name](tables))
@@ -122,7 +118,7 @@ def test_query_equals_its_sql(name, rows, tables):
 
 @pytest.mark.parametrize("name", ["rest_paged_scan", "unwrap_envelope"])
 def test_records_keep_their_values_and_member_order(name, rows, tables):
-    found = [row | {"record": respelled(row["record"])} for row in rows]
+    found = [row | {"record": api.respelled(row["record"])} for row in rows]
     assert_same_rows(found, getattr(api, name)(tables))
 
 
@@ -130,7 +126,7 @@ def test_records_keep_their_values_and_member_order(name, rows, tables):
 def test_landed_files_list_the_records_in_landing_order(rows, tables):
     def in_order(lines):
         lines = sorted(lines, key=lambda row: values(row, "load_date", "object_key", "line_no"))
-        return [(row["load_date"], row["line_no"], respelled(row["line"])) for row in lines]
+        return [(row["load_date"], row["line_no"], api.respelled(row["line"])) for row in lines]
 
     assert in_order(rows) == in_order(api.landed_lines(tables))
 

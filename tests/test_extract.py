@@ -1,16 +1,20 @@
 """The live source and the extract job, against scripted endpoints. All answers are made up."""
 
+import email.utils
 import json
+import time
 from types import SimpleNamespace
 
 import pytest
 import requests
+from pyspark.errors import PythonException
 
+from shelfline.plans.daily import run_daily
 from shelfline.plans.extract import count_landed, extract
 from shelfline.sources import live_api, objects
 from shelfline.sources.live_api import Answer, Fetcher, PageClient
-from shelfline.sources.paged_api import ExtractError, PagedApi, RecordedApi
-from shelfline.sources.paging import RetryPolicy
+from shelfline.sources.paged_api import PagedApi, RecordedApi
+from shelfline.sources.paging import ExtractError, RetryPolicy
 from tests.helpers import D1, files_under, land
 
 PAGE = {"run_id": 1, "page_offset": 4, "page_size": 2, "primary_url": "p", "fallback_url": "f"}
@@ -89,6 +93,16 @@ def test_http_transport_reports_answers_and_silence(monkeypatch):
     assert transport("silent", {}, 1) == Answer()
 
 
+def test_http_transport_honours_a_charset_and_a_dated_wait(monkeypatch):
+    headers = {
+        "Content-Type": "application/json; charset=windows-1251",
+        "Retry-After": email.utils.formatdate(time.time() + 100, usegmt=True),
+    }
+    response = SimpleNamespace(status_code=503, headers=headers, content="Луна".encode("cp1251"))
+    monkeypatch.setattr(requests.Session, "get", lambda *request, **options: response)
+    assert live_api.http_transport()("busy", {}, 1) == (503, "Луна", pytest.approx(100, abs=5))
+
+
 def test_options_are_checked():
     for build in (PagedApi, lambda: PagedApi("p", page_size=0), lambda: RetryPolicy(retries=-1)):
         with pytest.raises(ValueError):
@@ -107,7 +121,7 @@ def test_scan_reports_the_last_error(spark):
 
 
 def test_scan_of_a_server_that_ignores_the_offset_stops_with_an_error(spark):
-    with pytest.raises(ExtractError, match="offset 4"):
+    with pytest.raises(ExtractError, match="max_pages = 2"):
         scripted_api({}, default=page(1, 2), max_pages=2).read(spark)
 
 
@@ -117,9 +131,10 @@ def test_a_run_lands_beside_older_files_in_order_and_unescaped(zone, bucket):
     [run] = extract(zone, api, D1).collect()
     assert run.outcome == "landed"
     assert run.run_key.startswith(f"raw/manga/load_date={D1}/manga_{run.started_at:%Y%m%d_%H%M%S}")
+    part = bucket / run.run_key / "part-0000000000.jsonl"
     assert files_under(bucket) == {
         older: b'{"id": 0}',
-        bucket / run.run_key: '{"z":"é😀","id":2}\n{"z":"é😀","id":1}\n'.encode(),
+        part: '{"z":"é😀","id":2}\n{"z":"é😀","id":1}\n'.encode(),
     }
 
 
@@ -144,3 +159,30 @@ def test_a_failed_or_stopped_run_leaves_no_file(zone, bucket, monkeypatch):
     with pytest.raises(KeyboardInterrupt):
         extract(zone, scripted_api({("p", 0): page(1)}), D1)
     assert not files_under(bucket)
+
+
+def test_a_stop_between_two_parts_leaves_nothing_to_load(spark, zone, bucket):
+    live = scripted_api({("p", 0): page(1, 2), ("p", 2): page(3)})
+    api, entries = RecordedApi(*live.fetch(spark, D1)), objects._entries
+
+    def stop_after_one(*folder):
+        for entry in entries(*folder):
+            yield entry
+            raise OSError("power cut")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(PythonException, match="power cut"):
+        patch.setattr(objects, "_entries", stop_after_one)
+        extract(zone, api, D1, records_per_file=2)
+    assert len(list(bucket.rglob("*.jsonl"))) == 1
+    assert zone.read_lines(D1).isEmpty() and zone.list_objects().isEmpty()
+    extract(zone, api, D1, records_per_file=2)
+    assert zone.read_lines(D1).count() == 3
+
+
+def test_numbers_land_as_they_were_written(warehouse, zone):
+    records = ['{"x":1.10}', '{"x":1.1}', '{"id":1e400,"status":1E+999}', "2.50", '"1.0 \\" 2.0"']
+    records.append('{"a":[-0,-0.0,12345678901234567890.125,{"b":-7}],"1.50":"1.50"}')
+    answers = {("p", 0): Answer(200, f'{{"data": [{" , ".join(records)}]}}'), ("p", 2): page()}
+    run_daily(warehouse, zone, scripted_api(answers), D1)
+    assert [row.line for row in sorted(zone.read_numbered_lines(D1).collect())] == records
+    assert warehouse.mart("daily_counts").read().collect() == [(D1, None, 4)]

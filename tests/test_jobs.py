@@ -10,9 +10,11 @@ from shelfline import schemas
 from shelfline.operators import marts
 from shelfline.plans.daily import backfill, load_resumably
 from shelfline.plans.load import EmptyBatchError, archived, load, load_landed
+from shelfline.plans.purge import purge
 from shelfline.plans.refresh import reconcile, refresh
 from shelfline.session import run_side_by_side
 from shelfline.sources.csv_export import csv_table
+from shelfline.sources.datasets import archive_table
 from shelfline.sources.dated_table import DatedTable
 from shelfline.sources.warehouse import TABLE_SCHEMAS, Warehouse
 from shelfline.workspace import shared_folder
@@ -25,11 +27,11 @@ def break_writes(monkeypatch):
     overwrite = DatedTable.overwrite
 
     def break_table(broken):
-        def write(table, rows):
+        def write(table, rows, *options):
             if table == broken:
                 failure = F.when(F.col("load_date") == D2, F.raise_error("disk on fire"))
                 rows = rows.withColumn("status", F.coalesce(failure, "status"))
-            overwrite(table, rows)
+            overwrite(table, rows, *options)
 
         monkeypatch.setattr(DatedTable, "overwrite", write)
 
@@ -103,6 +105,24 @@ def test_a_stopped_load_keeps_the_old_rows_and_is_resumed(spark, warehouse, brea
         load_resumably(warehouse, source, D3, "march")
 
 
+def test_a_stopped_purge_is_finished_and_a_repeated_one_idles(spark, warehouse, break_writes):
+    stored = [("a", D1, "x"), ("b", D1, "x"), ("a", D2, "x"), ("b", D2, "x"), ("a", D3, "x")]
+    warehouse.snapshot.overwrite(snapshot_rows(spark, stored))
+    refresh(warehouse, [D1, D2, D3])
+    archive, titles = archive_table(spark, warehouse.root), snapshot_rows(spark, stored[:1])
+    archive.overwrite(raw_lines(spark, {D1: [{"id": "a"}, "junk"], D2: [{"uuid": "a"}]}))
+    break_writes(warehouse.snapshot)
+    with pytest.raises(PySparkException, match="disk on fire"):
+        purge(warehouse, archive, titles)
+    break_writes(None)
+    purge(warehouse, archive, titles)
+    assert sorted(reconcile(warehouse).collect()) == [(D1, 1, 1, 1, 1, 1), (D2, 1, 1, 1, 1, 1)]
+    assert archive.read().select("line_no", "line").collect() == [(2, "junk")]
+    before = files_under(warehouse.root)
+    purge(warehouse, archive, titles)
+    assert files_under(warehouse.root) == before
+
+
 def test_refresh_replaces_the_asked_dates_and_clears_an_empty_one(spark, warehouse):
     warehouse.snapshot.overwrite(snapshot_rows(spark, [("a", D1, None), ("a", D3, "x")]))
     counts = warehouse.mart("daily_counts")

@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from shelfline.sources.lease import lease
+from shelfline.sources.lease import LeaseLostError, _Ticket, lease
 from tests.helpers import D1, D2, D3
 
 
@@ -44,3 +44,17 @@ def test_a_slow_job_keeps_its_turn(tmp_path):
     with lease(str(tmp_path), D1, expiry_seconds=1):
         with pytest.raises(TimeoutError), lease(str(tmp_path), D1, 2, expiry_seconds=1):
             pass
+
+
+def test_a_lease_whose_renewals_failed_stays_lost(tmp_path):
+    def unreachable(ticket):
+        raise OSError
+
+    with lease(str(tmp_path), D1, expiry_seconds=1) as require_held:
+        require_held()
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(_Ticket, "post", unreachable)
+            time.sleep(1)
+        time.sleep(0.5)
+        with pytest.raises(LeaseLostError):
+            require_held()

@@ -15,8 +15,6 @@ from shelfline.learning.missing_fields import estimate_statuses, estimate_years
 from shelfline.learning.tag_suggestions import suggest
 from shelfline.matching.across_sources import match_entries
 from shelfline.matching.queries import match_across_sources
-from shelfline.operators.versions import current_tag_sets
-from shelfline.sources.datasets import read_snapshot
 from tests.brute_force.tables import Tables, grouped, n_distinct
 from tests.helpers import D1, raw_lines, rows_of
 
@@ -114,6 +112,7 @@ def test_matcher_finds_held_out_counterparts(spark, catalogue):
     correct = [row["is_declared"] for row in tested if row["is_match"]]
     assert fmean(correct) >= 0.8
     assert sum(correct) >= 0.7 * len(tested)
+    assert fmean(row["matches_when_hidden"] for row in tested) <= 0.1
 
 
 def test_matcher_tells_a_crowd_of_namesakes_apart_by_their_other_fields(spark):
@@ -158,7 +157,20 @@ def test_estimates_exist_without_anything_to_learn_from(spark):
     assert estimate_years(snapshot).collect() == [("a", "unlabelled", None, 2024.0)]
 
 
-def test_broadcast_and_joined_weights_suggest_the_same(spark, tables):
-    tag_sets = current_tag_sets(read_snapshot(spark, tables.folder))
-    by_matrix, by_join = (suggest(tag_sets, 8, limit).collect() for limit in (2000, 3))
-    assert sorted(by_matrix) == sorted(by_join)
+def test_a_rare_tag_changes_a_prediction_among_thousands_of_commoner_ones(spark):
+    common = ", ".join(f"tag {number}" for number in range(2_100))
+    labelled = [("hiatus", f"{common}, rare")] * 20 + [("ongoing", common)] * 30
+    described = [*labelled, (None, f"{common}, rare"), (None, common)]
+    rows = [(str(n), None, s, None, None, tags, None, D1) for n, (s, tags) in enumerate(described)]
+    estimates = estimate_statuses(spark.createDataFrame(rows, schemas.SNAPSHOT))
+    found = estimates.where("role = 'unlabelled'").select("manga_id", "predicted").collect()
+    assert dict(found) == {"50": "hiatus", "51": "ongoing"}
+
+
+def test_companions_come_first_and_common_tags_fill_the_list(spark):
+    sets = {"b": "xy", "c": "xy", "d": "x", "e": "z", "f": "z", "g": "zw", "i": "z"}
+    rows = [(manga_id, sorted(tags)) for manga_id, tags in sets.items()]
+    frame = spark.createDataFrame(rows, "manga_id string, tags array<string>")
+    found = {row.manga_id: "".join(row.suggestions) for row in suggest(frame).collect()}
+    assert found == {"b": "zw", "c": "zw", "d": "yzw", "g": "xy"} | dict.fromkeys("efi", "wxy")
+    assert suggest(frame.limit(0)).isEmpty()

@@ -1,5 +1,6 @@
 """The properties of the physical plans on which large runs depend."""
 
+import os
 import re
 
 import pytest
@@ -10,15 +11,16 @@ from shelfline.operators.merge import merge
 from shelfline.operators.records import normalize
 from shelfline.operators.skew import join_skewed
 from shelfline.operators.versions import daily_rows
-from shelfline.quality.raw_feed import stale_updates
 from shelfline.sources import datasets, paging
+from shelfline.sources.paged_api import RecordedApi
+from shelfline.sources.queries import snapshot_filter
 from tests import odd_catalogue
-from tests.helpers import D1, D2, final_plan, snapshot_rows
+from tests.helpers import D1, D2, final_plan, land, snapshot_rows
 
 # Makes a partition of a few kilobytes count as large.
 SMALL_CLUSTER = {
     "spark.sql.shuffle.partitions": "16",
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
@@ -49,10 +51,36 @@ def test_normalising_needs_no_python_and_no_shuffle(spark, folder, capsys):
     assert plan.count("parseJson(concat([, line") == 1
 
 
-def test_no_side_is_broadcast_on_an_estimate(spark, folder, capsys):
-    lines = datasets.read_archive(spark, folder)
-    stale_updates(normalize(lines), datasets.read_snapshot(spark, folder)).explain()
+def test_a_parsed_feed_is_not_taken_for_small_and_the_limit_stays(spark, folder, settings, capsys):
+    limit = str(os.path.getsize(f"{folder}/raw_lines.parquet") // 10)
+    settings({"spark.sql.autoBroadcastJoinThreshold": limit})
+    parsed = normalize(datasets.read_archive(spark, folder)).select("manga_id", "status")
+    spark.range(10**9).selectExpr("string(id) AS manga_id").join(parsed, "manga_id").explain()
     assert "Broadcast" not in capsys.readouterr().out
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == limit
+
+
+def test_an_extract_parses_only_the_bodies_of_its_own_runs(spark, capsys):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    api = RecordedApi(datasets.read_runs(spark, folder), datasets.read_request_log(spark, folder))
+    runs, log = api.fetch(spark, D1)
+    asked = {row.run_id for row in runs.collect()}
+    assert 0 < log.count() == api.log.where(F.col("run_id").isin(asked)).count() < api.log.count()
+    assert "Exchange hashpartitioning" not in final_plan(log, capsys)
+
+
+def test_lines_are_numbered_without_a_shuffle(zone, bucket, capsys):
+    land(bucket, D1, "a.jsonl", "x", "y")
+    assert not re.search(r" Exchange|Sort", final_plan(zone.read_numbered_lines(D1), capsys))
+
+
+def test_the_latest_snapshot_is_read_alone(spark, folder, warehouse, capsys):
+    warehouse.snapshot.overwrite(snapshot_rows(spark, [("a", D1, None), ("a", D2, None)]))
+    [file] = snapshot_filter(spark, warehouse.root).inputFiles()
+    assert f"tables/ods_manga/load_date={D2}/" in file
+    dumped = snapshot_filter(spark, folder)
+    dumped.explain("formatted")
+    assert "EqualTo(load_date," in capsys.readouterr().out and folder in dumped.inputFiles()[0]
 
 
 def test_pages_are_decided_without_shuffling_bodies(spark, folder, capsys):

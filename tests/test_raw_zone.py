@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from shelfline.plans.maintenance import compact, lines_in_order
-from shelfline.sources.objects import write_objects
+from shelfline.sources.objects import read_object_lines, write_objects
 from shelfline.sources.raw_zone import RawZone
 from tests.helpers import D1, D2, files_under, land
 
@@ -40,6 +40,23 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(zone, bucket, se
     assert sorted(found) == [(number, line) for number, line in enumerate(lines, 1) if line]
 
 
+def test_every_file_that_is_listed_as_data_is_read(zone, bucket):
+    names = ["a", "_b", ".c", "d:e", "f._COPYING_/g", "_h=1/i", "j/.k/l", "m[1]*", "n._COPYING_"]
+    for name in names:
+        land(bucket, D1, f"{name}.jsonl", "", name)
+    assert zone.list_objects().where("is_data").count() == len(names)
+    found = zone.read_numbered_lines(D1).select("line", "line_no").collect()
+    assert sorted(found) == [(name, 2) for name in sorted(names)]
+
+
+@pytest.mark.parametrize("split_bytes", [1, 2, 7, 1000])
+def test_splits_of_any_size_hold_each_line_once(zone, bucket, split_bytes):
+    content = b"one\r\ntwo\r\rthree\n\n\r\n" + b"long" * 9 + b"\nlast\r"
+    land(bucket, D1, "a.jsonl").write_bytes("\ufeff".encode() + content)
+    lines = read_object_lines(zone.list_objects(), zone.root, split_bytes).collect()
+    assert [row.line.encode() for row in sorted(lines)] == content.splitlines()
+
+
 def test_compaction_keeps_the_last_copies_and_can_be_repeated(spark, zone, bucket, tmp_path):
     land(bucket, D1, "a.jsonl", "x", "y", " ", "z")
     land(bucket, D1, "b.jsonl", "x", "X")

@@ -6,11 +6,12 @@ import re
 import unicodedata
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from shelfline.catalogue.queries import frequent_tag_sets
 from shelfline.matching import queries
-from shelfline.matching.similar_tags import nearest_titles
+from shelfline.matching.similar_tags import compared_sets, nearest_titles
 from shelfline.operators.components import connected_components
 from shelfline.operators.edit_join import near_pairs
 from tests.brute_force.feed import components
@@ -33,16 +34,28 @@ def all_near_pairs(texts, limit):
     return [(*pair, edits) for pair in pairs if (edits := edit_distance(*pair, limit)) <= limit]
 
 
-def assert_best_neighbours(rows, sets, top=5, min_similarity=0.5):
+def share_of_best(rows, sets, top=5, min_similarity=0.5):
+    """Check every returned neighbour, and compare their sum with that of the best ones."""
     found = grouped(sorted(rows, key=lambda row: row["neighbour_rank"]), "manga_id")
     assert n_distinct(rows, "manga_id", "neighbour_id") == len(rows)
-    for manga_id, own in sets.items():
-        exact = {key: len(own & tags) / len(own | tags) for key, tags in sets.items()}
-        del exact[manga_id]
-        best = sorted((value for value in exact.values() if value >= min_similarity), reverse=True)
+    places, names = {key: at for at, key in enumerate(sets)}, set().union(*sets.values())
+    matrix = np.array([[name in tags for name in names] for tags in sets.values()]).T.copy()
+    sizes, best_sum = matrix.sum(axis=0), 0
+    for manga_id, at in places.items():
+        overlaps = matrix[matrix[:, at]].sum(axis=0)
+        exact = overlaps / (sizes + sizes[at] - overlaps)
+        exact[at] = 0
+        best_sum += np.sort(exact[exact >= min_similarity])[-top:].sum()
+        true = [exact[places[row["neighbour_id"]]] for row in found[manga_id]]
         ranked = [values(row, "neighbour_rank", "similarity") for row in found[manga_id]]
-        assert ranked == list(enumerate(best[:top], start=1))
-        assert all(row["similarity"] == exact[row["neighbour_id"]] for row in found[manga_id])
+        assert ranked == list(enumerate(true, start=1)) and len(ranked) <= top
+        assert true == sorted(true, reverse=True) and min(true, default=1) >= min_similarity
+    return sum(row["similarity"] for row in rows) / best_sum
+
+
+def tag_frame(spark, sets):
+    rows = [(manga_id, sorted(tags)) for manga_id, tags in sets.items()]
+    return spark.createDataFrame(rows, "manga_id string, tags array<string>")
 
 
 def test_same_title_groups(spark, tables):
@@ -86,29 +99,34 @@ def test_edit_join_splits_a_crowd_of_very_long_titles(spark):
     assert sorted(near_pairs(frame).collect()) == all_near_pairs(texts, 2)
 
 
-def test_similar_titles_are_the_best_five(spark, tables):
-    assert_best_neighbours(rows_of(queries.similar_titles(spark, tables.folder)), tables.tag_sets)
+def test_similar_titles_come_close_to_the_best_five(spark, tables):
+    rows = rows_of(queries.similar_titles(spark, tables.folder))
+    assert share_of_best(rows, tables.tag_sets) >= 0.99
 
 
-@pytest.mark.parametrize(
-    ("narrow_size", "min_similarity"), [(1, 0.5), (4, 0.5), (5, 0.7), (6, 0.3)]
-)
-def test_neighbours_are_exact_for_narrow_and_wide_sets(spark, narrow_size, min_similarity):
-    draw = random.Random(narrow_size)
+@pytest.mark.parametrize("min_similarity", [0.3, 0.7])
+def test_neighbours_among_narrow_and_wide_sets(spark, min_similarity):
+    draw = random.Random(min_similarity)
     sets = {str(key): set(draw.sample("abcdefghijklmn", draw.randint(1, 12))) for key in range(90)}
     sets |= {f"copy {key}": sets["0"] for key in range(45)}
-    rows = [(manga_id, sorted(tags)) for manga_id, tags in sets.items()]
-    frame = spark.createDataFrame(rows, "manga_id string, tags array<string>")
-    found = nearest_titles(frame, 3, min_similarity, narrow_size)
-    assert_best_neighbours(rows_of(found), sets, 3, min_similarity)
+    found = nearest_titles(tag_frame(spark, sets), 3, min_similarity)
+    assert share_of_best(rows_of(found), sets, 3, min_similarity) >= 0.99
 
 
-def test_neighbours_are_exact_in_a_crowd_of_wide_near_copies(spark):
+def test_neighbours_in_a_crowd_of_wide_near_copies(spark):
     draw = random.Random(7)
     sets = {str(key): {*"abcdefghijkl", *map(str, draw.sample(range(40), 2))} for key in range(200)}
-    rows = [(manga_id, sorted(tags)) for manga_id, tags in sets.items()]
-    frame = spark.createDataFrame(rows, "manga_id string, tags array<string>")
-    assert_best_neighbours(rows_of(nearest_titles(frame)), sets)
+    assert share_of_best(rows_of(nearest_titles(tag_frame(spark, sets))), sets) >= 0.99
+
+
+@pytest.mark.parametrize("count", [1_000, 16_000])
+def test_wide_sets_take_linear_work_and_find_most_neighbours(spark, count):
+    draw, weights = np.random.default_rng(0), 1 / np.arange(2, 302)
+    picks = (draw.choice(300, 12, replace=False, p=weights / weights.sum()) for _ in range(count))
+    sets = {str(key): set(map(str, tags)) for key, tags in enumerate(picks)}
+    frame = tag_frame(spark, sets)
+    assert compared_sets(frame.toDF("set_id", "tags"), bands=2, reach=8).count() <= 16 * count
+    assert share_of_best(rows_of(nearest_titles(frame)), sets) >= 0.9
 
 
 def test_frequent_tag_sets(spark, tables):

@@ -1,6 +1,7 @@
 """The streams give the same result after late rows, repeated rows and a crash within a batch."""
 
 import datetime as dt
+import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,7 +11,7 @@ from shelfline.streaming.arrivals import LoadOnArrival
 from shelfline.streaming.landed_lines import NewTitles, RecordVersions, StatusChanges, StatusCounts
 from shelfline.streaming.replay import deliver
 from shelfline.streaming.request_log import EndpointErrors, FailoverDelay
-from tests.helpers import D1, D2, D3, land, raw_lines, snapshot_rows, statuses
+from tests.helpers import D1, D2, D3, files_under, land, raw_lines, snapshot_rows, statuses
 
 # The test session's time zone skips the hour that starts one second later.
 NIGHT = dt.datetime(2024, 3, 10, 1, 59, 59)
@@ -74,6 +75,14 @@ def test_alerts_follow_a_title_across_pieces_and_batches(spark, tmp_path):
     assert found == ["axy", "ayz", "azx", "axy", "bxy"]
 
 
+@pytest.mark.parametrize("job_type", [StatusCounts, StatusChanges])
+def test_a_small_batch_writes_only_the_title_that_it_changes(spark, tmp_path, job_type):
+    job = job_type(spark, str(tmp_path))
+    deliver(job, raw_lines(spark, {D1: titles("ax", "bx", "cx")}))
+    deliver(job, raw_lines(spark, {D2: titles("ax", "by")}))
+    assert job.status_log.read(1).collect() == [("b", "y", 1)]
+
+
 def test_new_titles_are_counted_once_and_dated_by_their_earliest_line(spark, tmp_path):
     job = NewTitles(spark, str(tmp_path), snapshot_rows(spark, [("7", D3, None)] * 2))
     first = raw_lines(spark, {D2: [{"id": 7}, {"id": 8}]})
@@ -110,3 +119,32 @@ def test_files_are_loaded_in_key_order_whenever_they_land(warehouse, zone, bucke
     job.watch().awaitTermination()
     assert statuses(warehouse.snapshot.read()) == [("a", D1, "y"), ("b", D1, "y")]
     assert warehouse.mart("daily_counts").read().collect() == [(D1, "y", 2)]
+
+
+def test_only_new_files_are_parsed_and_nothing_new_rewrites_nothing(warehouse, zone, bucket):
+    job, read_files, parsed = LoadOnArrival(warehouse, zone, []), zone.read_files, []
+    zone.read_files = lambda files: parsed.append(files.count()) or read_files(files)
+    for name, title in (("1.jsonl", "ax"), ("_2.jsonl", "by")):
+        land(bucket, D1, name, *titles(title))
+        job.watch().awaitTermination()
+    before = files_under(warehouse.snapshot.location)
+    job.watch().awaitTermination()
+    assert parsed == [1, 1] and files_under(warehouse.snapshot.location) == before
+    assert statuses(warehouse.snapshot.read()) == [("a", D1, "x"), ("b", D1, "y")]
+
+
+def test_a_running_watch_loads_a_file_with_a_hidden_name(warehouse, zone, bucket):
+    job = LoadOnArrival(warehouse, zone, [])
+    running, deadline = job.watch(every="1 second"), time.monotonic() + 120
+
+    def wait_until(is_done):
+        while not is_done() and time.monotonic() < deadline:
+            running.awaitTermination(1)
+
+    try:
+        wait_until(lambda: running.lastProgress)
+        land(bucket, D1, "_late.jsonl", *titles("ax"))
+        wait_until(job.files.dates)
+    finally:
+        running.stop()
+    assert statuses(warehouse.snapshot.read()) == [("a", D1, "x")]

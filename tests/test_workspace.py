@@ -4,8 +4,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from shelfline.paths import STAGING_FOLDER
-from shelfline.workspace import SHARED_FOLDER_SETTING, materialize, shared_folder, staged
+from shelfline.paths import STAGING_FOLDER, child_folders
+from shelfline.session import run_side_by_side
+from shelfline.workspace import SHARED_FOLDER_SETTING, job_scope, materialize, shared_folder, staged
 from tests.helpers import files_under
 
 
@@ -23,6 +24,15 @@ def test_a_staged_table_is_released_also_after_an_error(spark):
     assert not files_under(staging)
 
 
+def test_a_finished_job_leaves_only_the_tables_of_others(spark):
+    older = materialize(spark.range(5))
+    before = set(child_folders(shared_folder(spark)))
+    with job_scope():
+        run_side_by_side(spark, [lambda: materialize(older)] * 2)
+        assert len(set(child_folders(shared_folder(spark))) - before) == 2
+    assert set(child_folders(shared_folder(spark))) == before and older.count() == 5
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
