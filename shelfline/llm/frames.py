@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfline.operators.components import component_roots
 from shelfline.operators.skew import broadcast_if_small, join_skewed, spread
 from shelfline.session import temporary_settings
-from shelfline.workspace import materialize
+from shelfline.workspace import materialize, save
 
 _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -20,13 +20,13 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spread(spark.read.parquet(f"{data_dir}/{name}.parquet"))
 
 
-def settle(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder, and free the shuffle files that led to them.
+def settle(rows: DataFrame, location: str | None = None) -> DataFrame:
+    """Write ``rows`` to ``location`` or the shared folder, and free the shuffle files behind them.
 
     Later steps read the table, so a lost executor costs only its running tasks.
     """
     with temporary_settings(rows.sparkSession, _STEP_SETTINGS):
-        return materialize(rows)
+        return save(rows, location) if location else materialize(rows)
 
 
 def whole_text() -> Column:
@@ -54,8 +54,9 @@ def label_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
     ``nodes`` is a table with one row per ``node``, and ``links`` has ``node`` and ``other``.
     """
-    roots = broadcast_if_small(component_roots(links))
-    hanging = nodes.join(roots, "node").groupBy("root").agg(F.min("label").alias("least"))
+    hanging = component_roots(links)
+    roots = broadcast_if_small(settle(hanging.union(hanging.select("root", "root").distinct())))
+    least = settle(nodes.join(roots, "node").groupBy("root").agg(F.min("label").alias("least")))
     rooted = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    joined = join_skewed(rooted, broadcast_if_small(settle(hanging)), ["root"], "left")
-    return joined.withColumn("component", F.least("label", "least")).drop("root", "least")
+    joined = join_skewed(rooted, broadcast_if_small(least), ["root"], "left")
+    return joined.withColumn("component", F.coalesce("least", "label")).drop("root", "least")

@@ -40,6 +40,17 @@ def test_odd_rows_are_grouped(spark):
     assert Counter(unsigned) == Counter(brute_force(samples.odd_texts()))
 
 
+def test_chains_of_small_edits_are_named_after_their_smallest_id(spark):
+    texts = [samples.prose(seed, 400 + 2 * edits) for seed in range(25) for edits in range(8)]
+    rows = list(zip(random.Random(0).sample(range(1_000), len(texts)), texts, strict=True))
+    expected = brute_force(rows)
+    assert len({bits for _, bits, _ in expected}) > 3 * len({group for *_, group in expected})
+    found = simhash_groups(samples.documents(spark, rows)).drop("fingerprint").collect()
+    assert dict(found) == {doc_id: group for doc_id, _, group in expected}
+    kept = drop_near_duplicates(samples.documents(spark, rows)).collect()
+    assert sorted(row.doc_id for row in kept) == sorted({group for *_, group in expected})
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     rows = samples.odd_texts() + [(9, samples.prose(4, 60_000) + " more")]
     documents = samples.documents(spark, rows)
