@@ -2,11 +2,12 @@
 
 Equal vectors are reduced to one. Each distinct vector is stored in one inverted list and probes
 several. Spark pairs blocks of a list's codes with blocks of the vectors that probe it, so a crowded
-list is spread over many tasks. Table lookups pick the candidates and the true cosine decides. A task
-reports how many links each vector has and a spanning forest, never the pairs.
+list is spread over many tasks. Table lookups pick the candidates and the true cosine decides. A
+task reports how many links each vector has and a spanning forest, never the pairs.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,7 @@ _SLACK = 1e-4
 def embedding_groups(
     vectors: DataFrame,
     min_cosine: float = 0.9,
-    recall: float = 0.99,
+    recall: float = 0.995,
     sample_size: int = 32_768,
     block_size: int = 8_192,
 ) -> DataFrame:
@@ -77,10 +78,13 @@ def _links(
     count, widest = distinct.agg(F.count("*"), F.max(F.size("embedding"))).first()
     if not count:
         return no_rows(distinct.sparkSession, _LINKS)
-    sample = _sample(distinct, count, SUBSPACE_WIDTH * math.ceil(widest / SUBSPACE_WIDTH), sample_size)
+    width = SUBSPACE_WIDTH * math.ceil(widest / SUBSPACE_WIDTH)
+    sample = _sample(distinct, count, width, sample_size)
     lists = max(1, min(math.isqrt(count), len(sample) // _SAMPLE_ROWS_PER_LIST))
-    quantizer = Quantizer.fit(sample, lists)
-    probes = quantizer.sufficient_probes(sample, min_cosine, recall)
+    # Vectors that shaped the centres lie closer to them than others, and would need too few probes.
+    held_out = len(sample) // 5
+    quantizer = Quantizer.fit(sample[held_out:], lists)
+    probes = quantizer.sufficient_probes(sample[: held_out or 1], min_cosine, recall)
     index = settle(_indexed(distinct, quantizer, probes))
 
     visits = index.select(F.posexplode("lists").alias("turn", "list_id")).groupBy("list_id")
@@ -114,7 +118,7 @@ def _sample(distinct: DataFrame, count: int, width: int, sample_size: int) -> np
 
 
 def _indexed(distinct: DataFrame, quantizer: Quantizer, probes: int) -> DataFrame:
-    """Add the ``lists`` that each vector probes, its ``code`` in the first, and that one's ``error``."""
+    """Add the ``lists`` that each vector probes, and its ``code`` and ``error`` in the first."""
 
     def index(batches: Batches) -> Batches:
         for batch in batches:
@@ -145,7 +149,9 @@ def _cell_links(
     return pa.table(found).filter(n_links > 0)
 
 
-def _close_pairs(members: pa.Table, visitors: pa.Table, quantizer: Quantizer, min_cosine: float):
+def _close_pairs(
+    members: pa.Table, visitors: pa.Table, quantizer: Quantizer, min_cosine: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The positions of members and visitors that link, and that no other cell reports.
 
     A member within the threshold has a code within that distance plus the code's error, so the
@@ -154,7 +160,8 @@ def _close_pairs(members: pa.Table, visitors: pa.Table, quantizer: Quantizer, mi
     stored, asking = _units(members, quantizer.width), _units(visitors, quantizer.width)
     codes = to_matrix(members["code"], quantizer.width // SUBSPACE_WIDTH, np.intp)
     probed = to_matrix(members["lists"], longest(members["lists"]), np.int32)
-    member_keys, visitor_keys = (np.array(s["node"].to_pylist(), "S16") for s in (members, visitors))
+    member_keys = np.array(members["node"].to_pylist(), "S16")
+    visitor_keys = np.array(visitors["node"].to_pylist(), "S16")
     homes = visitors["home"].to_numpy()
     radius = math.sqrt(2 - 2 * min_cosine) + members["error"].to_numpy()
     limits = (radius**2 + _SLACK).astype(np.float32)[:, None]

@@ -52,7 +52,7 @@ class Quantizer:
         return np.concatenate([order[:, :count].astype(np.int32) for order in orders])
 
     def encode(self, vectors: np.ndarray, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The codes of vectors in their lists, and how far each lies from what its code stands for."""
+        """The codes of vectors in their lists, and how far each code is off."""
         parts = _subspaces(vectors - self.centres[lists])
         codes = np.stack(list(map(_nearest, parts, self.codebooks)))
         lost = parts - np.take_along_axis(self.codebooks, codes[:, :, None], axis=1)
@@ -62,7 +62,8 @@ class Quantizer:
         """From each code of one list to each uncompressed query: one table lookup per subspace."""
         residuals = (queries - self.centres[list_id]).astype(np.float32)
         distances = np.tile((residuals**2).sum(axis=1), (len(codes), 1))
-        for part, codebook, code in zip(_subspaces(residuals), self.codebooks, codes.T, strict=True):
+        parts = _subspaces(residuals)
+        for part, codebook, code in zip(parts, self.codebooks, codes.T, strict=True):
             table = (codebook**2).sum(axis=1, keepdims=True) - 2 * codebook @ part.T
             distances += table[code]
         return distances
