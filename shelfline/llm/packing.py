@@ -25,6 +25,7 @@ _SLOTS = (
     " first_sequence bigint, sequences bigint, first_offset bigint"
 )
 _PIECES_PER_BATCH = 1_000
+_ACCEPTED_SLACKS = (0, 2, 8)
 
 
 def cut_pieces(
@@ -110,16 +111,25 @@ def assemble_sequences(packed: DataFrame, capacity: int = 1024, pad_id: int = 0)
     )
 
 
-def plan_sequences(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[dict, int]]:
+def plan_sequences(counts: Mapping[int, int], capacity: int) -> list[tuple[dict, int]]:
     """Fillings that use up ``counts``: so many pieces of each length, in so many sequences.
 
-    A filling stays the best one until a length in it runs short, so it is repeated that often.
+    Perfect fits can use up short pieces that later sequences need more. A plan that accepts a few
+    tokens of slack therefore takes the place of the exact one if it needs fewer sequences.
+    """
+    plans = (list(_fillings(counts, capacity, slack)) for slack in _ACCEPTED_SLACKS)
+    return min(plans, key=lambda plan: sum(repeats for _, repeats in plan))
+
+
+def _fillings(counts: Mapping[int, int], capacity: int, slack: int) -> Iterator[tuple[dict, int]]:
+    """A filling stays the best one until a length in it runs short, so it is repeated that often.
+
     The work thus depends on ``capacity`` and not on the number of pieces.
     """
     left = dict(counts)
     while left := {length: count for length, count in left.items() if count}:
         seed = max(left)
-        filling = fullest_subset(left | {seed: left[seed] - 1}, capacity - seed)
+        filling = fullest_subset(left | {seed: left[seed] - 1}, capacity - seed, slack)
         filling[seed] = filling.get(seed, 0) + 1
         repeats = min(left[length] // count for length, count in filling.items())
         for length, count in filling.items():
@@ -127,15 +137,16 @@ def plan_sequences(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[d
         yield filling, repeats
 
 
-def fullest_subset(counts: Mapping[int, int], room: int) -> dict[int, int]:
+def fullest_subset(counts: Mapping[int, int], room: int, slack: int = 0) -> dict[int, int]:
     """How many pieces of each length come closest to ``room`` without exceeding it.
 
     Bit s of ``reachable`` says that the lengths so far can add up to s. Long pieces come first and
     backtracking takes as few short ones as it can, which saves them for the gaps still to come.
+    The search ends at the first length that leaves no more than ``slack``.
     """
     reachable, within_room, steps = 1, (2 << room) - 1, []
     for length in sorted((length for length in counts if length <= room), reverse=True):
-        if reachable >> room:
+        if reachable >> max(1, room - slack):
             break
         steps.append((length, reachable))
         for _ in range(min(counts[length], room // length)):
