@@ -1,8 +1,8 @@
 """Marking and redacting personal data.
 
-Patterns find the kinds that have a fixed form. A semi-Markov CRF adds names, street addresses, dates
-of birth, identity and account numbers, and the phones and mailboxes that the patterns miss or cut
-short. The model travels with the tasks, and documents are neither shuffled nor cut off.
+Patterns find the kinds that have a fixed form. A semi-Markov CRF adds names, street addresses,
+dates of birth, identity and account numbers, and the cards, phones and mailboxes that the patterns
+miss or cut short. The model travels with the tasks, and documents are neither shuffled nor cut off.
 """
 
 import pyarrow as pa
@@ -25,9 +25,9 @@ def default_model() -> SegmentModel:
 def with_personal_data(documents: DataFrame, model: SegmentModel) -> DataFrame:
     """Add the ``spans`` of ``text``: each a ``kind``, a ``start`` and an ``end`` in code points.
 
-    They are ordered by kind, those of the patterns first, and then by start. The model's spans never
-    displace the patterns', and are left out if one of those covers them. Spans of different kinds
-    may overlap. A null or empty text has none, and each row is judged alone, repeated or not.
+    They are ordered by kind, those of the patterns first, and then by start. The model's spans
+    never displace the patterns', and are left out if one of those covers them. Spans of different
+    kinds may overlap. A null or empty text has none, and each row is judged alone, repeated or not.
     """
 
     @F.arrow_udf("array<struct<kind: string, start: int, end: int>>")

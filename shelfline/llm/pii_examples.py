@@ -8,10 +8,13 @@ import random
 import re
 import string
 
-from shelfline.llm.pii_patterns import Span
+from shelfline.llm.pii_patterns import Span, digits_of, luhn_sum
 from shelfline.llm.pii_segments import CUE_WORDS
 
-# In a form, # is a digit, ^ a capital, ~ a word, * a capitalised word, and {cue} a cue word.
+# In a form, # is a digit, ^ a capital, ~ a word, * a capitalised word, and {cue} a cue word. A
+# closing ✓ is the right check digit for a card, and ✗ a wrong one.
+_MAIL_USERS = "~ * ~# ~.~ *.* ^.* ~.# ~.## *.## ~_~## ~-~ ~+~ ^^^^.##".split()
+_MAIL_HOSTS = "~.{domain} ~.~ ~#.~.{domain} ~-~.~ ~.~.~ ^^^^#.^^^^^^.^^^".split()
 # Per kind: the forms that may lead up to it, and its own forms.
 _ENTITIES = {
     "name": (
@@ -20,8 +23,11 @@ _ENTITIES = {
     ),
     "mailbox": (
         "||~: |at |<",
-        "~@~.{domain}|~.~@~.{domain}|~.##@~#.~.{domain}|*.#@~#.~.{domain}|~_~##@~.~|*.*@~-~.~"
-        "|~ at ~ dot {domain}|~.~ [at] ~ [dot] {domain}|~(at)~.{domain}|~ (at) ~ (dot) ~",
+        "|".join(f"{user}@{host}" for user in _MAIL_USERS for host in _MAIL_HOSTS),
+    ),
+    "spelled_mailbox": (
+        "||~: ",
+        "~ at ~ dot {domain}|~.~ [at] ~ [dot] {domain}|~(at)~.{domain}|~ (at) ~ (dot) ~",
     ),
     "telephone": (
         "|{calling} |{Calling}: |{Calling}. |call me at ",
@@ -40,6 +46,11 @@ _ENTITIES = {
         "|IBAN |IBAN: |{banking} ",
         "^^## #### #### #### #### ##|^^## ^^^^ #### #### #### ##|^^## #### #### #### #### ####",
     ),
+    "payment_card": (
+        "|||~: |### |###.##.#.### |#### |###############✗ ",
+        "###############✓|###############✓|#### #### #### ###✓|####-####-####-###✓"
+        "|#### ###### ####✓",
+    ),
     "address": (
         "||at |~: ",
         "## * {Street}|### * * {Street}|#### * {Street}|# * {Street}|*straße ##|## rue *"
@@ -50,7 +61,8 @@ _ENTITIES = {
 _HARMLESS = (
     "#|##|###|####|#.#|#.#.##|Version #.#|^^ ^^-^^ #.#|##%|$###.##|#,###,###|##:##|####-####|#/#"
     "|####-##-##|##/##/####|##.##.####|## {Month} ####|{Month} ##, ####|ISBN ###-#-##-######-#"
-    "|#########|^########|################|#### #### #### ####|####-####-####-####|###.###.##.###"
+    "|###############✗|###############✗|###############✗|#### #### #### ###✗|####-####-####-###✗"
+    "|#########|^########|###.###.##.###"
     '|##.#.###.##|###.###.###.###|~ = "##~#~###~#"|^^^^^ = "##^#^^###^#^^##"|* ##|## * *|* * #'
     "|@~|(####)|[##]|# ~ ## ~|### ### ##|{title} ~ ##|## ~ {street}|## {street} ~|##. {Street} ~"
 )
@@ -58,7 +70,7 @@ _GAPS = (" ",) * 12 + (", ", ". ", ".\n", " | ", "!! ", "%% ", "; ")
 
 
 def made_up_examples(count: int = 4_000, seed: int = 0) -> list[tuple[str, list[Span]]]:
-    """Sentences of random words around entities and harmless look-alikes, with the entities' spans."""
+    """Sentences of random words around entities and harmless look-alikes, with their spans."""
     chance = random.Random(seed)
     return [_example(chance) for _ in range(count)]
 
@@ -94,4 +106,6 @@ def _fill_in(forms: str, chance: random.Random) -> str:
             word = "".join(chance.choices(string.ascii_lowercase, k=chance.randint(4, 8)))
         return word.capitalize() if match[0] == "*" or (cue or "").istitle() else word
 
-    return re.sub(r"[#^~*]|\{(\w+)\}", value, chance.choice(forms.split("|")))
+    text = re.sub(r"[#^~*]|\{(\w+)\}", value, chance.choice(forms.split("|")))
+    right = -luhn_sum(digits_of(text) + "0") % 10
+    return text.replace("✓", str(right)).replace("✗", str((right + chance.randint(1, 9)) % 10))

@@ -13,13 +13,14 @@ class Span(NamedTuple):
     end: int
 
 
-def passes_luhn(digits: str) -> bool:
+def luhn_sum(digits: str) -> int:
+    """The check sum of a card number, which is 0 for a valid one."""
     doubled = "".join(str(2 * int(digit)) for digit in digits[-2::-2])
-    return sum(map(int, digits[::-2] + doubled)) % 10 == 0
+    return sum(map(int, digits[::-2] + doubled)) % 10
 
 
-def _digits(match: str) -> str:
-    return "".join(filter(str.isdigit, match))
+def digits_of(text: str) -> str:
+    return "".join(filter(str.isdecimal, text))
 
 
 def _is_ip(match: str) -> bool:
@@ -27,11 +28,11 @@ def _is_ip(match: str) -> bool:
 
 
 def _is_card(match: str) -> bool:
-    return 16 <= len(_digits(match)) <= 19 and passes_luhn(_digits(match))
+    return 16 <= len(digits_of(match)) <= 19 and luhn_sum(digits_of(match)) == 0
 
 
 def _is_phone(match: str) -> bool:
-    return 8 <= len(_digits(match)) <= 15
+    return 8 <= len(digits_of(match)) <= 15
 
 
 # Per kind: a character that every match holds, the pattern, and the test that a match must pass.

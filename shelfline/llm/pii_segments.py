@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 
 from shelfline.llm.arrays import slices
-from shelfline.llm.pii_patterns import Span
+from shelfline.llm.pii_patterns import Span, digits_of, luhn_sum
 from shelfline.llm.semi_crf import FEATURE_BITS, Lattice, SemiMarkovCrf
 
 MAX_TOKENS = 16
@@ -27,8 +27,11 @@ CUE_WORDS = {
     "birth": "born birth birthday dob geboren geburtsdatum née naissance nacido nacida nacimiento",
     "identity": "ssn passport security ausweis passeport dni pasaporte",
     "banking": "iban account konto compte cuenta",
-    "street": "street st avenue ave road rd lane drive boulevard rue calle avenida straße weg platz",
-    "month": "january february march april may june july august september october november december",
+    "street": "street st avenue ave road rd lane drive boulevard rue calle avenida weg platz",
+    "month": (
+        "january february march april may june july august september october november december"
+    ),
+    "sign": "@",
     "at": "at",
     "dot": "dot",
     "domain": "com org net edu gov io",
@@ -72,7 +75,7 @@ class SegmentModel:
 
     @classmethod
     def train(cls, examples: Sequence[tuple[str, Sequence[Span]]]) -> "SegmentModel":
-        """Learn from short texts with all their spans. A span that is no candidate is not learned."""
+        """Learn from short texts with all their spans. Only candidates can be learned."""
         kinds = sorted({span.kind for _, spans in examples for span in spans})
         truth = {
             (owner, span.start, span.end): kinds.index(span.kind) + 1
@@ -142,9 +145,12 @@ def _tokens(text: str, start: int, end: int, triggers: list[int]) -> Iterator[_T
         yield _Token(*match.span(), passed > before, match[0])
 
 
-def _describe(token: str) -> tuple[int, int, int, int]:
-    """A token's shape, its shape with the length of a number, its cue and its count of digits."""
-    digits, lower = sum(map(str.isdigit, token)), token.lower()
+def _describe(token: str) -> tuple[int, ...]:
+    """A token's shape, its shape with the length of a number, its cue and its count of digits.
+
+    Its part in a card's check sum follows: before an even, and before an odd number of digits.
+    """
+    digits, lower = "" if token.isalpha() else digits_of(token), token.lower()
     if token.isalpha():
         shape = "a" if token[0] == lower[0] else "A" if token.isupper() else "Aa"
     elif digits:
@@ -154,12 +160,13 @@ def _describe(token: str) -> tuple[int, int, int, int]:
     sized = f"{shape}:{min(len(token), 12)}" if shape in ("0", "A0") else shape
     cue = "street" if lower.endswith(("straße", "strasse")) else _CUES.get(lower)
     cue_bit = 1 << list(CUE_WORDS).index(cue) if cue else 0
-    return zlib.crc32(shape.encode()), zlib.crc32(sized.encode()), cue_bit, digits
+    sums = (luhn_sum(digits), luhn_sum(f"{digits}0")) if digits else (0, 0)
+    return zlib.crc32(shape.encode()), zlib.crc32(sized.encode()), cue_bit, len(digits), *sums
 
 
 def _lattice(stretches: Sequence[_Stretch]) -> tuple[Lattice, np.ndarray]:
     """The candidates, and each token's owner, start, end and whether it lies in a core."""
-    edge, rows, described = (0,) * 9, [], {}
+    edge, rows, described = (0,) * 11, [], {}
     for owner, tokens, core in stretches:
         rows.append(edge)
         for place, (start, end, is_trigger, text) in enumerate(tokens):
@@ -175,7 +182,7 @@ def _lattice(stretches: Sequence[_Stretch]) -> tuple[Lattice, np.ndarray]:
     return Lattice(edges, sizes, last, length, features, MAX_TOKENS), columns[:4]
 
 
-def _candidates(room, is_spaced, is_trigger, shape, sized, cue, digits) -> Iterator[tuple]:
+def _candidates(room, is_spaced, is_trigger, shape, sized, cue, digits, *sums) -> Iterator[tuple]:
     """For each length: the candidates' last tokens, that length, and their whole-span features.
 
     The arguments have one entry per token; ``room`` counts the tokens since the sequence's edge.
@@ -184,10 +191,12 @@ def _candidates(room, is_spaced, is_trigger, shape, sized, cue, digits) -> Itera
     cues_before = np.bitwise_or.reduce([np.roll(cue, back) for back in range(1, 4)])
     lasts = np.arange(len(room))
     pattern, outline, cues, total_digits, spaces, triggers = np.zeros((6, len(room)), np.int64)
+    check_sum = np.zeros_like(pattern)
     for length in range(1, MAX_TOKENS + 1):
         firsts = np.maximum(lasts - length + 1, 0)
         gap = is_spaced[firsts + 1] & (length > 1)
         pattern, outline = _hash(pattern, sized[firsts], gap), _hash(outline, word[firsts], gap)
+        check_sum = (check_sum + np.choose(total_digits % 2, [part[firsts] for part in sums])) % 10
         cues, total_digits = cues | cue[firsts], total_digits + digits[firsts]
         spaces, triggers = spaces + gap, triggers + is_trigger[firsts]
         last = np.flatnonzero((room >= length) & (triggers > 0))
@@ -195,6 +204,8 @@ def _candidates(room, is_spaced, is_trigger, shape, sized, cue, digits) -> Itera
         templates = (
             (np.zeros_like(last),),
             (pattern[last],),
+            (pattern[last], check_sum[last] == 0),
+            (total_digits[last], check_sum[last] == 0, shape[first], shape[last]),
             (outline[last],),
             (outline[last], announced),
             (announced, shape[first], shape[last]),

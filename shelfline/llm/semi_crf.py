@@ -5,7 +5,7 @@ other labels are entities of bounded length. Features of a whole candidate segme
 dynamic programming over the segments' ends chooses boundaries and labels together.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,7 +30,7 @@ class Lattice:
     max_length: int
 
     def steps(self) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For each place in a sequence: the tokens there, and those that may precede their segment."""
+        """For each place in a sequence: its tokens, and those that may precede their segment."""
         steps = []
         for place in range(1, self.sizes.max() + 1):
             tokens = self.edges[self.sizes >= place] + place
@@ -89,7 +89,7 @@ class SemiMarkovCrf:
         return scores
 
     def gradient(self, lattice: Lattice, truth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """True less expected counts: the slope of the log-likelihood along weights and transitions."""
+        """True less expected counts: the log-likelihood's slope along weights and transitions."""
         scores = self.scores(lattice)
         only_truth = np.full_like(scores, _IMPOSSIBLE)
         only_truth[:, 0, 0] = 0
@@ -103,8 +103,10 @@ class SemiMarkovCrf:
         sums = [np.bincount(features, s.repeat(repeats), len(self.weights)) for s in surplus.T]
         return np.column_stack(sums), true_transitions - transitions
 
-    def expected_counts(self, lattice: Lattice, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The probability of each segment and the mean count of each transition (forward-backward)."""
+    def expected_counts(
+        self, lattice: Lattice, scores: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each segment's probability and each transition's mean count (forward-backward)."""
         ending, entering = self._forward(lattice, scores, _log_sum_exp)
         segments, transitions = np.zeros_like(scores), np.zeros_like(self.transitions)
         next_label = np.zeros_like(entering)
@@ -118,8 +120,10 @@ class SemiMarkovCrf:
             next_label[before] += ways
         return segments, transitions
 
-    def _forward(self, lattice: Lattice, scores: np.ndarray, total) -> tuple[np.ndarray, np.ndarray]:
-        """By token and label: the total over labellings that end there, and that go on from there."""
+    def _forward(
+        self, lattice: Lattice, scores: np.ndarray, total: Callable
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """By token and label: the ``total`` of labellings that end there, and that go on."""
         ending, entering = np.zeros((2, len(scores), len(self.transitions)), np.float32)
         entering[lattice.edges] = self.transitions[0]
         for tokens, before in lattice.steps():

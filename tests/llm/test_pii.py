@@ -51,7 +51,8 @@ def found_in(text, model):
 
 
 def test_the_corpus_keeps_its_pattern_spans_and_clean_documents_get_none(spark):
-    found = {row.doc_id: row for row in queries.personal_data(spark, samples.data_folder()).collect()}
+    marked = queries.personal_data(spark, samples.data_folder())
+    found = {row.doc_id: row for row in marked.collect()}
     for document in samples.table_rows("documents"):
         row, spans = found[document["doc_id"]], list(plain_spans(document["text"]))
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
@@ -79,11 +80,13 @@ def test_long_runs_take_linear_time():
         ("She was born on 12/03/1984 in a village.", [("birth_date", "12/03/1984")]),
         ("Send it to 42 Larkspur Avenue before Friday.", [("address", "42 Larkspur Avenue")]),
         ("His SSN is 000-12-3456, he said.", [("national_id", "000-12-3456")]),
-        ("Write to ilse at example dot org today.", [("mailbox", "ilse at example dot org")]),
+        ("Mail ilse at example dot org today.", [("spelled_mailbox", "ilse at example dot org")]),
         (
             "Ask andré.7@example.org now.",
             [("email", ".7@example.org"), ("mailbox", "andré.7@example.org")],
         ),
+        ("Row 17 4111111111111111 was paid.", [("payment_card", "4111111111111111")]),
+        ("Order 4111111111111112 was paid.", []),
         ("The bridge opened on 12/03/1984 and cost $120.50 a metre.", []),
         ("See Version 2.0 of the Apache License, page 114.", []),
     ],
@@ -122,7 +125,7 @@ def test_no_documents_give_no_spans(spark, model):
 @pytest.mark.parametrize("seed", range(5))
 def test_the_dynamic_programs_agree_with_trying_every_labelling(seed):
     random, size = np.random.default_rng(seed), 6
-    spans = [(last, length) for last in range(1, size + 1) for length in (1, 2, 3) if length <= last]
+    spans = [(last, length) for length in (1, 2, 3) for last in range(length, size + 1)]
     features = np.arange(len(spans))[:, None]
     lattice = Lattice(np.array([0]), np.array([size]), *np.array(spans).T, features, 3)
     field = SemiMarkovCrf(random.normal(size=(len(spans), 2)), random.normal(size=(3, 3)))
