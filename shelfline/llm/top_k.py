@@ -1,22 +1,24 @@
 """Exact top-k inner products by norm-bucketed retrieval (Teflioudi et al., "LEMP", 2015).
 
-The longest vectors give each query a first threshold. Spark groups all vectors into bands of similar
-length, and sends a block of queries only to the bands that are long enough to reach its thresholds.
-A task cuts its share of a band into buckets, longest first. In each bucket a query's threshold
-becomes a least cosine: above 1 the bucket is skipped, a high one prunes by coordinates and a low one
-by length. What is left is verified in integers.
+The longest vectors give each query a first threshold. Spark groups all vectors into bands of
+similar length, and sends a block of queries only to the bands that are long enough to reach its
+thresholds. A task cuts its share of a band into buckets, longest first. In each bucket a query's
+threshold becomes a least cosine: above 1 the bucket is skipped, a high one prunes by coordinates
+and a low one by length. What is left is verified in integers.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from shelfline.llm.arrays import Batches, expand_ranges, longest, slices, to_matrix
-from shelfline.llm.frames import each_below, settle
+from shelfline.llm.frames import each_below, settle, uniform
 from shelfline.llm.vectors import in_cells, is_finite
+from shelfline.workspace import no_rows
 
 _NO_THRESHOLD = np.iinfo(np.int64).min
 _LONGEST_NORM = 2.0**31.4
@@ -28,13 +30,15 @@ _COORDINATE_COSINE = 0.95
 _FOCUS_COORDINATES = 4
 _QUERIES_AT_ONCE = 256
 _PRODUCTS_AT_ONCE = 16_384
+_SPARE_DRAWS = 100
+_RANKED = "query_id bigint, rank int, vec_id bigint, score bigint"
 _CELL = ["band", "shard", "block"]
 
 Pairs = tuple[np.ndarray, np.ndarray]
 
 
 def quantize(vector: Column, scale: float = 256.0) -> Column:
-    """floor(scale * x) for each component; null unless all are finite and small enough to square."""
+    """floor(scale * x) for each component; null unless all are finite and can be squared."""
     scaled = F.transform(vector, lambda x: x.cast("double") * scale)
     fits = is_finite(vector) & F.forall(scaled, lambda x: F.abs(x) < _LONGEST_NORM)
     return F.when(fits, F.transform(scaled, lambda x: F.floor(x)))
@@ -55,24 +59,33 @@ def top_inner_products(
     Rows with a null id, vector or component take no part, nor do vectors too long for 64-bit
     scores. Repeated candidates each take a rank; of queries with one id the greatest is used.
     """
-    queries = queries.transform(_measured).groupBy("vec_id")
-    queries = queries.agg(F.max(F.struct("embedding", "norm")).alias("one")).select("vec_id", "one.*")
-    candidates = settle(_measured(candidates))
-    queries = settle(_with_first_threshold(queries, candidates, k, bucket_size))
+    candidates = _banded(candidates)
+    measures = F.count("*").alias("size"), F.max("norm").alias("longest")
+    bands = sorted(candidates.groupBy("band").agg(*measures).collect(), reverse=True)
+    if not bands:
+        return no_rows(queries.sparkSession, _RANKED)
+    distinct = _measured(queries).groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
+    leaders = _leaders(candidates, bands, bucket_size)
+    queries = settle(_with_first_threshold(_measured(distinct), leaders, k))
     blocks = queries.count() // block_size + 1
 
-    band = F.coalesce(F.floor(F.log2("norm") * _BANDS_PER_DOUBLING), F.lit(-1))
-    banded = candidates.withColumn("band", band)
-    shards = F.ceil(F.count("*") / shard_size).alias("shards")
-    bands = F.broadcast(settle(banded.groupBy("band").agg(shards, F.max("norm").alias("longest"))))
-    in_reach = F.col("norm") * F.col("longest") * (1 + _SLACK) >= F.col("threshold")
-    asking = queries.join(bands, in_reach).withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks))
-    asked_bands = F.broadcast(asking.select("band", "shards").distinct())
-    # The place in the stored table spreads even rows that are equal in every column.
-    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    offered = banded.withColumn("shard", place).join(asked_bands, "band")
-    offered = offered.withColumns(
-        {"shard": F.pmod("shard", "shards"), "block": each_below(F.lit(blocks))}
+    def of_band(band: Column, value: Callable[[Row], float]) -> Column:
+        entries = (F.lit(part) for row in bands for part in (row.band, value(row)))
+        return F.create_map(*entries)[band]
+
+    def is_in_reach(band: Column) -> Column:
+        best_possible = F.col("norm") * of_band(band, lambda row: row.longest)
+        return best_possible * (1 + _SLACK) >= F.col("threshold")
+
+    shards = of_band(F.col("band"), lambda row: math.ceil(row.size / shard_size))
+    asking = (
+        queries.withColumn("band", F.explode(F.filter(F.lit([b.band for b in bands]), is_in_reach)))
+        .withColumn("shard", each_below(shards))
+        .withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks))
+    )
+    asked_bands = [row.band for row in asking.select("band").distinct().collect()]
+    offered = candidates.where(F.col("band").isin(asked_bands)).withColumns(
+        {"shard": F.floor(F.col("lot") * shards), "block": each_below(F.lit(blocks))}
     )
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
@@ -80,7 +93,6 @@ def top_inner_products(
         query_ids = block["vec_id"].take(best.query)
         return pa.table({"query_id": query_ids, "vec_id": best.vec_id, "score": best.score})
 
-    asking = asking.withColumn("shard", each_below(F.col("shards")))
     found = in_cells(asking, offered, _CELL, search, "query_id bigint, vec_id bigint, score bigint")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
@@ -92,14 +104,35 @@ def _measured(vectors: DataFrame) -> DataFrame:
     return typed.withColumn("norm", norm).dropna().where(F.col("norm") < _LONGEST_NORM)
 
 
-def _with_first_threshold(queries: DataFrame, candidates: DataFrame, k: int, size: int) -> DataFrame:
-    """Add each query's ``threshold``: its k-th best score among the ``size`` longest candidates."""
-    leaders = candidates.orderBy(F.desc("norm"), "vec_id").limit(size).toArrow()
+def _banded(candidates: DataFrame) -> DataFrame:
+    """The usable candidates as a table, with their ``band`` and a ``lot`` from 0 to 1.
+
+    The lot follows from the place in that table, so it spreads even rows that are all alike.
+    """
+    band = F.coalesce(F.floor(F.log2("norm") * _BANDS_PER_DOUBLING).cast("int"), F.lit(-1))
+    lot = uniform(0, "_metadata.file_path", "_metadata.row_index")
+    return settle(_measured(candidates)).withColumns({"band": band, "lot": lot})
+
+
+def _leaders(candidates: DataFrame, bands: list[Row], size: int) -> pa.Table:
+    """``size`` candidates, or all if there are fewer, from the longest of the descending bands."""
+    missing = size
+    for band in bands:
+        if band.size >= missing:
+            break
+        missing -= band.size
+    is_drawn = (F.col("band") == band.band) & (F.col("lot") * band.size < size + _SPARE_DRAWS)
+    leading = candidates.where((F.col("band") > band.band) | is_drawn)
+    return leading.orderBy(F.desc("norm")).limit(size).toArrow()
+
+
+def _with_first_threshold(queries: DataFrame, leaders: pa.Table, k: int) -> DataFrame:
+    """Add each query's ``threshold``: its k-th best score among the ``leaders``."""
 
     def add_threshold(batches: Batches) -> Batches:
         for batch in batches:
             search = _Search(batch, np.full(len(batch), _NO_THRESHOLD), leaders, k)
-            yield batch.append_column("threshold", pa.array(search.run(size).thresholds))
+            yield batch.append_column("threshold", pa.array(search.run(len(leaders)).thresholds))
 
     schema = "vec_id bigint, embedding array<bigint>, norm double, threshold bigint"
     return queries.mapInArrow(add_threshold, schema)
@@ -155,7 +188,8 @@ class _Search:
         high = np.cos(np.maximum(to_axis - apart, 0)) + _SLACK
         found = []
         for axis in np.unique(focus[:, 0]):
-            rows, order = np.flatnonzero(focus[:, 0] == axis), np.argsort(bucket.directions[:, axis])
+            rows = np.flatnonzero(focus[:, 0] == axis)
+            order = np.argsort(bucket.directions[:, axis])
             values = bucket.directions[order, axis]
             bounds = values.searchsorted(low[rows, 0]), values.searchsorted(high[rows, 0], "right")
             owners, places = expand_ranges(*bounds)
