@@ -3,7 +3,7 @@
 The leaves of a file's tree are its records. A node above them hashes, in order, the leaves that
 start in one range of offsets, and each further level hashes wider ranges, up to the file's root.
 Ranges are fixed, so damage changes only the branches above it. Each replica is read once, where it
-lies. The comparison starts at the roots and reads only the children of nodes that differ.
+lies. The comparison starts at the roots and goes on only with the children of nodes that differ.
 """
 
 import hashlib
@@ -39,9 +39,9 @@ def merkle_trees(
     """The tree of every ``.warc.gz`` file below ``root``, one row per node.
 
     A node has a ``level``, an ``offset``, a ``digest`` and the offset of its ``parent``. Level 0
-    holds the records and unreadable stretches; level n hashes ranges of the n-th of ``range_bytes``,
-    each a multiple of the one before. The last level is the root, which even an empty file has.
-    Keep the result to audit the same replica against it later.
+    holds the records and unreadable stretches; level n hashes ranges of the n-th of
+    ``range_bytes``, each a multiple of the one before. The last level is the root, which even an
+    empty file has. Keep the result to audit the same replica against it later.
     """
     schema = to_arrow_schema(StructType.fromDDL(_NODES))
     filesystem, base = open_location(root)

@@ -3,9 +3,9 @@
 The join walks down pairs of trie nodes together, counts the bits in which their prefixes differ,
 and abandons a pair as soon as that exceeds the budget.
 
-Fingerprints within d bits agree in one of d + 1 blocks. There is one trie per block, with that block
-first, so the walk starts from each node below the block paired with itself. Spark descends from the
-pairs that are too large for a task, and tasks finish the others.
+Fingerprints within d bits agree in one of d + 1 blocks. There is one trie per block, with that
+block first, so the walk starts from each node below the block paired with itself. Spark descends
+from the pairs that are too large for a task, and tasks finish the others.
 """
 
 import functools

@@ -1,4 +1,4 @@
-"""The corpus operators on the tables of a data folder, each summed up in a few checkable columns."""
+"""The corpus operators on the tables of a data folder, each summed up in a few columns."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,7 +59,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that a mix with weights 1, 2, 3 and at most three repeats takes of each document."""
+    """The words of each document in a mix with weights 1, 2, 3 and at most three repeats."""
     plan = plan_mix(read_corpus_table(spark, data_dir, "documents"), SOURCE_WEIGHTS, max_repeats=3)
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return plan.select("document.doc_id", "size", "source_size", "target", taken, "copies")
@@ -80,14 +80,15 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: counts and a digest of what the patterns find, and all spans with the model's."""
+    """Per document: counts and a digest of what the patterns find, and then all its spans."""
     marked = with_personal_data(read_corpus_table(spark, data_dir, "documents"), default_model())
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        texts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(texts, ",")
 
     return marked.select(
         "doc_id",
@@ -98,7 +99,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's predicted language. A quarter of the documents is held out of the training."""
+    """Each document's predicted language. A quarter of them is held out of the training."""
     documents = read_corpus_table(spark, data_dir, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
     judged = with_language(documents, fit_language_model(documents.where(~held_out)))

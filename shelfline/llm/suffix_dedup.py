@@ -5,8 +5,8 @@ The suffix array is sparse and never stands in one place:
 1. Each distinct text names its anchors, about one in 170 bytes (see ``suffix_sort``).
 2. A suffix whose leading bytes occur at no other anchor can match nothing, and is not sent.
 3. Sampled splitters range-partition the others by their leading bytes. Tasks cut their range into
-   buckets, sort each by multikey quicksort and compare neighbours. Suffixes that share a lead across
-   the boundary of two buckets are carried over it and compared in the later one.
+   buckets, sort each by multikey quicksort and compare neighbours. Suffixes that share a lead
+   across the boundary of two buckets are carried over it and compared in the later one.
 4. A lead that is too frequent for one bucket is spread over several, and maybe over tasks. These
    buckets hand on their distinct contexts, which are compared across the boundaries in another pass
    with longer leads.
@@ -83,7 +83,7 @@ def _repeated_spans(fragments: DataFrame, length: int, bucket_size: int) -> Data
 
 
 def _anchor(fragments: DataFrame, length: int, lead: int) -> DataFrame:
-    """Per distinct fragment: its ``anchors``, and the ``repeats`` that are known without sorting."""
+    """Per distinct fragment: its ``anchors``, and the ``repeats`` that need no sorting."""
     schema = to_arrow_schema(StructType.fromDDL(_ANCHORED))
 
     def anchor(batches: Batches) -> Batches:
@@ -164,7 +164,7 @@ def _span(start: Column, end: Column) -> Column:
 
 
 def _union(start: str, end: str) -> Column:
-    """An aggregate of spans into maximal runs. Sorted apart, starts and ends still show the gaps."""
+    """An aggregate of spans into maximal runs. Sorted apart, starts and ends show the gaps."""
 
     def runs(both: Column) -> Column:
         starts, ends = both.starts, both.ends
@@ -182,6 +182,6 @@ def _outside(content: Column, spans: Column) -> Column:
     ends = F.array_append(spans.start, F.length(content))
 
     def gaps(whole: Column) -> Column:
-        return F.zip_with(starts, ends, lambda a, b: F.substring(whole, a + 1, b - a).cast("string"))
+        return F.zip_with(starts, ends, lambda at, end: F.substring(whole, at + 1, end - at))
 
-    return F.array_join(let(content, gaps), "").cast("binary")
+    return F.array_join(let(content, gaps).cast("array<string>"), "").cast("binary")

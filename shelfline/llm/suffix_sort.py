@@ -39,7 +39,7 @@ def find_anchors(text: bytes, length: int, lead: int) -> tuple[list[tuple], list
 
 
 def _contexts(text: bytes, length: int, lead: int) -> Iterator[tuple[int, int, int]]:
-    """A window's anchor is the first of its places, with room for a lead, whose bytes hash least."""
+    """A window's anchor is its first place, with room for a lead, whose bytes hash least."""
     choices = length - lead + 1
     grams = np.ndarray(len(text), "<u8", text + bytes(8), strides=1)
     in_gram, in_place = np.uint64((1 << 8 * min(8, lead)) - 1), np.uint64((1 << 32) - 1)

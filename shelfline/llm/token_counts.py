@@ -122,7 +122,7 @@ def count_merges(word: str, ranks: dict[str, int]) -> int:
 
 
 def _stretches(text: str) -> Iterator[str]:
-    """``text`` in parts that end with a word, so that a very long one needs no list of all words."""
+    """``text`` in parts that end with a word, so that a long one needs little memory."""
     start = 0
     while len(text) - start > _STRETCH:
         if not (word_end := re.compile("[^ ](?= )").search(text, start + _STRETCH)):

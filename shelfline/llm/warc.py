@@ -34,7 +34,7 @@ class Extent(NamedTuple):
     offset: int
     length: int
     digest: bytes
-    is_record: bool
+    is_record: bool = False
     record_id: str | None = None
     target_uri: str | None = None
 
@@ -44,9 +44,9 @@ def write_archives(
 ) -> None:
     """Store each row's ``html`` as a resource record of its ``url``, in a new folder ``root``.
 
-    Every task writes its own files and starts another after ``file_bytes``; a file appears only when
-    it is whole. A null page is stored as empty and a null address as ``about:blank``. Repeated rows
-    get a record each, with ids of their own. ``captured_at`` is in UTC.
+    Every task writes its own files and starts another after ``file_bytes``; a file appears only
+    when it is whole. A null page is stored as empty and a null address as ``about:blank``. Repeated
+    rows get a record each, with ids of their own. ``captured_at`` is in UTC.
     """
 
     def encode(batches: Batches) -> Batches:
@@ -82,11 +82,11 @@ def scan_archive(file: pa.NativeFile) -> Iterator[Extent]:
             offset = reader.find(_MEMBER_START, offset + 1)
             continue
         if unread_from < offset:
-            yield Extent(unread_from, offset - unread_from, reader.digest(unread_from, offset), False)
+            yield reader.extent(unread_from, offset)
         yield record
         offset = unread_from = offset + record.length
     if unread_from < offset:
-        yield Extent(unread_from, offset - unread_from, reader.digest(unread_from, offset), False)
+        yield reader.extent(unread_from, offset)
 
 
 def _resource_record(url: bytes, html: bytes, captured_at: dt.datetime, place: str) -> bytes:
@@ -107,7 +107,7 @@ def _resource_record(url: bytes, html: bytes, captured_at: dt.datetime, place: s
 
 
 def _record_at(reader: "_Reader", offset: int) -> Extent | None:
-    """The gzip member at ``offset``, if its checksum holds and it is a record of the stated size."""
+    """The gzip member at ``offset``, if it is a sound record of the stated size."""
     inflater, end, head, size = zlib.decompressobj(wbits=31), offset, b"", 0
     try:
         while not inflater.eof and (stored := reader.read(end, _INFLATE_BYTES)):
@@ -123,8 +123,11 @@ def _record_at(reader: "_Reader", offset: int) -> Extent | None:
     block_size = str(size - len(header) - 2 * len(_BLANK_LINE))
     if not (inflater.eof and version[:5] == "WARC/" and fields.get("content-length") == block_size):
         return None
-    names = fields.get("warc-record-id"), fields.get("warc-target-uri")
-    return Extent(offset, end - offset, reader.digest(offset, end), True, *names)
+    return reader.extent(offset, end)._replace(
+        is_record=True,
+        record_id=fields.get("warc-record-id"),
+        target_uri=fields.get("warc-target-uri"),
+    )
 
 
 class _Reader:
@@ -146,8 +149,8 @@ class _Reader:
                 return at + found
         return self.size
 
-    def digest(self, start: int, end: int) -> bytes:
+    def extent(self, start: int, end: int) -> Extent:
         hasher = hashlib.sha256()
         for at in range(start, end, _READ_BYTES):
             hasher.update(self.read(at, min(_READ_BYTES, end - at)))
-        return hasher.digest()
+        return Extent(start, end - start, hasher.digest())

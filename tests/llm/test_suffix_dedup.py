@@ -67,7 +67,7 @@ def test_texts_of_two_letters_in_which_most_leads_are_shared(spark, length, buck
 def test_a_passage_in_more_documents_than_a_bucket_holds(spark):
     chance, passage = random.Random(0), samples.prose(0, 90)
     parts = (passage[chance.randrange(150) : -chance.randrange(1, 150)] for _ in range(150))
-    texts = [samples.prose(n % 70, 20) + part + samples.prose(-n, 9) for n, part in enumerate(parts)]
+    texts = [samples.prose(n % 70, 20) + cut + samples.prose(-n, 9) for n, cut in enumerate(parts)]
     assert_exact(spark, list(enumerate(texts)), 400, bucket_size=40)
 
 
