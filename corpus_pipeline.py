@@ -15,6 +15,7 @@ from shelfline.llm.pii import default_model, redact
 from shelfline.llm.queries import PACKING_TOKENIZER, SEQUENCE_TOKENS, SOURCE_WEIGHTS
 from shelfline.llm.simhash import drop_near_duplicates
 from shelfline.llm.vocabularies import tokenizer_file
+from shelfline.workspace import job_scope, new_folder
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,7 +33,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks and count ``n_chars`` anew. Every row stays, null texts too."""
+    """Replace personal data by marks and count ``n_chars`` anew. Null texts stay null."""
     return redact(docs, default_model()).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
@@ -60,8 +61,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a data folder's documents, writing each result as Parquet for the next."""
+    """Apply the stages to a data folder's documents, passing each result on as Parquet."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        location = new_folder(spark, name)
+        with job_scope():
+            docs = settle(stage(spark, docs, sf_dir), location)
     return docs
