@@ -2,8 +2,10 @@
 
 The leaves of a file's tree are its records. A node above them hashes, in order, the leaves that
 start in one range of offsets, and each further level hashes wider ranges, up to the file's root.
-Ranges are fixed, so damage changes only the branches above it. Each replica is read once, where it
-lies. The comparison starts at the roots and goes on only with the children of nodes that differ.
+The files are dealt to shelves by name, and the shelves' hashes make the root of the replica. Ranges
+and shelves are fixed, so damage changes only the branches above it. Each replica is read once,
+where it lies. The comparison starts at the two roots and goes on only with the children of nodes
+that differ.
 """
 
 import hashlib
@@ -26,22 +28,23 @@ from shelfline.sources.objects import list_objects
 
 RANGE_BYTES = (1 << 16, 1 << 22)
 _NODES = (
-    "file string, level int, offset bigint, parent bigint, length bigint, digest binary,"
-    " is_record boolean, record_id string, target_uri string"
+    "file string, level int, offset bigint, parent_file string, parent bigint, length bigint,"
+    " digest binary, is_record boolean, record_id string, target_uri string"
 )
+_SHELVES = 4_096
 _BYTES_PER_TASK = 1 << 28
 _NODES_PER_BATCH = 10_000
 
 
-def merkle_trees(
+def merkle_tree(
     spark: SparkSession, root: str, range_bytes: Sequence[int] = RANGE_BYTES
 ) -> DataFrame:
-    """The tree of every ``.warc.gz`` file below ``root``, one row per node.
+    """The tree over all ``.warc.gz`` files below ``root``, one row per node.
 
     A node has a ``level``, an ``offset``, a ``digest`` and the offset of its ``parent``. Level 0
     holds the records and unreadable stretches; level n hashes ranges of the n-th of
-    ``range_bytes``, each a multiple of the one before. The last level is the root, which even an
-    empty file has. Keep the result to audit the same replica against it later.
+    ``range_bytes``, each a multiple of the one before. Files, shelves and the root follow; a folder
+    without archives has no nodes. Store the result to audit the same replica against it later.
     """
     schema = to_arrow_schema(StructType.fromDDL(_NODES))
     filesystem, base = open_location(root)
@@ -49,19 +52,21 @@ def merkle_trees(
     def hash_files(batches: Batches) -> Batches:
         for name in itertools.chain.from_iterable(batch[0].to_pylist() for batch in batches):
             with filesystem.open_input_file(f"{base}/{name}") as file:
-                nodes = _tree(scan_archive(file), range_bytes)
+                place = {"file": name, "parent_file": name}
+                nodes = _file_tree(scan_archive(file), range_bytes)
                 while some := list(itertools.islice(nodes, _NODES_PER_BATCH)):
-                    yield pa.RecordBatch.from_pylist([n | {"file": name} for n in some], schema)
+                    yield pa.RecordBatch.from_pylist([place | node for node in some], schema)
 
     top = spark.range(1, numPartitions=1).select(F.lit("").alias("object_key"))
     files = settle(list_objects(top, root).where(F.col("object_key").endswith(SUFFIX)))
     total_bytes = files.agg(F.sum("size_bytes")).first()[0] or 0
     tasks = max(spark.sparkContext.defaultParallelism, math.ceil(total_bytes / _BYTES_PER_TASK))
-    return settle(files.select("object_key").repartition(tasks).mapInArrow(hash_files, _NODES))
+    nodes = settle(files.select("object_key").repartition(tasks).mapInArrow(hash_files, _NODES))
+    return _with_replica_root(nodes)
 
 
 def locate_differences(primary: DataFrame, replica: DataFrame) -> DataFrame:
-    """The extents in which two tables of ``merkle_trees``, made with the same ranges, differ.
+    """The extents in which two tables of ``merkle_tree``, made with the same ranges, differ.
 
     A row has the ``file``, the ``side`` whose bytes it describes, their ``offset`` and ``length``,
     the record's names, and a ``finding``: ``corrupt`` for unreadable bytes, ``moved`` for a record
@@ -74,12 +79,30 @@ def locate_differences(primary: DataFrame, replica: DataFrame) -> DataFrame:
     height = nodes.agg(F.max("level")).first()[0] or 0
     suspects = nodes.where(F.col("level") == height)
     for level in reversed(range(height)):
-        branches = _mismatches(suspects).withColumnRenamed("offset", "parent")
-        children = nodes.where(F.col("level") == level)
-        suspects = children.join(branches, ["file", "parent"], "semi")
+        branches = _mismatches(suspects).toDF("parent_file", "parent")
+        suspects = nodes.where(F.col("level") == level).join(branches, branches.columns, "semi")
     return _explained(settle(suspects.join(_mismatches(suspects), ["file", "offset"], "semi")))
 
 
+def _with_replica_root(nodes: DataFrame) -> DataFrame:
+    """Hang the files' roots on shelves and those on one root. These nodes belong to no file."""
+    shelf = {"parent_file": F.lit(""), "parent": F.pmod(F.xxhash64("file"), _SHELVES)}
+    file_roots = nodes.where(F.col("parent").isNull()).withColumns(shelf)
+    shelves = _parents(file_roots).withColumns({"parent_file": F.lit(""), "parent": F.lit(0)})
+    crown = settle(shelves.unionByName(_parents(shelves), allowMissingColumns=True))
+    within_files = nodes.where(F.col("parent").isNotNull()).unionByName(file_roots)
+    return within_files.unionByName(crown, allowMissingColumns=True)
+
+
+def _parents(nodes: DataFrame) -> DataFrame:
+    children = F.to_json(F.sort_array(F.collect_list(F.struct("file", "offset", "digest"))))
+    return nodes.groupBy(F.col("parent_file").alias("file"), F.col("parent").alias("offset")).agg(
+        (F.max("level") + 1).alias("level"),
+        F.sum("length").alias("length"),
+        F.unhex(F.sha2(children, 256)).alias("digest"),
+    )
+
+
 def _mismatches(nodes: DataFrame) -> DataFrame:
     """The places of one level at which a side has no node, or another digest."""
     differs = (F.count("*") == 1) | (F.min("digest") != F.max("digest"))
@@ -104,7 +127,7 @@ def _explained(leaves: DataFrame) -> DataFrame:
     )
 
 
-def _tree(extents: Iterable[Extent], range_bytes: Sequence[int]) -> Iterator[dict]:
+def _file_tree(extents: Iterable[Extent], range_bytes: Sequence[int]) -> Iterator[dict]:
     nodes = (extent._asdict() | {"level": 0} for extent in extents)
     for level, width in enumerate([*range_bytes, 1 << 63], start=1):
         nodes = _with_parents(nodes, level, width)

@@ -8,7 +8,7 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 
-from shelfline.llm.fixity import locate_differences, merkle_trees
+from shelfline.llm.fixity import locate_differences, merkle_tree
 from shelfline.llm.warc import scan_archive, write_archives
 from tests.llm import samples
 
@@ -28,7 +28,7 @@ def trees(spark, folder, files):
     for name, members in files.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / f"{name}.warc.gz").write_bytes(b"".join(members))
-    return merkle_trees(spark, str(folder), RANGES)
+    return merkle_tree(spark, str(folder), RANGES)
 
 
 def test_odd_pages_come_back_from_their_archives(spark, tmp_path):
@@ -90,10 +90,20 @@ def test_branches_whose_hashes_agree_are_not_entered(spark, tmp_path):
     assert locate_differences(whole, whole.where("level > 0")).isEmpty()
 
 
+def test_the_root_depends_on_names_and_bytes_but_not_on_the_folder(spark, tmp_path):
+    one, other = [member("r1", "one")], [member("r2", "other")]
+    replicas = [{"a": one, "b": other}, {"b": other, "a": one}, {"a": other, "b": one}]
+    [original], [copy], [swapped] = (
+        trees(spark, tmp_path / str(n), files).where(f"level = {len(RANGES) + 3}").collect()
+        for n, files in enumerate(replicas)
+    )
+    assert original.digest == copy.digest != swapped.digest
+
+
 def test_no_pages_give_no_files_and_no_differences(spark, tmp_path):
     pages = spark.createDataFrame([], "url string, html string")
     write_archives(pages, str(tmp_path), dt.datetime(2024, 3, 1))
-    nodes = merkle_trees(spark, str(tmp_path))
+    nodes = merkle_tree(spark, str(tmp_path))
     assert nodes.isEmpty() and locate_differences(nodes, nodes).isEmpty()
 
 
