@@ -5,6 +5,8 @@ dates of birth, identity and account numbers, and the cards, phones and mailboxe
 miss or cut short. The model travels with the tasks, and documents are neither shuffled nor cut off.
 """
 
+import functools
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from shelfline.llm.pii_segments import SegmentModel
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
 
 
+@functools.cache
 def default_model() -> SegmentModel:
     """The model of the built-in examples. Training takes a few seconds and always ends the same."""
     return SegmentModel.train(made_up_examples())

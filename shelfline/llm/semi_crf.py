@@ -10,6 +10,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from shelfline.llm.arrays import expand_ranges
+
 FEATURE_BITS = 16
 _IMPOSSIBLE = np.float32(-1e9)
 
@@ -29,6 +31,10 @@ class Lattice:
     features: np.ndarray
     max_length: int
 
+    @property
+    def tokens(self) -> int:
+        return self.edges[-1] + self.sizes[-1] + 1
+
     def steps(self) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each place in a sequence: its tokens, and those that may precede their segment."""
         steps = []
@@ -56,8 +62,9 @@ class SemiMarkovCrf:
         shapes = (1 << FEATURE_BITS, labels - 1), (labels, labels)
         model = cls(*(np.zeros(shape, np.float32) for shape in shapes))
         squares = [np.ones(shape) for shape in shapes]
-        for lattice, truth in epochs * list(batches):
-            slopes = model.gradient(lattice, truth)
+        counted = [(lattice, model.true_counts(lattice, truth)) for lattice, truth in batches]
+        for lattice, true_counts in epochs * counted:
+            slopes = model.gradient(lattice, *true_counts)
             for part, square, slope in zip(vars(model).values(), squares, slopes, strict=True):
                 square += slope**2
                 part += 0.5 * slope / np.sqrt(square)
@@ -80,25 +87,28 @@ class SemiMarkovCrf:
 
     def scores(self, lattice: Lattice) -> np.ndarray:
         """The score of every segment by last token, length less one, and label."""
-        tokens = lattice.edges[-1] + lattice.sizes[-1] + 1
-        scores = np.full((tokens, lattice.max_length, len(self.transitions)), _IMPOSSIBLE)
+        scores = np.full((lattice.tokens, lattice.max_length, len(self.transitions)), _IMPOSSIBLE)
         scores[:, 0, 0] = 0
         scores[lattice.last, lattice.length - 1, 1:] = sum(
             self.weights.take(column, axis=0) for column in lattice.features.T
         )
         return scores
 
-    def gradient(self, lattice: Lattice, truth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def true_counts(self, lattice: Lattice, truth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How often the true labelling uses each candidate with each label, and each transition."""
+        labels, last = np.zeros(lattice.tokens + 1, int), lattice.last[truth > 0]
+        labels[last] = truth[truth > 0]
+        _, inside = expand_ranges(last - lattice.length[truth > 0] + 1, last)
+        path, transitions = np.delete(labels, inside), np.zeros_like(self.transitions)
+        np.add.at(transitions, (path[:-1], path[1:]), 1)
+        return truth[:, None] == np.arange(1, len(transitions)), transitions
+
+    def gradient(
+        self, lattice: Lattice, true_segments: np.ndarray, true_transitions: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """True less expected counts: the log-likelihood's slope along weights and transitions."""
-        scores = self.scores(lattice)
-        only_truth = np.full_like(scores, _IMPOSSIBLE)
-        only_truth[:, 0, 0] = 0
-        last, length = lattice.last[truth > 0], lattice.length[truth > 0]
-        only_truth[last, 0, 0] = _IMPOSSIBLE
-        only_truth[last, length - 1, truth[truth > 0]] = 0
-        true_segments, true_transitions = self.expected_counts(lattice, only_truth)
-        segments, transitions = self.expected_counts(lattice, scores)
-        surplus = (true_segments - segments)[lattice.last, lattice.length - 1, 1:]
+        segments, transitions = self.expected_counts(lattice, self.scores(lattice))
+        surplus = true_segments - segments[lattice.last, lattice.length - 1, 1:]
         features, repeats = lattice.features.ravel(), lattice.features.shape[1]
         sums = [np.bincount(features, s.repeat(repeats), len(self.weights)) for s in surplus.T]
         return np.column_stack(sums), true_transitions - transitions
@@ -118,6 +128,7 @@ class SemiMarkovCrf:
             transitions += moves.sum(axis=0)
             segments[tokens, : before.shape[1]] = ways
             next_label[before] += ways
+        transitions[0] += next_label[lattice.edges].sum(axis=0)
         return segments, transitions
 
     def _forward(

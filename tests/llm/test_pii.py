@@ -143,7 +143,12 @@ def test_the_dynamic_programs_agree_with_trying_every_labelling(seed):
     everything = list(labellings(0, 0))
     assert sorted(field.decode(lattice)) == [part for part in max(everything)[1] if part[2]]
     expected, total = np.zeros_like(scores), sum(np.exp(score) for score, _ in everything)
+    moves = np.zeros((3, 3))
     for score, segments in everything:
+        path = [0, *(label for *_, label in segments), 0]
+        np.add.at(moves, (path[:-1], path[1:]), np.exp(score) / total)
         for first, last, label in segments:
             expected[last, last - first, label] += np.exp(score) / total
-    assert field.expected_counts(lattice, scores)[0] == pytest.approx(expected, abs=1e-4)
+    found_segments, found_moves = field.expected_counts(lattice, scores)
+    assert found_segments == pytest.approx(expected, abs=1e-4)
+    assert found_moves == pytest.approx(moves, abs=1e-4)
