@@ -4,17 +4,20 @@ Every stage takes the session, the documents that the stage before it kept, and
 but the last return the columns that they were given, and no rows in give no rows out.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.llm.frames import read_corpus_table, settle
 from shelfline.llm.language_id import fit_language_model, keep_identified
 from shelfline.llm.mixing import mix_sources
-from shelfline.llm.packing import cut_pieces, pack_pieces
+from shelfline.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from shelfline.llm.pii import default_model, redact
 from shelfline.llm.queries import PACKING_TOKENIZER, SEQUENCE_TOKENS, SOURCE_WEIGHTS
 from shelfline.llm.simhash import drop_near_duplicates
 from shelfline.llm.vocabularies import tokenizer_file
+from shelfline.session import build_session
 from shelfline.workspace import job_scope, new_folder
 
 
@@ -68,3 +71,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with job_scope():
             docs = settle(stage(spark, docs, sf_dir), location)
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run the stages on a data folder and write the padded training sequences."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the sequences")
+    given = parser.parse_args(arguments)
+    with job_scope():
+        pieces = run(build_session("corpus pipeline"), given.data)
+        assemble_sequences(pieces, SEQUENCE_TOKENS).write.parquet(given.output)
+
+
+if __name__ == "__main__":
+    main()
