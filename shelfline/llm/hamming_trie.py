@@ -24,11 +24,12 @@ from shelfline.operators.skew import broadcast_if_small, join_skewed
 # A pair of nodes: their trie and depth, the lesser prefix, and the bits in which the other differs.
 _PAIR = ["trie", "depth", "prefix", "difference"]
 _BITS_PER_DESCENT = 2
+_ROWS_PER_FOREST = 100_000
 _PAIRS_PER_STEP = 200_000
 
 
 def hamming_links(
-    fingerprints: DataFrame, max_distance: int, rows_per_task: int = 100_000
+    fingerprints: DataFrame, max_distance: int, rows_per_task: int = 600_000
 ) -> DataFrame:
     """Links (``node``, ``other``) that connect just what pairs within ``max_distance`` connect.
 
@@ -39,7 +40,7 @@ def hamming_links(
         raise ValueError("the distance must lie between 0 and 63 bits")
 
     def join(batches: Batches) -> Batches:
-        for members in whole_groups(batches, _PAIR, rows_per_task):
+        for members in whole_groups(batches, _PAIR, min(rows_per_task, _ROWS_PER_FOREST)):
             nodes, labels = members["node"].to_numpy(), np.arange(len(members))
             for left, right in _close_members(members, max_distance):
                 labels = merge_labels(labels, left, right)

@@ -25,7 +25,7 @@ def assert_packed(mixed, pieces):
     assert all(piece.ids_crc32 == zlib.crc32(piece.ids) for piece in pieces)
 
 
-def test_every_stage_acts_on_what_the_one_before_kept(spark):
+def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     folder = samples.data_folder("sf0.001")
     results = stage_results(spark, read_corpus_table(spark, folder, "documents"))
     given, identified, distinct, redacted, mixed, pieces = results
@@ -38,7 +38,11 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark):
     assert all(row.n_chars == len(row.text) for row in redacted)
     assert set(mixed) < set(redacted) and 1 < max(Counter(mixed).values()) <= 3
     assert_packed(mixed, pieces)
-    assert Counter(corpus_pipeline.run(spark, folder).collect()) == Counter(pieces)
+
+    corpus_pipeline.main(["--data", folder, "--output", str(tmp_path / "sequences")])
+    sequences = spark.read.parquet(str(tmp_path / "sequences")).select("sequence_id", "ids")
+    ids = dict(sequences.collect())
+    assert all(ids[piece.sequence_id][4 * piece.offset :].startswith(piece.ids) for piece in pieces)
 
 
 @pytest.mark.parametrize("rows, kept", [([], 0), (samples.odd_texts(), 7)], ids=["empty", "odd"])

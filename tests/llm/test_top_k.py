@@ -3,12 +3,14 @@
 import math
 import operator
 
+import duckdb
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from shelfline.llm import queries
 from shelfline.llm.top_k import quantize, top_inner_products
+from shelfline.plain_sql import statement
 from tests.llm import samples
 
 
@@ -33,6 +35,13 @@ def test_every_fiftieth_embedding_gets_its_five_best(spark):
     assert sorted(map(tuple, found.collect())) == list(brute_force(vectors, 50, 5))
 
 
+def test_the_query_equals_its_sql(spark):
+    database = duckdb.connect()
+    database.read_parquet(f"{samples.data_folder()}/embeddings.parquet").create_view("embeddings")
+    found = queries.best_matches(spark, samples.data_folder()).collect()
+    assert sorted(map(tuple, found)) == sorted(database.sql(statement("best_matches")).fetchall())
+
+
 @pytest.mark.parametrize("spread, scale", [(0.0, 1_000), (1.5, 6), (0.1, 10**9)])
 def test_pruning_loses_nothing_among_equal_varied_and_huge_lengths(spark, spread, scale):
     random = np.random.default_rng(1)
