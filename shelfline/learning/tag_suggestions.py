@@ -54,7 +54,7 @@ def _weights(titles: DataFrame) -> DataFrame:
 
 
 def _rank(titles: DataFrame, weights: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
-    sets = spread(materialize(titles.select("tags").distinct()))
+    sets = materialize(titles.groupBy("tags").agg(F.min("manga_id").alias("set_id")))
     by_popularity = (F.desc("count"), "tag")
     # A set can use no filler beyond the commonest ``count`` tags that are not its own.
     longest = sets.agg(F.max(F.size("tags"))).first()[0] or 0
@@ -65,20 +65,20 @@ def _rank(titles: DataFrame, weights: DataFrame, popularity: DataFrame, count: i
     )
     places = F.sequence(F.lit(1), F.size("tags") + count)
     filled = join_skewed(sets.withColumn("place", F.explode(places)), fillers, ["place"])
-    voted = join_skewed(sets.withColumn("given", F.explode("tags")), weights, ["given"])
+    voted = join_skewed(spread(sets).withColumn("given", F.explode("tags")), weights, ["given"])
     scores = (
         voted.unionByName(filled, allowMissingColumns=True)
         .where(~F.array_contains("tags", F.col("tag")))
-        .groupBy("tags", "tag")
+        .groupBy("set_id", "tag")
         .agg(F.zeroifnull(F.sum("weight")).alias("score"))
     )
-    ranking = Window.partitionBy("tags").orderBy(F.desc("score"), *by_popularity)
+    ranking = Window.partitionBy("set_id").orderBy(F.desc("score"), *by_popularity)
     best = (
         join_skewed(scores, popularity, ["tag"])
         .withColumn("rank", F.row_number().over(ranking))
         .where(F.col("rank") <= count)
-        .groupBy("tags")
+        .groupBy("set_id")
         .agg(F.sort_array(F.collect_list(F.struct("rank", "tag")))["tag"].alias("best"))
     )
-    suggested = join_skewed(titles, best, ["tags"], "left")
+    suggested = join_skewed(titles, sets.join(best, "set_id"), ["tags"], "left")
     return suggested.withColumn("suggestions", F.coalesce("best", F.array()))

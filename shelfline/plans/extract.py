@@ -10,7 +10,7 @@ from shelfline.sources import objects, paging
 from shelfline.sources.envelope import page_records
 from shelfline.sources.paged_api import Api
 from shelfline.sources.raw_zone import DATA_SUFFIX, RawZone
-from shelfline.workspace import materialize
+from shelfline.workspace import materialize, staged
 
 
 def extract(zone: RawZone, api: Api, dates: Dates, records_per_file: int = 250_000) -> DataFrame:
@@ -22,25 +22,18 @@ def extract(zone: RawZone, api: Api, dates: Dates, records_per_file: int = 250_0
     when all its parts are in place, so one that fails or is stopped leaves nothing to load.
     """
     runs, log = api.fetch(zone.spark, dates)
-    pages = materialize(paging.decide_pages(runs, log, api.policy))
     name = F.concat_ws("_", F.lit("manga"), "run_stamp", _sortable(F.col("run_id")))
-    outcomes = materialize(
-        paging.finish_runs(runs, pages)
-        .withColumn("run_stamp", stamp(F.col("started_at")))
-        .withColumn("run_key", zone.key_in(F.col("load_date"), name))
-    )
-    part_no = F.expr(f"page_offset div {records_per_file:d}")
-    part_key = F.format_string(f"%s/part-%010d{DATA_SUFFIX}", "run_key", part_no)
-    lines = F.transform(page_records(paging.BODY)["text"], lambda text: F.concat(text, F.lit("\n")))
-    pieces = paging.kept_pages(outcomes, pages, log).select(
-        part_key.alias("object_key"),
-        "page_offset",
-        F.concat_ws("", lines).alias("content"),
-    )
-    finished = outcomes.where(F.col("outcome") == "finished")
-    with staging_area(zone.root) as staging:
-        objects.write_objects(pieces, staging, order_by=["page_offset"])
-        objects.publish(finished.select(F.col("run_key").alias("object_key")), staging, zone.root)
+    with staged(paging.decide_pages(runs, log, api.policy)) as pages:
+        outcomes = materialize(
+            paging.finish_runs(runs, pages)
+            .withColumn("run_stamp", stamp(F.col("started_at")))
+            .withColumn("run_key", zone.key_in(F.col("load_date"), name))
+        )
+        pieces = _file_pieces(paging.kept_pages(outcomes, pages, log), records_per_file)
+        finished = outcomes.where(F.col("outcome") == "finished").select("run_key")
+        with staging_area(zone.root) as staging:
+            objects.write_objects(pieces, staging, order_by=["page_offset"])
+            objects.publish(finished.toDF("object_key"), staging, zone.root)
     return outcomes.replace("finished", "landed", "outcome")
 
 
@@ -51,6 +44,16 @@ def count_landed(zone: RawZone, outcomes: DataFrame, dates: Dates) -> DataFrame:
     return outcomes.join(landed, "run_key", "left").fillna(0, "n_records")
 
 
+def _file_pieces(pages: DataFrame, records_per_file: int) -> DataFrame:
+    part_no = F.expr(f"page_offset div {records_per_file:d}")
+    lines = F.transform(page_records(paging.BODY)["text"], lambda text: F.concat(text, F.lit("\n")))
+    return pages.select(
+        F.format_string(f"%s/part-%010d{DATA_SUFFIX}", "run_key", part_no).alias("object_key"),
+        "page_offset",
+        F.concat_ws("", lines).alias("content"),
+    )
+
+
 def _sortable(number: Column) -> Column:
     """A 64-bit integer as text that sorts like the number. Negative ones count up from -2**63."""
     sign = F.when(number < 0, "-").otherwise("")

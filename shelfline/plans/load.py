@@ -76,11 +76,14 @@ def upsert(
     """Wait for the turn at ``dates``, and merge the rows that ``winners`` then gives, one per key.
 
     They are staged as a table for the count and the merge, and released afterwards. Only dates
-    with records are rewritten.
+    with records are rewritten. Purged titles stay out.
     """
     dates = parse_dates(dates)
     snapshot = warehouse.snapshot
-    with warehouse.writing(dates, snapshot) as turn, staged(winners()) as batch:
+    with (
+        warehouse.writing(dates, snapshot) as turn,
+        staged(warehouse.without_purged(winners())) as batch,
+    ):
         counted = dict(batch.groupBy("load_date").sum("n_records").collect())
         n_records = {date: counted.get(date, 0) for date in dates}
         for date, count in n_records.items():

@@ -18,12 +18,15 @@ from shelfline.workspace import job_scope, materialize
 def purge(warehouse: Warehouse, archive: DatedTable, titles: DataFrame) -> None:
     """Remove every archived record and snapshot row whose ``manga_id`` occurs in ``titles``.
 
-    Only dates that hold such a title are rewritten. The snapshot comes last, so after a stop it
-    still shows which dates' marts are due, and the job can simply be run again. The files that were
-    replaced stay in each table's ``_replaced`` folder until the store's retention rule ends them.
+    The landing bucket stays as it is, but later loads skip these titles. Only dates that hold such
+    a title are rewritten. The snapshot comes last, so after a stop it still shows which dates'
+    marts are due, and the job can simply be run again. The files that were replaced stay in each
+    table's ``_replaced`` folder until the store's retention rule ends them.
     """
     with job_scope():
-        listed = broadcast_if_small(materialize(titles.select("manga_id").distinct()))
+        titles = materialize(titles.select("manga_id").dropna().distinct())
+        warehouse.mark_purged(titles)
+        listed = broadcast_if_small(titles)
 
         def holding_listed(rows: DataFrame) -> DataFrame:
             return join_skewed(rows, listed, ["manga_id"], "semi")

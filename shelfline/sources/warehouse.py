@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfline import schemas
 from shelfline.dates import Dates, parse_dates
-from shelfline.paths import make_folder, qualified
+from shelfline.paths import child_files, make_folder, qualified
 from shelfline.session import configure
 from shelfline.sources.dated_table import DatedTable, Turn, folder_dates
 from shelfline.sources.lease import lease
@@ -48,7 +48,7 @@ class Warehouse:
             name: DatedTable(spark, f"{self.root}/{name}", schema)
             for name, schema in TABLE_SCHEMAS.items()
         }
-        self._ensured = False
+        self._purged, self._ensured = f"{self.root}/purged_titles", False
 
     @property
     def snapshot(self) -> DatedTable:
@@ -59,6 +59,18 @@ class Warehouse:
         """The table of the mart ``summary``, ``daily_counts`` or ``avg_year``."""
         return self.tables[f"dm_manga_{name}"]
 
+    def without_purged(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``manga_id`` has not been erased from this warehouse."""
+        if not child_files(self._purged):
+            return rows
+        purged = self.spark.read.schema("manga_id string").parquet(self._purged)
+        return rows.join(purged, "manga_id", "anti")
+
+    def mark_purged(self, titles: DataFrame) -> None:
+        """Keep the titles named in ``manga_id`` out of all later loads."""
+        if not (unmarked := self.without_purged(titles.select("manga_id"))).isEmpty():
+            unmarked.write.parquet(self._purged, mode="append")
+
     def ensure_tables(self) -> None:
         """Create the namespace and the tables where they are missing. Stored rows stay."""
         if self._ensured:

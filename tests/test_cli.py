@@ -9,7 +9,8 @@ import pytest
 from shelfline import cli
 from shelfline.sources.csv_export import csv_table
 from shelfline.sources.live_api import Answer, Fetcher
-from tests.helpers import D1, D2, land, snapshot_rows, statuses
+from shelfline.workspace import shared_folder
+from tests.helpers import D1, D2, files_under, land, snapshot_rows, statuses
 
 
 @pytest.fixture
@@ -37,9 +38,11 @@ def test_daily_job_from_the_api_to_the_marts(run, spark, warehouse, tmp_path, mo
     offline = functools.partialmethod(Fetcher.__init__, connect=connect)
     monkeypatch.setattr(Fetcher, "__init__", offline)
     options = "BUCKET LOG --retries 0 --rate 1000 --primary down"
+    working_files = files_under(shared_folder(spark)).keys()
     assert run(f"extract --dates {D2} {options}") == 1
     assert run(f"daily --dates {D1} WAREHOUSE {options} --fallback up") == 0
     assert warehouse.mart("avg_year").read().collect() == [(D1, None, 1999)]
+    assert files_under(shared_folder(spark)).keys() == working_files
 
     assert run("query failed_runs DATA OUTPUT") == 0
     failures = spark.read.parquet(str(tmp_path / "output")).select("load_date", "error")
