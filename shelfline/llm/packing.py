@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.llm.arrays import Batches, slices
-from shelfline.llm.frames import settle, whole_text
+from shelfline.llm.frames import settle, uniform, whole_text
 from shelfline.llm.vocabularies import JsonVocabulary
 from shelfline.operators.skew import broadcast_if_small, number_rows
 
@@ -25,6 +25,7 @@ _SLOTS = (
     " first_sequence bigint, sequences bigint, first_offset bigint"
 )
 _PIECES_PER_BATCH = 1_000
+_SHARES_PER_TASK = 4
 _ACCEPTED_SLACKS = (0, 2, 8)
 
 
@@ -68,11 +69,12 @@ def pack_pieces(
 
     ``length`` must lie between 1 and ``capacity``; all other columns are carried along. Pieces of
     one length take their slots in a fixed order of ``identity``, so reruns agree, and repeated
-    pieces each get a slot. A common length is numbered in shares of about ``pieces_per_sort``.
+    pieces each get a slot. A common length is numbered in shares of at most about
+    ``pieces_per_sort``, and of a fraction of a task's work; that does not change the result.
     """
     stored = settle(
         pieces.drop("sequence_id", "offset").select(
-            F.struct("*").alias("piece"), "length", F.xxhash64(*identity).alias("turn")
+            F.struct("*").alias("piece"), "length", uniform(0, *identity).alias("turn")
         )
     )
     counts = dict(stored.groupBy("length").count().limit(capacity + 1).collect())
@@ -80,9 +82,12 @@ def pack_pieces(
         raise ValueError(f"every piece needs a length from 1 to {capacity}")
     slots = pieces.sparkSession.createDataFrame(list(_slots(counts, capacity)), _SLOTS)
 
-    shares = [1 + counts.get(length, 0) // pieces_per_sort for length in range(capacity + 1)]
+    tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share_size = min(pieces_per_sort, 1 + sum(counts.values()) // (_SHARES_PER_TASK * tasks))
+    shares = [1 + counts.get(length, 0) // share_size for length in range(capacity + 1)]
+    # One JSON constant, since a list would be built from a literal per element.
     share_count = F.from_json(F.lit(str(shares)), "array<bigint>")[F.col("length").cast("int")]
-    shared_out = stored.withColumn("share", F.pmod("turn", share_count))
+    shared_out = stored.withColumn("share", F.floor(F.col("turn") * share_count))
     ranked = number_rows(shared_out, ["length"], ["share"], ["turn"], "rank")
 
     rank, length = F.col("rank") - 1, F.col("length")
