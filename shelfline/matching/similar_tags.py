@@ -8,10 +8,10 @@ with the few that follow it, so the work is linear for sets of any width. Simila
 but a neighbour can be missed.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfline.functions.evaluation import let
+from shelfline.functions.evaluation import pinned
 from shelfline.operators.skew import join_skewed, spread
 from shelfline.workspace import materialize
 
@@ -66,17 +66,17 @@ def compared_sets(sets: DataFrame, bands: int, reach: int) -> DataFrame:
         .repartitionByRange(*order)
         .withColumn("stretch", F.spark_partition_id())
     )
-    ahead = Window.partitionBy("stretch", "band").orderBy("signature").rowsBetween(1, reach)
-    following = F.collect_list(F.struct("set_id", "signature")).over(ahead)
-
-    def compare(other: Column) -> Column:
-        sizes = F.size("signature") + F.size(other["signature"])
-        overlap = F.size(F.array_intersect("signature", other["signature"]))
-        similarity = let(overlap, lambda shared: shared / (sizes - shared))
-        return F.struct(other["set_id"].alias("other_id"), similarity.alias("similarity"))
-
-    compared = F.inline(F.transform("following", compare))
-    return signed.withColumn("following", following).select("set_id", compared)
+    ranked = Window.partitionBy("stretch", "band").orderBy("signature")
+    own, overlap = F.struct("set_id", "signature"), F.col("overlap")
+    following = F.array(*(F.lead(own, step).over(ranked) for step in range(1, reach + 1)))
+    similarity = overlap / (F.size("signature") + F.size("other.signature") - overlap)
+    return (
+        signed.withColumn("following", following)
+        .withColumn("other", F.explode_outer("following"))
+        .where(F.col("other").isNotNull())
+        .withColumn("overlap", pinned(F.size(F.array_intersect("signature", "other.signature"))))
+        .select("set_id", F.col("other.set_id").alias("other_id"), similarity.alias("similarity"))
+    )
 
 
 def _first(rows: DataFrame, group: str, order: list[str], count: int) -> DataFrame:

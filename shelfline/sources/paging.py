@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.json_values import JsonDocument
-from shelfline.operators.skew import broadcast_if_small, join_skewed
+from shelfline.operators.skew import join_skewed
 from shelfline.schemas import REQUEST_KEY
 from shelfline.sources.envelope import record_count, unwrap
 from shelfline.workspace import materialize
@@ -139,7 +139,7 @@ def kept_pages(finished_runs: DataFrame, pages: DataFrame, log: DataFrame) -> Da
     finished = finished_runs.where(F.col("outcome") == "finished")
     joined = join_skewed(pages, finished.drop("page_size", "outcome", "error"), ["run_id"])
     asked = joined.where(_is_page_boundary() & (F.col("page_offset") <= F.col("last_offset")))
-    winning = log.join(broadcast_if_small(pages.select(*REQUEST_KEY)), list(REQUEST_KEY), "semi")
+    winning = log.join(pages, list(REQUEST_KEY), "semi")
     return BODY.parse(asked.join(answered_bodies(winning), list(REQUEST_KEY), "left"))
 
 
