@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.frames import settle, uniform, whole_text
+from shelfline.llm.frames import each_below, settle, uniform, whole_text
 from shelfline.operators.skew import broadcast_if_small, join_skewed, number_rows
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -34,6 +34,7 @@ def plan_mix(
     max_repeats: int = 3,
     size: Column | None = None,
     seed: int = 0,
+    draws: int = 32,
 ) -> DataFrame:
     """Per row: the ``document``, its ``size``, ``source_size``, ``target`` and ``copies``.
 
@@ -42,22 +43,35 @@ def plan_mix(
     in proportion to their weights. No target exceeds ``max_repeats`` times its source's size; the
     excess goes to the others.
 
+    By chance alone a source with few documents can miss its target by far. Each source is therefore
+    drawn with ``draws`` hash seeds and keeps the one that comes closest; 1 gives independent draws.
+
     Null is a source of its own and comes last. A source of size 0 has target 0 and no copies. The
     draw depends on ``seed``, ``doc_id`` and ``text`` only, so reruns agree. Repeated rows each
     count, and share their draw.
     """
     size = F.coalesce(word_count() if size is None else size, F.lit(0)).alias("size")
-    sized = documents.select(F.struct("*").alias("document"), _source_key(F.col("source")), size)
-    totals = sized.groupBy("source_key").agg(F.sum("size").alias("source_size"))
+    lot, source_key = F.xxhash64("doc_id", "text").alias("lot"), _source_key(F.col("source"))
+    sized = documents.select(F.struct("*").alias("document"), source_key, size, lot)
+    sizes = settle(sized.drop("document"))
+    totals = sizes.groupBy("source_key").agg(F.sum("size").alias("source_size"))
     sources = settle(_weighted(totals, weights))
     ceiling = F.col("source_size") * float(max_repeats)
     target = F.least(F.col("weight") * _share_per_weight(sources, ceiling), ceiling)
     targets = sources.select("source_key", "source_size", target.alias("target"))
-
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    draws_extra = uniform(seed, "document.doc_id", "document.text") < rate - F.floor(rate)
+
+    draws_extra = uniform(seed, "lot", "draw") < rate - F.floor(rate)
     copies = (F.floor(rate) + draws_extra.cast("int")).cast("int").alias("copies")
-    planned = join_skewed(sized, broadcast_if_small(targets), ["source_key"])
+    chosen = settle(
+        join_skewed(sizes, broadcast_if_small(targets), ["source_key"])
+        .withColumn("draw", each_below(F.lit(max(1, draws))))
+        .groupBy(*targets.columns, "draw")
+        .agg(F.abs(F.sum(F.col("size") * copies) - F.col("target")).alias("miss"))
+        .groupBy(targets.columns)
+        .agg(F.min(F.struct("miss", "draw"))["draw"].alias("draw"))
+    )
+    planned = join_skewed(sized, broadcast_if_small(chosen), ["source_key"])
     return planned.select("document", "size", "source_size", "target", copies)
 
 

@@ -48,6 +48,10 @@ def test_the_corpus_is_shared_out_by_weight(spark):
     assert all(row.taken == row.size * row.copies for row in found.values())
     rows = samples.table_rows("documents")
     assert_planned([(row["text"], row["source"], found[row["doc_id"]]) for row in rows])
+    reached = Counter()
+    for row in rows:
+        reached[row["source"]] += found[row["doc_id"]].taken / found[row["doc_id"]].target
+    assert all(abs(share - 1) < 0.05 for share in reached.values())
 
 
 def test_odd_rows_and_sources_that_reach_their_ceiling(spark):
