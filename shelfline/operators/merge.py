@@ -1,9 +1,11 @@
 """The upsert of a batch into the snapshot, keyed by title and load date."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.operators.skew import join_skewed
+from shelfline.operators.skew import broadcast_if_small, join_skewed
 from shelfline.schemas import LINE_PLACE, SNAPSHOT_COLUMNS, SNAPSHOT_KEY, SNAPSHOT_VALUES
 
 
@@ -37,3 +39,28 @@ def merge(target: DataFrame, batch: DataFrame) -> DataFrame:
     new = batch.join(target.select(*SNAPSHOT_KEY).distinct(), list(SNAPSHOT_KEY), "anti")
     inserted = new.select(*SNAPSHOT_COLUMNS, F.lit("inserted").alias("action"))
     return inserted.unionByName(existing.select(*SNAPSHOT_KEY, "merged.*", "action"))
+
+
+def repeated_keys(target: DataFrame) -> DataFrame:
+    """The keys that the target holds more than once, each with its number of ``extra`` rows."""
+    counted = target.groupBy(*SNAPSHOT_KEY).agg((F.count("*") - 1).alias("extra"))
+    return counted.where(F.col("extra") > 0)
+
+
+def upserted(
+    target: DataFrame, batch: DataFrame, repeats: DataFrame, copies_per_share: int = 100_000
+) -> DataFrame:
+    """The rows of ``merge`` without their action, given the target's ``repeated_keys``.
+
+    They are the batch, the target rows that it does not name, and a further copy of a batch row for
+    each extra row that it overwrites. While repeats are few, only the batch's keys are shuffled.
+    The copies of a hot key are dealt to the tasks in shares before they are made.
+    """
+    kept = join_skewed(target, batch.select(*SNAPSHOT_KEY), SNAPSHOT_KEY, "anti")
+    owed = F.explode(F.sequence("extra", F.lit(1), F.lit(-copies_per_share)))
+    shares = batch.join(broadcast_if_small(repeats), list(SNAPSHOT_KEY)).withColumn("owed", owed)
+    tasks = int(target.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copy = F.explode(F.sequence(F.lit(1), F.least("owed", F.lit(copies_per_share))))
+    copies = shares.repartition(tasks, *SNAPSHOT_KEY, "owed").withColumn("copy", copy)
+    parts = (rows.select(*SNAPSHOT_COLUMNS) for rows in (batch, kept, copies))
+    return reduce(DataFrame.union, parts)

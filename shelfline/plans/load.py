@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 
 from shelfline.dates import Dates, parse_dates
 from shelfline.operators.calendar import on_dates
-from shelfline.operators.merge import last_landed, merge
+from shelfline.operators.merge import last_landed, merge, repeated_keys, upserted
 from shelfline.operators.records import normalize
+from shelfline.sources.dated_table import DatedTable, Turn
 from shelfline.sources.raw_zone import RawZone
 from shelfline.sources.warehouse import Warehouse
-from shelfline.workspace import materialize, staged
+from shelfline.workspace import materialize, persisted, staged
 
 logger = logging.getLogger(__name__)
 
@@ -93,8 +94,19 @@ def upsert(
                 logger.warning("%s: refused, there are no records", date)
         if not counted:
             return LoadReport(n_records)
-        merged = merge(snapshot.read(counted), batch)
-        if audit:
-            merged = materialize(merged)
+        if not audit:
+            _store(snapshot, batch, list(counted), turn)
+            return LoadReport(n_records)
+        merged = materialize(merge(snapshot.read(counted), batch))
         snapshot.overwrite(merged, turn)
-        return LoadReport(n_records, merged if audit else None)
+        return LoadReport(n_records, merged)
+
+
+def _store(snapshot: DatedTable, batch: DataFrame, dates: list[dt.date], turn: Turn) -> None:
+    """Upsert a batch without an audit. The first load of its dates has nothing to merge with."""
+    if set(dates).isdisjoint(snapshot.dates()):
+        snapshot.overwrite(batch, turn)
+        return
+    stored = snapshot.read(dates)
+    with persisted(repeated_keys(stored)) as repeats:
+        snapshot.overwrite(upserted(stored, batch, repeats), turn)

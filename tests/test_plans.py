@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfline.operators.calendar import on_dates
-from shelfline.operators.merge import merge
+from shelfline.operators.merge import merge, repeated_keys, upserted
 from shelfline.operators.records import normalize
 from shelfline.operators.skew import join_skewed
 from shelfline.operators.versions import daily_rows
@@ -15,7 +15,7 @@ from shelfline.sources import datasets, paging
 from shelfline.sources.paged_api import RecordedApi
 from shelfline.sources.queries import snapshot_filter
 from tests import odd_catalogue
-from tests.helpers import D1, D2, final_plan, land, snapshot_rows
+from tests.helpers import D1, D2, assert_same_rows, final_plan, land, rows_of, snapshot_rows
 
 # Makes a partition of a few kilobytes count as large.
 SMALL_CLUSTER = {
@@ -117,3 +117,17 @@ def test_a_join_with_its_own_aggregate_is_split_at_the_hot_key(flooded, capsys):
 
 def test_the_merge_is_split_at_the_hot_key(flooded, capsys):
     assert "skew=true" in final_plan(merge(flooded, daily_rows(flooded)), capsys)
+
+
+def test_a_plain_upsert_equals_the_merge_and_shares_out_a_hot_key(spark, flooded):
+    target = flooded.union(snapshot_rows(spark, [("1", D1, "old"), ("2", D1, "old")] * 250))
+    batch = snapshot_rows(spark, [(key, D1, "new") for key in "0134"] + [("0", D2, None)])
+    rows = upserted(target, batch, repeated_keys(target), copies_per_share=250)
+    assert_same_rows(rows, rows_of(merge(target, batch).drop("action")))
+    by_task = rows.where("manga_id = '0'").groupBy(F.spark_partition_id()).count()
+    assert max(count for _, count in by_task.collect()) <= 2_500
+
+
+def test_a_plain_upsert_is_split_at_the_hot_key(flooded, capsys):
+    rows = upserted(flooded, daily_rows(flooded), repeated_keys(flooded))
+    assert "skew=true" in final_plan(rows, capsys)
