@@ -25,7 +25,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Learn the languages from ``lang``, and drop the texts in which none of them is found.
 
     Null texts and those without a letter go. A null ``lang`` does not count against a document,
-    but if no document has a label, there is no language to find.
+    and if no document has a label, all the others stay.
     """
     return keep_identified(docs, fit_language_model(docs))
 

@@ -96,7 +96,12 @@ def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(
     documents: DataFrame, model: LanguageModel, min_score: float = 0.4
 ) -> DataFrame:
-    """The rows, unchanged, in which the model finds a language with at least ``min_score``."""
+    """The rows, unchanged, in which the model finds a language with at least ``min_score``.
+
+    A model without languages cannot judge, and rejects only texts that are null or have no letter.
+    """
+    if not model.languages:
+        return documents.where(whole_text().rlike(_LETTER.pattern))
     judged = with_language(documents.select(F.struct("*").alias("document"), "text"), model)
     is_identified = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
     return judged.where(is_identified).select("document.*")
