@@ -18,7 +18,8 @@ _MAIL_HOSTS = "~.{domain} ~.~ ~#.~.{domain} ~-~.~ ~.~.~ ^^^^#.^^^^^^.^^^".split(
 # Per kind: the forms that may lead up to it, and its own forms.
 _ENTITIES = {
     "name": (
-        "{Title} |{Title}. |{title} |Dear {Title}. |{Naming} |{naming} |{Naming}: |my name is ",
+        "{Title} |{Title}. |{title} |Dear {Title}. |{Title} {Title}. |{Title}. {Title}. "
+        "|{Naming} |{naming} |{Naming}: |my name is ",
         "*|* *|* *|* ^. *|* *-*|* * *",
     ),
     "mailbox": (

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import regex
 
 from shelfline.llm.arrays import slices
 from shelfline.llm.pii_patterns import Span, digits_of, luhn_sum
@@ -38,9 +39,12 @@ CUE_WORDS = {
 }
 _CUES = {word: cue for cue, words in CUE_WORDS.items() for word in words.split()}
 _NAME_CUES = "|".join(f"{CUE_WORDS['title']} {CUE_WORDS['naming']}".split())
-_TRIGGER = re.compile(
-    r"(\d+|@|[\[(]at[\])])"
-    rf"|\b(?:(at)(?= \w{{1,40}} dot )|(?i:{_NAME_CUES})\b[.:]?(?: is| ist| est| es)? ([A-ZÀ-Þ]))"
+# A cue is looked for backwards from a capital. That is tried far less often than at every word, and
+# lets one cue follow another, as in "Dear Dr. Name".
+_TRIGGERS = (
+    regex.compile(r"\d+|@|[\[(]at[\])]"),
+    regex.compile(r"\bat(?= \w{1,40} dot )"),
+    regex.compile(rf"\p{{Lu}}(?<=\b(?i:{_NAME_CUES})[.:]?(?: is| ist| est| es)? .)"),
 )
 _TOKEN = re.compile(r"[^\W_]+|\S|\n")
 _CHARACTERS_AROUND = 80
@@ -127,7 +131,7 @@ def _stretches(texts: Iterable[str]) -> Iterator[_Stretch]:
 
 def _surroundings(text: str) -> Iterator[tuple[int, int, list[int]]]:
     crowd = []
-    for trigger in (match.start(match.lastindex) for match in _TRIGGER.finditer(text)):
+    for trigger in sorted(match.start() for kind in _TRIGGERS for match in kind.finditer(text)):
         if crowd and trigger - crowd[-1] > 2 * _CHARACTERS_AROUND:
             yield max(0, crowd[0] - _CHARACTERS_AROUND), crowd[-1] + _CHARACTERS_AROUND, crowd
             crowd = []

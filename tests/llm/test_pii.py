@@ -76,6 +76,10 @@ def test_long_runs_take_linear_time():
     [
         ("We spoke with Dr. Ilse Brandvold about it.", [("name", "Ilse Brandvold")]),
         ("Hello, my name is Tomas Q. Verhage and I write.", [("name", "Tomas Q. Verhage")]),
+        ("Dear Dr. Ilse Brandvold, thank you.", [("name", "Ilse Brandvold")]),
+        ("Dear Mr. Verhage, we write again.", [("name", "Verhage")]),
+        ("Ask Herr Prof. Tomas Verhage about it.", [("name", "Tomas Verhage")]),
+        ("We met Prof. Dr. Łucja Brandvold today.", [("name", "Łucja Brandvold")]),
         ("Call (555) 010-4477 after noon.", [("telephone", "(555) 010-4477")]),
         ("She was born on 12/03/1984 in a village.", [("birth_date", "12/03/1984")]),
         ("Send it to 42 Larkspur Avenue before Friday.", [("address", "42 Larkspur Avenue")]),
