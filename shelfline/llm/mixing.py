@@ -35,6 +35,7 @@ def plan_mix(
     size: Column | None = None,
     seed: int = 0,
     draws: int = 32,
+    columns: Sequence[str] = (),
 ) -> DataFrame:
     """Per row: the ``document``, its ``size``, ``source_size``, ``target`` and ``copies``.
 
@@ -49,11 +50,14 @@ def plan_mix(
     Null is a source of its own and comes last. A source of size 0 has target 0 and no copies. The
     draw depends on ``seed``, ``doc_id`` and ``text`` only, so reruns agree. Repeated rows each
     count, and share their draw.
+
+    ``document`` is the whole row, which takes a second pass over ``documents``. If it is to hold
+    only some small ``columns``, these are stored beside the sizes, and the texts are read once.
     """
     size = F.coalesce(word_count() if size is None else size, F.lit(0)).alias("size")
     lot, source_key = F.xxhash64("doc_id", "text").alias("lot"), _source_key(F.col("source"))
-    sized = documents.select(F.struct("*").alias("document"), source_key, size, lot)
-    sizes = settle(sized.drop("document"))
+    sized = documents.select(F.struct(*(columns or ["*"])).alias("document"), source_key, size, lot)
+    sizes = settle(sized if columns else sized.drop("document"))
     totals = sizes.groupBy("source_key").agg(F.sum("size").alias("source_size"))
     sources = settle(_weighted(totals, weights))
     ceiling = F.col("source_size") * float(max_repeats)
@@ -71,7 +75,7 @@ def plan_mix(
         .groupBy(targets.columns)
         .agg(F.min(F.struct("miss", "draw"))["draw"].alias("draw"))
     )
-    planned = join_skewed(sized, broadcast_if_small(chosen), ["source_key"])
+    planned = join_skewed(sizes if columns else sized, broadcast_if_small(chosen), ["source_key"])
     return planned.select("document", "size", "source_size", "target", copies)
 
 

@@ -60,7 +60,8 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of each document in a mix with weights 1, 2, 3 and at most three repeats."""
-    plan = plan_mix(read_corpus_table(spark, data_dir, "documents"), SOURCE_WEIGHTS, max_repeats=3)
+    documents = read_corpus_table(spark, data_dir, "documents")
+    plan = plan_mix(documents, SOURCE_WEIGHTS, max_repeats=3, columns=["doc_id"])
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return plan.select("document.doc_id", "size", "source_size", "target", taken, "copies")
 

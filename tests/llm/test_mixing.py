@@ -76,6 +76,16 @@ def test_the_mix_comes_near_its_targets_in_any_partitioning(spark, capsys):
     assert Counter(mix_sources(documents.repartition(7), weights).collect()) == Counter(found)
 
 
+def test_a_plan_for_the_ids_alone_is_the_same_and_reads_no_text_again(spark):
+    documents = spark.read.parquet(f"{samples.data_folder('sf0.001')}/documents.parquet")
+    whole, narrow = (
+        plan_mix(documents, (1, 2, 3), columns=columns).select("document.doc_id", "size", "copies")
+        for columns in ([], ["doc_id"])
+    )
+    assert sorted(narrow.collect()) == sorted(whole.collect())
+    assert set(narrow.inputFiles()).isdisjoint(documents.inputFiles())
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_no_words_give_an_empty_mix(spark, rows):
     assert mix_sources(samples.documents(spark, rows), (1, 2, 3)).isEmpty()
