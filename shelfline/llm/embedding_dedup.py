@@ -19,12 +19,11 @@ from shelfline.llm.frames import each_below, label_groups, settle, uniform
 from shelfline.llm.quantizer import SUBSPACE_WIDTH, Quantizer, to_unit
 from shelfline.llm.vectors import in_cells, is_finite
 from shelfline.operators.components import merge_labels
-from shelfline.operators.skew import join_skewed
+from shelfline.operators.skew import broadcast_if_small, join_skewed
 from shelfline.workspace import no_rows
 
 _LINKS = "node binary, other binary, n_links bigint"
 _CELL = ["list_id", "code_block", "query_block"]
-_SAMPLE_ROWS_PER_LIST = 8
 _SAMPLE_NUMBERS = 1 << 23
 _PAIRS_AT_ONCE = 1 << 17
 # Covers the rounding of the lookup tables, which are in single precision.
@@ -36,13 +35,15 @@ def embedding_groups(
     min_cosine: float = 0.9,
     recall: float = 0.995,
     sample_size: int = 32_768,
+    list_size: int = 4_096,
     block_size: int = 8_192,
 ) -> DataFrame:
     """Per row: ``vec_id``, its ``n_links``, and as ``component_id`` the smallest id in reach.
 
     No link has a cosine below ``min_cosine``. The index is fitted on at most ``sample_size``
-    distinct vectors, fewer if they are wide, and holds every row. It probes enough lists to find
-    about a share ``recall`` of the pairs right at the threshold, and more of the closer ones.
+    distinct vectors, fewer if they are wide, and holds every row. Its lists grow in number to keep
+    their mean size within ``list_size``. It probes enough of them to find about a share ``recall``
+    of the pairs right at the threshold, and more of the closer ones.
 
     A vector that is null, zero or has a null or non-finite component links with nothing, and a
     shorter one counts as filled up with zeros. Repeated rows link with each other. A null
@@ -60,7 +61,7 @@ def embedding_groups(
             F.first(vector).alias("embedding"),
         )
     )
-    links = settle(_links(distinct, min_cosine, recall, sample_size, block_size))
+    links = settle(_links(distinct, min_cosine, recall, sample_size, list_size, block_size))
     degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     groups = label_groups(distinct.drop("embedding"), links).join(degrees, "node", "left")
     linked = join_skewed(keyed.where(is_usable).drop("embedding"), groups, ["node"]).select(
@@ -72,7 +73,12 @@ def embedding_groups(
 
 
 def _links(
-    distinct: DataFrame, min_cosine: float, recall: float, sample_size: int, block_size: int
+    distinct: DataFrame,
+    min_cosine: float,
+    recall: float,
+    sample_size: int,
+    list_size: int,
+    block_size: int,
 ) -> DataFrame:
     """Per cell and ``node``: its ``n_links`` there, and an ``other`` node of its component."""
     count, widest = distinct.agg(F.count("*"), F.max(F.size("embedding"))).first()
@@ -80,7 +86,7 @@ def _links(
         return no_rows(distinct.sparkSession, _LINKS)
     width = SUBSPACE_WIDTH * math.ceil(widest / SUBSPACE_WIDTH)
     sample = _sample(distinct, count, width, sample_size)
-    lists = max(1, min(math.isqrt(count), len(sample) // _SAMPLE_ROWS_PER_LIST))
+    lists = max(math.isqrt(count), math.ceil(count / list_size))
     # Vectors that shaped the centres lie closer to them than others, and would need too few probes.
     held_out = len(sample) // 5
     quantizer = Quantizer.fit(sample[held_out:], lists)
@@ -92,12 +98,12 @@ def _links(
         F.ceil(F.count_if(F.col("turn") == 0) / block_size).alias("code_blocks"),
         F.ceil(F.count("*") / block_size).alias("query_blocks"),
     )
-    # One row per list, and the sample bounds the number of lists.
-    blocks = F.broadcast(settle(blocks.where(F.col("code_blocks") > 0)))
+    blocks = broadcast_if_small(settle(blocks.where(F.col("code_blocks") > 0)))
 
     def cells(rows: DataFrame, own: str, other: str) -> DataFrame:
         dealt = {own: F.pmod(F.xxhash64("node"), f"{own}s"), other: each_below(F.col(f"{other}s"))}
-        return rows.join(blocks, "list_id").withColumns(dealt).drop("code_blocks", "query_blocks")
+        placed = join_skewed(rows, blocks, ["list_id"]).withColumns(dealt)
+        return placed.drop("code_blocks", "query_blocks")
 
     def link(members: pa.Table, visitors: pa.Table) -> pa.Table:
         return _cell_links(members, visitors, quantizer, min_cosine)

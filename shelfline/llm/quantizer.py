@@ -1,7 +1,9 @@
 """An inverted file with product quantisation for unit vectors (Jégou et al., 2011).
 
-A vector belongs to the list of its nearest coarse centre. What remains of it is cut into subspaces,
-and each part is stored as the number of its nearest codeword.
+A vector belongs to the list with the nearest midpoint. A midpoint is a coarse centre plus a shift
+that all centres share (Babenko and Lempitsky, 2016), so a small sample gives millions of lists.
+What remains of the vector is cut into subspaces, and each part is stored as the number of its
+nearest codeword.
 """
 
 import math
@@ -13,6 +15,7 @@ from shelfline.llm.arrays import slices
 
 SUBSPACE_WIDTH = 4
 _CODEWORDS = 64
+_ROWS_PER_CENTRE = 6
 _ROWS_PER_CODEWORD = 100
 _DISTANCES_AT_ONCE = 1 << 20
 _LLOYD_STEPS = 8
@@ -27,40 +30,63 @@ def to_unit(vectors: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Quantizer:
-    """The coarse ``centres``, and the ``codebooks`` by subspace, codeword and coordinate."""
+    """One list per centre and shift, and the ``codebooks`` by subspace, codeword and coordinate."""
 
     centres: np.ndarray
+    shifts: np.ndarray
     codebooks: np.ndarray
 
     @classmethod
     def fit(cls, sample: np.ndarray, lists: int) -> "Quantizer":
-        """Run k-means on unit vectors in random order, whose width is made of whole subspaces."""
-        sample = sample.astype(np.float32)
-        centres = _k_means(sample, lists)
-        few = sample[: _CODEWORDS * _ROWS_PER_CODEWORD]
-        residuals = _subspaces(few - centres[_nearest(few, centres)])
-        return cls(centres, np.stack([_k_means(part, _CODEWORDS) for part in residuals]))
+        """Run k-means on unit vectors in random order, whose width is made of whole subspaces.
+
+        It fits as many centres as the sample bears, and enough shifts to make up ``lists``.
+        """
+        sample, most = sample.astype(np.float32), max(1, len(sample) // _ROWS_PER_CENTRE)
+        centres = _k_means(sample, min(lists, most))
+        # The first rows seeded the centres, so the shifts start from the last.
+        remainders = (sample - centres[_nearest(sample, centres)])[::-1]
+        shifts = _k_means(remainders, min(math.ceil(lists / len(centres)), most))
+        few = remainders[: _CODEWORDS * _ROWS_PER_CODEWORD]
+        residuals = _subspaces(few - shifts[_nearest(few, shifts)])
+        return cls(centres, shifts, np.stack([_k_means(part, _CODEWORDS) for part in residuals]))
 
     @property
     def width(self) -> int:
         return self.centres.shape[1]
 
+    @property
+    def lists(self) -> int:
+        return len(self.centres) * len(self.shifts)
+
+    def midpoints(self, lists: np.ndarray | int) -> np.ndarray:
+        """The points from which the residuals in some lists are measured."""
+        centre, shift = np.divmod(lists, len(self.shifts))
+        return self.centres[centre] + self.shifts[shift]
+
     def nearest_lists(self, vectors: np.ndarray, count: int) -> np.ndarray:
-        """Each vector's ``count`` nearest lists, beginning with its own."""
-        parts = slices(len(vectors), _DISTANCES_AT_ONCE // len(self.centres) + 1)
-        orders = (np.argsort(_gaps(vectors[part], self.centres), axis=1) for part in parts)
-        return np.concatenate([order[:, :count].astype(np.int32) for order in orders])
+        """Each vector's ``count`` nearest lists around as many nearest centres, its own first."""
+        overlaps, fan, found = 2 * self.centres @ self.shifts.T, len(self.shifts), []
+        at_once = _DISTANCES_AT_ONCE // max(len(self.centres), count * fan) + 1
+        for part in slices(len(vectors), at_once):
+            to_centres = _gaps(vectors[part], self.centres)
+            near = np.argsort(to_centres, axis=1)[:, :count]
+            gaps = np.take_along_axis(to_centres, near, axis=1)[:, :, None] + overlaps[near]
+            gaps += _gaps(vectors[part], self.shifts)[:, None]
+            place, shift = np.divmod(np.argsort(gaps.reshape(len(near), -1))[:, :count], fan)
+            found.append((np.take_along_axis(near, place, axis=1) * fan + shift).astype(np.int32))
+        return np.concatenate(found)
 
     def encode(self, vectors: np.ndarray, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The codes of vectors in their lists, and how far each code is off."""
-        parts = _subspaces(vectors - self.centres[lists])
+        parts = _subspaces(vectors - self.midpoints(lists))
         codes = np.stack(list(map(_nearest, parts, self.codebooks)))
         lost = parts - np.take_along_axis(self.codebooks, codes[:, :, None], axis=1)
         return codes.T.astype(np.int8), np.sqrt((lost**2).sum(axis=(0, 2)))
 
     def squared_distances(self, codes: np.ndarray, list_id: int, queries: np.ndarray) -> np.ndarray:
         """From each code of one list to each uncompressed query: one table lookup per subspace."""
-        residuals = (queries - self.centres[list_id]).astype(np.float32)
+        residuals = (queries - self.midpoints(list_id)).astype(np.float32)
         distances = np.tile((residuals**2).sum(axis=1), (len(codes), 1))
         parts = _subspaces(residuals)
         for part, codebook, code in zip(parts, self.codebooks, codes.T, strict=True):
@@ -78,11 +104,14 @@ class Quantizer:
         noise = np.random.default_rng(0).normal(size=vectors.shape)
         sideways = to_unit(noise - (noise * vectors).sum(axis=1, keepdims=True) * vectors)
         turned = cosine * vectors + math.sqrt(1 - cosine**2) * sideways
-        needed = []
-        for part in slices(len(vectors), _DISTANCES_AT_ONCE // len(self.centres) + 1):
-            one, other = (self.nearest_lists(v[part], len(self.centres)) for v in (vectors, turned))
-            needed.append(((one == other[:, :1]) | (other == one[:, :1])).argmax(axis=1) + 1)
-        return int(np.quantile(np.concatenate(needed), recall, method="higher"))
+        tried = 1
+        while tried < self.lists:
+            tried = min(4 * tried, self.lists)
+            one, other = (self.nearest_lists(side, tried) for side in (vectors, turned))
+            have_met = np.logical_or.accumulate((one == other[:, :1]) | (other == one[:, :1]), 1)
+            if (suffices := have_met.mean(axis=0) >= recall).any():
+                return int(suffices.argmax()) + 1
+        return self.lists
 
 
 def _subspaces(vectors: np.ndarray) -> np.ndarray:

@@ -38,9 +38,11 @@ def test_the_embeddings_table_gets_its_true_links(spark):
     assert sorted(map(tuple, found)) == list(expected)
 
 
-def test_recall_of_pairs_close_to_the_threshold(spark):
+@pytest.mark.parametrize("list_size", [4_096, 8], ids=["centres alone", "shifted centres"])
+def test_recall_of_pairs_close_to_the_threshold(spark, list_size):
     matrix = noisy_copies(0, originals=2_000, copies=2, noise=0.33)
-    found, expected = groups_of(spark, matrix, sample_size=1_000)[:, 1], true_links(matrix).sum(1)
+    found = groups_of(spark, matrix, sample_size=1_000, list_size=list_size)[:, 1]
+    expected = true_links(matrix).sum(1)
     assert (found <= expected).all() and 1_000 < expected.sum() < 3_000
     assert found.sum() >= 0.97 * expected.sum()
 
@@ -77,3 +79,23 @@ def test_looked_up_distances_are_off_by_no_more_than_the_error_of_the_code():
     estimates = np.sqrt(quantizer.squared_distances(codes, 0, units))
     distances = np.linalg.norm(units[:, None] - units, axis=2)
     assert (np.abs(estimates - distances) <= errors[:, None] + 1e-5).all() and errors.mean() < 0.5
+
+
+def test_lists_are_ranked_by_the_distance_to_their_midpoints():
+    units = to_unit(noisy_copies(4, 200, 1, 0.0))
+    quantizer = Quantizer.fit(units[:120], lists=100)
+    distances = np.linalg.norm(units[:, None] - quantizer.midpoints(np.arange(100)), axis=2)
+    ranked = np.take_along_axis(distances, quantizer.nearest_lists(units, 100), axis=1)
+    assert len(quantizer.shifts) > 1 and ranked == pytest.approx(np.sort(distances), abs=1e-5)
+
+
+def test_more_lists_than_sampled_vectors_still_cut_the_share_of_compared_pairs():
+    sample, others = np.split(to_unit(noisy_copies(5, 7_000, 1, 0.0)), [3_000])
+
+    def compared_share(lists):
+        quantizer = Quantizer.fit(sample, lists)
+        probed = quantizer.nearest_lists(others, quantizer.sufficient_probes(others, 0.9, 0.95))
+        sizes = np.bincount(probed[::2, 0], minlength=quantizer.lists)
+        return sizes[probed[1::2]].sum(axis=1).mean() / sizes.sum()
+
+    assert compared_share(32_000) < compared_share(500) / 5
