@@ -7,10 +7,12 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
-# Names that the operators use for results or for their own intermediate columns.
+# Names that the operators use for results or intermediate columns, and names that need quoting.
 CLASHING_NAMES = (
     "spans kept score lang_pred n_tokens size length start offset count rank node label root"
     " document piece key_hash row_key text_key source_key copies target weight norm band content"
+    " lot draw turn share ids sequence_id doc_tokens fingerprint component_id n_links list_id"
+    " Threshold SOURCE_SIZE document.text a,b;{c}=(d)"
 ).split()
 
 
