@@ -5,16 +5,19 @@ lowest-ranked pair is merged until none is left; the count is the initial symbol
 """
 
 import heapq
+import itertools
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.llm.frames import whole_text
+from shelfline.operators.components import merge_labels
 
 _SPACE_MARK = "▁"
 _REMEMBERED_WORDS = 600_000
@@ -59,10 +62,10 @@ class MergeTable:
             if not any(is_kind(piece) for is_kind in reserved)
         }
         places = {score: rank for rank, score in enumerate(sorted({*scores.values()})[::-1])}
-        joining = {character for piece in scores if len(piece) > 1 for character in piece} - {" "}
+        runs = "|".join(f"[{re.escape(family)}]+" for family in _character_families(scores))
         table = cls(
             {piece: places[score] for piece, score in scores.items()},
-            re.compile(f" *[{re.escape(''.join(sorted(joining)))}]+| +|.", re.DOTALL),
+            re.compile(f" *(?:{runs})| +|.", re.DOTALL),
         )
         spans_words = any(" " in piece.lstrip(" ") for piece in scores)
         if spans_words or TokenCounter(table).count(_PROBE) != len(model.encode(_PROBE)):
@@ -121,6 +124,19 @@ def count_merges(word: str, ranks: dict[str, int]) -> int:
     return merges
 
 
+def _character_families(pieces: Iterable[str]) -> list[str]:
+    """The characters that can merge, in families that no piece mixes, the largest first.
+
+    Letters and punctuation thus fall apart, which gives fewer and shorter distinct words.
+    """
+    merged = [piece.replace(" ", "") for piece in pieces if len(piece) > 1]
+    characters = np.array(sorted({*map(ord, "".join(merged))}))
+    neighbours = [pair for piece in merged for pair in itertools.pairwise(map(ord, piece))]
+    labels = merge_labels(np.arange(len(characters)), *characters.searchsorted(neighbours).T)
+    families = ("".join(map(chr, characters[labels == label])) for label in np.unique(labels))
+    return sorted(families, key=len, reverse=True)
+
+
 def _stretches(text: str) -> Iterator[str]:
     """``text`` in parts that end with a word, so that a long one needs little memory."""
     start = 0

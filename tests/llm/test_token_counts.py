@@ -43,6 +43,12 @@ def test_invalid_bytes_count_as_replacement_characters(spark):
     assert found.n_tokens == len(LIBRARY.encode("a�b"))
 
 
+def test_words_end_where_no_piece_could_reach_across():
+    assert COUNTER.find_words(" one,two... триfour") == [" one", ",", "two", "...", " три", "four"]
+    pieces = [piece for piece in COUNTER.ranks if len(piece) > 1]
+    assert all(COUNTER.find_words(piece) == [piece] for piece in pieces)
+
+
 def test_no_documents_give_no_counts(spark):
     assert with_token_counts(samples.documents(spark, []), PATH).collect() == []
 
