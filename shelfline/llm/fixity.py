@@ -4,14 +4,14 @@ The leaves of a file's tree are its records. A node above them hashes, in order,
 start in one range of offsets, and each further level hashes wider ranges, up to the file's root.
 The files are dealt to shelves by name, and the shelves' hashes make the root of the replica. Ranges
 and shelves are fixed, so damage changes only the branches above it. Each replica is read once,
-where it lies. The comparison starts at the two roots and goes on only with the children of nodes
-that differ.
+where it lies, and a large file by many tasks. The comparison starts at the two roots and goes on
+only with the children of nodes that differ.
 """
 
-import hashlib
+import functools
 import itertools
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,53 +20,50 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfline.llm.arrays import Batches
-from shelfline.llm.frames import settle
-from shelfline.llm.warc import SUFFIX, Extent, scan_archive
+from shelfline.llm.frames import each_below, settle
+from shelfline.llm.warc import SUFFIX, scan_archive
 from shelfline.operators.skew import broadcast_if_small, join_skewed
 from shelfline.paths import open_location
 from shelfline.sources.objects import list_objects
 
 RANGE_BYTES = (1 << 16, 1 << 22)
-_NODES = (
-    "file string, level int, offset bigint, parent_file string, parent bigint, length bigint,"
-    " digest binary, is_record boolean, record_id string, target_uri string"
+_LEAVES = (
+    "file string, offset bigint, length bigint, digest binary, is_record boolean,"
+    " record_id string, target_uri string"
 )
+_WHOLE_FILE = 1 << 62
 _SHELVES = 4_096
-_BYTES_PER_TASK = 1 << 28
-_NODES_PER_BATCH = 10_000
+_LEAVES_PER_BATCH = 10_000
 
 
 def merkle_tree(
-    spark: SparkSession, root: str, range_bytes: Sequence[int] = RANGE_BYTES
+    spark: SparkSession,
+    root: str,
+    range_bytes: Sequence[int] = RANGE_BYTES,
+    section_bytes: int = 1 << 27,
 ) -> DataFrame:
     """The tree over all ``.warc.gz`` files below ``root``, one row per node.
 
     A node has a ``level``, an ``offset``, a ``digest`` and the offset of its ``parent``. Level 0
     holds the records and unreadable stretches; level n hashes ranges of the n-th of
-    ``range_bytes``, each a multiple of the one before. Files, shelves and the root follow; a folder
-    without archives has no nodes. Store the result to audit the same replica against it later.
+    ``range_bytes``, each a multiple of the one before. Files, shelves and the root follow. Empty
+    files, and a folder without archives, have no nodes. Files are dealt to the tasks in sections
+    of ``section_bytes``. Store the result to audit the same replica against it later.
     """
-    schema = to_arrow_schema(StructType.fromDDL(_NODES))
-    filesystem, base = open_location(root)
-
-    def hash_files(batches: Batches) -> Batches:
-        for name in itertools.chain.from_iterable(batch[0].to_pylist() for batch in batches):
-            with filesystem.open_input_file(f"{base}/{name}") as file:
-                place = {"file": name, "parent_file": name}
-                nodes = _file_tree(scan_archive(file), range_bytes)
-                while some := list(itertools.islice(nodes, _NODES_PER_BATCH)):
-                    yield pa.RecordBatch.from_pylist([place | node for node in some], schema)
-
-    top = spark.range(1, numPartitions=1).select(F.lit("").alias("object_key"))
-    files = settle(list_objects(top, root).where(F.col("object_key").endswith(SUFFIX)))
-    total_bytes = files.agg(F.sum("size_bytes")).first()[0] or 0
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(total_bytes / _BYTES_PER_TASK))
-    nodes = settle(files.select("object_key").repartition(tasks).mapInArrow(hash_files, _NODES))
-    return _with_replica_root(nodes)
+    levels, nodes, offset = [], settle(_leaves(spark, root, section_bytes)), F.col("offset")
+    parents = [(F.col("file"), offset - offset % width) for width in (*range_bytes, _WHOLE_FILE)]
+    parents += [(F.lit(""), F.pmod(F.xxhash64("file"), _SHELVES)), (F.lit(""), F.lit(0))]
+    for parent_file, parent in parents:
+        levels.append(nodes.withColumns({"parent_file": parent_file, "parent": parent}))
+        nodes = _parents(levels[-1])
+    leaves, *branches = levels
+    crown = functools.reduce(DataFrame.unionByName, branches)
+    crown = settle(crown.unionByName(nodes, allowMissingColumns=True))
+    return leaves.unionByName(crown, allowMissingColumns=True)
 
 
 def locate_differences(primary: DataFrame, replica: DataFrame) -> DataFrame:
-    """The extents in which two tables of ``merkle_tree``, made with the same ranges, differ.
+    """The extents in which two tables of ``merkle_tree``, made with the same sizes, differ.
 
     A row has the ``file``, the ``side`` whose bytes it describes, their ``offset`` and ``length``,
     the record's names, and a ``finding``: ``corrupt`` for unreadable bytes, ``moved`` for a record
@@ -84,17 +81,36 @@ def locate_differences(primary: DataFrame, replica: DataFrame) -> DataFrame:
     return _explained(settle(suspects.join(_mismatches(suspects), ["file", "offset"], "semi")))
 
 
-def _with_replica_root(nodes: DataFrame) -> DataFrame:
-    """Hang the files' roots on shelves and those on one root. These nodes belong to no file."""
-    shelf = {"parent_file": F.lit(""), "parent": F.pmod(F.xxhash64("file"), _SHELVES)}
-    file_roots = nodes.where(F.col("parent").isNull()).withColumns(shelf)
-    shelves = _parents(file_roots).withColumns({"parent_file": F.lit(""), "parent": F.lit(0)})
-    crown = settle(shelves.unionByName(_parents(shelves), allowMissingColumns=True))
-    within_files = nodes.where(F.col("parent").isNotNull()).unionByName(file_roots)
-    return within_files.unionByName(crown, allowMissingColumns=True)
+def _leaves(spark: SparkSession, root: str, section_bytes: int) -> DataFrame:
+    """The records and unreadable stretches of every archive, hashed section by section."""
+    schema = to_arrow_schema(StructType.fromDDL(_LEAVES))
+    filesystem, base = open_location(root)
+
+    def extents(batches: Batches) -> Iterator[dict]:
+        for batch in batches:
+            for name, start in zip(*batch.to_pydict().values(), strict=True):
+                with filesystem.open_input_file(f"{base}/{name}") as file:
+                    for extent in scan_archive(file, start, start + section_bytes):
+                        yield {"file": name, **extent._asdict()}
+
+    def hash_sections(batches: Batches) -> Batches:
+        found = extents(batches)
+        while some := list(itertools.islice(found, _LEAVES_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, schema)
+
+    top = spark.range(1, numPartitions=1).select(F.lit("").alias("object_key"))
+    is_archive = F.col("object_key").endswith(SUFFIX) & (F.col("size_bytes") > 0)
+    files = settle(list_objects(top, root).where(is_archive))
+    total_bytes = files.agg(F.sum("size_bytes")).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(total_bytes / section_bytes))
+    sections = files.withColumn("section", each_below(F.ceil(F.col("size_bytes") / section_bytes)))
+    starts = sections.select("object_key", (F.col("section") * section_bytes).alias("start"))
+    leaves = starts.repartition(tasks).mapInArrow(hash_sections, _LEAVES)
+    return leaves.withColumn("level", F.lit(0))
 
 
 def _parents(nodes: DataFrame) -> DataFrame:
+    """The level above ``nodes``: each parent hashes its children's places and digests in order."""
     children = F.to_json(F.sort_array(F.collect_list(F.struct("file", "offset", "digest"))))
     return nodes.groupBy(F.col("parent_file").alias("file"), F.col("parent").alias("offset")).agg(
         (F.max("level") + 1).alias("level"),
@@ -125,26 +141,3 @@ def _explained(leaves: DataFrame) -> DataFrame:
     return join_skewed(named, records, ["file", "name"]).select(
         "file", "side", "offset", "length", finding.alias("finding"), "record_id", "target_uri"
     )
-
-
-def _file_tree(extents: Iterable[Extent], range_bytes: Sequence[int]) -> Iterator[dict]:
-    nodes = (extent._asdict() | {"level": 0} for extent in extents)
-    for level, width in enumerate([*range_bytes, 1 << 63], start=1):
-        nodes = _with_parents(nodes, level, width)
-    return nodes
-
-
-def _with_parents(nodes: Iterator[dict], level: int, width: int) -> Iterator[dict]:
-    """Pass a file's nodes on, and add those of ``level``. One node is open at a time."""
-    parent, hasher = {"level": level, "offset": 0, "length": 0}, hashlib.sha256(bytes([level]))
-    for node in nodes:
-        if node["level"] == level - 1:
-            node["parent"] = node["offset"] // width * width
-            if node["parent"] != parent["offset"]:
-                yield parent | {"digest": hasher.digest()}
-                parent = {"level": level, "offset": node["parent"], "length": 0}
-                hasher = hashlib.sha256(bytes([level]))
-            hasher.update(node["offset"].to_bytes(8, "big") + node["digest"])
-            parent["length"] += node["length"]
-        yield node
-    yield parent | {"digest": hasher.digest()}

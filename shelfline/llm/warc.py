@@ -70,23 +70,31 @@ def write_archives(
     write_ordered_objects(filled.mapInArrow(encode, "object_key string, content binary"), root)
 
 
-def scan_archive(file: pa.NativeFile) -> Iterator[Extent]:
+def scan_archive(file: pa.NativeFile, start: int = 0, end: int | None = None) -> Iterator[Extent]:
     """Extents that cover an archive without gaps, each with the SHA-256 of its stored bytes.
 
     After damage the scan goes on at the next readable record. Neither a file nor a record has to
     fit in memory.
+
+    A section from ``start`` to ``end`` gives the records that begin in it and the damage that
+    follows them, so sections can be scanned apart. Where one starts inside a record that holds
+    another archive uncompressed, the rest of that record is covered a second time.
     """
-    reader, offset, unread_from = _Reader(file), 0, 0
-    while offset < reader.size:
-        if not (record := _record_at(reader, offset)):
-            offset = reader.find(_MEMBER_START, offset + 1)
-            continue
-        if unread_from < offset:
-            yield reader.extent(unread_from, offset)
+    reader = _Reader(file)
+    end = reader.size if end is None else min(end, reader.size)
+    record = _next_record(reader, start, end if start else reader.size)
+    if start and not record:
+        return
+    covered = record.offset if start else 0
+    while True:
+        readable_from = record.offset if record else reader.size
+        if covered < readable_from:
+            yield reader.extent(covered, readable_from)
+        if readable_from >= end:
+            return
         yield record
-        offset = unread_from = offset + record.length
-    if unread_from < offset:
-        yield reader.extent(unread_from, offset)
+        covered = record.offset + record.length
+        record = _next_record(reader, covered, reader.size)
 
 
 def _resource_record(url: bytes, html: bytes, captured_at: dt.datetime, place: str) -> bytes:
@@ -106,6 +114,15 @@ def _resource_record(url: bytes, html: bytes, captured_at: dt.datetime, place: s
     return "\r\n".join(header).encode() + _BLANK_LINE + html + _BLANK_LINE
 
 
+def _next_record(reader: "_Reader", offset: int, end: int) -> Extent | None:
+    """The first sound record that begins from ``offset`` up to ``end``."""
+    while offset < end:
+        if record := _record_at(reader, offset):
+            return record
+        offset = reader.find(_MEMBER_START, offset + 1, end)
+    return None
+
+
 def _record_at(reader: "_Reader", offset: int) -> Extent | None:
     """The gzip member at ``offset``, if it is a sound record of the stated size."""
     inflater, end, head, size = zlib.decompressobj(wbits=31), offset, b"", 0
@@ -142,12 +159,12 @@ class _Reader:
             self.start, self.block = offset, self.file.read_at(_READ_BYTES, offset)
         return self.block[offset - self.start : end - self.start]
 
-    def find(self, marker: bytes, offset: int) -> int:
-        """The next place of ``marker``, or the end of the file."""
-        for at in range(offset, self.size, _INFLATE_BYTES):
+    def find(self, marker: bytes, offset: int, end: int) -> int:
+        """The next place of ``marker``, or ``end`` if that comes first."""
+        for at in range(offset, end, _INFLATE_BYTES):
             if (found := self.read(at, _INFLATE_BYTES + len(marker)).find(marker)) >= 0:
-                return at + found
-        return self.size
+                return min(at + found, end)
+        return end
 
     def extent(self, start: int, end: int) -> Extent:
         hasher = hashlib.sha256()

@@ -24,11 +24,11 @@ def flipped(content, at):
     return content[:at] + bytes([content[at] ^ 1]) + content[at + 1 :]
 
 
-def trees(spark, folder, files):
+def trees(spark, folder, files, **options):
     for name, members in files.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / f"{name}.warc.gz").write_bytes(b"".join(members))
-    return merkle_tree(spark, str(folder), RANGES)
+    return merkle_tree(spark, str(folder), RANGES, **options)
 
 
 def test_odd_pages_come_back_from_their_archives(spark, tmp_path):
@@ -100,6 +100,41 @@ def test_the_root_depends_on_names_and_bytes_but_not_on_the_folder(spark, tmp_pa
     assert original.digest == copy.digest != swapped.digest
 
 
+def test_a_file_that_many_tasks_read_has_the_same_tree(spark, tmp_path):
+    records = [member(f"r{n}", samples.prose(n, 30 + 900 * (n == 20))) for n in range(60)]
+    files = {"large": [b"junk", *records[:40], bytes(9_000), *records[40:]], "small": records[:1]}
+    whole, in_sections = (
+        trees(spark, tmp_path, files, section_bytes=size).collect() for size in (1 << 20, 3_000)
+    )
+    assert Counter(in_sections) == Counter(whole)
+    assert sum(bool(node.is_record) for node in whole) == 61
+
+
+def scanned_in_sections(content, size):
+    file, starts = pa.BufferReader(content), range(0, len(content), size)
+    return [extent for start in starts for extent in scan_archive(file, start, start + size)]
+
+
+def test_sections_of_any_size_give_the_extents_of_one_scan():
+    one, two, three = (member(f"r{n}", samples.prose(n, 10)) for n in range(3))
+    damaged = b"junk" + one + flipped(two, 40) + three + one + two[:30]
+    for content in (one + two + three, damaged, bytes(50)):
+        whole = list(scan_archive(pa.BufferReader(content)))
+        for size in range(1, len(content) + 2):
+            assert scanned_in_sections(content, size) == whole
+
+
+def test_an_archive_within_a_record_hides_no_record_from_any_section():
+    inner = member("inner", "stored as it is") * 2
+    header = f"WARC/1.0\r\nContent-Length: {len(inner)}\r\n\r\n".encode()
+    outer = gzip.compress(header + inner + b"\r\n\r\n", compresslevel=0)
+    content = member("r1", "before") + outer + member("r2", "after")
+    whole = set(scan_archive(pa.BufferReader(content)))
+    for size in range(1, len(content)):
+        found = scanned_in_sections(content, size)
+        assert whole <= set(found) and len({extent.offset for extent in found}) == len(found)
+
+
 def test_no_pages_give_no_files_and_no_differences(spark, tmp_path):
     pages = spark.createDataFrame([], "url string, html string")
     write_archives(pages, str(tmp_path), dt.datetime(2024, 3, 1))
