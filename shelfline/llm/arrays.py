@@ -51,10 +51,12 @@ def longest(*columns: pa.Array | pa.ChunkedArray) -> int:
     return max(1, *(pc.max(pc.list_value_length(lists)).as_py() or 0 for lists in columns))
 
 
-def to_matrix(lists: pa.Array | pa.ChunkedArray, width: int, dtype: type) -> np.ndarray:
-    """Lists without nulls as the rows of a matrix, filled up with zeros to ``width``."""
+def to_matrix(
+    lists: pa.Array | pa.ChunkedArray, width: int, dtype: type, filler: int = 0
+) -> np.ndarray:
+    """Lists without nulls as the rows of a matrix, filled up with ``filler`` to ``width``."""
     lengths = pc.list_value_length(lists).to_numpy()
-    matrix = np.zeros((len(lists), width), dtype)
+    matrix = np.full((len(lists), width), filler, dtype)
     matrix[np.arange(width) < lengths[:, None]] = pc.list_flatten(lists).to_numpy()
     return matrix
 

@@ -1,9 +1,10 @@
 """Near-duplicate embeddings by product quantisation, with an exact check of every link.
 
 Equal vectors are reduced to one. Each distinct vector is stored in one inverted list and probes
-several. Spark pairs blocks of a list's codes with blocks of the vectors that probe it, so a crowded
-list is spread over many tasks. Table lookups pick the candidates and the true cosine decides. A
-task reports how many links each vector has and a spanning forest, never the pairs.
+those that are nearly as close. Spark pairs blocks of a list's codes with blocks of the vectors that
+probe it, so a crowded list is spread over many tasks. Table lookups pick the candidates and the
+true cosine decides. A task reports how many links each vector has and a spanning forest, never the
+pairs.
 """
 
 import math
@@ -26,6 +27,8 @@ _LINKS = "node binary, other binary, n_links bigint"
 _CELL = ["list_id", "code_block", "query_block"]
 _SAMPLE_NUMBERS = 1 << 23
 _PAIRS_AT_ONCE = 1 << 17
+# A vector near a border may take this many times the probes that would do if all took the same.
+_BORDER_PROBES = 2
 # Covers the rounding of the lookup tables, which are in single precision.
 _SLACK = 1e-4
 
@@ -90,8 +93,9 @@ def _links(
     # Vectors that shaped the centres lie closer to them than others, and would need too few probes.
     held_out = len(sample) // 5
     quantizer = Quantizer.fit(sample[held_out:], lists)
-    probes = quantizer.sufficient_probes(sample[: held_out or 1], min_cosine, recall)
-    index = settle(_indexed(distinct, quantizer, probes))
+    aim = sample[: held_out or 1], min_cosine, recall
+    probes = min(_BORDER_PROBES * quantizer.sufficient_probes(*aim), quantizer.lists)
+    index = settle(_indexed(distinct, quantizer, probes, quantizer.sufficient_margin(*aim, probes)))
 
     visits = index.select(F.posexplode("lists").alias("turn", "list_id")).groupBy("list_id")
     blocks = visits.agg(
@@ -123,20 +127,21 @@ def _sample(distinct: DataFrame, count: int, width: int, sample_size: int) -> np
     return _units(picked.select("embedding").toArrow(), width)
 
 
-def _indexed(distinct: DataFrame, quantizer: Quantizer, probes: int) -> DataFrame:
+def _indexed(distinct: DataFrame, quantizer: Quantizer, probes: int, margin: float) -> DataFrame:
     """Add the ``lists`` that each vector probes, and its ``code`` and ``error`` in the first."""
 
     def index(batches: Batches) -> Batches:
         for batch in batches:
             units = _units(batch, quantizer.width)
-            lists = quantizer.nearest_lists(units, probes)
+            lists = quantizer.nearest_lists(units, probes, margin)
             codes, errors = quantizer.encode(units, lists[:, 0])
             columns = [*batch.columns, to_lists(lists), to_lists(codes), errors]
             yield pa.record_batch(columns, names=[*batch.schema.names, "lists", "code", "error"])
 
     rows = distinct.select("node", "copies", "embedding")
     added = "lists array<int>, code array<tinyint>, error double"
-    return rows.mapInArrow(index, f"{rows.schema.toDDL()}, {added}")
+    indexed = rows.mapInArrow(index, f"{rows.schema.toDDL()}, {added}")
+    return indexed.withColumn("lists", F.array_distinct("lists"))
 
 
 def _cell_links(
@@ -165,7 +170,7 @@ def _close_pairs(
     """
     stored, asking = _units(members, quantizer.width), _units(visitors, quantizer.width)
     codes = to_matrix(members["code"], quantizer.width // SUBSPACE_WIDTH, np.intp)
-    probed = to_matrix(members["lists"], longest(members["lists"]), np.int32)
+    probed = to_matrix(members["lists"], longest(members["lists"]), np.int32, filler=-1)
     member_keys = np.array(members["node"].to_pylist(), "S16")
     visitor_keys = np.array(visitors["node"].to_pylist(), "S16")
     homes = visitors["home"].to_numpy()

@@ -64,18 +64,15 @@ class Quantizer:
         centre, shift = np.divmod(lists, len(self.shifts))
         return self.centres[centre] + self.shifts[shift]
 
-    def nearest_lists(self, vectors: np.ndarray, count: int) -> np.ndarray:
-        """Each vector's ``count`` nearest lists around as many nearest centres, its own first."""
-        overlaps, fan, found = 2 * self.centres @ self.shifts.T, len(self.shifts), []
-        at_once = _DISTANCES_AT_ONCE // max(len(self.centres), count * fan) + 1
-        for part in slices(len(vectors), at_once):
-            to_centres = _gaps(vectors[part], self.centres)
-            near = np.argsort(to_centres, axis=1)[:, :count]
-            gaps = np.take_along_axis(to_centres, near, axis=1)[:, :, None] + overlaps[near]
-            gaps += _gaps(vectors[part], self.shifts)[:, None]
-            place, shift = np.divmod(np.argsort(gaps.reshape(len(near), -1))[:, :count], fan)
-            found.append((np.take_along_axis(near, place, axis=1) * fan + shift).astype(np.int32))
-        return np.concatenate(found)
+    def nearest_lists(
+        self, vectors: np.ndarray, count: int, margin: float = math.inf
+    ) -> np.ndarray:
+        """Each vector's ``count`` nearest lists around as many nearest centres, its own first.
+
+        Its own also stands in for those whose squared distance is greater by over ``margin``.
+        """
+        lists, extra_distances = self._ranked_lists(vectors, count)
+        return np.where(extra_distances <= margin, lists, lists[:, :1])
 
     def encode(self, vectors: np.ndarray, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The codes of vectors in their lists, and how far each code is off."""
@@ -100,10 +97,7 @@ class Quantizer:
         The pairs are sample vectors, each with a copy that is turned in a random direction. Two
         vectors meet if either probes the list of the other.
         """
-        vectors = np.resize(sample, (_CALIBRATION_PAIRS, self.width))
-        noise = np.random.default_rng(0).normal(size=vectors.shape)
-        sideways = to_unit(noise - (noise * vectors).sum(axis=1, keepdims=True) * vectors)
-        turned = cosine * vectors + math.sqrt(1 - cosine**2) * sideways
+        vectors, turned = _pairs_at(sample, cosine)
         tried = 1
         while tried < self.lists:
             tried = min(4 * tried, self.lists)
@@ -113,6 +107,42 @@ class Quantizer:
                 return int(suffices.argmax()) + 1
         return self.lists
 
+    def sufficient_margin(
+        self, sample: np.ndarray, cosine: float, recall: float, probes: int
+    ) -> float:
+        """The least margin at which a share ``recall`` of such pairs meets within ``probes``.
+
+        A vector deep inside its list then probes few others, and one near a border probes many.
+        """
+        one, other = (self._ranked_lists(side, probes) for side in _pairs_at(sample, cosine))
+        to_partner = (
+            np.where(lists == partners[:, :1], extra_distances, np.inf).min(axis=1)
+            for (lists, extra_distances), (partners, _) in ((one, other), (other, one))
+        )
+        return float(np.quantile(np.minimum(*to_partner), recall, method="higher"))
+
+    def _ranked_lists(self, vectors: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """The nearest lists, and by how much their squared distances exceed that of the first."""
+        overlaps, fan = 2 * self.centres @ self.shifts.T, len(self.shifts)
+        at_once, lists, distances = _DISTANCES_AT_ONCE // (len(self.centres) + count * fan), [], []
+        for part in slices(len(vectors), at_once + 1):
+            to_centres = _gaps(vectors[part], self.centres)
+            near = np.argsort(to_centres, axis=1)[:, :count]
+            gaps = np.take_along_axis(to_centres, near, axis=1)[:, :, None] + overlaps[near]
+            gaps = (gaps + _gaps(vectors[part], self.shifts)[:, None]).reshape(len(near), -1)
+            order = np.argsort(gaps)[:, :count]
+            lists.append(np.take_along_axis(near, order // fan, axis=1) * fan + order % fan)
+            distances.append(np.take_along_axis(gaps, order, axis=1))
+        distances = np.concatenate(distances)
+        return np.concatenate(lists).astype(np.int32), distances - distances[:, :1]
+
+
+def _pairs_at(sample: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    vectors = np.resize(sample, (_CALIBRATION_PAIRS, sample.shape[1]))
+    noise = np.random.default_rng(0).normal(size=vectors.shape)
+    sideways = to_unit(noise - (noise * vectors).sum(axis=1, keepdims=True) * vectors)
+    return vectors, cosine * vectors + math.sqrt(1 - cosine**2) * sideways
+
 
 def _subspaces(vectors: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(vectors.reshape(len(vectors), -1, SUBSPACE_WIDTH).swapaxes(0, 1))

@@ -99,3 +99,18 @@ def test_more_lists_than_sampled_vectors_still_cut_the_share_of_compared_pairs()
         return sizes[probed[1::2]].sum(axis=1).mean() / sizes.sum()
 
     assert compared_share(32_000) < compared_share(500) / 5
+
+
+def test_a_margin_needs_fewer_probes_for_the_same_recall():
+    random = np.random.default_rng(6)
+    units = to_unit(random.permutation(noisy_copies(6, originals=50, copies=200, noise=1.5)))
+    sample, held_out, others = np.split(units, [4_000, 6_000])
+    quantizer = Quantizer.fit(sample, lists=100)
+    probes = quantizer.sufficient_probes(held_out, 0.9, 0.995)
+    margin = quantizer.sufficient_margin(held_out, 0.9, 0.995, 2 * probes)
+    noise = random.normal(size=others.shape)
+    sideways = to_unit(noise - (noise * others).sum(axis=1, keepdims=True) * others)
+    turned = 0.9 * others + math.sqrt(1 - 0.9**2) * sideways
+    one, other = (quantizer.nearest_lists(side, 2 * probes, margin) for side in (others, turned))
+    assert ((one == other[:, :1]) | (other == one[:, :1])).any(axis=1).mean() >= 0.99
+    assert np.mean([len(set(lists)) for lists in one]) < 0.7 * probes
