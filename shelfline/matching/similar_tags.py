@@ -1,13 +1,20 @@
-"""Each title's nearest neighbours by the Jaccard similarity of their tag sets.
-
-Titles with equal sets are searched for once. In each of several bands, a set's signature is the
-hashes of its tags in rising order: first its MinHash, then the MinHash of the rest, and so on.
-Sorting by signature thus splits every bucket by further hashes as far as it is crowded, and puts a
-set next to those that share most of them (Bawa et al., "LSH Forest", 2005). Each set is compared
-with the few that follow it, so the work is linear for sets of any width. Similarities are exact,
-but a neighbour can be missed.
+"""Each title's nearest neighbours by the Jaccard similarity of their tag sets, exactly.
+
+Titles with equal sets are searched for once, in two steps:
+
+1. Sorting by MinHash signatures puts a set next to similar ones (Bawa et al., "LSH Forest", 2005).
+   Comparing it with those gives a floor that its true neighbours must reach.
+2. With tags ordered from rare to common, two sets can only reach a floor if they share an early tag
+   (Bayardo et al., "Scaling Up All Pairs Similarity Search", 2007). All such sets are compared.
+
+The first step only saves work and never changes the result. The second is quadratic in the sets
+that share an early tag, so a crowded tag is split into blocks for many tasks.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +22,8 @@ from shelfline.functions.evaluation import pinned
 from shelfline.operators.skew import join_skewed, spread
 from shelfline.workspace import materialize
 
+_TAGS_PER_BATCH = 2048
+
 
 def nearest_titles(
     tag_sets: DataFrame,
@@ -22,10 +31,12 @@ def nearest_titles(
     min_similarity: float = 0.5,
     bands: int = 40,
     reach: int = 8,
+    block_size: int = 8192,
 ) -> DataFrame:
     """The ``top`` most similar other titles of each title, if they reach ``min_similarity``.
 
-    More ``bands``, or a longer ``reach`` within each, miss fewer neighbours.
+    Ties go to the least id. The other arguments only affect speed: ``bands`` and ``reach`` set the
+    effort spent on floors, and about ``block_size`` sets are compared with as many at a time.
     """
     titles = materialize(tag_sets)
     # One more than asked for, because a title may find itself.
@@ -34,9 +45,8 @@ def nearest_titles(
     sets = _first(titles, "tags", ["manga_id"], wanted)
     sets = materialize(sets.select("tags", ids[0].alias("set_id"), ids.alias("ids")))
 
-    close = compared_sets(sets, bands, reach).where(F.col("similarity") >= min_similarity)
-    both_ways = F.stack(F.lit(2), "set_id", "other_id", "other_id", "set_id")
-    pairs = close.select(both_ways.alias("set_id", "other_id"), "similarity").distinct()
+    floors = _floors(compared_sets(sets, bands, reach), top, min_similarity)
+    pairs = _closest_sets(sets, floors, top, min_similarity, block_size)
     pairs = pairs.union(sets.select("set_id", "set_id", F.lit(1.0)))
     members = sets.select(F.col("set_id").alias("other_id"), F.explode("ids").alias("neighbour_id"))
     found = join_skewed(pairs, members, ["other_id"]).withColumn("negated", -F.col("similarity"))
@@ -79,6 +89,143 @@ def compared_sets(sets: DataFrame, bands: int, reach: int) -> DataFrame:
     )
 
 
+def _floors(compared: DataFrame, top: int, min_similarity: float) -> DataFrame:
+    """Per ``set_id`` with enough close sets, a ``floor`` that ``top`` others are known to reach."""
+    close = compared.where(F.col("similarity") > min_similarity)
+    both_ways = F.stack(F.lit(2), "set_id", "other_id", "other_id", "set_id")
+    pairs = close.select(both_ways.alias("set_id", "other_id"), "similarity").distinct()
+    place = F.row_number().over(Window.partitionBy("set_id").orderBy(F.desc("similarity")))
+    last = pairs.withColumn("place", place).where(F.col("place") == top)
+    return last.select("set_id", F.col("similarity").alias("floor"))
+
+
+def _closest_sets(
+    sets: DataFrame, floors: DataFrame, top: int, min_similarity: float, block_size: int
+) -> DataFrame:
+    """Per ``set_id``, its ``top`` best ``other_id`` with their ``similarity``, and some worse ones.
+
+    A block counts the shared tags from its own tag on. That is exact at a pair's rarest shared tag
+    and too low elsewhere, so the greatest value counts, and no true neighbour is displaced.
+    """
+    ordered = _rarest_first(sets).join(floors, "set_id", "left")
+    ordered = materialize(ordered.fillna(min_similarity, "floor"))
+    blocks = _blocks(ordered, min_similarity, block_size)
+    id_type = sets.schema["set_id"].dataType.simpleString()
+    schema = f"set_id {id_type}, other_id {id_type}, similarity double"
+
+    def search(block: pa.Table) -> pa.Table:
+        return _search_block(block, top)
+
+    # Blocks are small in bytes but costly, so adaptive execution must not merge their partitions.
+    spark, key = sets.sparkSession, ["tag", "probe_part", "member_part"]
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    found = blocks.repartition(tasks, *key).groupBy(key).applyInArrow(search, schema)
+    if min_similarity <= 0:
+        # Sets that share no tag qualify too, and the least ids win that tie.
+        least = sets.select(F.col("set_id").alias("other_id")).orderBy("other_id").limit(top + 1)
+        apart = sets.select("set_id").crossJoin(least).where("set_id != other_id")
+        found = found.union(apart.withColumn("similarity", F.lit(0.0)))
+    return found.groupBy("set_id", "other_id").agg(F.max("similarity").alias("similarity"))
+
+
+def _rarest_first(sets: DataFrame) -> DataFrame:
+    """Each ``set_id`` with its ``tags`` ordered by the number of sets that hold them."""
+    held = sets.select("set_id", F.explode("tags").alias("tag"))
+    counted = join_skewed(held, held.groupBy("tag").count(), ["tag"])
+    ordered = F.sort_array(F.collect_list(F.struct("count", "tag")))
+    return counted.groupBy("set_id").agg(ordered["tag"].alias("tags"))
+
+
+def _blocks(ordered: DataFrame, min_similarity: float, block_size: int) -> DataFrame:
+    """Per early ``tag``, the sets with their ``size`` and the ``rest`` of their tags from there on.
+
+    Probes have a ``floor`` and look for neighbours among the members, which have none. Each probe
+    of a tag meets each of its members in one pair of ``probe_part`` and ``member_part``.
+    """
+    size, place = F.size("tags"), F.col("place")
+    at_best = (size - place) / size
+    early = ordered.select("*", F.posexplode("tags").alias("place", "tag"))
+    early = early.where(at_best >= min_similarity).select(
+        "tag",
+        "set_id",
+        size.alias("size"),
+        F.slice("tags", place + 1, size).alias("rest"),
+        F.when(at_best >= F.col("floor"), F.col("floor")).alias("floor"),
+    )
+    counts = F.count("floor").alias("probes"), F.count("*").alias("members")
+    crowds = early.groupBy("tag").agg(*counts).where("probes > 0 AND members > 1")
+    early = join_skewed(early, crowds, ["tag"])
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        own_parts, other_parts = (F.ceil(F.col(f"{side}s") / block_size) for side in (own, other))
+        return (
+            rows.withColumn(f"{own}_part", F.pmod(F.xxhash64("set_id"), own_parts))
+            .withColumn(f"{other}_part", F.explode(F.sequence(F.lit(0), other_parts - 1)))
+            .drop("probes", "members")
+        )
+
+    probes = dealt(early.where(F.col("floor").isNotNull()), "probe", "member")
+    members = dealt(early.drop("floor"), "member", "probe")
+    return probes.unionByName(members, allowMissingColumns=True)
+
+
+def _search_block(block: pa.Table, top: int) -> pa.Table:
+    """Each probe's ``top`` best members that reach its floor, with ties going to the least id."""
+    block = block.sort_by("set_id")
+    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+    for probe, member, similarity in _close_rows(block):
+        order = np.lexsort((member, -similarity, probe))
+        best = order[np.arange(len(order)) - probe[order].searchsorted(probe[order]) < top]
+        found.append((probe[best], member[best], similarity[best]))
+    probe, member, similarity = map(np.concatenate, zip(*found, strict=True))
+    columns = [block["set_id"].take(probe), block["set_id"].take(member), similarity]
+    return pa.table(columns, names=["set_id", "other_id", "similarity"])
+
+
+def _close_rows(block: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For a batch of probes at a time: their rows, the close members' rows, and the similarity."""
+    rests = block["rest"].combine_chunks()
+    tags = rests.flatten().dictionary_encode()
+    codes, widths = tags.indices.to_numpy(), rests.value_lengths().to_numpy()
+    sizes, floors = block["size"].to_numpy(), block["floor"].to_numpy()
+    ids = block["set_id"].combine_chunks().dictionary_encode().indices.to_numpy()
+    starts, is_member = np.cumsum(widths) - widths, np.isnan(floors)
+    for probes in _batches(widths, sizes, floors):
+        width, size = widths[probes[0]], sizes[probes[0]]
+        most = np.minimum(widths, width)
+        in_reach = is_member & (most / (size + sizes - most) >= floors[probes].min())
+        members = np.flatnonzero(in_reach)
+        if not len(members):
+            continue
+        # One line per tag of these probes marks the members that hold it. The last takes the rest.
+        own_codes = codes[starts[probes, None] + np.arange(width)]
+        asked, lines = np.unique(own_codes, return_inverse=True)
+        line_of = np.full(len(tags.dictionary), len(asked))
+        line_of[asked] = np.arange(len(asked))
+        holds = np.zeros((len(asked) + 1, len(members)), np.min_scalar_type(size))
+        holders = np.arange(len(members)).repeat(widths[members])
+        holds[line_of[codes[in_reach.repeat(widths)]], holders] = 1
+        overlaps = np.zeros((len(probes), len(members)), holds.dtype)
+        for line in lines.reshape(-1, width).T:
+            overlaps += holds[line]
+        enough = np.flatnonzero(overlaps >= (floors[probes, None] * size).astype(holds.dtype))
+        probe, member = probes[enough // len(members)], members[enough % len(members)]
+        overlap = overlaps.ravel()[enough]
+        similarity = overlap / (size + sizes[member] - overlap)
+        is_close = (similarity >= floors[probe]) & (ids[probe] != ids[member])
+        yield probe[is_close], member[is_close], similarity[is_close]
+
+
+def _batches(widths: np.ndarray, sizes: np.ndarray, floors: np.ndarray) -> Iterator[np.ndarray]:
+    """The rows of all probes, in batches of one width and size, and of similar floors."""
+    order = np.lexsort((floors, sizes, widths))
+    order = order[~np.isnan(floors[order])]
+    changes = np.flatnonzero(np.diff(widths[order]) | np.diff(sizes[order])) + 1
+    for alike in filter(len, np.split(order, changes)):
+        step = max(1, _TAGS_PER_BATCH // widths[alike[0]])
+        yield from np.split(alike, range(step, len(alike), step))
+
+
 def _first(rows: DataFrame, group: str, order: list[str], count: int) -> DataFrame:
     """Each group's ``first`` few rows by ``order``. Spark trims the groups before it shuffles."""
     place = F.row_number().over(Window.partitionBy(group).orderBy(order))

@@ -120,13 +120,35 @@ def test_neighbours_in_a_crowd_of_wide_near_copies(spark):
 
 
 @pytest.mark.parametrize("count", [1_000, 16_000])
-def test_wide_sets_take_linear_work_and_find_most_neighbours(spark, count):
+def test_wide_sets_get_floors_in_linear_work_and_find_all_neighbours(spark, count):
     draw, weights = np.random.default_rng(0), 1 / np.arange(2, 302)
     picks = (draw.choice(300, 12, replace=False, p=weights / weights.sum()) for _ in range(count))
     sets = {str(key): set(map(str, tags)) for key, tags in enumerate(picks)}
     frame = tag_frame(spark, sets)
     assert compared_sets(frame.toDF("set_id", "tags"), bands=2, reach=8).count() <= 16 * count
-    assert share_of_best(rows_of(nearest_titles(frame)), sets) >= 0.9
+    assert share_of_best(rows_of(nearest_titles(frame)), sets) == pytest.approx(1, abs=1e-9)
+
+
+def best_neighbours(sets, top, min_similarity):
+    for key, tags in sets.items():
+        scored = [(-len(tags & sets[other]) / len(tags | sets[other]), other) for other in sets]
+        close = sorted(pair for pair in scored if pair[1] != key and -pair[0] >= min_similarity)
+        for rank, (negated, other) in enumerate(close[:top], start=1):
+            yield key, rank, other, -negated
+
+
+@pytest.mark.parametrize(
+    ("min_similarity", "effort"),
+    [(0.5, {}), (0.3, {"bands": 1, "reach": 1, "block_size": 100}), (0, {"bands": 2})],
+)
+def test_neighbours_are_exact_however_the_work_is_divided(spark, min_similarity, effort):
+    draw, names = random.Random(5), [f"tag {number}" for number in range(30)]
+    sets = {str(key): set(draw.sample(names, draw.randint(1, 14))) for key in range(900)}
+    sets |= {f"copy {key}": sets[str(key % 3)] for key in range(20)}
+    sets |= {f"wide {key}": set(map(str, range(key, key + 300))) for key in range(8)}
+    sets["loner"] = {"unshared"}
+    found = nearest_titles(tag_frame(spark, sets), 5, min_similarity, **effort)
+    assert sorted(found.collect()) == sorted(best_neighbours(sets, 5, min_similarity))
 
 
 def test_frequent_tag_sets(spark, tables):
