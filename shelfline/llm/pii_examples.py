@@ -19,7 +19,7 @@ _MAIL_HOSTS = "~.{domain} ~.~ ~#.~.{domain} ~-~.~ ~.~.~ ^^^^#.^^^^^^.^^^".split(
 _ENTITIES = {
     "name": (
         "{Title} |{Title}. |{title} |Dear {Title}. |{Title} {Title}. |{Title}. {Title}. "
-        "|{Naming} |{naming} |{Naming}: |my name is ",
+        "|{Naming} |{naming} |{Naming}: |my name is |{Naming}:\n|{Title}.\n|{person} {Title}. ",
         "*|* *|* *|* ^. *|* *-*|* * *",
     ),
     "mailbox": (
@@ -67,13 +67,25 @@ _HARMLESS = (
     '|##.#.###.##|###.###.###.###|~ = "##~#~###~#"|^^^^^ = "##^#^^###^#^^##"|* ##|## * *|* * #'
     "|@~|(####)|[##]|# ~ ## ~|### ### ##|{title} ~ ##|## ~ {street}|## {street} ~|##. {Street} ~"
 )
+# Capitalised runs without a cue, as what leads up to them, their forms, and what follows. Only the
+# words around them tell a name from a place or a heading.
+_FULL_NAMES = "* *|* *|* *|* ^. *|* *-*|* * *"
+_HINTED_NAMES = (
+    ("{Person} |{person} |{Person}: |{Person},\n|{speech} ", _FULL_NAMES, "|| at"),
+    ("", _FULL_NAMES, " {speech}"),
+)
+_HARMLESS_RUNS = (
+    "* *|* *|~ * *|* * *|^^^ *|^^^ * * *|* * * * * * * *|{Person} *|{person} ~ * *|{speech} ~ * *"
+    "|* {speech}|~ {speech}"
+)
 _GAPS = (" ",) * 12 + (", ", ". ", ".\n", " | ", "!! ", "%% ", "; ")
 
 
 def made_up_examples(count: int = 4_000, seed: int = 0) -> list[tuple[str, list[Span]]]:
     """Sentences of random words around entities and harmless look-alikes, with their spans."""
     chance = random.Random(seed)
-    return [_example(chance) for _ in range(count)]
+    examples = [_example(chance) for _ in range(count)]
+    return [_with_run(*example, chance) for example in examples]
 
 
 def _example(chance: random.Random) -> tuple[str, list[Span]]:
@@ -90,6 +102,20 @@ def _example(chance: random.Random) -> tuple[str, list[Span]]:
     return text.rstrip(" "), spans
 
 
+def _with_run(text: str, spans: list[Span], chance: random.Random) -> tuple[str, list[Span]]:
+    """An example, at times followed by a sentence with a capitalised run that has no cue."""
+    if chance.random() < 0.6:
+        return text, spans
+    text += ".\n" + _filler(chance)
+    if chance.random() < 0.6:
+        text += _fill_in(_HARMLESS_RUNS, chance)
+    else:
+        lead_up, name, rest = (_fill_in(forms, chance) for forms in chance.choice(_HINTED_NAMES))
+        start = len(text) + len(lead_up)
+        text, spans = text + lead_up + name + rest, [*spans, Span("name", start, start + len(name))]
+    return (text + chance.choice(_GAPS) + _filler(chance)).rstrip(" "), spans
+
+
 def _filler(chance: random.Random) -> str:
     words = ("~|~|~|~|~|~|at|st", *["~|~|~|~|*|^^^"] * 3)[: chance.randint(0, 4)]
     return "".join(_fill_in(forms, chance) + chance.choice(_GAPS) for forms in words)

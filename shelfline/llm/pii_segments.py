@@ -1,12 +1,14 @@
 """Finding personal data by its shape and its context, with a semi-Markov CRF.
 
-A segment is a candidate if it holds a trigger: a digit, an at sign, or a capitalised word after a
-cue for a name. Text far from all triggers can only be background, so only the stretches around
-triggers are tokenised and decoded.
+A segment is a candidate if it holds a trigger: a digit, an at sign, or a capitalised word, unless
+it opens a sentence or line alone and without a cue. Cue words are features. Text far from all
+triggers can only be background, so only the stretches around triggers are tokenised and decoded.
+If a training example has an entity without a trigger, the model takes every token for one.
 """
 
 import itertools
 import re
+import warnings
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -36,18 +38,26 @@ CUE_WORDS = {
     "at": "at",
     "dot": "dot",
     "domain": "com org net edu gov io",
+    "person": "contact ask asked meet met thank thanks regards sincerely author kontakt contacto",
+    "speech": "said says wrote writes told sagte schrieb écrit dijo escribió",
 }
 _CUES = {word: cue for cue, words in CUE_WORDS.items() for word in words.split()}
 _NAME_CUES = "|".join(f"{CUE_WORDS['title']} {CUE_WORDS['naming']}".split())
-# A cue is looked for backwards from a capital. That is tried far less often than at every word, and
-# lets one cue follow another, as in "Dear Dr. Name".
+# These everyday words only hint at a name. They are kept apart so as not to blur the other cues.
+_HINTS = sum(1 << list(CUE_WORDS).index(cue) for cue in ("person", "speech"))
+# A capital counts within a sentence, before another capitalised word, or after a cue. The cue is
+# looked for backwards, which lets one cue follow another, as in "Dear Dr. Name".
 _TRIGGERS = (
     regex.compile(r"\d+|@|[\[(]at[\])]"),
     regex.compile(r"\bat(?= \w{1,40} dot )"),
-    regex.compile(rf"\p{{Lu}}(?<=\b(?i:{_NAME_CUES})[.:]?(?: is| ist| est| es)? .)"),
+    regex.compile(
+        r"\p{Lu}(?<![^\W_].)(?:(?<=[^\s.!?][^\S\n]*.)|(?=[^\W_]*[^\S\n]+\p{Lu})"
+        rf"|(?<=\b(?i:{_NAME_CUES})[.:]?(?: is| ist| est| es)?\s*.))"
+    ),
 )
 _TOKEN = re.compile(r"[^\W_]+|\S|\n")
-_CHARACTERS_AROUND = 80
+# The rest of a token, and then as many as the longest candidate and its features can reach.
+_REACH = re.compile(rf"([^\W_]*)(?:[^\S\n]*(?:{_TOKEN.pattern})){{0,{MAX_TOKENS + 2}}}")
 _CORE_TOKENS = 256
 _CONTEXT_TOKENS = 2 * MAX_TOKENS
 _TOKENS_PER_BATCH = 20_000
@@ -72,32 +82,50 @@ class _Stretch(NamedTuple):
 
 @dataclass(frozen=True)
 class SegmentModel:
-    """The ``kinds`` of entity, and the field whose label n stands for kind n, counted from 1."""
+    """The ``kinds`` of entity, and the field whose label n stands for kind n, counted from 1.
+
+    Segments are scored if a match of one of the ``triggers`` starts in them.
+    """
 
     kinds: tuple[str, ...]
     field: SemiMarkovCrf
+    triggers: tuple = _TRIGGERS
 
     @classmethod
     def train(cls, examples: Sequence[tuple[str, Sequence[Span]]]) -> "SegmentModel":
-        """Learn from short texts with all their spans. Only candidates can be learned."""
+        """Learn from short texts with all their spans.
+
+        If a span holds no trigger, the model scores every segment of every text, which is slower.
+        A warning names the spans that split a token or have more than ``MAX_TOKENS``.
+        """
         kinds = sorted({span.kind for _, spans in examples for span in spans})
         truth = {
             (owner, span.start, span.end): kinds.index(span.kind) + 1
             for owner, (_, spans) in enumerate(examples)
             for span in spans
         }
-        stretches, batches = list(_stretches(text for text, _ in examples)), []
+        triggers = _TRIGGERS if all(itertools.starmap(_hold_triggers, examples)) else (_TOKEN,)
+        stretches = list(_stretches((text for text, _ in examples), triggers))
+        batches, unreached = [], set(truth)
         for part in slices(len(stretches), _EXAMPLES_PER_BATCH):
             lattice, (owners, starts, ends, _) = _lattice(stretches[part])
             first, last = lattice.last - lattice.length + 1, lattice.last
-            places = np.column_stack([owners[last], starts[first], ends[last]]).tolist()
-            batches.append((lattice, np.array([truth.get(tuple(at), 0) for at in places], int)))
-        return cls(tuple(kinds), SemiMarkovCrf.train(batches, len(kinds) + 1))
+            places = np.column_stack([owners[last], starts[first], ends[last]])
+            labels = np.array([truth.get(tuple(at), 0) for at in places.tolist()], int)
+            unreached.difference_update(map(tuple, places[labels > 0].tolist()))
+            batches.append((lattice, labels))
+        if unreached:
+            warnings.warn(
+                f"{len(unreached)} of {len(truth)} spans split a token or exceed {MAX_TOKENS} "
+                f"tokens, and cannot be learned (example, start, end): {sorted(unreached)}",
+                stacklevel=2,
+            )
+        return cls(tuple(kinds), SemiMarkovCrf.train(batches, len(kinds) + 1), triggers)
 
     def find(self, texts: Iterable[str]) -> Iterator[tuple[int, Span]]:
         """The entities in some texts, each with the number of its text."""
         held, size = [], 0
-        for stretch in _stretches(texts):
+        for stretch in _stretches(texts, self.triggers):
             held.append(stretch)
             size += len(stretch.tokens)
             if size >= _TOKENS_PER_BATCH:
@@ -114,10 +142,19 @@ class SegmentModel:
                 yield owners[first], Span(self.kinds[label - 1], starts[first], ends[last])
 
 
-def _stretches(texts: Iterable[str]) -> Iterator[_Stretch]:
+def _trigger_places(text: str, patterns: tuple) -> list[int]:
+    return sorted(match.start() for pattern in patterns for match in pattern.finditer(text))
+
+
+def _hold_triggers(text: str, spans: Sequence[Span]) -> bool:
+    places = _trigger_places(text, _TRIGGERS)
+    return all(any(span.start <= place < span.end for place in places) for span in spans)
+
+
+def _stretches(texts: Iterable[str], patterns: tuple) -> Iterator[_Stretch]:
     """The tokens around triggers. Where triggers never pause, overlapping stretches cover them."""
     for owner, text in enumerate(texts):
-        for start, end, triggers in _surroundings(text):
+        for start, end, triggers in _surroundings(text, patterns):
             coming, tokens, core_start = _tokens(text, start, end, triggers), [], 0
             while True:
                 wanted = core_start + _CORE_TOKENS + _CONTEXT_TOKENS
@@ -129,15 +166,22 @@ def _stretches(texts: Iterable[str]) -> Iterator[_Stretch]:
                 tokens, core_start = tokens[-2 * _CONTEXT_TOKENS :], _CONTEXT_TOKENS
 
 
-def _surroundings(text: str) -> Iterator[tuple[int, int, list[int]]]:
-    crowd = []
-    for trigger in sorted(match.start() for kind in _TRIGGERS for match in kind.finditer(text)):
-        if crowd and trigger - crowd[-1] > 2 * _CHARACTERS_AROUND:
-            yield max(0, crowd[0] - _CHARACTERS_AROUND), crowd[-1] + _CHARACTERS_AROUND, crowd
-            crowd = []
+def _surroundings(text: str, patterns: tuple) -> Iterator[tuple[int, int, list[int]]]:
+    crowd, start, end, token_end = [], 0, 0, 0
+    for trigger in _trigger_places(text, patterns):
+        if trigger < token_end:
+            continue
+        if trigger > end:
+            before = trigger - _REACH.match(text[end:trigger][::-1]).end()
+            if text[end:before].strip():
+                if crowd:
+                    yield start, end, crowd
+                crowd, start = [], before
         crowd.append(trigger)
+        after = _REACH.match(text, trigger)
+        token_end, end = after.end(1), after.end()
     if crowd:
-        yield max(0, crowd[0] - _CHARACTERS_AROUND), crowd[-1] + _CHARACTERS_AROUND, crowd
+        yield start, end, crowd
 
 
 def _tokens(text: str, start: int, end: int, triggers: list[int]) -> Iterator[_Token]:
@@ -204,7 +248,8 @@ def _candidates(room, is_spaced, is_trigger, shape, sized, cue, digits, *sums) -
         cues, total_digits = cues | cue[firsts], total_digits + digits[firsts]
         spaces, triggers = spaces + gap, triggers + is_trigger[firsts]
         last = np.flatnonzero((room >= length) & (triggers > 0))
-        first, announced = firsts[last], cues_before[firsts[last]]
+        first = firsts[last]
+        announced, hinted = cues_before[first] & ~_HINTS, cues_before[first] & _HINTS
         templates = (
             (np.zeros_like(last),),
             (pattern[last],),
@@ -220,6 +265,8 @@ def _candidates(room, is_spaced, is_trigger, shape, sized, cue, digits, *sums) -
             (word[last], is_spaced[last + 1], word[last + 1]),
             (is_spaced[first], shape[first - 1]),
             (is_spaced[last + 1], shape[last + 1], is_spaced[np.minimum(last + 2, len(room))]),
+            (outline[last], hinted, word[first - 1]),
+            (outline[last], word[last + 1]),
         )
         hashes = np.column_stack([_hash(*parts, slot) for slot, parts in enumerate(templates)])
         features = hashes.view(np.uint64) >> np.uint64(64 - FEATURE_BITS)

@@ -14,7 +14,8 @@ from hypothesis import strategies as st
 
 from shelfline.llm import pii, queries
 from shelfline.llm.pii_examples import made_up_examples
-from shelfline.llm.pii_patterns import pattern_spans
+from shelfline.llm.pii_patterns import Span, pattern_spans
+from shelfline.llm.pii_segments import SegmentModel
 from shelfline.llm.semi_crf import Lattice, SemiMarkovCrf
 from tests.llm import samples
 
@@ -80,6 +81,12 @@ def test_long_runs_take_linear_time():
         ("Dear Mr. Verhage, we write again.", [("name", "Verhage")]),
         ("Ask Herr Prof. Tomas Verhage about it.", [("name", "Tomas Verhage")]),
         ("We met Prof. Dr. Łucja Brandvold today.", [("name", "Łucja Brandvold")]),
+        ("Contact Ilse Brandvold at the office.", [("name", "Ilse Brandvold")]),
+        ("Name:\nIlse Brandvold", [("name", "Ilse Brandvold")]),
+        ("Name:\r\n  Brandvold\n", [("name", "Brandvold")]),
+        ("Tomas Verhage said that it rained.", [("name", "Tomas Verhage")]),
+        ("We flew to New York in spring.", []),
+        ("Contact Us", []),
         ("Call (555) 010-4477 after noon.", [("telephone", "(555) 010-4477")]),
         ("She was born on 12/03/1984 in a village.", [("birth_date", "12/03/1984")]),
         ("Send it to 42 Larkspur Avenue before Friday.", [("address", "42 Larkspur Avenue")]),
@@ -106,6 +113,28 @@ def test_held_out_sentences_get_their_boundaries_and_kinds(model):
     assert len(found & truth) >= 0.95 * max(len(found), len(truth))
 
 
+@pytest.mark.parametrize("seen, unseen", [("Ilse Brandvold", "Tomas Verhage"), ("ilse", "tomas")])
+def test_names_without_any_cue_can_be_learned(seen, unseen):
+    example = f"a note for <{seen}> today", [Span("name", 12, 12 + len(seen))]
+    text = f"{samples.prose(1, 400)} <{unseen}> {samples.prose(2, 400)}"
+    assert found_in(text, SegmentModel.train([example] * 50)) == [("name", unseen)]
+
+
+def test_training_reports_the_spans_that_it_cannot_learn():
+    examples = [
+        ("Dr. Ilse", [Span("name", 4, 8)]),
+        ("Dr. Ilse", [Span("name", 4, 6)]),
+        ("7 " * 20, [Span("number", 0, 39)]),
+    ]
+    with pytest.warns(UserWarning, match=r"2 of 3 spans.*\(1, 4, 6\), \(2, 0, 39\)"):
+        SegmentModel.train(examples)
+
+
+def test_an_entity_is_whole_however_far_it_reaches_from_its_trigger(model):
+    mailbox = "é" * 100 + "@example.org"
+    assert found_in(f"Write to {mailbox} now.", model) == [("mailbox", mailbox)]
+
+
 def test_an_unbroken_table_of_numbers_is_read_to_its_end(model):
     found = found_in("row 17, phone 555-010-4477 today\n" * 3_000, model)
     assert found == [("telephone", "555-010-4477")] * 3_000
