@@ -2,8 +2,18 @@
 
 A tag's score is the sum, over the title's tags, of how often it accompanies them. Ties go to the
 more common tag, so common tags fill the list where the title's own tags say too little.
+
+A tag set has a score for nearly every tag, far too many to shuffle. So the sets are dealt into
+blocks, each block is joined with the strongest companions of its tags, and only the best scores
+leave the task. A set whose list the weaker companions could change is scored again with more.
 """
 
+import functools
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,19 +24,26 @@ from shelfline.workspace import materialize
 
 # Imagined extra titles per tag, so that a rare tag's few companions do not look certain.
 _SMOOTHING = 5
+# A vote is one tag's weight for one companion, in one set.
+_VOTES_PER_BLOCK = 8_000_000
+_SETS_PER_BATCH = 128
 
 
-def suggest(tag_sets: DataFrame, count: int = 5) -> DataFrame:
+def suggest(tag_sets: DataFrame, count: int = 5, depth: int = 512) -> DataFrame:
     """Per title, ``count`` ``suggestions``, best first.
 
     Each held-out title hides one of its tags from everything here, and reports it as
     ``hidden_tag`` so that the suggestions can be scored. Equal tag sets are scored once.
+
+    ``depth`` companions per tag are tried first. That changes the cost, never the result.
     """
+    if depth < 1:
+        raise ValueError("depth must be at least 1")
     hidden = _hidden_tag()
     visible = F.array_except("tags", F.array("hidden_tag"))
     titles = materialize(tag_sets.withColumn("hidden_tag", hidden).withColumn("tags", visible))
     popularity = titles.select(F.explode("tags").alias("tag")).groupBy("tag").count()
-    suggested = _rank(titles, _weights(titles), popularity, count)
+    suggested = _rank(titles, _weights(titles), materialize(popularity), count, depth)
     return suggested.select("manga_id", "hidden_tag", "suggestions")
 
 
@@ -53,32 +70,109 @@ def _weights(titles: DataFrame) -> DataFrame:
     return tag_cooccurrence(titles).select(F.inline(both_ways))
 
 
-def _rank(titles: DataFrame, weights: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
-    sets = materialize(titles.groupBy("tags").agg(F.min("manga_id").alias("set_id")))
-    by_popularity = (F.desc("count"), "tag")
+def _rank(
+    titles: DataFrame, weights: DataFrame, popularity: DataFrame, count: int, depth: int
+) -> DataFrame:
+    sets = materialize(titles.select("tags").distinct())
+    place = F.row_number().over(Window.partitionBy("given").orderBy(F.desc("weight"), "tag"))
+    companions = join_skewed(weights.where(F.col("weight") > 0), popularity, ["tag"])
+    voted = _vote(sets, materialize(companions.withColumn("place", place)), count, depth)
+
     # A set can use no filler beyond the commonest ``count`` tags that are not its own.
     longest = sets.agg(F.max(F.size("tags"))).first()[0] or 0
-    fillers = (
-        popularity.orderBy(*by_popularity)
-        .limit(longest + count)
-        .select("tag", F.row_number().over(Window.orderBy(*by_popularity)).alias("place"))
-    )
-    places = F.sequence(F.lit(1), F.size("tags") + count)
-    filled = join_skewed(sets.withColumn("place", F.explode(places)), fillers, ["place"])
-    voted = join_skewed(spread(sets).withColumn("given", F.explode("tags")), weights, ["given"])
-    scores = (
-        voted.unionByName(filled, allowMissingColumns=True)
-        .where(~F.array_contains("tags", F.col("tag")))
-        .groupBy("set_id", "tag")
-        .agg(F.zeroifnull(F.sum("weight")).alias("score"))
+    commonest = popularity.orderBy(F.desc("count"), "tag").limit(longest + count)
+    in_order = F.sort_array(F.collect_list(F.struct(-F.col("count"), "tag")))["tag"]
+    fillers = F.slice(commonest.agg(in_order).scalar(), 1, F.size("tags") + count)
+    filled = F.slice(F.array_except(F.concat("best", fillers), "tags"), 1, count)
+    suggested = join_skewed(titles, voted.select("tags", filled.alias("best")), ["tags"], "left")
+    return suggested.withColumn("suggestions", F.coalesce("best", F.array()))
+
+
+def _vote(sets: DataFrame, companions: DataFrame, count: int, depth: int) -> DataFrame:
+    """Each set's ``best`` tags, up to ``count``, among those with a positive score."""
+    deepest = companions.agg(F.max("place")).first()[0] or 0
+    settled = []
+    while True:
+        scored = materialize(_vote_in_blocks(sets, companions, count, min(depth, deepest)))
+        settled.append(scored.where("is_certain"))
+        sets = scored.where(~F.col("is_certain")).select("tags")
+        if depth >= deepest or sets.isEmpty():
+            return functools.reduce(DataFrame.unionByName, settled)
+        depth *= 8
+
+
+def _vote_in_blocks(sets: DataFrame, companions: DataFrame, count: int, depth: int) -> DataFrame:
+    """Each set's ``best`` by ``depth`` companions per tag, and whether that list ``is_certain``."""
+    votes = depth * (sets.agg(F.sum(F.size("tags"))).first()[0] or 0)
+    cores = sets.sparkSession.sparkContext.defaultParallelism
+    blocks = max(cores, math.ceil(votes / _VOTES_PER_BLOCK))
+    block = F.pmod(F.xxhash64("tags"), blocks)
+    is_strong = F.col("place") <= depth
+    voters = companions.where(F.col("place") <= depth + 1).groupBy("given")
+    voters = voters.agg(
+        F.collect_list(F.when(is_strong, F.struct("tag", "count", "weight"))).alias("strongest"),
+        F.max(F.when(is_strong, 0).otherwise(F.col("weight"))).alias("next_weight"),
     )
-    ranking = Window.partitionBy("set_id").orderBy(F.desc("score"), *by_popularity)
-    best = (
-        join_skewed(scores, popularity, ["tag"])
-        .withColumn("rank", F.row_number().over(ranking))
-        .where(F.col("rank") <= count)
-        .groupBy("set_id")
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "tag")))["tag"].alias("best"))
+    dealt = sets.select(block.alias("block"), "tags")
+    wanted = sets.select(block.alias("block"), F.explode("tags").alias("given")).distinct()
+    # The join widens these few rows, and scoring costs more than the size of a block suggests.
+    sent = wanted.repartition(blocks, "given").join(voters, "given")
+    left, right = (side.repartition(blocks, "block").groupBy("block") for side in (dealt, sent))
+    return left.cogroup(right).applyInArrow(
+        lambda its_sets, its_voters: _score_block(its_sets, its_voters, count),
+        "tags array<string>, best array<string>, is_certain boolean",
     )
-    suggested = join_skewed(titles, sets.join(best, "set_id"), ["tags"], "left")
-    return suggested.withColumn("suggestions", F.coalesce("best", F.array()))
+
+
+def _score_block(sets: pa.Table, voters: pa.Table, count: int) -> pa.Table:
+    """Add up the votes within one block, whose candidates are numbered by popularity."""
+    strongest = voters["strongest"].combine_chunks()
+    tag, popularity, weight = strongest.values.flatten()
+    known = pa.table({"tag": tag, "count": popularity}).group_by(["tag", "count"]).aggregate([])
+    names = known.sort_by([("count", "descending"), ("tag", "ascending")])["tag"].combine_chunks()
+    numbered = pa.StructArray.from_arrays([pc.index_in(tag, names), weight], ["tag", "weight"])
+    ballots = pa.ListArray.from_arrays(strongest.offsets, numbered)
+
+    best, is_certain = [], []
+    for batch in sets.to_batches(_SETS_PER_BATCH):
+        own, owner = batch["tags"].flatten(), pc.list_parent_indices(batch["tags"]).to_numpy()
+        voter = pc.index_in(own, voters["given"])
+        next_weight = voters["next_weight"].take(voter).fill_null(0).to_numpy()
+        handed_in = ballots.take(voter)
+        source = pc.list_parent_indices(handed_in).to_numpy()
+        number, weights = (column.to_numpy() for column in handed_in.flatten().flatten())
+
+        # A key holds a set in its upper half and a candidate in its lower one.
+        keys, key_of_vote = np.unique(owner[source] << 32 | number, return_inverse=True)
+        score = np.bincount(key_of_vote, weights)
+        unseen = np.bincount(owner, next_weight, len(batch))
+        slack = unseen[keys >> 32] - np.bincount(key_of_vote, next_weight[source])
+        own_keys = owner << 32 | pc.index_in(own, names).fill_null(len(names)).to_numpy()
+        order = np.lexsort((-score, keys >> 32))
+        order = order[~np.isin(keys, np.unique(own_keys), assume_unique=True)[order]]
+
+        leads, sure = _leaders(keys[order] >> 32, score[order], slack[order], unseen, count)
+        leaders = keys[order][leads]
+        offsets = np.searchsorted(leaders >> 32, np.arange(len(batch) + 1))
+        best.append(pa.ListArray.from_arrays(offsets, names.take(leaders & 0xFFFFFFFF)))
+        is_certain.append(sure)
+    best = pa.chunked_array(best, pa.list_(names.type))
+    columns = [sets["tags"], best, pa.chunked_array(is_certain, pa.bool_())]
+    return pa.table(columns, names=["tags", "best", "is_certain"])
+
+
+def _leaders(
+    owner: np.ndarray, score: np.ndarray, slack: np.ndarray, unseen: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Of candidates sorted by set and score: which lead, and the sets in which that is final.
+
+    Weaker companions can add ``slack`` to a candidate's score, and give any other tag up to the
+    set's ``unseen``.
+    """
+    first = np.searchsorted(owner, np.arange(len(unseen)))[owner]
+    rank = np.arange(len(owner)) - first
+    to_beat = score[first + np.minimum(rank, count) - 1]
+    last_score = np.bincount(owner, score * (rank == count - 1), len(unseen))
+    is_final = (unseen == 0) | (unseen < last_score)
+    is_final[owner[(rank > 0) & (slack > 0) & (score + slack >= to_beat)]] = False
+    return rank < count, is_final
