@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.session import bound_python_batches
+
 _DECLARED_CHARSET = re.compile(r""";\s*charset\s*=\s*["']?([^\s"';]+)""")
 # UTF-32 comes first, because one of its marks starts like one of UTF-16.
 _BYTE_ORDER_MARKS = {
@@ -57,13 +59,22 @@ def asked_wait(retry_after: str | None, now: dt.datetime) -> dt.timedelta:
 
 
 def decode_responses(responses: DataFrame) -> DataFrame:
-    """Replace ``content`` and ``content_type`` by ``charset``, ``n_bytes`` and ``body``."""
+    """Replace ``content`` and ``content_type`` by ``charset``, ``n_bytes`` and ``body``.
+
+    Bodies are large, so this bounds the session's batches for Python by their bytes.
+    """
+    bound_python_batches(responses.sparkSession)
     result = pa.struct({"charset": pa.string(), "body": pa.string()})
 
+    # A Python string takes up to four bytes a character, so only one body at a time is one.
+    def as_utf8(content: pa.Scalar, content_type: pa.Scalar) -> tuple[str, bytes]:
+        charset, body = decode_body(content.as_py(), content_type.as_py())
+        return charset, body.encode()
+
     @F.arrow_udf("charset string, body string")
     def decode(contents: pa.Array, types: pa.Array) -> pa.Array:
-        answers = zip(contents.to_pylist(), types.to_pylist(), strict=True)
-        return pa.array([None if c is None else decode_body(c, t) for c, t in answers], result)
+        answers = zip(contents, types, strict=True)
+        return pa.array([as_utf8(c, t) if c.is_valid else None for c, t in answers], result)
 
     text, size = decode("content", "content_type"), F.length("content").cast("bigint")
     decoded = responses.withColumns({"charset": text.charset, "n_bytes": size, "body": text.body})

@@ -2,9 +2,11 @@
 
 import datetime as dt
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from shelfline.sources.http_rules import asked_wait, decode_body
+from shelfline.sources.http_rules import asked_wait, decode_body, decode_responses
 
 
 @pytest.mark.parametrize(
@@ -24,6 +26,22 @@ def test_a_body_is_read_in_its_charset(content, content_type, expected):
     assert decode_body(content, content_type) == expected
 
 
+def test_large_bodies_are_decoded_a_few_megabytes_at_a_time(spark):
+    @F.arrow_udf("bigint")
+    def batch_bytes(bodies: pa.Array) -> pa.Array:
+        return pa.repeat(bodies.nbytes, len(bodies))
+
+    text = F.when(F.col("id") > 0, F.concat("id", F.lit("😀"), F.repeat(F.lit("x"), 100_000)))
+    numbers = spark.newSession().range(300, numPartitions=1)
+    sent = {"content": text.cast("binary"), "content_type": F.lit("application/json")}
+    decoded = decode_responses(numbers.withColumns(sent))
+    measured = decoded.withColumn("batch_bytes", batch_bytes("body"))
+    is_whole = F.col("body").eqNullSafe(text)
+    whole, largest = measured.agg(F.count_if(is_whole), F.max("batch_bytes")).first()
+    assert whole == 300
+    assert largest < 5_000_000
+
+
 @pytest.mark.parametrize(
     ("retry_after", "seconds"),
     [
