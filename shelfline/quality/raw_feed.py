conflicting_records: count versions and objects in two shuffles

Symptom: The audit shuffled 281 MB for 0.05 GB of raw lines.
Evidence: Two distinct counts in one aggregate expanded 433,369 wide rows to 1,271,970, which went through two further shuffles of 144 and 88 MB.
Fix: Grouping sets find each key's distinct versions and objects in the first shuffle, and one plain aggregate with fixed-size state counts them, so a flooding key stays spread over the tasks.
Effect: at 1 GB of input CPU 699 -> 553 s, shuffle 2.99 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 33 -> 34 s, peak JVM execution memory of a task 487 -> 352 MB; at 6 GB of input CPU 2484 -> 2060 s, shuffle 18.40 -> 7.79 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 3.02 GB, longest task 43 -> 52 s, peak JVM execution memory of a task 688 -> 403 MB; with hot keys, at 1 GB of input CPU 679 -> 626 s, shuffle 2.99 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 30 -> 40 s, peak JVM execution memory of a task 487 -> 352 MB.

@@ -74,14 +74,25 @@ def coercion_losses(lines: DataFrame) -> DataFrame:
 
 
 def conflicts(normalized: DataFrame) -> DataFrame:
-    """The merge keys whose records disagree, so that landing order decides what is stored."""
-    # Wrapped in a struct, a null takes part in min and max like any other value.
-    differing = {name: F.min(F.struct(name)) != F.max(F.struct(name)) for name in SNAPSHOT_VALUES}
-    deliveries = normalized.groupBy(*SNAPSHOT_KEY, *SNAPSHOT_VALUES, "object_key").count()
-    per_key = deliveries.groupBy(*SNAPSHOT_KEY).agg(
-        F.sum("count").alias("n_records"),
-        F.count_distinct(F.struct(*SNAPSHOT_VALUES)).alias("n_versions"),
-        F.count_distinct("object_key").alias("n_objects"),
+    """The merge keys whose records disagree, so that landing order decides what is stored.
+
+    One shuffle finds each key's distinct versions and its distinct objects, and a second one counts
+    them. A key that floods the feed is spread over all tasks, which pass on one row each for it.
+    """
+    version, delivery = [*SNAPSHOT_KEY, *SNAPSHOT_VALUES], [*SNAPSHOT_KEY, "object_key"]
+    distinct = normalized.groupingSets([version, delivery], *version, "object_key").agg(
+        F.count("*").alias("n_records"), (F.grouping("object_key") == 1).alias("is_version")
+    )
+    n_versions = F.count_if("is_version")
+    # Min and max pass over nulls, so the count tells whether only some versions lack the value.
+    differing = {
+        name: (F.min(name) != F.max(name)) | F.count(name).between(1, n_versions - 1)
+        for name in SNAPSHOT_VALUES
+    }
+    per_key = distinct.groupBy(*SNAPSHOT_KEY).agg(
+        F.sum(F.when(F.col("is_version"), F.col("n_records"))).alias("n_records"),
+        n_versions.alias("n_versions"),
+        F.count("object_key").alias("n_objects"),
         names_where(differing).alias("differing_columns"),
     )
     return per_key.where(F.col("n_versions") > 1)
