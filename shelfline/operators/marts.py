@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def summarize(snapshot: DataFrame) -> DataFrame:
-    """Snapshot rows per load date, year and status. Nulls and year 0 are groups like any other."""
-    return snapshot.groupBy("load_date", "year", "status").agg(F.count("*").alias("count_manga"))
+def summarize(snapshot: DataFrame, *more: str) -> DataFrame:
+    """Snapshot rows per load date, year, status and any ``more`` columns.
+
+    Nulls and year 0 are groups like any other.
+    """
+    groups = snapshot.groupBy("load_date", "year", "status", *more)
+    return groups.agg(F.count("*").alias("count_manga"))
 
 
 def daily_counts(summary: DataFrame) -> DataFrame:

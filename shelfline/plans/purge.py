@@ -1,11 +1,14 @@
 """Erasing titles from archive, snapshot and marts, so that no backfill restores them."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfline.functions import fields
 from shelfline.functions.evaluation import pinned
 from shelfline.operators.calendar import load_dates
-from shelfline.operators.marts import MARTS
+from shelfline.operators.marts import MARTS, summarize
 from shelfline.operators.records import RECORD, records
 from shelfline.operators.skew import broadcast_if_small, join_skewed
 from shelfline.plans.refresh import rebuild_marts
@@ -27,17 +30,41 @@ def purge(warehouse: Warehouse, archive: DatedTable, titles: DataFrame) -> None:
         titles = materialize(titles.select("manga_id").dropna().distinct())
         warehouse.mark_purged(titles)
         listed = broadcast_if_small(titles)
+        _purge_archive(archive, listed)
+        _purge_snapshot(warehouse, listed)
+
+
+def _purge_archive(archive: DatedTable, listed: DataFrame) -> None:
+    identified = records(archive.read()).withColumn("manga_id", pinned(fields.manga_id(RECORD)))
+    found = join_skewed(identified, listed, ["manga_id"], "semi")
+    places = materialize(found.select(*LINE_PLACE, "load_date"))
+    if dates := load_dates(places):
+        kept = archive.read(dates).join(broadcast_if_small(places), places.columns, "anti")
+        archive.replace(kept, dates)
+
+
+def _purge_snapshot(warehouse: Warehouse, listed: DataFrame) -> None:
+    """One scan tells both which dates hold listed titles and what their marts are without them."""
+    marks = listed.withColumn("is_listed", F.lit(True))
+
+    def count(rows: DataFrame) -> DataFrame:
+        return materialize(summarize(join_skewed(rows, marks, ["manga_id"], "left"), "is_listed"))
+
+    scanned = warehouse.snapshot.read()
+    counts = count(scanned)
+    if dates := load_dates(counts.where("is_listed")):
+        with warehouse.writing(dates, *warehouse.tables.values()) as turn:
+            current = warehouse.snapshot.read(dates)
+            # Another job may have written these dates between the scan and this job's turn.
+            if _files_of(current, dates) != _files_of(scanned, dates):
+                counts = count(current)
+            summary = counts.where(F.isnull("is_listed")).drop("is_listed")
+            rebuild_marts(warehouse, summary, dates, MARTS, turn)
+            kept = join_skewed(current, listed, ["manga_id"], "anti")
+            warehouse.snapshot.replace(kept, dates, turn)
+
 
-        def holding_listed(rows: DataFrame) -> DataFrame:
-            return join_skewed(rows, listed, ["manga_id"], "semi")
-
-        identified = records(archive.read()).withColumn("manga_id", pinned(fields.manga_id(RECORD)))
-        places = materialize(holding_listed(identified).select(*LINE_PLACE, "load_date"))
-        if dates := load_dates(places):
-            kept = archive.read(dates).join(broadcast_if_small(places), places.columns, "anti")
-            archive.replace(kept, dates)
-        if dates := load_dates(holding_listed(warehouse.snapshot.read())):
-            with warehouse.writing(dates, *warehouse.tables.values()) as turn:
-                kept = join_skewed(warehouse.snapshot.read(dates), listed, ["manga_id"], "anti")
-                rebuild_marts(warehouse, kept, dates, MARTS, turn)
-                warehouse.snapshot.replace(kept, dates, turn)
+def _files_of(rows: DataFrame, dates: list[dt.date]) -> set[str]:
+    """The files that some dates had when ``rows`` was opened. Every write makes new names."""
+    folders = {f"load_date={date}" for date in dates}
+    return {file for file in rows.inputFiles() if file.split("/")[-2] in folders}

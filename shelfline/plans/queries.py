@@ -147,13 +147,12 @@ def purge_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot, archive = warehouse.snapshot, datasets.archive_table(spark, warehouse.root)
     archive.overwrite(datasets.read_table(spark, data_dir, "raw_lines"))
     refresh(warehouse, snapshot.dates())
-    before = materialize(_sizes(lines=archive.read(), rows=snapshot.read()))
+    counts = warehouse.mart("daily_counts")
+    before = materialize(_sizes(lines=archive.read(), rows=counts.read()))
     purge(warehouse, archive, snapshot.read().where(F.col("status") == "cancelled"))
 
-    after = _sizes(lines_left=archive.read(), rows_left=snapshot.read())
-    counts = warehouse.mart("daily_counts").read().groupBy("load_date")
-    totals = counts.agg(F.sum("count_manga").alias("mart_total"))
-    sizes = before.join(after, "load_date", "left").join(totals, "load_date", "left").fillna(0)
+    after = _sizes(lines_left=archive.read(), rows_left=snapshot.read(), mart_total=counts.read())
+    sizes = before.join(after, "load_date", "left").fillna(0)
     return sizes.select(
         "load_date",
         (F.col("lines") - F.col("lines_left")).alias("lines_removed"),
@@ -165,9 +164,13 @@ def purge_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sizes(**tables: DataFrame) -> DataFrame:
-    """Per load date, the number of rows of each table under its name."""
-    tagged = (rows.select("load_date", F.lit(name).alias("table")) for name, rows in tables.items())
-    return reduce(DataFrame.union, tagged).groupBy("load_date").pivot("table", [*tables]).count()
+    """Per load date and under each table's name, the rows that it holds or, as a mart, counts."""
+    parts = []
+    for name, rows in tables.items():
+        size = F.col("count_manga") if "count_manga" in rows.columns else F.lit(1)
+        parts.append(rows.select("load_date", size.alias(name)))
+    stacked = reduce(lambda above, part: above.unionByName(part, allowMissingColumns=True), parts)
+    return stacked.groupBy("load_date").agg(*(F.sum(name).alias(name) for name in tables))
 
 
 def _recorded_api(spark: SparkSession, data_dir: str) -> RecordedApi:

@@ -32,19 +32,22 @@ def refresh(
         if not dates:
             return
         rows = warehouse.snapshot.read(dates) if snapshot is None else on_dates(snapshot, dates)
-        rebuild_marts(warehouse, rows, dates, marts, turn)
+        with staged(summarize(rows)) as summary:
+            rebuild_marts(warehouse, summary, dates, marts, turn)
 
 
 def rebuild_marts(
-    warehouse: Warehouse, rows: DataFrame, dates: list[dt.date], marts: Collection[str], turn: Turn
+    warehouse: Warehouse,
+    summary: DataFrame,
+    dates: list[dt.date],
+    marts: Collection[str],
+    turn: Turn,
 ) -> None:
-    """The work of ``refresh``, for a job that already has its turn and the dates' snapshot rows."""
-    with staged(summarize(rows)) as summary:
-        writes = [
-            partial(warehouse.mart(name).replace, MARTS[name](summary), dates, turn)
-            for name in marts
-        ]
-        run_side_by_side(warehouse.spark, writes)
+    """The writes of ``refresh``, for a job that has its turn and a stored summary of the dates."""
+    writes = [
+        partial(warehouse.mart(name).replace, MARTS[name](summary), dates, turn) for name in marts
+    ]
+    run_side_by_side(warehouse.spark, writes)
 
 
 def stacked_marts(warehouse: Warehouse) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import uuid
 from collections import Counter
 from pathlib import Path
 
@@ -76,3 +77,18 @@ def final_plan(frame, capsys):
     capsys.readouterr()
     frame.explain()
     return capsys.readouterr().out.split("== Initial Plan ==")[0]
+
+
+def rows_read(spark, action):
+    """How many rows the tasks of ``action`` read from files."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    engine = context._jsc.sc()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(engine.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
