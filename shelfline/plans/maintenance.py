compact_raw_files: scan the compacted files once to number their lines

Symptom: Compacting 500,000 lines to 372,807 read 1,245,614 rows.
Evidence: The compacted text was scanned twice, 160 MB each time: once to count the lines of each split and once to number them. These were the two costliest stages.
Fix: The lines are shuffled by split once, and both the count and the numbering read that shuffle. Tasks still sort by split, never by whole date.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 419 -> 344 s, shuffle 2.20 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 2.11 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 1600 -> 1251 s, shuffle 13.30 -> 13.30 GB, spill 0.00 -> 0.00 GB, read 22.25 -> 12.63 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 451 -> 335 s, shuffle 2.20 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 2.11 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.dates import Dates, parse_dates
+from shelfline.functions.evaluation import pinned
 from shelfline.operators.records import classify, is_blank, rejects
 from shelfline.operators.skew import join_skewed, number_rows
 from shelfline.operators.versions import daily_rows
@@ -57,11 +58,17 @@ def compact(lines: DataFrame, target: RawZone) -> None:
 
 
 def lines_in_order(zone: RawZone) -> DataFrame:
-    """A zone's lines with their ``position`` in the listing order of their date, from 1."""
+    """A zone's lines with their ``position`` in the listing order of their date, from 1.
+
+    The files are scanned once: each split's lines are counted and numbered from the same shuffle.
+    """
     lines = zone.read_lines(zone.dates()).select("load_date", "object_key", "line_no.*", "line")
-    numbered = number_rows(
-        lines, ["load_date"], ["object_key", "split_start"], ["position"], "position"
-    )
+    split = ["object_key", "split_start"]
+    shuffled = lines.repartition("load_date", *split)
+    # Spark would prune these columns from the count, which would then need a scan of its own.
+    for name in ("position", "line"):
+        shuffled = shuffled.withColumn(name, pinned(F.col(name)))
+    numbered = number_rows(shuffled, ["load_date"], split, ["position"], "position")
     return numbered.select("load_date", "position", "line")
 
 

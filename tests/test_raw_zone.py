@@ -6,7 +6,7 @@ from pyspark.errors import PythonException
 from shelfline.plans.maintenance import compact, lines_in_order
 from shelfline.sources.objects import read_object_lines, write_objects
 from shelfline.sources.raw_zone import RawZone
-from tests.helpers import D1, D2, files_under, land
+from tests.helpers import D1, D2, files_under, final_plan, land
 
 
 def test_a_missing_bucket_is_empty_and_not_ready(zone):
@@ -70,6 +70,30 @@ def test_compaction_keeps_the_last_copies_and_can_be_repeated(spark, zone, bucke
     assert files_under(bucket) == original
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_lines_are_put_in_order_with_one_scan(zone, bucket, settings, capsys, broadcast_limit):
+    settings({"spark.sql.files.maxPartitionBytes": "100"})
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    lines = [f"line {number}" for number in range(60)]
+    land(bucket, D1, "a.jsonl", *lines[:20], "", " ", *lines[20:40])
+    land(bucket, D1, "b.jsonl", *lines[40:])
+    ordered = lines_in_order(zone)
+    assert sorted(ordered.collect()) == [(D1, at, line) for at, line in enumerate(lines, start=1)]
+    assert final_plan(ordered, capsys).count("FileScan text") == 1
+
+
+def test_compaction_numbers_odd_lines_as_they_are_read_back(spark, zone):
+    # Made-up lines: null, blank, repeated, with a byte-order mark, with line ends, not UTF-8.
+    lines = [None, b" \t", b"x", "\ufeffa".encode(), b"b\r\n\nc", b"\xff", b"x"]
+    rows = [("a.jsonl", line_no, D1, line) for line_no, line in enumerate(lines)] * 2
+    rows += [("b.jsonl", 1, D2, b"")]
+    raw = spark.createDataFrame(rows, "object_key string, line_no int, load_date date, line binary")
+    assert lines_in_order(zone).isEmpty()
+    compact(raw.withColumn("line", raw.line.cast("string")), zone)
+    kept = enumerate(["\ufeffa", "b", "c", None, "x"], start=1)
+    assert sorted(lines_in_order(zone).collect()) == [(D1, at, line) for at, line in kept]
+
+
 def test_a_key_cannot_escape_the_bucket(spark, bucket, tmp_path):
     pieces = spark.createDataFrame([("../outside", b"x")], "object_key string, content binary")
     with pytest.raises(PythonException, match="below the root"):
